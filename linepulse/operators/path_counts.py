@@ -1,0 +1,40 @@
+"""Brandes's breadth-first search for several sources at once, on arrays inside one task."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Tasks carry this function with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def dependencies(starts: np.ndarray, neighbours: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """Per node, the shares of shortest paths from the sources that pass through it, summed.
+
+    Node v's neighbours are `neighbours[starts[v]:starts[v + 1]]`. Each source searches its own copy
+    of the nodes, so that one array operation advances all searches by a level.
+    """
+    nodes = len(starts) - 1
+    frontier = np.arange(len(sources)) * nodes + sources
+    paths = np.zeros(len(sources) * nodes)
+    paths[frontier] = 1
+    levels = []
+    while frontier.size:
+        node = frontier % nodes
+        degree = starts[node + 1] - starts[node]
+        slots = np.arange(degree.sum()) + np.repeat(starts[node + 1] - degree.cumsum(), degree)
+        tails = np.repeat(frontier, degree)
+        heads = np.repeat(frontier - node, degree) + neighbours[slots]
+        unseen = paths[heads] == 0
+        tails, heads = tails[unseen], heads[unseen]
+        np.add.at(paths, heads, paths[tails])
+        levels.append((tails, heads))
+        frontier = np.unique(heads)
+
+    through = np.zeros_like(paths)
+    for tails, heads in reversed(levels[1:]):
+        np.add.at(through, tails, paths[tails] / paths[heads] * (1 + through[heads]))
+    return through.reshape(len(sources), nodes).sum(axis=0)

@@ -1,0 +1,140 @@
+"""A partitioned Parquet table that a job can read and rewrite at once.
+
+Overwriting Parquet in place loses data if the job dies halfway. Here each write goes to a new
+`revision=` folder, and a numbered commit file then says which revisions make up each partition.
+Readers see a write whole or not at all, and no file is ever removed. A table has one writer.
+
+Partition columns are dates or bucket numbers, so the list of partitions is always short.
+"""
+
+from __future__ import annotations
+
+import bisect
+import json
+import uuid
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from linepulse.storage.files import Location
+from linepulse.storage.scratch import small_frame
+
+# The folder name that Spark gives a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Table:
+    """The table in the folder `path`; it comes into being with its first write."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        compact_after: int = 64,
+    ):
+        self.spark = spark
+        self.path = path
+        self.partition_by = list(partition_by)
+        self.compact_after = compact_after
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        limit = 1
+        while self._commit_file(limit).exists():
+            limit *= 2
+        unknown = range(limit // 2 + 1, limit)
+        found = bisect.bisect_left(unknown, True, key=lambda n: not self._commit_file(n).exists())
+        return limit // 2 + found
+
+    def exists(self) -> bool:
+        return self._commit_file(1).exists()
+
+    def revisions(self) -> dict[str, list[str]]:
+        """The revision folders that make up each partition now."""
+        return self._state(self.version)["revisions"]
+
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the partitions that agree with some row of `like`."""
+        state = self._state(self.version)
+        if state["schema"] is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return self._read(state, self._matching(state, like))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make the rows the table's whole content."""
+        version = self.version
+        self._write(rows, version, kept={})
+
+    def replace_partitions(self, rows: DataFrame, like: DataFrame | None = None) -> None:
+        """Replace the partitions that the rows fall in; empty any others that agree with `like`."""
+        version = self.version
+        state = self._state(version)
+        emptied = () if like is None else self._matching(state, like)
+        self._write(rows, version, _without(state["revisions"], emptied))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows. A partition that has gathered many revisions is rewritten as one."""
+        version = self.version
+        state = self._state(version)
+        revisions = state["revisions"]
+        crowded = {name for name in revisions if len(revisions[name]) >= self.compact_after}
+        if crowded:
+            rows = rows.unionByName(self._read(state, crowded))
+        self._write(rows, version, _without(revisions, crowded), extend=True)
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{version:010d}.json")
+
+    def _state(self, version: int) -> dict:
+        if version == 0:
+            return {"schema": None, "revisions": {}}
+        return json.loads(self._commit_file(version).read_text())
+
+    def _matching(self, state: dict, like: DataFrame | None) -> set[str]:
+        stored = set(state["revisions"])
+        names = [name for name in self.partition_by if like is not None and name in like.columns]
+        if not names or not stored:
+            return stored
+        wanted = {
+            tuple(_NULL_PARTITION if value is None else str(value) for value in row)
+            for row in like.select(*names).distinct().collect()
+        }
+
+        def values(partition: str) -> tuple[str, ...]:
+            levels = dict(level.split("=") for level in partition.split("/"))
+            return tuple(levels[name] for name in names)
+
+        return {partition for partition in stored if values(partition) in wanted}
+
+    def _read(self, state: dict, partitions: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        folders = [
+            f"{self.path}/{revision}/{partition}"
+            for partition in sorted(partitions)
+            for revision in state["revisions"][partition]
+        ]
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _write(
+        self, rows: DataFrame, version: int, kept: dict[str, list[str]], extend: bool = False
+    ) -> None:
+        revision = f"revision=v{version + 1}-{uuid.uuid4().hex[:8]}"
+        folder = Location(self.spark, f"{self.path}/{revision}")
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        writer = rows.hint("rebalance", *self.partition_by).write
+        writer.parquet(folder.path, partitionBy=self.partition_by)
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        for partition in folder.glob(pattern) if pattern else [""]:
+            kept[partition] = [*(kept.get(partition, []) if extend else []), revision]
+        state = {"schema": rows.schema.jsonValue(), "revisions": kept}
+        self._commit_file(version + 1).write_text(json.dumps(state))
+
+
+def _without(revisions: dict[str, list[str]], partitions: Collection[str]) -> dict[str, list[str]]:
+    return {name: folders for name, folders in revisions.items() if name not in partitions}
