@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,17 @@ DAY = 86_400
 _REPRESENTABLE_SECONDS = (2**63 - 1) // 1_000_000
 
 
+def epoch_micros(instant: datetime) -> int:
+    """A moment as microseconds since the epoch. One without a zone is taken as UTC."""
+    aware = instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+    return (aware - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
+def before(seconds: str, instant: datetime) -> Column:
+    """Whether a column of epoch seconds lies before the moment."""
+    return F.col(seconds) < -(-epoch_micros(instant) // 1_000_000)
+
+
 def bucket_of(seconds: Column | str, width: int) -> Column:
     """The number of the epoch-aligned span of `width` seconds that holds the time."""
     return F.floor(column(seconds) / width)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from linepulse.catalog import query
 from linepulse.feeds import trips, weather
 from linepulse.feeds.registers import with_mode
 from linepulse.feeds.trips import CALL, TRIP
-from linepulse.functions.times import bucket_of
+from linepulse.functions.times import before, bucket_of
 from linepulse.models import features, regression
 from linepulse.models.evaluation import DEFAULT_CUT, report, rmse
 from linepulse.operators.joins import splittable
@@ -83,7 +85,7 @@ def _inputs() -> dict[str, Column]:
 
 
 def correct_arrivals(
-    trip_frames: DataFrame, weather_frames: DataFrame, routes: DataFrame, cut: int, output: str
+    trip_frames: DataFrame, weather_frames: DataFrame, routes: DataFrame, cut: datetime, output: str
 ) -> DataFrame:
     """Learn from the calls settled before the cut, and correct those first announced from it on.
 
@@ -97,12 +99,12 @@ def correct_arrivals(
         .join(splittable(regional_weather(weather_frames)), "minute", "left")
         .withColumns({**inputs, "target": features.scaled("actual_shift", 1, MAX_SHIFT)})
     )
-    history = examples.where(F.col("settled_at") < cut)
+    history = examples.where(before("settled_at", cut))
     model = regression.fit(history, list(inputs), ROUTE_SHRINKAGE).save(f"{output}/model")
 
     table = Table(spark, f"{output}/predictions")
     table.overwrite(
-        model.estimate(examples.where(F.col("announced_at") >= cut)).select(
+        model.estimate(examples.where(~before("announced_at", cut))).select(
             *CALL, "announced_arrival", "actual_shift", F.col("estimate").alias("predicted_shift")
         )
     )
@@ -117,7 +119,7 @@ def correct_arrivals(
 
 @query
 def arrival_time_correction(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut: int = DEFAULT_CUT
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """Learn to correct the feed's first announced arrival times towards what finally happens."""
     return correct_arrivals(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.feeds.vehicles import RUN
+from linepulse.functions.times import before
 from linepulse.models.evaluation import report
 from linepulse.storage.scratch import materialize
 from linepulse.storage.table import Table
@@ -50,7 +52,7 @@ def with_chance(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def classify_runs(
-    examples: DataFrame, features: Sequence[str], outcome: str, penalty: float, cut: int, output: str
+    examples: DataFrame, features: Sequence[str], outcome: str, penalty: float, cut: datetime, output: str
 ) -> DataFrame:
     """Learn from the runs that end before the cut, and give a `chance` to those that begin after.
 
@@ -58,12 +60,14 @@ def classify_runs(
     """
     spark = examples.sparkSession
     examples = materialize(examples.select(*RUN, "first_time", "last_time", outcome, *features))
-    model = train(examples.where(F.col("last_time") < cut), features, outcome, penalty)
     model_path = f"{output}/model-{uuid.uuid4().hex[:8]}"
-    model.save(model_path)
+    train(examples.where(before("last_time", cut)), features, outcome, penalty).save(model_path)
+    # A freshly fitted model holds its session through its training summary, and Spark cannot send
+    # a session that has observed metrics to a task. The stored model has no summary.
+    model = PipelineModel.load(model_path)
 
     predictions = Table(spark, f"{output}/predictions")
-    scored = with_chance(model, examples.where(F.col("first_time") >= cut))
+    scored = with_chance(model, examples.where(~before("first_time", cut)))
     predictions.overwrite(scored.select(*RUN, outcome, "chance"))
     stored = predictions.read()
 

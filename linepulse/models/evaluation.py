@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from linepulse.storage.files import Location
 
-# Unless told otherwise, models learn from what lies before this second and predict the rest.
-DEFAULT_CUT = int(datetime(2024, 4, 1, tzinfo=timezone.utc).timestamp())
+# Unless told otherwise, models learn from what lies before this moment and predict the rest.
+DEFAULT_CUT = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 _log = logging.getLogger(__name__)
 

@@ -5,6 +5,8 @@ The model estimates the change in lateness, so with nothing learned it forecasts
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from linepulse.catalog import query
 from linepulse.feeds import vehicles
 from linepulse.feeds.registers import with_mode
 from linepulse.feeds.vehicles import POSITION, RUN
-from linepulse.functions.times import DAY, bucket_of, utc_day
+from linepulse.functions.times import DAY, before, bucket_of, utc_day
 from linepulse.models import features, regression
 from linepulse.models.evaluation import DEFAULT_CUT, report, rmse
 from linepulse.operators.sequences import nearby
@@ -102,17 +104,17 @@ def _stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_and_forecast(examples: DataFrame, cut: int, output: str) -> DataFrame:
+def train_and_forecast(examples: DataFrame, cut: datetime, output: str) -> DataFrame:
     """Learn from the examples whose target lies before the cut, and forecast those from it on.
 
     The model, the forecasts and their error beside that of assuming no change go to `output`.
     """
     spark = examples.sparkSession
     examples = materialize(examples)
-    history = examples.where(F.col("target_time") < cut)
+    history = examples.where(before("target_time", cut))
     model = regression.fit(history, _inputs(examples), ROUTE_SHRINKAGE).save(f"{output}/model")
     table = Table(spark, f"{output}/predictions")
-    table.overwrite(_forecasts(model.estimate(examples.where(F.col("timestamp_int") >= cut))))
+    table.overwrite(_forecasts(model.estimate(examples.where(~before("timestamp_int", cut)))))
     figures = table.read().agg(F.count("*").alias("examples"), *_errors())
     report(spark, output, figures.first().asDict())
     return table.read()
@@ -120,7 +122,7 @@ def train_and_forecast(examples: DataFrame, cut: int, output: str) -> DataFrame:
 
 @query
 def lateness_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut: int = DEFAULT_CUT
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """Learn to forecast each vehicle's lateness five minutes ahead from trend, route and weather."""
     return train_and_forecast(_stored_examples(spark, data_dir), cut, output_folder(spark, output))

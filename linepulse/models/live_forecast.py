@@ -6,6 +6,8 @@ whichever batch its report arrives in.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from linepulse.catalog import query
 from linepulse.feeds import vehicles
 from linepulse.feeds.registers import with_mode
 from linepulse.feeds.vehicles import POSITION, RUN, SERVICE
-from linepulse.functions.times import local_clock, utc_day
+from linepulse.functions.times import before, local_clock, utc_day
 from linepulse.functions.values import all_present
 from linepulse.models import features, regression
 from linepulse.models.evaluation import DEFAULT_CUT
@@ -51,10 +53,10 @@ def _inputs() -> dict[str, Column]:
     }
 
 
-def train(frames: DataFrame, routes: DataFrame, cut: int) -> LinearModel:
+def train(frames: DataFrame, routes: DataFrame, cut: datetime) -> LinearModel:
     """Learn the change in lateness over five minutes from the positions before the cut."""
     positions = vehicles.run_positions(frames, *features.MOTION_COLUMNS)
-    history = positions.where(F.col("lateness").isNotNull() & (F.col("timestamp_int") < cut))
+    history = positions.where(F.col("lateness").isNotNull() & before("timestamp_int", cut))
     labelled = nearby(history, RUN, "timestamp_int", looking_ahead, ahead=HORIZON[1])
     inputs = _inputs()
     examples = with_mode(labelled.dropna(subset="target_time"), routes).withColumns(inputs)
@@ -63,7 +65,7 @@ def train(frames: DataFrame, routes: DataFrame, cut: int) -> LinearModel:
 
 
 class LiveForecasts(LiveTable):
-    """Appends a forecast, by the model stored at `model_path`, for each position from `since` on."""
+    """Appends a forecast, by the model stored at `model`, for each position from `since` on."""
 
     topics = (VEHICLE_TOPIC,)
     partition_by = ("event_day",)
@@ -72,19 +74,19 @@ class LiveForecasts(LiveTable):
         self,
         spark: SparkSession,
         routes: DataFrame,
-        model_path: str,
+        model: str,
         output: str | None = None,
-        since: int = 0,
+        since: datetime | None = None,
     ):
         super().__init__(spark, output)
         self.routes = routes
         self.since = since
         self.inputs = _inputs()
-        self.model = LinearModel.load(spark, model_path, list(self.inputs))
+        self.model = LinearModel.load(spark, model, list(self.inputs))
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         reports = vehicles.reports(frames, *SERVICE, *features.MOTION_COLUMNS)
-        return reports.where(F.col("timestamp_int") >= self.since)
+        return reports.where(~before("timestamp_int", self.since)) if self.since else reports
 
     def load(self, batch: DataFrame) -> None:
         # A report that cannot be forecast is logged too: it may outrank a copy that can.
@@ -106,7 +108,7 @@ class LiveForecasts(LiveTable):
 
 @query
 def lateness_forecast_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut: int = DEFAULT_CUT
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """Forecast lateness on the live vehicle stream with a stored model, training it if need be."""
     output = output_folder(spark, output)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def _described(runs: DataFrame, weather_frames: DataFrame, routes: DataFrame) ->
 
 
 def late_finish_chances(
-    vehicle_frames: DataFrame, weather_frames: DataFrame, routes: DataFrame, cut: int, output: str
+    vehicle_frames: DataFrame, weather_frames: DataFrame, routes: DataFrame, cut: datetime, output: str
 ) -> DataFrame:
     """For each run from the cut on, the chance of a late finish as it looked after three minutes."""
     positions = vehicles.run_positions(vehicle_frames, *POINT, *features.MOTION_COLUMNS)
@@ -66,7 +68,7 @@ def late_finish_chances(
 
 @query
 def late_run_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut: int = DEFAULT_CUT
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """Predict, three minutes into a run, whether it will finish late."""
     return late_finish_chances(
@@ -107,7 +109,7 @@ def incident_chances(
     alert_frames: DataFrame,
     weather_frames: DataFrame,
     routes: DataFrame,
-    cut: int,
+    cut: datetime,
     output: str,
 ) -> DataFrame:
     """For each run from the cut on, the risk of an incident as it looked at departure."""
@@ -127,7 +129,7 @@ def incident_chances(
 
 @query
 def incident_risk(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut: int = DEFAULT_CUT
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """Predict at departure the risk that an accident or other announced disruption hits a run."""
     return incident_chances(

@@ -42,10 +42,11 @@ def with_cluster(rows: DataFrame, features: Sequence[str], clusters: int, seed:
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
     """The features scaled to mean 0 and variance 1 over the rows; a constant one is 0."""
-    moments = rows.select(
-        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
-        for name in features
-    ).first()
+
+    def mean_and_deviation(name: str) -> Column:
+        return F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+
+    moments = rows.agg(*map(mean_and_deviation, features)).first()
     scaled = (
         F.try_divide(F.col(name) - F.lit(mean), F.lit(deviation))
         for name, (mean, deviation) in zip(features, moments)

@@ -7,13 +7,14 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from linepulse.functions.times import epoch_micros
 from linepulse.schemas import RECORD, TOPIC_TABLES, schema_of
 from linepulse.sources import tables
 from linepulse.storage.files import Location, escape_glob
@@ -22,8 +23,6 @@ from linepulse.storage.scratch import small_frame
 EARLIEST = "earliest"
 LATEST = "latest"
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
 
 @dataclass(frozen=True)
 class Subscription:
@@ -42,11 +41,6 @@ class Subscription:
             raise ValueError(f"start must be {EARLIEST!r}, {LATEST!r} or a time: {self.start!r}")
 
 
-def _micros(instant: datetime) -> int:
-    aware = instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
-    return (aware - _EPOCH) // timedelta(microseconds=1)
-
-
 class TopicSource(ABC):
     @abstractmethod
     def stream(self, spark: SparkSession, subscription: Subscription, progress: str) -> DataFrame:
@@ -72,7 +66,7 @@ class KafkaTopics(TopicSource, TopicSink):
     def source_options(self, subscription: Subscription) -> dict[str, str]:
         options = {"subscribe": ",".join(subscription.topics)}
         if isinstance(subscription.start, datetime):
-            options["startingTimestamp"] = str(_micros(subscription.start) // 1000)
+            options["startingTimestamp"] = str(epoch_micros(subscription.start) // 1000)
             options["startingOffsetsByTimestampStrategy"] = LATEST
         else:
             options["startingOffsets"] = subscription.start
@@ -132,7 +126,7 @@ class _FileTopics(TopicSource):
         if subscription.start == EARLIEST:
             return ""
         if isinstance(subscription.start, datetime):
-            return str(_micros(subscription.start))
+            return str(epoch_micros(subscription.start))
         backlog = reduce(DataFrame.union, (self.read(spark, t) for t in subscription.topics))
         live_end = backlog.agg(F.unix_micros(F.max("msg_time")) + 1).first()[0]
         return "" if live_end is None else str(live_end)

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from linepulse.session import build_session
+from tests.awkward import awkward_tables
+from tests.build import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -24,3 +26,13 @@ def spark():
 def data_root():
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,4 +1,6 @@
-"""Every query that plain SQL can state returns what its statement does on the sample tables."""
+"""Every query that plain SQL can state returns what its statement does."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,9 +21,27 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir, empty_dir):
+    return {"sample": f"{data_root}/sf0.01", "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """A future for each selected case. Small queries leave cores idle, so several run at once."""
+
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_statement_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    expected = run_statement(data_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_matches_its_statement(results, folders, name, tables):
+    expected = run_statement(folders[tables], STATEMENTS[name])
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_rows(results[name, tables].result(), expected)
