@@ -2,7 +2,7 @@
 
 A run's final lateness is what it set off with plus what it lost on the way. What it set off with is
 due to the turnaround as far as the vehicle came in late just before. What it lost is explained by a
-regression, over all runs, on the time spent in rain or snow, in the rush hour, and in incidents:
+regression, route by route, on the time spent in rain or snow, in the rush hour, and in incidents:
 under a fresh alert or at a standstill. What a route loses even without these is due to its
 timetable. The split shows association; it does not prove cause.
 """
@@ -35,8 +35,6 @@ EXPOSURES = {
 }
 # An alert counts as an incident for this long; after that it describes a lasting arrangement.
 INCIDENT_SECONDS = HOUR
-# Weighs as much as two runs of a quarter of an hour.
-ROUTE_SHRINKAGE = 2 * 15**2
 
 
 def _incident_changes(alert_frames: DataFrame) -> DataFrame:
@@ -92,25 +90,26 @@ def attribute_lateness(runs: DataFrame, routes: DataFrame) -> DataFrame:
     set_off, final = F.col("first_lateness"), F.col("last_lateness")
     runs = materialize(runs.withColumn("target", features.scaled(final - set_off, 1, limit=HOUR)))
     inputs = [name for names in EXPOSURES.values() for name in names]
-    model = regression.fit(runs, inputs, ROUTE_SHRINKAGE)
-
-    causes = {cause: sum(map(model.term, names)) for cause, names in EXPOSURES.items()}
-    causes["late_turnaround"] = _cost(F.least(set_off, F.coalesce("inbound", F.lit(0))))
-    causes["unexplained"] = final - sum(causes.values())
-    per_route = (
-        model.with_weights(runs)
-        .groupBy("route_id")
-        .agg(
-            F.count("*").alias("runs"),
-            F.avg(final).alias("mean_lateness"),
-            *(F.avg(seconds).alias(cause) for cause, seconds in causes.items()),
-        )
-        .withColumn("cost", sum(_cost(F.col(cause)) for cause in causes))
+    inherited = _cost(F.least(set_off, F.coalesce("inbound", F.lit(0))))
+    usual_run = runs.groupBy("route_id").agg(
+        F.count("*").alias("runs"),
+        F.avg(final).alias("mean_lateness"),
+        F.avg(inherited).alias("inherited"),
+        *(F.avg(name).alias(name) for name in inputs),
     )
+
+    def seconds_lost(exposure: str) -> Column:
+        return F.col(exposure) * F.col("weights")[inputs.index(exposure)]
+
+    causes = {cause: sum(map(seconds_lost, names)) for cause, names in EXPOSURES.items()}
+    causes["late_turnaround"] = F.col("inherited")
+    causes["unexplained"] = F.col("mean_lateness") - sum(causes.values())
     described = ["route_id", "transport_mode", "runs", "mean_lateness"]
     share = F.coalesce(F.try_divide(_cost(F.col("seconds")), "cost"), F.lit(0.0))
     return (
-        with_mode(per_route, routes)
+        with_mode(usual_run.join(regression.fit_each_route(runs, inputs), "route_id"), routes)
+        .withColumns(causes)
+        .withColumn("cost", sum(_cost(F.col(cause)) for cause in causes))
         .unpivot([*described, "cost"], list(causes), "cause", "seconds")
         .select(*described, "cause", "seconds", share.alias("share"))
     )

@@ -9,21 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepulse.models import least_squares
 from linepulse.operators.joins import broadcast_if_small
-from linepulse.storage.scratch import small_frame
+from linepulse.storage.scratch import materialize, small_frame
 from linepulse.storage.table import Table
 
 _WEIGHTS = "edition bigint, examples bigint, features array<string>, weights array<double>"
-# Keeps the equations solvable when features are constant or repeat each other.
-_RIDGE = 1.0
 
 
 @dataclass(frozen=True)
@@ -54,7 +51,8 @@ class LinearModel:
 
     def estimate(self, rows: DataFrame, edition: Column | int = 0) -> DataFrame:
         """Add the `estimate` of each row."""
-        return self.with_weights(rows, edition).withColumn("estimate", sum(map(self.term, self.features)))
+        terms = map(self.term, self.features)
+        return self.with_weights(rows, edition).withColumn("estimate", sum(terms))
 
     def save(self, path: str) -> LinearModel:
         """Store the model, and return it as stored."""
@@ -85,39 +83,79 @@ def fit(
     A route's effect is its mean error per unit of the first feature, drawn towards 0 as if it had
     `shrinkage` more examples without error. An edition that has no examples is left out.
     """
-    columns = [*features, "target"]
     dated = examples.withColumn("known_from", F.lit(known_from).cast("bigint"))
-    products = ", ".join(f"{a} * {b}" for a, b in combinations_with_replacement(columns, 2))
-    total = Summarizer.sum(array_to_vector(F.expr(f"array({products})"))).alias("sums")
-    periods = dated.groupBy("known_from").agg(F.count("*").alias("examples"), total).collect()
+    by_route = _sums_by(dated, features, "route_id", "known_from")
+    periods = by_route.groupBy("known_from").agg(*_totals(features)).collect()
 
     learned = []
     for edition in editions:
         known = [period for period in periods if period.known_from <= edition]
         if known:
-            solution = _solve(sum(period.sums.toArray() for period in known), len(columns))
-            learned.append((edition, sum(p.examples for p in known), list(features), solution))
+            sums = least_squares.as_matrix([period.sums for period in known]).sum(axis=0)
+            count = sum(period.examples for period in known)
+            learned.append((edition, count, list(features), least_squares.solve(sums).tolist()))
     weights = small_frame(examples.sparkSession, learned, _WEIGHTS)
 
-    route_sums = F.expr(f"array({', '.join(f'sum({features[0]} * {c})' for c in columns)})")
-    sums = F.col("sums")
-    error = sums[len(features)] - sum(sums[i] * F.col("weights")[i] for i in range(len(features)))
+    # The sums begin with the first feature's products: with each feature, then with the target.
+    first = F.col("sums")
+    error = first[len(features)] - sum(first[i] * F.col("weights")[i] for i in range(len(features)))
     all_editions = F.lit(list(editions)).cast("array<bigint>")
+    informed = F.filter(all_editions, lambda edition: edition >= F.col("known_from"))
     effects = (
-        dated.groupBy("route_id", "known_from")
-        .agg(route_sums.alias("sums"))
-        .withColumn("edition", F.explode(F.filter(all_editions, lambda e: e >= F.col("known_from"))))
+        by_route.withColumn("edition", F.explode(informed))
         .join(broadcast_if_small(weights, len(learned)), "edition")
         .groupBy("edition", "route_id")
-        .agg((F.sum(error) / (F.sum(sums[0]) + shrinkage)).alias("effect"))
+        .agg((F.sum(error) / (F.sum(first[0]) + shrinkage)).alias("effect"))
     )
     return LinearModel(list(features), weights, effects)
 
 
-def _solve(sums: np.ndarray, size: int) -> list[float]:
-    """The weights, from the upper triangle of the products of features and target."""
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = sums
-    products = upper + np.triu(upper, 1).T
-    penalised = products[:-1, :-1] + _RIDGE * np.eye(size - 1)
-    return np.linalg.solve(penalised, products[:-1, -1]).tolist()
+def fit_each_route(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per `route_id`, `weights` of its own for all features, drawn towards those of all routes.
+
+    The examples decide how firmly: by the noise that a route's own weights leave, over the spread
+    of the weights between routes. A route with few examples thus stays near the common weights.
+    """
+
+    @F.pandas_udf("error double, fitted long")
+    def fit_alone(triangles: pd.Series) -> pd.DataFrame:
+        sums = least_squares.as_matrix(triangles.tolist())
+        error = least_squares.squared_error(sums, least_squares.solve(sums))
+        return pd.DataFrame({"error": error, "fitted": least_squares.independent_features(sums)})
+
+    by_route = _sums_by(examples, features, "route_id")
+    count, triangle, own_error, fitted = (
+        by_route.withColumn("alone", fit_alone("sums"))
+        .agg(*_totals(features), F.sum("alone.error"), F.sum("alone.fitted"))
+        .first()
+    )
+    if not count:
+        return small_frame(examples.sparkSession, [], "route_id string, weights array<double>")
+
+    pooled = least_squares.as_matrix(triangle)
+    common = least_squares.solve(pooled)
+    noise = own_error / (count - fitted) if count > fitted else np.inf
+    between_routes = least_squares.squared_error(pooled, common) - count * noise
+    if between_routes <= 0:
+        return by_route.select("route_id", F.lit(common.tolist()).alias("weights"))
+    penalty = least_squares.RIDGE + noise * np.trace(pooled[:-1, :-1]) / between_routes
+
+    @F.pandas_udf("array<double>")
+    def fit_near_common(triangles: pd.Series) -> pd.Series:
+        sums = least_squares.as_matrix(triangles.tolist())
+        return pd.Series(least_squares.solve(sums, penalty, common).tolist())
+
+    return by_route.select("route_id", fit_near_common("sums").alias("weights"))
+
+
+def _sums_by(examples: DataFrame, features: Sequence[str], *keys: str) -> DataFrame:
+    """The only pass over the examples."""
+    sums = least_squares.product_sums([*features, "target"]).alias("sums")
+    return materialize(examples.groupBy(*keys).agg(F.count("*").alias("examples"), sums))
+
+
+def _totals(features: Sequence[str]) -> list[Column]:
+    """Aggregates that add up rows of `_sums_by`."""
+    length = (len(features) + 1) * (len(features) + 2) // 2
+    sums = F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(length))})")
+    return [F.sum("examples").alias("examples"), sums.alias("sums")]

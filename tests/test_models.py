@@ -293,7 +293,8 @@ def test_causes_add_up_to_each_routes_lateness(spark, case):
     assert causes.keys() == finals.keys()
     for route, rows in causes.items():
         assert sum(row["seconds"] for row in rows) == pytest.approx(np.mean(finals[route]), abs=1e-6)
-        assert sum(row["share"] for row in rows) == pytest.approx(any(r["seconds"] > 0 for r in rows))
+        whole = 1 if any(row["seconds"] > 0 for row in rows) else 0
+        assert sum(row["share"] for row in rows) == pytest.approx(whole)
 
 
 def test_planted_causes_are_found(spark, tmp_path):
