@@ -25,6 +25,7 @@ from linepulse.sources.topics import (
     FolderTopics,
     KafkaTopics,
     StoredTopics,
+    Subscription,
     TopicSource,
 )
 from linepulse.streaming.consumers import archive, flat, ingest
@@ -99,7 +100,8 @@ def _list(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run a query over the stored tables."""
     query = all_queries()[args.name]
-    options = _options_for(query, output=args.output, cut=args.cut, start=args.start, days=args.days)
+    given = {name: getattr(args, name) for name in ("output", "cut", "start", "days")}
+    options = _options_for(query, **given)
     result = query(_session(args), args.data, **options)
     if args.result:
         result.write.save(args.result, args.format)
@@ -110,7 +112,7 @@ def _run(args: argparse.Namespace) -> None:
 def _consume(args: argparse.Namespace) -> None:
     """Flatten one feed into a sink."""
     consumer = CONSUMERS[args.name]
-    changed = _options_for(type(consumer.subscription), start=args.start, max_records=args.max_records)
+    changed = _options_for(Subscription, start=args.start, max_records=args.max_records)
     consumer = replace(
         consumer,
         subscription=replace(consumer.subscription, **changed),
@@ -156,7 +158,8 @@ def _options_for(target: Callable, **options: object) -> dict[str, object]:
     for name, value in options.items():
         if value is not None and name not in parameters:
             raise SystemExit(f"--{name} does not apply to this job")
-        if value is None and name in parameters and parameters[name].default is inspect.Parameter.empty:
+        is_needed = name in parameters and parameters[name].default is inspect.Parameter.empty
+        if value is None and is_needed:
             raise SystemExit(f"this job needs --{name}")
     return {name: value for name, value in options.items() if value is not None}
 
@@ -166,7 +169,9 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _carrier(args: argparse.Namespace) -> KafkaTopics | FolderTopics:
-    return KafkaTopics(args.kafka, dict(args.kafka_option)) if args.kafka else FolderTopics(args.topics)
+    if args.kafka:
+        return KafkaTopics(args.kafka, dict(args.kafka_option))
+    return FolderTopics(args.topics)
 
 
 def _source(args: argparse.Namespace) -> TopicSource:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.json_text import decode
 from linepulse.functions.times import utc_text
-from linepulse.functions.values import let, non_empty, once, valid_epoch
+from linepulse.functions.values import all_present, let, non_empty, once, valid_epoch
 from linepulse.operators.records import last_per_key, record_order
 from linepulse.schemas import TRIP_UPDATE
 
@@ -51,47 +51,64 @@ def flatten(frames: DataFrame, keep: Sequence[str] = (), outer: bool = False) ->
 
 def snapshots(frames: DataFrame) -> DataFrame:
     """One row per record that names a trip, with its list of `predictions`. Works on streams."""
+    usable = F.filter(F.transform("updates", _prediction), _is_usable)
+    return _listings(frames).withColumn("predictions", once(usable)).drop("updates")
+
+
+def predictions(frames: DataFrame, *columns: str) -> DataFrame:
+    """One row per prediction, with its two times and `route_id` or `start_time` if asked for.
+
+    The updates are cleaned after the list is expanded, where Spark compiles the expressions.
+    """
+    listed = _listings(frames).withColumn("update", F.explode_outer("updates"))
+    cleaned = listed.withColumn("prediction", _prediction(F.col("update")))
+    usable = cleaned.where(_is_usable(F.col("prediction")))
+    return usable.select(*TRIP, "record", *columns, "prediction.*")
+
+
+def _listings(frames: DataFrame) -> DataFrame:
+    """One row per record that names a trip, with `updates` in which no stop occurs twice."""
     header = (*TRIP, "route_id", "start_time")
     return (
         with_trip(frames)
         .select(
             *(non_empty(f"trip.{name}").alias(name) for name in header),
             record_order(),
-            once(_predictions(F.col("trip.stop_time_updates"))).alias("predictions"),
+            _one_per_stop(F.col("trip.stop_time_updates")).alias("updates"),
         )
-        .dropna(subset=TRIP)
+        .where(all_present(*TRIP))
     )
 
 
-def _predictions(updates: Column) -> Column:
-    """The updates with a stop and a time; of a stop listed twice, as on a loop, only the later."""
+def _prediction(update: Column) -> Column:
+    """A cleaned stop update, in which a missing time takes the value of the other."""
+    arrival, departure = valid_epoch(update["arrival_time"]), valid_epoch(update["departure_time"])
+    return F.struct(
+        non_empty(update["stop_id"]).alias("stop_id"),
+        F.coalesce(arrival, departure).alias("arrival_time"),
+        F.coalesce(departure, arrival).alias("departure_time"),
+    )
 
-    def cleaned(update: Column, place: Column) -> Column:
-        arrival = valid_epoch(update["arrival_time"])
-        departure = valid_epoch(update["departure_time"])
-        return F.struct(
-            non_empty(update["stop_id"]).alias("stop_id"),
-            place.alias("place"),
-            F.coalesce(arrival, departure).alias("arrival_time"),
-            F.coalesce(departure, arrival).alias("departure_time"),
-        )
+
+def _is_usable(prediction: Column) -> Column:
+    return all_present(prediction["stop_id"], prediction["arrival_time"])
+
+
+def _one_per_stop(updates: Column) -> Column:
+    """Of a stop that is listed twice, as on a loop, keep only the last update that has a time."""
+
+    def numbered(update: Column, place: Column) -> Column:
+        return F.struct(update["stop_id"].alias("stop_id"), place, update.alias("update"))
 
     def last_of_each_stop(by_stop: Column) -> Column:
         return F.filter(
             by_stop, lambda item, i: ~item["stop_id"].eqNullSafe(F.get(by_stop, i + 1)["stop_id"])
         )
 
-    usable = F.filter(
-        F.transform(updates, cleaned),
-        lambda item: item["stop_id"].isNotNull() & item["arrival_time"].isNotNull(),
-    )
-    return let(F.sort_array(usable), last_of_each_stop)
-
-
-def predictions(frames: DataFrame, *columns: str) -> DataFrame:
-    """One row per prediction, with its two times and `route_id` or `start_time` if asked for."""
-    listed = snapshots(frames).select(*TRIP, "record", *columns, F.inline("predictions"))
-    return listed.drop("place")
+    usable = F.filter(updates, lambda update: _is_usable(_prediction(update)))
+    reduced = let(F.sort_array(F.transform(usable, numbered)), last_of_each_stop)["update"]
+    has_repeats = F.size(F.array_distinct(updates["stop_id"])) < F.size(updates)
+    return F.when(has_repeats, reduced).otherwise(updates)
 
 
 def calls(frames: DataFrame, *columns: str, **figures: Column) -> DataFrame:
@@ -129,7 +146,7 @@ def hops(station_calls: DataFrame) -> DataFrame:
 
 
 def start_minute() -> Column:
-    """`start_time` as vehicles report it: HH:mm, wrapped at midnight. Null unless it is HH:mm:ss."""
+    """`start_time` as vehicles report it: HH:mm, wrapped at midnight. Null unless HH:mm:ss."""
     start = F.col("start_time")
     hour = F.lpad((F.substring(start, 1, 2).try_cast("int") % 24).cast("string"), 2, "0")
     well_formed = start.rlike(r"\A[0-9]{2}:[0-9]{2}:[0-9]{2}\z")

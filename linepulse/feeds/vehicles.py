@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.json_text import decode
-from linepulse.functions.values import finite, holds, non_empty, once, valid_epoch
+from linepulse.functions.values import all_present, finite, holds, non_empty, once, valid_epoch
 from linepulse.operators.records import first_per_key, record_order
 from linepulse.schemas import ENVELOPE, VEHICLE_POSITION, struct_of
 
@@ -100,7 +100,7 @@ def _cleaned(name: str) -> Column:
 def reports(frames: DataFrame, *columns: str) -> DataFrame:
     """The records that name a vehicle and a time, repeats included. Works on streams too."""
     decoded = with_report(frames, *columns)
-    return decoded.select(*POSITION, record_order(), *columns).dropna(subset=POSITION)
+    return decoded.select(*POSITION, record_order(), *columns).where(all_present(*POSITION))
 
 
 def positions(frames: DataFrame, *columns: str) -> DataFrame:
@@ -108,9 +108,9 @@ def positions(frames: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(reports(frames, *columns), POSITION)
 
 
-def run_positions(frames: DataFrame, *columns: str) -> DataFrame:
+def in_runs(positions: DataFrame) -> DataFrame:
     """The positions that belong to a run."""
-    return positions(frames, *SERVICE, *columns).dropna(subset=SERVICE)
+    return positions.where(all_present(*SERVICE))
 
 
 def is_still() -> Column:
@@ -133,8 +133,8 @@ def _time_of_lateness() -> Column:
 
 
 def runs(positions: DataFrame, /, **figures: Column) -> DataFrame:
-    """One row per run of `run_positions`, with its `first_time`, `last_time` and the aggregates."""
-    return positions.groupBy(*RUN).agg(
+    """One row per run, with its `first_time`, `last_time` and the aggregates."""
+    return in_runs(positions).groupBy(*RUN).agg(
         F.min("timestamp_int").alias("first_time"),
         F.max("timestamp_int").alias("last_time"),
         *(figure.alias(name) for name, figure in figures.items()),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.json_text import decode
-from linepulse.functions.values import finite, non_empty, once, valid_epoch
+from linepulse.functions.values import all_present, finite, non_empty, once, valid_epoch
 from linepulse.operators.records import first_per_key, record_order
 from linepulse.schemas import WEATHER
 
@@ -63,7 +63,7 @@ def readings(frames: DataFrame, *columns: str) -> DataFrame:
     )
     cleaners = {"string": non_empty, "double": finite}
     cleaned = {name: cleaners[kind](name) for name, kind in sent.dtypes if kind in cleaners}
-    return sent.withColumns(cleaned).dropna(subset=OBSERVATION)
+    return sent.withColumns(cleaned).where(all_present(*OBSERVATION))
 
 
 def observations(frames: DataFrame, *columns: str) -> DataFrame:

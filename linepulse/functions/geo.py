@@ -21,7 +21,7 @@ def located(latitude: Column | str = "latitude", longitude: Column | str = "long
 
 
 def located_point() -> dict[str, Column]:
-    """Replacements for `latitude` and `longitude` that are both null unless the point is located."""
+    """Replacements for `latitude` and `longitude`: both null unless the point is located."""
     return {name: F.when(located(), F.col(name)) for name in ("latitude", "longitude")}
 
 
@@ -38,7 +38,7 @@ def distance_m(
 
 
 def cartesian_m(latitude: Column | str, longitude: Column | str) -> tuple[Column, Column, Column]:
-    """A point as metres from the earth's centre, which has no seam at the poles or the date line."""
+    """A point as metres from the earth's centre, which has no seam at the poles or date line."""
     north, east = F.radians(latitude), F.radians(longitude)
     from_axis = EARTH_RADIUS_M * F.cos(north)
     return from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_M * F.sin(north)

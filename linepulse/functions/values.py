@@ -46,6 +46,11 @@ def byte_size(value: Column | str) -> Column:
 
 
 def all_present(*values: Column | str) -> Column:
+    """Whether none of the values is null.
+
+    Catalyst learns from this filter, as it does not from `dropna`, that the columns are not null.
+    It then adds no null checks to single branches of a plan, so the branches can share a shuffle.
+    """
     return reduce(and_, (column(value).isNotNull() for value in values))
 
 

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from linepulse.catalog import query
 from linepulse.feeds import alerts, vehicles
 from linepulse.feeds.registers import with_mode
-from linepulse.feeds.vehicles import RUN
+from linepulse.feeds.vehicles import RUN, SERVICE
 from linepulse.functions.times import HOUR
 from linepulse.models import features, regression
 from linepulse.operators.sequences import depth_changes, with_depth
 from linepulse.operators.spatial import POINT
 from linepulse.plans.fleet.runs import with_turnaround
+from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.plans.weather.conditions import with_weather
 from linepulse.sources.tables import read_frames, read_table
 from linepulse.storage.scratch import materialize
@@ -48,17 +49,17 @@ def _incident_changes(alert_frames: DataFrame) -> DataFrame:
 
 
 def run_exposures(
-    vehicle_frames: DataFrame, alert_frames: DataFrame, weather_frames: DataFrame
+    positions: DataFrame, alert_frames: DataFrame, weather_frames: DataFrame
 ) -> DataFrame:
     """Per run with a lateness: its first and last, that of the run before, and its exposures."""
-    columns = (*POINT, *features.MOTION_COLUMNS, "acceleration")
-    positions = materialize(vehicles.run_positions(vehicle_frames, *columns).drop("record"))
+    positions = materialize(vehicles.in_runs(positions).drop("record"))
     in_weather = materialize(
         with_weather(positions, weather_frames, "weather_main").select(
             *RUN, "timestamp_int", "lateness", "weather_main"
         )
     )
-    situated = with_depth(in_weather, _incident_changes(alert_frames), ["route_id"], "timestamp_int")
+    incidents = _incident_changes(alert_frames)
+    situated = with_depth(in_weather, incidents, ["route_id"], "timestamp_int")
     flags = {
         **features.weather_features(),
         **features.calendar_features("timestamp_int"),
@@ -84,7 +85,7 @@ def run_exposures(
 def attribute_lateness(runs: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per route and cause, from `run_exposures`.
 
-    A route's `seconds` add up to its `mean_lateness`; they are negative for a cause that saves time,
+    A route's `seconds` add up to its `mean_lateness`, and are negative for a cause that saves time,
     such as a generous timetable. `share` divides the whole among the causes that cost time.
     """
     set_off, final = F.col("first_lateness"), F.col("last_lateness")
@@ -121,9 +122,10 @@ def _cost(seconds: Column) -> Column:
 
 @query
 def lateness_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each route's lateness among weather, rush hour, incidents, turnarounds and timetable."""
+    """Split each route's lateness among weather, rush hour, incidents, turnaround and timetable."""
+    columns = (*SERVICE, *POINT, *features.MOTION_COLUMNS, "acceleration")
     runs = run_exposures(
-        read_frames(spark, data_dir, "vehicle_frames"),
+        stored_positions(spark, data_dir, *columns),
         read_frames(spark, data_dir, "alert_frames"),
         read_frames(spark, data_dir, "weather_frames"),
     )

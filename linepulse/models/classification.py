@@ -52,7 +52,12 @@ def with_chance(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def classify_runs(
-    examples: DataFrame, features: Sequence[str], outcome: str, penalty: float, cut: datetime, output: str
+    examples: DataFrame,
+    features: Sequence[str],
+    outcome: str,
+    penalty: float,
+    cut: datetime,
+    output: str,
 ) -> DataFrame:
     """Learn from the runs that end before the cut, and give a `chance` to those that begin after.
 

@@ -25,7 +25,7 @@ def flag(condition: Column) -> Column:
 
 
 def scaled(value: Column | str, unit: float, limit: float = 10.0) -> Column:
-    """The value in the unit, 0 if unknown, and held within the limit so that no outlier dominates."""
+    """The value in the unit, 0 if unknown, and held within the limit to tame outliers."""
     ratio = F.coalesce(column(value) / unit, F.lit(0.0))
     return F.greatest(F.least(ratio, F.lit(limit)), F.lit(-limit))
 

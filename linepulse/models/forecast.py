@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from linepulse.catalog import query
 from linepulse.feeds import vehicles
 from linepulse.feeds.registers import with_mode
-from linepulse.feeds.vehicles import POSITION, RUN
+from linepulse.feeds.vehicles import POSITION, RUN, SERVICE
 from linepulse.functions.times import DAY, before, bucket_of, utc_day
 from linepulse.models import features, regression
 from linepulse.models.evaluation import DEFAULT_CUT, report, rmse
 from linepulse.operators.sequences import nearby
 from linepulse.operators.spatial import POINT
+from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.plans.weather.conditions import with_weather
 from linepulse.sources.tables import read_frames, read_table
 from linepulse.storage.scratch import materialize, materialize_with, output_folder
@@ -48,7 +49,7 @@ def looking_ahead(window: WindowSpec) -> dict[str, Column]:
 
 
 def forecast_examples(
-    vehicle_frames: DataFrame, weather_frames: DataFrame, routes: DataFrame
+    positions: DataFrame, weather_frames: DataFrame, routes: DataFrame
 ) -> DataFrame:
     """The positions that have a target, with features that use nothing later than the position."""
 
@@ -60,8 +61,7 @@ def forecast_examples(
         trends = {"short_trend": trend(SHORT_TREND), "long_trend": trend(LONG_TREND)}
         return looking_ahead(window) | trends
 
-    positions = vehicles.run_positions(vehicle_frames, *POINT, *features.MOTION_COLUMNS)
-    timed = positions.dropna(subset="lateness")
+    timed = vehicles.in_runs(positions).dropna(subset="lateness")
     labelled = nearby(timed, RUN, "timestamp_int", around, back=LONG_TREND, ahead=HORIZON[1])
     labelled = materialize(labelled.dropna(subset="target_time").drop("record"))
     motion = features.motion_features()
@@ -98,7 +98,7 @@ def _errors() -> list[Column]:
 
 def _stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_examples(
-        read_frames(spark, data_dir, "vehicle_frames"),
+        stored_positions(spark, data_dir, *SERVICE, *POINT, *features.MOTION_COLUMNS),
         read_frames(spark, data_dir, "weather_frames"),
         read_table(spark, data_dir, "transit_routes"),
     )
@@ -124,7 +124,7 @@ def train_and_forecast(examples: DataFrame, cut: datetime, output: str) -> DataF
 def lateness_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
-    """Learn to forecast each vehicle's lateness five minutes ahead from trend, route and weather."""
+    """Learn to forecast lateness five minutes ahead from a vehicle's trend, route and weather."""
     return train_and_forecast(_stored_examples(spark, data_dir), cut, output_folder(spark, output))
 
 
@@ -149,7 +149,9 @@ def backtest(examples: DataFrame, output: str) -> DataFrame:
     return (
         table.read()
         .groupBy("event_day")
-        .agg(F.count("*").alias("examples"), F.max("examples").alias("training_examples"), *_errors())
+        .agg(
+            F.count("*").alias("examples"), F.max("examples").alias("training_examples"), *_errors()
+        )
     )
 
 

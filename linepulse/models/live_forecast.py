@@ -22,8 +22,9 @@ from linepulse.models.evaluation import DEFAULT_CUT
 from linepulse.models.forecast import HORIZON, ROUTE_SHRINKAGE, looking_ahead
 from linepulse.models.regression import LinearModel
 from linepulse.operators.sequences import nearby
+from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.schemas import VEHICLE_TOPIC
-from linepulse.sources.tables import read_frames, read_table
+from linepulse.sources.tables import read_table
 from linepulse.sources.topics import StoredTopics
 from linepulse.storage.merging import FirstRecordLog, settle
 from linepulse.storage.scratch import materialize, output_folder
@@ -33,7 +34,7 @@ _MINUTES_A_DAY = 1440
 
 
 def _minutes_under_way() -> Column:
-    """Minutes since the scheduled start, 0 before it; the start may lie on the other side of midnight."""
+    """Minutes since the scheduled start, which may lie beyond midnight; 0 before the start."""
     clock = local_clock("timestamp_int")
     hour, minute = (F.substring("start_time", at, 2).try_cast("int") for at in (1, 4))
     elapsed = (F.hour(clock) - hour) * 60 + F.minute(clock) - minute
@@ -53,10 +54,10 @@ def _inputs() -> dict[str, Column]:
     }
 
 
-def train(frames: DataFrame, routes: DataFrame, cut: datetime) -> LinearModel:
+def train(positions: DataFrame, routes: DataFrame, cut: datetime) -> LinearModel:
     """Learn the change in lateness over five minutes from the positions before the cut."""
-    positions = vehicles.run_positions(frames, *features.MOTION_COLUMNS)
-    history = positions.where(F.col("lateness").isNotNull() & before("timestamp_int", cut))
+    timed = vehicles.in_runs(positions).dropna(subset="lateness")
+    history = timed.where(before("timestamp_int", cut))
     labelled = nearby(history, RUN, "timestamp_int", looking_ahead, ahead=HORIZON[1])
     inputs = _inputs()
     examples = with_mode(labelled.dropna(subset="target_time"), routes).withColumns(inputs)
@@ -115,5 +116,6 @@ def lateness_forecast_stream(
     routes = read_table(spark, data_dir, "transit_routes")
     model_path = f"{output}/model"
     if not LinearModel.is_stored(spark, model_path):
-        train(read_frames(spark, data_dir, "vehicle_frames"), routes, cut).save(model_path)
+        positions = stored_positions(spark, data_dir, *SERVICE, *features.MOTION_COLUMNS)
+        train(positions, routes, cut).save(model_path)
     return LiveForecasts(spark, routes, model_path, output, cut).catch_up(StoredTopics(data_dir))

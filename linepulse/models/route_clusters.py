@@ -10,16 +10,16 @@ from linepulse.feeds import vehicles
 from linepulse.functions.values import share
 from linepulse.operators.clustering import with_cluster
 from linepulse.operators.joins import broadcast_if_small
-from linepulse.sources.tables import read_frames
+from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.storage.scratch import materialize
 
+_MEASURED = ("route_id", "speed", "lateness")
 
-def cluster_routes(frames: DataFrame, clusters: int = 4) -> DataFrame:
+
+def cluster_routes(positions: DataFrame, clusters: int = 4) -> DataFrame:
     """Each route's features and its cluster, which is named after the lowest route in it."""
-    measured = ("route_id", "speed", "lateness")
     routes = materialize(
-        vehicles.positions(frames, *measured)
-        .dropna(subset=measured)
+        positions.dropna(subset=_MEASURED)
         .groupBy("route_id")
         .agg(
             F.avg("speed").alias("mean_speed"),
@@ -35,4 +35,4 @@ def cluster_routes(frames: DataFrame, clusters: int = 4) -> DataFrame:
 @query
 def route_performance_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the routes into four groups of similar speed and punctuality."""
-    return cluster_routes(read_frames(spark, data_dir, "vehicle_frames"))
+    return cluster_routes(stored_positions(spark, data_dir, *_MEASURED))

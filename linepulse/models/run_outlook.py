@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linepulse.catalog import query
 from linepulse.feeds import alerts, vehicles
 from linepulse.feeds.registers import with_mode
-from linepulse.feeds.vehicles import LATE_ABOVE, RUN
+from linepulse.feeds.vehicles import LATE_ABOVE, RUN, SERVICE
 from linepulse.functions.times import HOUR
 from linepulse.models import features
 from linepulse.models.classification import classify_runs
@@ -19,6 +19,7 @@ from linepulse.operators.joins import splittable
 from linepulse.operators.records import first_per_key, last_per_key
 from linepulse.operators.sequences import depth_changes, with_depth
 from linepulse.operators.spatial import POINT
+from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.plans.weather.conditions import with_weather
 from linepulse.sources.tables import read_frames, read_table
 from linepulse.storage.scratch import materialize, output_folder
@@ -42,11 +43,10 @@ def _described(runs: DataFrame, weather_frames: DataFrame, routes: DataFrame) ->
 
 
 def late_finish_chances(
-    vehicle_frames: DataFrame, weather_frames: DataFrame, routes: DataFrame, cut: datetime, output: str
+    positions: DataFrame, weather_frames: DataFrame, routes: DataFrame, cut: datetime, output: str
 ) -> DataFrame:
-    """For each run from the cut on, the chance of a late finish as it looked after three minutes."""
-    positions = vehicles.run_positions(vehicle_frames, *POINT, *features.MOTION_COLUMNS)
-    timed = positions.dropna(subset="lateness").drop("record")
+    """For each run from the cut on, the chance of a late finish as seen after three minutes."""
+    timed = vehicles.in_runs(positions).dropna(subset="lateness").drop("record")
     runs = vehicles.runs(
         timed,
         first_lateness=vehicles.first_lateness(),
@@ -72,7 +72,7 @@ def late_run_classifier(
 ) -> DataFrame:
     """Predict, three minutes into a run, whether it will finish late."""
     return late_finish_chances(
-        read_frames(spark, data_dir, "vehicle_frames"),
+        stored_positions(spark, data_dir, *SERVICE, *POINT, *features.MOTION_COLUMNS),
         read_frames(spark, data_dir, "weather_frames"),
         read_table(spark, data_dir, "transit_routes"),
         cut,
@@ -105,7 +105,7 @@ def with_incidents(runs: DataFrame, alert_frames: DataFrame) -> DataFrame:
 
 
 def incident_chances(
-    vehicle_frames: DataFrame,
+    positions: DataFrame,
     alert_frames: DataFrame,
     weather_frames: DataFrame,
     routes: DataFrame,
@@ -114,7 +114,7 @@ def incident_chances(
 ) -> DataFrame:
     """For each run from the cut on, the risk of an incident as it looked at departure."""
     departures = first_per_key(
-        vehicles.run_positions(vehicle_frames, *POINT).drop("record"),
+        vehicles.in_runs(positions).drop("record"),
         RUN,
         ["timestamp_int"],
         first_time=F.min("timestamp_int"),
@@ -122,8 +122,9 @@ def incident_chances(
     )
     inputs = {"troubled": features.flag(F.col("recent_incidents") > 0), **_circumstances()}
     described = _described(with_incidents(departures, alert_frames), weather_frames, routes)
+    examples = described.withColumns(inputs)
     # Incidents are rare and hit several runs at once, so this model is held back more firmly.
-    chances = classify_runs(described.withColumns(inputs), list(inputs), "had_incident", 5.0, cut, output)
+    chances = classify_runs(examples, list(inputs), "had_incident", 5.0, cut, output)
     return chances.withColumnRenamed("chance", "risk")
 
 
@@ -133,7 +134,7 @@ def incident_risk(
 ) -> DataFrame:
     """Predict at departure the risk that an accident or other announced disruption hits a run."""
     return incident_chances(
-        read_frames(spark, data_dir, "vehicle_frames"),
+        stored_positions(spark, data_dir, *SERVICE, *POINT),
         read_frames(spark, data_dir, "alert_frames"),
         read_frames(spark, data_dir, "weather_frames"),
         read_table(spark, data_dir, "transit_routes"),

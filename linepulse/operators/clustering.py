@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from linepulse.functions.values import finite
 
 
-def with_cluster(rows: DataFrame, features: Sequence[str], clusters: int, seed: int = 1) -> DataFrame:
+def with_cluster(
+    rows: DataFrame, features: Sequence[str], clusters: int, seed: int = 1
+) -> DataFrame:
     """Add the number of each row's `cluster`. The rows are read many times, so materialize them.
 
     There are as many clusters as asked for, or as there are distinct points if those are fewer, and

@@ -136,6 +136,6 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, steps_per_pass: int = 1
         return extended.select("origin", "node", "best.*")
 
     start = origins.select(origin).withColumns(
-        {"node": origin, "cost": F.lit(0).cast("bigint"), "links": F.lit(0), "improved": F.lit(True)}
+        {"node": origin, "cost": F.lit(0).cast("long"), "links": F.lit(0), "improved": F.lit(True)}
     )
     return _iterate(start, relax, F.col("improved"), steps_per_pass).drop("improved")

@@ -67,7 +67,7 @@ class Distribution:
         return F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, self._value))
 
     def deviations_from_median(self, median: str) -> Distribution:
-        """How far the values lie from their group's median, which joins the keys under that name."""
+        """How far the values lie from their group's median, which becomes a key of that name."""
         centred = self._histogram.withColumn(median, self.percentile(50).over(self._whole))
         deviations = centred.withColumn("_deviation", F.abs(self._value - F.col(median)))
         return Distribution(deviations, [*self._keys, median], "_deviation", F.col("_rows"))

@@ -17,6 +17,10 @@ from linepulse.operators.records import first_per_key
 POINT = ("latitude", "longitude")
 _PLACE = {"latitude": "_place_latitude", "longitude": "_place_longitude"}
 
+# The map is cut into regions and these into cells: their numbers north and east, and their width.
+_REGION, _REGION_DEGREES = ("_region_y", "_region_x"), 2.0
+_CELL, _CELL_DEGREES = ("_cell_y", "_cell_x"), 1 / 32
+
 
 def nearest_within(
     points: DataFrame, keys: Sequence[str], places: DataFrame, radius_m: float
@@ -56,7 +60,6 @@ def nearest_recent(
     reading_time: str,
     max_age: int,
     span: int = 600,
-    cell_degrees: Sequence[float] = (2.0, 1 / 32),
 ) -> DataFrame:
     """Add to each point the columns of the nearest reading of the last `max_age` seconds.
 
@@ -64,27 +67,15 @@ def nearest_recent(
     not located or has no such reading gets nulls.
 
     Points that share a `span` of time and a map cell share a shortlist of the few places that can
-    be nearest to any of them. The shortlists are narrowed from coarse cells to fine ones, each size
-    in `cell_degrees` dividing the one before, and a point then joins exactly one of them.
+    be nearest to any of them, and each point joins exactly one shortlist.
     """
     details = [name for name in readings.columns if name not in (*POINT, reading_time)]
-    cells = {f"_cell_{level}": size for level, size in enumerate(cell_degrees)}
-    placed = points.withColumns(
-        {
-            "_span": F.when(located(), bucket_of(time, span)),
-            **{name: F.when(located(), _cell_centre(size)) for name, size in cells.items()},
-        }
-    )
-    occupied = placed.select("_span", *cells).dropna().distinct()
-
-    shortlists = _places_by_span(readings.where(located()), reading_time, details, max_age, span)
-    keys = ["_span"]
-    for name, size in cells.items():
-        finer = splittable(occupied.select(*keys, name).distinct())
-        shortlists = _could_be_nearest(finer.join(shortlists, keys), name, size)
-        keys = ["_span", name]
-    place = F.struct(*_PLACE.values(), "_readings")
-    packed = shortlists.groupBy(*keys).agg(F.collect_list(place).alias("_places"))
+    on_map = located()
+    numbers = (bucket_of(time, span), *(F.floor(F.col(name) / _CELL_DEGREES) for name in POINT))
+    keys = ["_span", *_CELL]
+    placed = points.withColumns({key: F.when(on_map, number) for key, number in zip(keys, numbers)})
+    places = _places_by_span(readings.where(on_map), reading_time, details, max_age, span)
+    shortlists = _shortlists(placed.select(*keys).distinct(), places)
 
     def offer(place: Column) -> Column:
         def is_recent(reading: Column) -> Column:
@@ -96,15 +87,32 @@ def nearest_recent(
 
     offers = F.filter(F.transform("_places", offer), lambda item: item["reading"].isNotNull())
     return (
-        placed.join(splittable(packed), keys, "left")
+        placed.join(splittable(shortlists), keys, "left")
         .withColumn("_best", once(F.array_min(offers)["reading"]))
         .select(*points.columns, *(f"_best.{name}" for name in (reading_time, *details)))
     )
 
 
-def _cell_centre(degrees: float) -> Column:
-    centres = [(F.floor(F.col(name) / degrees) + 0.5) * degrees for name in POINT]
-    return F.struct(*(centre.alias(name) for name, centre in zip(POINT, centres)))
+def _shortlists(occupied: DataFrame, places: DataFrame) -> DataFrame:
+    """Per occupied span and cell, the `_places` that can be nearest to a point in it.
+
+    The places are narrowed down for a whole region first, so a cell meets only those around it. A
+    region has at most 4096 cells.
+    """
+    regions = [
+        F.floor(F.col(cell) * (_CELL_DEGREES / _REGION_DEGREES)).alias(region)
+        for cell, region in zip(_CELL, _REGION)
+    ]
+    cells = F.collect_list(F.struct(*_CELL)).alias("_cells")
+    by_region = splittable(occupied.groupBy("_span", *regions).agg(cells)).join(places, "_span")
+    near_region = _could_be_nearest(by_region, ["_span"], _REGION, _REGION_DEGREES)
+    by_cell = near_region.select("*", F.inline("_cells")).drop("_cells")
+    return (
+        _could_be_nearest(by_cell, ["_span", *_REGION], _CELL, _CELL_DEGREES)
+        .groupBy("_span", *_REGION, *_CELL)
+        .agg(F.collect_list(F.struct(*_PLACE.values(), "_readings")).alias("_places"))
+        .drop(*_REGION)
+    )
 
 
 def _places_by_span(
@@ -129,13 +137,15 @@ def _places_by_span(
     )
 
 
-def _could_be_nearest(candidates: DataFrame, cell: str, degrees: float) -> DataFrame:
-    """Drop the places that are farther from every point of the cell than some steady place is."""
+def _could_be_nearest(
+    candidates: DataFrame, keys: Sequence[str], square: Sequence[str], degrees: float
+) -> DataFrame:
+    """Drop the places that are farther from every point of a square than some steady place is."""
     diagonal_m = math.sqrt(2) * degrees * METRES_PER_DEGREE + 1
-    from_centre = distance_m(f"{cell}.latitude", f"{cell}.longitude", *_PLACE.values())
+    centre = ((F.col(number) + 0.5) * degrees for number in square)
     steady = F.min(F.when(F.col("_steady"), F.col("_distance")))
     return (
-        candidates.withColumn("_distance", from_centre)
-        .withColumn("_bound", steady.over(Window.partitionBy("_span", cell)) + diagonal_m)
+        candidates.withColumn("_distance", distance_m(*centre, *_PLACE.values()))
+        .withColumn("_bound", steady.over(Window.partitionBy(*keys, *square)) + diagonal_m)
         .where(F.col("_bound").isNull() | (F.col("_distance") <= F.col("_bound")))
     )

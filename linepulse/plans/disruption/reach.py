@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.catalog import query
-from linepulse.feeds import alerts, trips, vehicles
+from linepulse.feeds import alerts, trips
 from linepulse.feeds.vehicles import BADLY_LATE_ABOVE
 from linepulse.operators.joins import splittable
 from linepulse.operators.sequences import depth_changes, depth_profile, stretches, with_depth
+from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.sources.tables import read_frames
 from linepulse.storage.scratch import materialize
 
@@ -54,7 +55,7 @@ def alert_route_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weighted_scopes() -> Column:
-    """An alert's entities as scopes whose weights add up to 1 for any call that one of them matches.
+    """An alert's entities as scopes whose weights add up to 1 for any call that they match.
 
     A call can match through its route, its stop, or the two together. Matching through both a whole
     route and a whole stop is taken off again, and a pair that either already covers is left out.
@@ -76,7 +77,7 @@ def _weighted_scopes() -> Column:
         F.transform("whole_routes", lambda route: scope(route, _ANY, 1)),
         F.transform("whole_stops", lambda stop: scope(_ANY, stop, 1)),
         F.flatten(F.transform("whole_routes", overlaps)),
-        F.array_distinct(F.transform(pairs, lambda pair: scope(pair["route_id"], pair["stop_id"], 1))),
+        F.array_distinct(F.transform(pairs, lambda p: scope(p["route_id"], p["stop_id"], 1))),
     )
 
 
@@ -102,7 +103,8 @@ def _scope_changes(alert_frames: DataFrame) -> DataFrame:
 
 def affected_calls(trip_frames: DataFrame, alert_frames: DataFrame) -> DataFrame:
     """The calls that some alert applies to when they depart, with the number of such alerts."""
-    calls = trips.calls(trip_frames, "route_id").withColumn("route", F.coalesce("route_id", F.lit(_ANY)))
+    calls = trips.calls(trip_frames, "route_id")
+    calls = calls.withColumn("route", F.coalesce("route_id", F.lit(_ANY)))
     departure = ["route", "stop_id", "departure_time"]
     route, stop, anything = F.col("route"), F.col("stop_id"), F.lit(_ANY)
     own_scopes = (
@@ -141,11 +143,10 @@ def route_alert_changes(current_alerts: DataFrame) -> DataFrame:
     return depth_changes(spans, _ROUTE)
 
 
-def lateness_under_alerts(vehicle_frames: DataFrame, alert_frames: DataFrame) -> DataFrame:
+def lateness_under_alerts(positions: DataFrame, alert_frames: DataFrame) -> DataFrame:
     """Per route, lateness while an active alert names it and lateness otherwise."""
     per_second = (
-        vehicles.positions(vehicle_frames, "route_id", "lateness")
-        .dropna(subset=["route_id", "lateness"])
+        positions.dropna(subset=["route_id", "lateness"])
         .groupBy("route_id", "timestamp_int")
         .agg(
             F.count("*").alias("positions"),
@@ -178,5 +179,5 @@ def lateness_under_alerts(vehicle_frames: DataFrame, alert_frames: DataFrame) ->
 @query
 def alert_lateness_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each route's lateness while an alert names it with its lateness otherwise."""
-    alert_frames = read_frames(spark, data_dir, "alert_frames")
-    return lateness_under_alerts(read_frames(spark, data_dir, "vehicle_frames"), alert_frames)
+    positions = stored_positions(spark, data_dir, "route_id", "lateness")
+    return lateness_under_alerts(positions, read_frames(spark, data_dir, "alert_frames"))

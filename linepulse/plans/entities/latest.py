@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def translate_alerts(entities: DataFrame, languages: Sequence[str] = LANGUAGES)
 
     def tagged(name: str) -> Column:
         def matches(translation: Column) -> Column:
-            tag = F.translate(translation["language"], string.ascii_uppercase, string.ascii_lowercase)
+            tag = F.translate(translation["language"], ascii_uppercase, ascii_lowercase)
             return tag == F.col("language")
 
         return F.get(F.filter(name, matches), 0)

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.catalog import query
-from linepulse.feeds import registers, vehicles
+from linepulse.feeds import registers
 from linepulse.feeds.vehicles import HARSH_BRAKING, POSITION, VEHICLE
 from linepulse.functions.geo import located
 from linepulse.functions.values import share
 from linepulse.operators.graphs import components
 from linepulse.operators.joins import splittable
 from linepulse.operators.spatial import POINT, nearest_within
-from linepulse.sources.tables import read_frames, read_table
+from linepulse.plans.tables.clean_positions import stored_positions
+from linepulse.sources.tables import read_table
 from linepulse.storage.scratch import materialize
 
 # Cells per degree of latitude and longitude: squares of about 500 and 100 metres at 60° north.
@@ -31,10 +32,9 @@ def _cell(grid: tuple[int, int]) -> Column:
     return F.struct(*(n.alias(name) for n, name in zip(numbers, ("cell_y", "cell_x"))))
 
 
-def speed_by_cell(frames: DataFrame, routes: DataFrame) -> DataFrame:
+def speed_by_cell(positions: DataFrame, routes: DataFrame) -> DataFrame:
     """Speed and lateness per mode and cell. Standing with open doors is not being held up."""
     speed = F.col("speed")
-    positions = vehicles.positions(frames, "route_id", *POINT, "speed", "drst_status", "lateness")
     under_way = positions.where(located() & (speed >= 0) & ~F.col("drst_status").eqNullSafe(1))
     return (
         registers.with_mode(under_way, routes)
@@ -53,11 +53,14 @@ def speed_by_cell(frames: DataFrame, routes: DataFrame) -> DataFrame:
 @query
 def speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map speed and lateness on a grid of about 500 metres, to show where traffic is held up."""
-    routes = read_table(spark, data_dir, "transit_routes")
-    return speed_by_cell(read_frames(spark, data_dir, "vehicle_frames"), routes)
+    columns = ("route_id", *POINT, "speed", "drst_status", "lateness")
+    positions = stored_positions(spark, data_dir, *columns)
+    return speed_by_cell(positions, read_table(spark, data_dir, "transit_routes"))
 
 
-def nearest_stops(frames: DataFrame, stops: DataFrame, reach_m: float = STOP_REACH_M) -> DataFrame:
+def nearest_stops(
+    positions: DataFrame, stops: DataFrame, reach_m: float = STOP_REACH_M
+) -> DataFrame:
     """Per located position, the nearest stop in reach, whichever routes serve it; else nulls."""
     places = stops.select(
         "stop_id",
@@ -65,8 +68,7 @@ def nearest_stops(frames: DataFrame, stops: DataFrame, reach_m: float = STOP_REA
         F.col("stop_lat").alias("latitude"),
         F.col("stop_lon").alias("longitude"),
     )
-    fixes = vehicles.positions(frames, *POINT).where(located())
-    nearest = nearest_within(fixes, POSITION, places.where(located()), reach_m)
+    nearest = nearest_within(positions.where(located()), POSITION, places.where(located()), reach_m)
     return nearest.select(*POSITION, "stop_id", "station_id", "distance_m")
 
 
@@ -74,17 +76,17 @@ def nearest_stops(frames: DataFrame, stops: DataFrame, reach_m: float = STOP_REA
 def position_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the nearest stop within 150 metres to every located position."""
     stops = read_table(spark, data_dir, "transit_stops")
-    return nearest_stops(read_frames(spark, data_dir, "vehicle_frames"), stops)
+    return nearest_stops(stored_positions(spark, data_dir, *POINT), stops)
 
 
-def harsh_braking_areas(frames: DataFrame) -> DataFrame:
+def harsh_braking_areas(positions: DataFrame) -> DataFrame:
     """One row per group of hot cells that touch at a side or corner, named by its lowest cell."""
     harsh = F.col("acceleration") <= HARSH_BRAKING
+    braker = F.when(harsh, F.struct(*VEHICLE)).alias("braker")
     # One row per cell and harshly braking vehicle, and one more for the cell's calm positions.
     tallies = materialize(
-        vehicles.positions(frames, *POINT, "acceleration")
-        .where(located() & F.col("acceleration").isNotNull())
-        .groupBy(_cell(BRAKING_GRID).alias("node"), F.when(harsh, F.struct(*VEHICLE)).alias("braker"))
+        positions.where(located() & F.col("acceleration").isNotNull())
+        .groupBy(_cell(BRAKING_GRID).alias("node"), braker)
         .agg(
             F.count("*").alias("positions"),
             F.count_if(harsh).alias("harsh"),
@@ -125,4 +127,4 @@ def _touching(cells: DataFrame) -> DataFrame:
 @query
 def braking_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate stretches of road or track where harsh braking is common."""
-    return harsh_braking_areas(read_frames(spark, data_dir, "vehicle_frames"))
+    return harsh_braking_areas(stored_positions(spark, data_dir, *POINT, "acceleration"))

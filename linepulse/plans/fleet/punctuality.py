@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from linepulse.catalog import query
 from linepulse.feeds import vehicles
 from linepulse.feeds.registers import with_mode
-from linepulse.feeds.vehicles import EARLY_BELOW, LATE_ABOVE
+from linepulse.feeds.vehicles import EARLY_BELOW, LATE_ABOVE, SERVICE
 from linepulse.functions.times import local_clock
 from linepulse.functions.values import share
 from linepulse.operators.percentiles import Distribution
+from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.sources.tables import read_frames, read_table
 from linepulse.streaming.monitors.summary import PositionSummary
 
@@ -31,7 +32,7 @@ def _on_time() -> Column:
     return F.col("lateness").between(EARLY_BELOW, LATE_ABOVE)
 
 
-def finishing_punctuality(frames: DataFrame, routes: DataFrame) -> DataFrame:
+def finishing_punctuality(positions: DataFrame, routes: DataFrame) -> DataFrame:
     """How late runs are at their last report, at each level; 'ALL' fills the unused columns."""
 
     def group_at(depth: int) -> Column:
@@ -41,7 +42,7 @@ def finishing_punctuality(frames: DataFrame, routes: DataFrame) -> DataFrame:
         )
         return F.struct(F.lit(LEVELS[depth]).alias("level_name"), *values)
 
-    timed = vehicles.run_positions(frames, "lateness").dropna(subset="lateness")
+    timed = positions.dropna(subset="lateness")
     runs = with_mode(vehicles.runs(timed, lateness=vehicles.last_lateness()), routes)
     at_all_levels = runs.select(F.inline(F.array(*map(group_at, range(len(LEVELS))))), "lateness")
     finishes = Distribution(at_all_levels, ["level_name", *LEVEL_COLUMNS], "lateness")
@@ -57,15 +58,14 @@ def finishing_punctuality(frames: DataFrame, routes: DataFrame) -> DataFrame:
 @query
 def punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how punctually runs finish, from the whole network down to each route."""
-    routes = read_table(spark, data_dir, "transit_routes")
-    return finishing_punctuality(read_frames(spark, data_dir, "vehicle_frames"), routes)
+    positions = stored_positions(spark, data_dir, *SERVICE, "lateness")
+    return finishing_punctuality(positions, read_table(spark, data_dir, "transit_routes"))
 
 
-def lateness_by_hour_of_week(frames: DataFrame, routes: DataFrame) -> DataFrame:
+def lateness_by_hour_of_week(positions: DataFrame, routes: DataFrame) -> DataFrame:
     """Lateness per mode, local weekday (1 is Monday) and local hour."""
-    timed = vehicles.positions(frames, "route_id", "lateness").dropna(subset="lateness")
     slotted = (
-        with_mode(timed, routes)
+        with_mode(positions.dropna(subset="lateness"), routes)
         .withColumn("clock", local_clock("timestamp_int"))
         .withColumns({"weekday": F.weekday("clock") + 1, "local_hour": F.hour("clock")})
     )
@@ -81,17 +81,16 @@ def lateness_by_hour_of_week(frames: DataFrame, routes: DataFrame) -> DataFrame:
 @query
 def lateness_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how lateness varies over the hours of the local week, per mode."""
-    routes = read_table(spark, data_dir, "transit_routes")
-    return lateness_by_hour_of_week(read_frames(spark, data_dir, "vehicle_frames"), routes)
+    positions = stored_positions(spark, data_dir, "route_id", "lateness")
+    return lateness_by_hour_of_week(positions, read_table(spark, data_dir, "transit_routes"))
 
 
-def route_lateness_percentiles(frames: DataFrame) -> DataFrame:
+def route_lateness_percentiles(positions: DataFrame) -> DataFrame:
     """Per route, the exact extremes of lateness and percentiles from a fixed-size sketch."""
     percents = (50, 90, 99)
     estimates = F.percentile_approx("lateness", [p / 100 for p in percents], PERCENTILE_ACCURACY)
     return (
-        vehicles.positions(frames, "route_id", "lateness")
-        .dropna(subset=["route_id", "lateness"])
+        positions.dropna(subset=["route_id", "lateness"])
         .groupBy("route_id")
         .agg(
             F.count("*").alias("positions"),
@@ -105,7 +104,7 @@ def route_lateness_percentiles(frames: DataFrame) -> DataFrame:
 @query
 def lateness_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each route's typical and worst lateness over the whole history."""
-    return route_lateness_percentiles(read_frames(spark, data_dir, "vehicle_frames"))
+    return route_lateness_percentiles(stored_positions(spark, data_dir, "route_id", "lateness"))
 
 
 class RoutePunctuality(PositionSummary):
@@ -136,7 +135,7 @@ class RoutePunctuality(PositionSummary):
 def route_punctuality_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = SECOND_LOAD_FROM
 ) -> DataFrame:
-    """Maintain daily punctuality per route over two loads: the records before a cut, then the rest."""
+    """Maintain daily punctuality per route in two loads: records before a cut, then the rest."""
     frames = read_frames(spark, data_dir, "vehicle_frames")
     table = RoutePunctuality(spark, output)
     for load in (F.col("msg_time") < cut, F.col("msg_time") >= cut):

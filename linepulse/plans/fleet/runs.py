@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from linepulse.catalog import query
 from linepulse.feeds import vehicles
-from linepulse.feeds.vehicles import IMPOSSIBLE_SPEED, LATE_ABOVE, RUN, VEHICLE
+from linepulse.feeds.vehicles import IMPOSSIBLE_SPEED, LATE_ABOVE, RUN, SERVICE, VEHICLE
 from linepulse.functions.geo import distance_m, located
 from linepulse.functions.times import local_clock
 from linepulse.operators.percentiles import Distribution
 from linepulse.operators.sequences import running, stretches
-from linepulse.sources.tables import read_frames
+from linepulse.operators.spatial import POINT
+from linepulse.plans.tables.clean_positions import stored_positions
 
 CROWDED_FROM = 80
 # After a longer pause than this, a run no longer inherits anything from the one before.
 MAX_LAYOVER = 1800
 
 
-def summarize_runs(frames: DataFrame) -> DataFrame:
+def summarize_runs(positions: DataFrame) -> DataFrame:
     """One row per run. Its distance passes over unlocated positions and omits impossible steps."""
     time = F.col("timestamp_int")
-    positions = vehicles.run_positions(frames, "latitude", "longitude", "speed", "lateness")
     looking_back = running(
-        positions,
+        vehicles.in_runs(positions),
         RUN,
         "timestamp_int",
         previous_time=(F.max, time),
@@ -49,13 +49,13 @@ def summarize_runs(frames: DataFrame) -> DataFrame:
 @query
 def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the trail of each run into its duration, distance, speed and lateness."""
-    return summarize_runs(read_frames(spark, data_dir, "vehicle_frames"))
+    return summarize_runs(stored_positions(spark, data_dir, *SERVICE, *POINT, "speed", "lateness"))
 
 
-def door_dwell(frames: DataFrame) -> DataFrame:
-    """Per route and direction, the seconds from a first report of open doors to the next of shut."""
+def door_dwell(positions: DataFrame) -> DataFrame:
+    """Per route and direction, the seconds from a first report of open doors to one of shut."""
     spells = stretches(
-        vehicles.run_positions(frames, "drst_status").where(F.col("drst_status").isin(0, 1)),
+        vehicles.in_runs(positions).where(F.col("drst_status").isin(0, 1)),
         RUN,
         ["timestamp_int", "drst_status"],
         lambda last, this: last["drst_status"] == this["drst_status"],
@@ -75,17 +75,17 @@ def door_dwell(frames: DataFrame) -> DataFrame:
 @query
 def door_dwell_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long vehicles stand with open doors, per route and direction."""
-    return door_dwell(read_frames(spark, data_dir, "vehicle_frames"))
+    return door_dwell(stored_positions(spark, data_dir, *SERVICE, "drst_status"))
 
 
-def hourly_occupancy(frames: DataFrame) -> DataFrame:
+def hourly_occupancy(positions: DataFrame) -> DataFrame:
     """Load per route, direction and local hour.
 
-    A vehicle without a counter always reports 0, so only runs that report more at least once count.
+    A vehicle without a counter always reports 0, so only runs that ever report more count.
     """
     occupancy = F.col("occupancy")
     per_run_and_hour = (
-        vehicles.run_positions(frames, "occupancy")
+        vehicles.in_runs(positions)
         .where(occupancy.between(0, 100))
         .groupBy(*RUN, F.hour(local_clock("timestamp_int")).alias("local_hour"))
         .agg(
@@ -114,7 +114,7 @@ def hourly_occupancy(frames: DataFrame) -> DataFrame:
 @query
 def occupancy_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show passenger load and crowding by route, direction and local hour."""
-    return hourly_occupancy(read_frames(spark, data_dir, "vehicle_frames"))
+    return hourly_occupancy(stored_positions(spark, data_dir, *SERVICE, "occupancy"))
 
 
 def with_turnaround(runs: DataFrame) -> DataFrame:
@@ -126,17 +126,15 @@ def with_turnaround(runs: DataFrame) -> DataFrame:
     paired = running(runs, VEHICLE, "first_time", run_before=(F.max, ending))
     layover = F.col("first_time") - F.col("run_before.last_time")
     turns = layover.between(1, MAX_LAYOVER)
-    inbound = F.col("run_before.last_lateness")
-    turned = paired.withColumns({"layover": F.when(turns, layover), "inbound": F.when(turns, inbound)})
+    inbound = F.when(turns, F.col("run_before.last_lateness"))
+    turned = paired.withColumns({"layover": F.when(turns, layover), "inbound": inbound})
     return turned.drop("run_before")
 
 
-def carried_lateness(frames: DataFrame) -> DataFrame:
+def carried_lateness(positions: DataFrame) -> DataFrame:
     """Per route, how often a vehicle that comes in late also starts its next run late."""
     runs = vehicles.runs(
-        vehicles.run_positions(frames, "lateness"),
-        outbound=vehicles.first_lateness(),
-        last_lateness=vehicles.last_lateness(),
+        positions, outbound=vehicles.first_lateness(), last_lateness=vehicles.last_lateness()
     )
     late_inbound = F.col("inbound") > LATE_ABOVE
     return (
@@ -157,4 +155,4 @@ def carried_lateness(frames: DataFrame) -> DataFrame:
 @query
 def layover_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find routes whose turnaround is so short that lateness carries into the next run."""
-    return carried_lateness(read_frames(spark, data_dir, "vehicle_frames"))
+    return carried_lateness(stored_positions(spark, data_dir, *SERVICE, "lateness"))

@@ -12,7 +12,8 @@ from linepulse.feeds.vehicles import RUN, SERVICE
 from linepulse.functions.times import utc_day
 from linepulse.functions.values import all_present
 from linepulse.operators.sequences import depth_changes, depth_profile
-from linepulse.sources.tables import read_frames, read_table
+from linepulse.plans.tables.clean_positions import stored_positions
+from linepulse.sources.tables import read_table
 from linepulse.storage.scratch import output_folder
 from linepulse.storage.table import Table
 
@@ -21,10 +22,10 @@ SKETCH_BITS = 14
 WEEK_DAYS = 7
 
 
-def daily_fleet(frames: DataFrame, routes: DataFrame) -> DataFrame:
+def daily_fleet(positions: DataFrame, routes: DataFrame) -> DataFrame:
     """Positions and distinct vehicles, routes and runs per day, mode and operator."""
     day = utc_day("timestamp_int").alias("event_day")
-    per_run = vehicles.positions(frames, *SERVICE).groupBy(day, *RUN).count()
+    per_run = positions.groupBy(day, *RUN).count()
     return (
         with_mode(per_run, routes)
         .groupBy("event_day", "transport_mode", "operator")
@@ -41,13 +42,13 @@ def daily_fleet(frames: DataFrame, routes: DataFrame) -> DataFrame:
 def fleet_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the fleet in service each day, by mode and operator."""
     routes = read_table(spark, data_dir, "transit_routes")
-    return daily_fleet(read_frames(spark, data_dir, "vehicle_frames"), routes)
+    return daily_fleet(stored_positions(spark, data_dir, *SERVICE), routes)
 
 
-def peak_runs(frames: DataFrame) -> DataFrame:
-    """Per operator and operating day, the most runs under way in one second, and the first such."""
+def peak_runs(positions: DataFrame) -> DataFrame:
+    """Per operator and operating day, the most runs under way at once, and when that began."""
     keys = ["operator", "operating_day"]
-    spans = vehicles.runs(vehicles.run_positions(frames)).withColumns(
+    spans = vehicles.runs(positions).withColumns(
         {"start": F.col("first_time"), "end": F.col("last_time") + 1}
     )
     totals = spans.groupBy(*keys).agg(
@@ -62,26 +63,23 @@ def peak_runs(frames: DataFrame) -> DataFrame:
             F.min_by("at", F.struct(-F.col("depth"), "at")).alias("peak_time"),
         )
     )
-    return totals.join(peaks, keys).select(*keys, "runs", "peak_runs", "peak_time", "service_seconds")
+    figures = ("runs", "peak_runs", "peak_time", "service_seconds")
+    return totals.join(peaks, keys).select(*keys, *figures)
 
 
 @query
 def peak_fleet_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many runs each operator had under way at once, which sets the fleet that it needs."""
-    return peak_runs(read_frames(spark, data_dir, "vehicle_frames"))
+    """Find how many runs each operator had under way at once, which sets the fleet it needs."""
+    return peak_runs(stored_positions(spark, data_dir, *SERVICE))
 
 
-def daily_sketches(frames: DataFrame) -> DataFrame:
+def daily_sketches(positions: DataFrame) -> DataFrame:
     """Per operator and day: its positions, and fixed-size sketches of its vehicles and runs."""
     run = F.when(all_present(*SERVICE), F.xxhash64(*RUN))
-    return (
-        vehicles.positions(frames, *SERVICE)
-        .groupBy("operator", utc_day("timestamp_int").alias("event_day"))
-        .agg(
-            F.count("*").alias("positions"),
-            F.hll_sketch_agg("vehicle_id", SKETCH_BITS).alias("vehicles"),
-            F.hll_sketch_agg(run, SKETCH_BITS).alias("runs"),
-        )
+    return positions.groupBy("operator", utc_day("timestamp_int").alias("event_day")).agg(
+        F.count("*").alias("positions"),
+        F.hll_sketch_agg("vehicle_id", SKETCH_BITS).alias("vehicles"),
+        F.hll_sketch_agg(run, SKETCH_BITS).alias("runs"),
     )
 
 
@@ -108,5 +106,5 @@ def rolling_fleet_approx(
 ) -> DataFrame:
     """Estimate each operator's distinct vehicles and runs per rolling week from stored sketches."""
     table = Table(spark, f"{output_folder(spark, output)}/daily_sketches", ["event_day"])
-    table.replace_partitions(daily_sketches(read_frames(spark, data_dir, "vehicle_frames")))
+    table.replace_partitions(daily_sketches(stored_positions(spark, data_dir, *SERVICE)))
     return rolling_weeks(table.read())

@@ -26,7 +26,7 @@ def _main_hub(departures: DataFrame, *keys: str) -> DataFrame:
 
 
 def ride_times_from_hub(hops: DataFrame) -> DataFrame:
-    """The least riding time from the main hub to each station, each link costing its median ride."""
+    """The least riding time from the main hub to each station; a link costs its median ride."""
     rides = Distribution(hops, LINK, "ride")
     links = materialize(rides.summarize(cost=rides.percentile(50), hops=rides.count()))
     edges = links.select(*LINK, "cost").toDF("src", "dst", "cost")

@@ -62,7 +62,7 @@ def station_traffic(links: DataFrame) -> DataFrame:
 
 @query
 def station_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the directed graph of stations from observed trips, and store its links and stations."""
+    """Build the directed graph of stations from observed trips; store its links and stations."""
     output = output_folder(spark, output)
     links = Table(spark, f"{output}/links")
     links.overwrite(describe_links(stored_hops(spark, data_dir)))
@@ -71,7 +71,7 @@ def station_links(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def unusual_rides(hops: DataFrame) -> DataFrame:
-    """The hops that were unusually slow for their link. Medians keep them from masking each other."""
+    """The hops that were unusually slow for their link. With medians, none can mask another."""
     shown = [*trips.CALL, "route_id", "departure_time", *LINK, "ride"]
     hops = materialize(hops.select(*shown))
     excess = F.col("ride") - F.col("median_ride")

@@ -20,7 +20,7 @@ def _edges(hops: DataFrame) -> DataFrame:
 def connected_parts(hops: DataFrame) -> DataFrame:
     """Each station's part of the network, ignoring direction. The largest part is the main one."""
     members = graphs.components(materialize(_edges(hops).distinct()))
-    members = members.select(F.col("node").alias("station_id"), F.col("component").alias("component_id"))
+    members = members.withColumnsRenamed({"node": "station_id", "component": "component_id"})
     sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
     largest = F.min_by("component_id", F.struct(-F.col("component_size"), "component_id"))
     in_main = F.col("component_id").eqNullSafe(F.lit(sizes.agg(largest).first()[0]))

@@ -15,7 +15,11 @@ from linepulse.functions.values import let
 from linepulse.schemas import SERVICE_ALERT, TOPIC_TABLES, TRIP_UPDATE, VEHICLE_POSITION, WEATHER
 from linepulse.sources.tables import read_frames
 
-_PLAIN_FEEDS = {"trip_frames": TRIP_UPDATE, "alert_frames": SERVICE_ALERT, "weather_frames": WEATHER}
+_PLAIN_FEEDS = {
+    "trip_frames": TRIP_UPDATE,
+    "alert_frames": SERVICE_ALERT,
+    "weather_frames": WEATHER,
+}
 
 
 def _beyond(keys: Column, known: Iterable[str]) -> Column:
@@ -60,4 +64,5 @@ def unknown_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
 @query
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the JSON keys that the sources send but the fixed schemas ignore."""
-    return unknown_keys({feed: read_frames(spark, data_dir, feed) for feed in TOPIC_TABLES.values()})
+    feeds = {feed: read_frames(spark, data_dir, feed) for feed in TOPIC_TABLES.values()}
+    return unknown_keys(feeds)

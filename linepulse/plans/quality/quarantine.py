@@ -63,7 +63,8 @@ def _alert_reason() -> Column:
 
 def _weather_reason() -> Column:
     def judge(document: Column) -> Column:
-        return F.when(~all_present(document["id"], valid_epoch(document["dt"])), _why_unidentified())
+        identified = all_present(document["id"], valid_epoch(document["dt"]))
+        return F.when(~identified, _why_unidentified())
 
     return let(decode("msg_value", WEATHER, only=["id", "dt"]), judge)
 

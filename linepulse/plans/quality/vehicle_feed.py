@@ -12,6 +12,7 @@ from linepulse.functions.geo import distance_m, located
 from linepulse.functions.times import utc_day
 from linepulse.operators.percentiles import Distribution
 from linepulse.operators.sequences import nearby, running
+from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.sources.tables import read_frames
 
 SENSOR_COLUMNS = (
@@ -56,14 +57,14 @@ def vehicle_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_completeness(read_frames(spark, data_dir, "vehicle_frames"))
 
 
-def feed_latency(frames: DataFrame) -> DataFrame:
+def feed_latency(positions: DataFrame) -> DataFrame:
     """Per operator and day, the seconds from a position's time to its publication.
 
     A position is out of order if a later one of the same vehicle was published before it.
     """
     record, lag = F.col("record"), F.col("lag")
     compared = running(
-        vehicles.positions(frames), VEHICLE, "timestamp_int", backwards=True, rival=(F.min, record)
+        positions, VEHICLE, "timestamp_int", backwards=True, rival=(F.min, record)
     ).withColumns(
         {
             "event_day": utc_day("timestamp_int"),
@@ -85,14 +86,14 @@ def feed_latency(frames: DataFrame) -> DataFrame:
 @query
 def vehicle_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late and how far out of order vehicle reports arrive, per operator and day."""
-    return feed_latency(read_frames(spark, data_dir, "vehicle_frames"))
+    return feed_latency(stored_positions(spark, data_dir))
 
 
-def impossible_fixes(frames: DataFrame) -> DataFrame:
-    """The fixes too far from their vehicle's previous one. A stray fix shows twice: out and back."""
+def impossible_fixes(positions: DataFrame) -> DataFrame:
+    """The fixes too far from the vehicle's previous one. A stray one shows twice: out and back."""
     fix = F.struct("timestamp_int", "latitude", "longitude")
     paired = nearby(
-        vehicles.positions(frames, "latitude", "longitude").where(located()),
+        positions.where(located()),
         VEHICLE,
         "timestamp_int",
         lambda window: {"previous": F.lag(fix).over(window)},
@@ -114,4 +115,4 @@ def impossible_fixes(frames: DataFrame) -> DataFrame:
 @query
 def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the location fixes that imply an impossible speed."""
-    return impossible_fixes(read_frames(spark, data_dir, "vehicle_frames"))
+    return impossible_fixes(stored_positions(spark, data_dir, "latitude", "longitude"))

@@ -10,6 +10,7 @@ from linepulse.feeds import trips, vehicles
 from linepulse.feeds.registers import with_mode
 from linepulse.feeds.trips import CALL, JOURNEY
 from linepulse.operators.records import last_per_key
+from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.sources.tables import read_frames, read_table
 
 # Predictions are graded in bands by how many seconds ahead they look.
@@ -22,10 +23,9 @@ def prediction_errors(frames: DataFrame, routes: DataFrame) -> DataFrame:
     ahead = arrival - F.unix_seconds("record.msg_time")
     band = F.greatest(*(F.when(ahead >= seconds, seconds) for seconds in HORIZONS))
     predictions = trips.predictions(frames, "route_id").withColumn("horizon_from", band)
-    # Republished copies shrink to one counted row before a call's predictions are brought together.
-    distinct = last_per_key(
-        predictions.drop("departure_time"), [*CALL, "arrival_time", "horizon_from"], copies=F.count("*")
-    )
+    # Republished copies shrink to one counted row before a call's predictions meet in a window.
+    alike = [*CALL, "arrival_time", "horizon_from"]
+    distinct = last_per_key(predictions.drop("departure_time"), alike, copies=F.count("*"))
     call = F.max(F.struct("record", arrival, "route_id")).over(Window.partitionBy(*CALL))
     earlier = F.col("copies") - (F.col("record") == F.col("call.record")).cast("int")
     graded = distinct.withColumn("call", call).select(
@@ -55,10 +55,10 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_errors(read_frames(spark, data_dir, "trip_frames"), routes)
 
 
-def journey_coverage(vehicle_frames: DataFrame, trip_frames: DataFrame) -> DataFrame:
+def journey_coverage(positions: DataFrame, trip_frames: DataFrame) -> DataFrame:
     """Per route and day, the journeys that were announced, driven, or both."""
     driven = (
-        vehicles.run_positions(vehicle_frames)
+        vehicles.in_runs(positions)
         .withColumns(vehicles.driven_journey())
         .select(*JOURNEY, F.lit(True).alias("by_vehicle"))
     )
@@ -89,6 +89,6 @@ def journey_coverage(vehicle_frames: DataFrame, trip_frames: DataFrame) -> DataF
 
 @query
 def tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find announced journeys that no vehicle reported, and driven ones that were not announced."""
+    """Find announced journeys that no vehicle reported, and driven ones never announced."""
     trip_frames = read_frames(spark, data_dir, "trip_frames")
-    return journey_coverage(read_frames(spark, data_dir, "vehicle_frames"), trip_frames)
+    return journey_coverage(stored_positions(spark, data_dir, *vehicles.SERVICE), trip_frames)

@@ -55,7 +55,7 @@ def departure_board_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headway_figures(frames: DataFrame) -> DataFrame:
-    """Per route and stop, the gaps between departures and the wait of a rider who comes at random."""
+    """Per route and stop, the gaps between departures and the wait of a rider coming at random."""
     keys = ["route_id", "stop_id"]
     departure = F.col("departure_time")
     calls = trips.calls(frames, "route_id").dropna(subset="route_id")

@@ -38,5 +38,5 @@ def periods_and_entities(frames: DataFrame) -> DataFrame:
 
 @query
 def service_alerts_open_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten alerts, keeping those without periods or entities and showing unset bounds as open."""
+    """Flatten alerts, keeping those without periods or entities; unset bounds show as open."""
     return periods_and_entities(read_frames(spark, data_dir, "alert_frames"))

@@ -1,4 +1,8 @@
-"""A validated, typed and deduplicated table of positions by day, for other work to start from."""
+"""A validated, typed and deduplicated table of positions by day, for the analyses to start from.
+
+Decoding and deduplicating the vehicle records is most of the work of any analysis of positions.
+Written into the data folder, this table saves them all that work for as long as it is current.
+"""
 
 from __future__ import annotations
 
@@ -12,11 +16,14 @@ from linepulse.functions.geo import located_point
 from linepulse.functions.times import utc_day
 from linepulse.functions.values import all_present
 from linepulse.operators.records import first_per_key, record_order
-from linepulse.sources.tables import read_frames
+from linepulse.sources.tables import read_frames, table_path
+from linepulse.storage.files import Location
 from linepulse.storage.scratch import materialize, output_folder
 from linepulse.storage.table import Table
 
 _MEASURES = ("latitude", "longitude", "speed", "acceleration", "occupancy", "lateness")
+# Kept for the analyses, but not shown: the record behind a position, and the door code as sent.
+_AS_SENT = ("record", "drst_status")
 
 
 def split_reports(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -28,15 +35,8 @@ def split_reports(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     doors = F.col("drst_status")
     decoded = materialize(
         vehicles.with_report(frames, *SERVICE, *_MEASURES, "drst_status")
-        .withColumns(located_point())
-        .select(
-            *POSITION,
-            record_order(),
-            *SERVICE,
-            *_MEASURES,
-            F.when(doors.isin(0, 1), doors == 1).alias("doors_open"),
-            F.when(~usable, F.col("msg_value")).alias("msg_value"),
-        )
+        .withColumns({**located_point(), "msg_value": F.when(~usable, F.col("msg_value"))})
+        .select(*POSITION, record_order(), *SERVICE, *_MEASURES, doors, "msg_value")
     )
     firsts = first_per_key(decoded.where(usable).drop("msg_value"), POSITION, copies=F.count("*"))
     positions = firsts.select(
@@ -45,25 +45,51 @@ def split_reports(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
         utc_day("timestamp_int").alias("event_day"),
         *SERVICE,
         *_MEASURES,
-        "doors_open",
+        F.when(doors.isin(0, 1), doors == 1).alias("doors_open"),
         "copies",
+        *_AS_SENT,
     )
     return positions, decoded.where(~usable).select("record.*", "msg_value")
 
 
-def write_clean_positions(frames: DataFrame, output: str) -> DataFrame:
-    """Write `<output>/positions` and `<output>/quarantine` anew, and return the positions."""
-    positions, rejects = split_reports(frames)
-    table = Table(frames.sparkSession, f"{output}/positions", ["event_day"])
-    table.overwrite(positions)
-    Table(frames.sparkSession, f"{output}/quarantine").overwrite(rejects)
-    return table.read()
-
-
 @query
 def vehicle_positions_clean(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Validate, deduplicate and type the vehicle feed into a daily table, setting rejects aside."""
-    frames = read_frames(spark, data_dir, "vehicle_frames")
-    return write_clean_positions(frames, output_folder(spark, output))
+    """Validate, deduplicate and type the vehicle feed into a daily table, setting rejects aside.
+
+    Writes `<output>/positions` and `<output>/quarantine` anew.
+    """
+    output = output_folder(spark, output)
+    source_size = _source_size(spark, data_dir)
+    positions, rejects = split_reports(read_frames(spark, data_dir, "vehicle_frames"))
+    Table(spark, f"{output}/quarantine").overwrite(rejects)
+    table = _clean_table(spark, output)
+    table.overwrite(positions)
+    _source_note(table).write_text(source_size)
+    return table.read().drop(*_AS_SENT)
+
+
+def stored_positions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The positions with the given columns.
+
+    They come from `<data_dir>/positions` unless it is missing or the vehicle records have changed
+    in size since it was written; then the records are decoded.
+    """
+    table = _clean_table(spark, data_dir)
+    note = _source_note(table)
+    if note.exists() and note.read_text() == _source_size(spark, data_dir):
+        return table.read().select(*POSITION, "record", *columns)
+    return vehicles.positions(read_frames(spark, data_dir, "vehicle_frames"), *columns)
+
+
+def _clean_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/positions", ["event_day"])
+
+
+def _source_note(table: Table) -> Location:
+    return Location(table.spark, f"{table.path}/_source_bytes/{table.version}")
+
+
+def _source_size(spark: SparkSession, data_dir: str) -> str:
+    return str(Location(spark, table_path(data_dir, "vehicle_frames")).size())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.catalog import query
@@ -14,26 +14,60 @@ from linepulse.operators.sequences import even_slices, running, stretches
 from linepulse.schemas import TRIP_TOPIC
 from linepulse.sources.tables import read_frames
 from linepulse.storage.merging import replace_groups
-from linepulse.storage.scratch import cached
+from linepulse.storage.scratch import cached, materialize
 from linepulse.streaming.running import LiveTable
 
 _TIMES = ("arrival_time", "departure_time")
 
+# A trip with more snapshots than this is spread over several tasks.
+HOT_TRIP_SNAPSHOTS = 10_000
 
-def prediction_versions(snapshots: DataFrame) -> DataFrame:
+
+def prediction_versions(snapshots: DataFrame, hot_above: int = HOT_TRIP_SNAPSHOTS) -> DataFrame:
     """One row per stretch of records that predict the same times for a trip's stop.
 
-    Any number of copies can be published in one instant, so the records are sliced by their rank
-    and not by the clock.
+    An ordinary trip goes through one window. A trip that floods the topic takes a longer way on
+    which no task sees all of it. The snapshots are read several times, so cache them.
     """
+    hot = snapshots.groupBy(*TRIP).count().where(F.col("count") > hot_above).select(*TRIP)
+    hot_trips = hot.count()
+    if not hot_trips:
+        return _versions_in_one_window(snapshots)
+    hot = broadcast_if_small(hot, hot_trips)
+    ordinary = _versions_in_one_window(snapshots.join(hot, list(TRIP), "anti"))
+    return ordinary.unionByName(_versions_in_slices(snapshots.join(hot, list(TRIP), "semi")))
+
+
+def _versions_in_one_window(snapshots: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*CALL).orderBy("record")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    times = F.struct(*_TIMES)
+    numbered = _predictions(snapshots.repartition(*TRIP)).withColumns(
+        {
+            "opens": ~times.eqNullSafe(F.lag(times).over(in_order)),
+            "place": F.row_number().over(in_order),
+            "past_end": F.count("*").over(whole) + 1,
+        }
+    )
+    return numbered.where("opens").select(
+        *CALL,
+        F.row_number().over(in_order).alias("version_no"),
+        *_TIMES,
+        F.col("record.msg_time").alias("valid_from"),
+        F.lead("record.msg_time").over(in_order).alias("valid_to"),
+        (F.coalesce(F.lead("place").over(in_order), "past_end") - F.col("place")).alias("records"),
+    )
+
+
+def _versions_in_slices(snapshots: DataFrame) -> DataFrame:
+    """Any number of copies can be published in one instant, so slices go by rank, not by clock."""
 
     def unchanged(last: Column, this: Column) -> Column:
         return F.struct(*(last[t] for t in _TIMES)) == F.struct(*(this[t] for t in _TIMES))
 
     slicing = even_slices(snapshots, "record")
-    predictions = snapshots.select(*TRIP, "record", F.inline("predictions"))
-    versions = stretches(predictions, CALL, ["record", *_TIMES], unchanged, slicing)
-    opened = versions.withColumn("opening", F.col("first.record"))
+    versions = stretches(_predictions(snapshots), CALL, ["record", *_TIMES], unchanged, slicing)
+    opened = materialize(versions.withColumn("opening", F.col("first.record")))
     return running(opened, CALL, "opening", slicing=slicing, earlier=(F.sum, F.lit(1))).select(
         *CALL,
         (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version_no"),
@@ -44,6 +78,10 @@ def prediction_versions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _predictions(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select(*TRIP, "record", F.inline("predictions"))
+
+
 class PredictionHistory(LiveTable):
     """The stored history. It takes instalments in any order, and ignores records that it has seen.
 
@@ -54,11 +92,15 @@ class PredictionHistory(LiveTable):
     topics = (TRIP_TOPIC,)
     partition_by = ("service_day",)
 
+    def __init__(self, spark: SparkSession, output: str | None = None):
+        super().__init__(spark, output)
+        self.snapshots = self.table("snapshots", "service_day")
+
     def prepare(self, frames: DataFrame) -> DataFrame:
         return self._dated(trips.snapshots(frames).select(*TRIP, "record", "predictions"))
 
     def load(self, batch: DataFrame) -> None:
-        log = self.table("snapshots", "service_day")
+        log = self.snapshots
         with cached(batch.dropDuplicates(["record"])) as fresh:
             if not log.exists():
                 self.results.overwrite(self._dated(prediction_versions(fresh)))

@@ -20,7 +20,7 @@ from linepulse.storage.table import Table
 
 
 def stop_times(frames: DataFrame) -> DataFrame:
-    """One row per listed stop, numbered from 1. A record that lists none gives one row, number 0."""
+    """One row per listed stop, numbered from 1. A record that lists none gives a row number 0."""
     listed = trips.with_trip(frames).select("*", F.posexplode_outer("trip.stop_time_updates"))
     return listed.select(
         "msg_partition",

@@ -70,10 +70,11 @@ def onward_chances(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
     """
     departure, previous = F.col("departure_time"), F.col("previous")
     feeder = F.when(F.col("transport_mode") == BUS, TRAIN).otherwise(BUS).alias("transport_mode")
+    to_route = F.col("route_id").alias("to_route")
     line = ["station_id", "transport_mode", "to_route"]
     reach = MAX_WAIT + JUST_MISSED_SECONDS
     timetable = nearby(
-        departures.select("station_id", feeder, F.col("route_id").alias("to_route"), departure).distinct(),
+        departures.select("station_id", feeder, to_route, departure).distinct(),
         line,
         "departure_time",
         lambda window: {

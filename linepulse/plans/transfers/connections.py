@@ -42,7 +42,7 @@ def _stored_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bus_waits(calls: DataFrame) -> DataFrame:
-    """Per train arrival and bus route at its station: the wait, and whether a bus was just missed."""
+    """Per train arrival and bus route at its station: the wait, and if a bus was just missed."""
     return onward_chances(train_arrivals(calls), bus_departures(calls)).select(
         *CALL,
         F.col("to_route").alias("bus_route"),
@@ -168,5 +168,5 @@ def best_shifts(calls: DataFrame) -> DataFrame:
 
 @query
 def timetable_shift_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest by how many minutes each bus route should move at a station to meet the most trains."""
+    """Suggest by how many minutes to move each bus route at a station to meet the most trains."""
     return best_shifts(_stored_calls(spark, data_dir))

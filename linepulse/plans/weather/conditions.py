@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.catalog import query
-from linepulse.feeds import vehicles, weather
+from linepulse.feeds import weather
 from linepulse.feeds.registers import UNKNOWN, with_mode
 from linepulse.feeds.vehicles import LATE_ABOVE, POSITION
 from linepulse.functions.times import HOUR, utc_day
 from linepulse.functions.values import share
 from linepulse.operators.spatial import POINT, nearest_recent
+from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.sources.tables import read_frames, read_table
 
 WET_CONDITIONS = ("Rain", "Snow")
@@ -20,7 +21,7 @@ OBSERVATION_LIFETIME = HOUR
 
 
 def daily_weather(frames: DataFrame) -> DataFrame:
-    """Per site and day, its observations; the usual condition is the most frequent, lowest first."""
+    """Per site and day, its observations. The usual condition is the commonest, lowest first."""
     condition, count = F.col("weather_main"), F.col("count")
     per_condition = (
         weather.observations(frames, "weather_main", "temperature", "wind_speed")
@@ -35,13 +36,14 @@ def daily_weather(frames: DataFrame) -> DataFrame:
         )
     )
     rank = F.when(condition.isNotNull(), F.struct(-count, condition))
+    wet = F.when(condition.isin(*WET_CONDITIONS), count).otherwise(0)
     return per_condition.groupBy("site_id", "event_day").agg(
         F.sum(count).alias("observations"),
         F.min("coldest").alias("min_temperature"),
         F.max("warmest").alias("max_temperature"),
         F.try_divide(F.sum("degrees"), F.sum("measured")).alias("mean_temperature"),
         F.max("windiest").alias("max_wind_speed"),
-        F.sum(F.when(condition.isin(*WET_CONDITIONS), count).otherwise(0)).alias("wet_observations"),
+        F.sum(wet).alias("wet_observations"),
         F.min_by(condition, rank).alias("usual_condition"),
     )
 
@@ -63,10 +65,9 @@ def with_weather(
     return nearest_recent(points, time, observed, "observed_at", OBSERVATION_LIFETIME)
 
 
-def weather_at_positions(vehicle_frames: DataFrame, weather_frames: DataFrame) -> DataFrame:
+def weather_at_positions(positions: DataFrame, weather_frames: DataFrame) -> DataFrame:
     """Every position with its weather, which is null if it is unlocated or none is recent."""
     shown = ("weather_main", "temperature", "wind_speed")
-    positions = vehicles.positions(vehicle_frames, "route_id", "lateness", *POINT)
     age = (F.col("timestamp_int") - F.col("observed_at")).alias("weather_age")
     joined = with_weather(positions, weather_frames, *shown)
     return joined.select(*POSITION, "route_id", "lateness", "site_id", age, *shown)
@@ -75,15 +76,14 @@ def weather_at_positions(vehicle_frames: DataFrame, weather_frames: DataFrame) -
 @query
 def vehicle_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every position the nearest weather reading of the past hour."""
-    weather_frames = read_frames(spark, data_dir, "weather_frames")
-    return weather_at_positions(read_frames(spark, data_dir, "vehicle_frames"), weather_frames)
+    positions = stored_positions(spark, data_dir, "route_id", "lateness", *POINT)
+    return weather_at_positions(positions, read_frames(spark, data_dir, "weather_frames"))
 
 
 def performance_by_condition(
-    vehicle_frames: DataFrame, weather_frames: DataFrame, routes: DataFrame
+    positions: DataFrame, weather_frames: DataFrame, routes: DataFrame
 ) -> DataFrame:
     """Lateness and speed per mode and weather condition, 'unknown' where there is none."""
-    positions = vehicles.positions(vehicle_frames, "route_id", "lateness", "speed", *POINT)
     joined = with_weather(positions.dropna(subset="lateness"), weather_frames, "weather_main")
     return (
         with_mode(joined.fillna({"weather_main": UNKNOWN}), routes)
@@ -101,7 +101,7 @@ def performance_by_condition(
 def lateness_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare lateness and speed across weather conditions, per mode."""
     return performance_by_condition(
-        read_frames(spark, data_dir, "vehicle_frames"),
+        stored_positions(spark, data_dir, "route_id", "lateness", "speed", *POINT),
         read_frames(spark, data_dir, "weather_frames"),
         read_table(spark, data_dir, "transit_routes"),
     )

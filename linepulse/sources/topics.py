@@ -114,9 +114,7 @@ class _FileTopics(TopicSource):
         streams = [self._follow(spark, topic) for topic in subscription.topics]
         records = reduce(DataFrame.unionByName, streams)
         note = Location(spark, f"{progress}/start-micros")
-        if not note.exists():
-            note.write_text(self._start_micros(spark, subscription))
-        start = note.read_text()
+        start = note.read_or_write(lambda: self._start_micros(spark, subscription))
         if not start:
             return records
         return records.where(F.col("msg_time") >= F.timestamp_micros(F.lit(int(start))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +60,12 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def read_or_write(self, text: Callable[[], str]) -> str:
+        """The text of this file, which is created with `text()` if it does not exist yet."""
+        if not self.exists():
+            self.write_text(text())
+        return self.read_text()
+
     def move_to(self, target: Location) -> None:
         """Give this file or folder a name that is not taken yet."""
         if target.exists():
@@ -66,9 +73,17 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def new_temporary_folder(self, label: str) -> Location:
-        """Make a folder with a fresh name in this one; it is removed when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class OwnFolder(Location):
+    """A new folder with a random name in `parent`: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex[:16]}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)

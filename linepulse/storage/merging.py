@@ -1,4 +1,4 @@
-"""Ways to bring a batch into a stored table. Each touches only the partitions that the batch does."""
+"""Ways to bring a batch into a stored table, touching only the partitions that the batch does."""
 
 from __future__ import annotations
 
@@ -71,11 +71,12 @@ class FirstRecordLog:
         whole_row = F.struct(*firsts.columns)
         held = first_per_key(rivals, self.keys).select(*self.keys, whole_row.alias("old"))
         old, new = F.col("old"), F.col("new")
+        withdrawal = old.withField("withdrawn", F.lit(True))
         return (
             firsts.select(*self.keys, whole_row.alias("new"))
             .join(held, self.keys, "left")
             .where(old.isNull() | (new["record"] < old["record"]))
-            .select(F.inline(F.array_compact(F.array(new, old.withField("withdrawn", F.lit(True))))))
+            .select(F.inline(F.array_compact(F.array(new, withdrawal))))
         )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-from linepulse.storage.files import Location
+from linepulse.storage.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder given, or else a new one that lasts as long as the application."""
-    return output or Location(spark, shared_folder(spark)).new_temporary_folder("output").path
+    if output:
+        return output
+    folder = OwnFolder(spark, shared_folder(spark), "output")
+    folder.remove_on_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

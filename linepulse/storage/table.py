@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place loses data if the job dies halfway. Here each write goes to a new
 `revision=` folder, and a numbered commit file then says which revisions make up each partition.
-Readers see a write whole or not at all, and no file is ever removed. A table has one writer.
+Readers see a write whole or not at all. A table has one writer.
 
 Partition columns are dates or bucket numbers, so the list of partitions is always short.
 """
@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import bisect
 import json
-import uuid
+import time
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linepulse.storage.files import Location
+from linepulse.storage.files import Location, OwnFolder
 from linepulse.storage.scratch import small_frame
 
 # The folder name that Spark gives a null partition value.
@@ -25,7 +25,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table:
-    """The table in the folder `path`; it comes into being with its first write."""
+    """The table in the folder `path`; it comes into being with its first write.
+
+    So that a stream does not fill the disk, the revisions that this object wrote are removed once
+    they have been out of use for `grace` seconds, which is how long a reader may take.
+    """
 
     def __init__(
         self,
@@ -33,11 +37,15 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         compact_after: int = 64,
+        grace: float = 3600,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
         self.compact_after = compact_after
+        self.grace = grace
+        self._written: list[OwnFolder] = []
+        self._replaced_at: dict[str, float] = {}
 
     @property
     def version(self) -> int:
@@ -124,16 +132,25 @@ class Table:
     def _write(
         self, rows: DataFrame, version: int, kept: dict[str, list[str]], extend: bool = False
     ) -> None:
-        revision = f"revision=v{version + 1}-{uuid.uuid4().hex[:8]}"
-        folder = Location(self.spark, f"{self.path}/{revision}")
+        revision = OwnFolder(self.spark, self.path, f"revision=v{version + 1}")
+        self._written.append(revision)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", *self.partition_by).write
-        writer.parquet(folder.path, partitionBy=self.partition_by)
+        writer.parquet(revision.path, mode="append", partitionBy=self.partition_by)
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        for partition in folder.glob(pattern) if pattern else [""]:
-            kept[partition] = [*(kept.get(partition, []) if extend else []), revision]
+        for partition in revision.glob(pattern) if pattern else [""]:
+            kept[partition] = [*(kept.get(partition, []) if extend else []), revision.name]
         state = {"schema": rows.schema.jsonValue(), "revisions": kept}
         self._commit_file(version + 1).write_text(json.dumps(state))
+        self._remove_replaced(in_use={name for names in kept.values() for name in names})
+
+    def _remove_replaced(self, in_use: Collection[str]) -> None:
+        now = time.monotonic()
+        for revision in [folder for folder in self._written if folder.name not in in_use]:
+            if now - self._replaced_at.setdefault(revision.name, now) >= self.grace:
+                revision.remove()
+                self._written.remove(revision)
+                del self._replaced_at[revision.name]
 
 
 def _without(revisions: dict[str, list[str]], partitions: Collection[str]) -> dict[str, list[str]]:

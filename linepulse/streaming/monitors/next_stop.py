@@ -29,7 +29,8 @@ def journey_reports(vehicle_frames: DataFrame) -> DataFrame:
     return (
         vehicles.reports(vehicle_frames, *SERVICE)
         .withColumns({**vehicles.driven_journey(), "in_run": all_present(*SERVICE)})
-        .select(*POSITION, "record", *JOURNEY, "in_run", utc_day("timestamp_int").alias("event_day"))
+        .select(*POSITION, "record", *JOURNEY, "in_run")
+        .withColumn("event_day", utc_day("timestamp_int"))
     )
 
 
@@ -126,15 +127,16 @@ class NextStops(LiveTable):
     def _answer(self, positions: DataFrame, snapshots: DataFrame) -> None:
         edition = F.lit(self.results.version).alias("edition")
         answered = with_next_stop(positions, snapshots)
-        self.results.append(answered.select(*POSITION, edition, "in_run", *self.answer, "event_day"))
+        columns = (*POSITION, edition, "in_run", *self.answer, "event_day")
+        self.results.append(answered.select(*columns))
 
     def _reached_by(self, snapshots: DataFrame) -> DataFrame:
         """The logged positions within the lifetime of any of the snapshots."""
         since = F.col("published_at")
         until = since + SNAPSHOT_LIFETIME
-        lifetimes = snapshots.select(*JOURNEY, since.alias("since"), until.alias("until")).distinct()
+        lifetimes = snapshots.select(*JOURNEY, since.alias("since"), until.alias("until"))
         logged = self.log.table.read(like=_days(snapshots, since, until))
-        return interval_join(logged, lifetimes, JOURNEY, "timestamp_int", "semi")
+        return interval_join(logged, lifetimes.distinct(), JOURNEY, "timestamp_int", "semi")
 
     def _snapshots_for(self, positions: DataFrame) -> DataFrame:
         """The stored snapshots of the positions' journeys, from the days that can matter."""
@@ -152,5 +154,5 @@ def _days(rows: DataFrame, *times: Column) -> DataFrame:
 def vehicle_next_stop_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Combine the vehicle and trip streams to show each vehicle's next stop and expected arrival."""
+    """Combine the vehicle and trip streams to show each vehicle's next stop and its time there."""
     return NextStops(spark, output).catch_up(StoredTopics(data_dir))

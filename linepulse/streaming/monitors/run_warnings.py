@@ -13,6 +13,7 @@ from linepulse.feeds.vehicles import (
     RUN,
     SERVICE,
     VEHICLE,
+    in_runs,
     is_still,
 )
 from linepulse.functions.times import service_day
@@ -57,7 +58,7 @@ def late_episodes(run_positions: DataFrame) -> DataFrame:
 
 
 def standstills(run_positions: DataFrame) -> DataFrame:
-    """The long stretches in which a run stands with shut doors, and whether it braked hard first."""
+    """The long stretches in which a run stands with shut doors, and if it braked hard first."""
 
     def continues(last: Column, this: Column) -> Column:
         in_step = this["timestamp_int"] - last["timestamp_int"] <= STANDSTILL_MAX_GAP
@@ -79,7 +80,7 @@ def standstills(run_positions: DataFrame) -> DataFrame:
 
 
 class RunSummary(PositionSummary):
-    """A summary by run. Its log is also divided by operating day, which finds a run's every part."""
+    """A summary by run. Its log is also divided by operating day, to find all parts of a run."""
 
     group = RUN
     partition_by = ("service_day",)
@@ -90,7 +91,7 @@ class RunSummary(PositionSummary):
         return self.with_service_day(super().prepare(frames))
 
     def assign(self, positions: DataFrame) -> DataFrame:
-        return positions.dropna(subset=SERVICE)
+        return in_runs(positions)
 
     def read(self) -> DataFrame:
         return self.results.read().select(*VEHICLE, *self.shown)

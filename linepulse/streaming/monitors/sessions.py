@@ -61,7 +61,8 @@ class DutySessions(PositionSummary):
                 "until": F.col("last_time") + SESSION_GAP - 1,
             }
         )
-        touched = interval_join(changes.select(*POSITION), reach, VEHICLE, "timestamp_int", bucket=HOUR)
+        moments = changes.select(*POSITION)
+        touched = interval_join(moments, reach, VEHICLE, "timestamp_int", bucket=HOUR)
         # A new session can begin on any day with a change; those days name no session.
         new_days = changes.select(F.col("event_day").alias("first_day"))
         sessions = touched.select(*self.group, "last_time", "first_day")

@@ -34,11 +34,12 @@ class PositionSummary(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.log = FirstRecordLog(self.table("positions", *self.log_partition_by), vehicles.POSITION)
+        positions = self.table("positions", *self.log_partition_by)
+        self.log = FirstRecordLog(positions, vehicles.POSITION)
 
     @abstractmethod
     def assign(self, positions: DataFrame) -> DataFrame:
-        """One row per position and group that it counts in, with the group and partition columns."""
+        """One row per position and group it counts in, with the group and partition columns."""
 
     @abstractmethod
     def summarize(self, assigned: DataFrame) -> DataFrame:

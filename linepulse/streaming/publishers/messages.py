@@ -69,7 +69,8 @@ def alert_message(alert: Column) -> Column:
 def _entity_json() -> Column:
     """The message of the feed that an entity came from, whatever the entity itself holds."""
     trip = encode(trip_message(F.col("trip_update")))
-    return F.when(F.col("feed") == TRIP_TOPIC, trip).otherwise(encode(alert_message(F.col("alert"))))
+    alert = encode(alert_message(F.col("alert")))
+    return F.when(F.col("feed") == TRIP_TOPIC, trip).otherwise(alert)
 
 
 def _published_or_reported(topic: Column, message: Column, *evidence: Column | str) -> list[Column]:

@@ -1,4 +1,4 @@
-"""The publishers. Each query here publishes a stored table and returns what the topic then holds."""
+"""The publishers. Each query publishes a stored table and returns what the topic then holds."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ class Publisher:
         output: str,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Start following the table. Each progress report counts `published` and `rejected` rows."""
+        """Start following the table. Progress reports count `published` and `rejected` rows."""
         rejected = F.col("topic") == schemas.REJECT_TOPIC
         outgoing = self.to_messages(stream_table(spark, data_dir, self.table)).observe(
             "messages",
@@ -76,7 +76,7 @@ def _published_entities(spark: SparkSession, topics: FolderTopics, topic: str) -
 
 @query
 def feed_polls_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the entities of raw GTFS-realtime responses, passing over failed and corrupt polls."""
+    """Publish the entities of raw GTFS-realtime responses, reporting failed and corrupt polls."""
     topics = FEED_POLLS.catch_up(spark, data_dir, output)
 
     def outline(topic: str, title: str, items: str) -> DataFrame:

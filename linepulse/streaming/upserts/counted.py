@@ -1,4 +1,4 @@
-"""Live tables that also count the records behind each row, and so must see each record only once."""
+"""Live tables that count the records behind each row, and so must see each record only once."""
 
 from __future__ import annotations
 
@@ -23,6 +23,10 @@ _RECORD_ID = ["msg_partition", "msg_offset"]
 class CountingTable(LiveTable):
     """A live table with a ledger of the records that it has counted, by day of publication."""
 
+    def __init__(self, spark: SparkSession, output: str | None = None):
+        super().__init__(spark, output)
+        self.ledger = self.table("ledger", "record_day")
+
     @abstractmethod
     def rows_of(self, frames: DataFrame) -> DataFrame:
         """The table's rows as they would be if each record were the only one."""
@@ -36,15 +40,14 @@ class CountingTable(LiveTable):
         return frames.select(*_RECORD_ID, record_day, "msg_time", "msg_value")
 
     def load(self, batch: DataFrame) -> None:
-        ledger = self.table("ledger", "record_day")
         with cached(batch.dropDuplicates(_RECORD_ID)) as records:
-            if ledger.exists():
-                records = records.join(ledger.read(like=records), _RECORD_ID, "anti")
+            if self.ledger.exists():
+                records = records.join(self.ledger.read(like=records), _RECORD_ID, "anti")
             # Each load commits to both tables. If the results are one commit ahead, this batch
             # failed between the two and only its ledger entry is missing.
-            if self.results.version == ledger.version:
+            if self.results.version == self.ledger.version:
                 merge(self.results, self.combine(self.rows_of(records)), self.combine)
-            ledger.append(records.select(*_RECORD_ID, "record_day"))
+            self.ledger.append(records.select(*_RECORD_ID, "record_day"))
 
 
 class StopCalls(CountingTable):

@@ -17,7 +17,14 @@ MODES = {"T1": "train", "T2": "train", "B1": "bus", "B2": "bus", "Bö": "bus", "
 ROUTES = (*MODES, "B1", "B1", "T1", "unlisted")
 STOPS = tuple(f"s{number}" for number in range(14))
 # Around the usual region, the date line, the pole and (0, 0).
-PLACES = ((60.2, 24.9), (60.2, 24.9), (60.21, 24.95), (10.0, 179.9995), (89.9995, 30.0), (0.0, 0.001))
+PLACES = (
+    (60.2, 24.9),
+    (60.2, 24.9),
+    (60.21, 24.95),
+    (10.0, 179.9995),
+    (89.9995, 30.0),
+    (0.0, 0.001),
+)
 
 BROKEN = (None, b"", b"{bad", b"5", b"[]", b"{}", b"null", b"  ", b'{"message": "{\\"VP\\": {')
 WRONG = (None, "", "NaN", "Infinity", "7", 1.5, True, 2**40, 0, -1)
@@ -101,7 +108,8 @@ def _vehicles(chance):
                 published = time + chance.choice((-1.5, 0.2, 0.2, 0.2, 60.9, 61, 4000))
                 source = f"/hfp/v2/journey/ongoing/vp/bus/00{operator}/{chance.choice(WRONG)}//ä"
                 yield published, build.vehicle(source=source, **_spoil(chance, report, 0.15))
-                report = {**report, chance.choice(("route", "oday")): chance.choice(ROUTES), "dl": 1}
+                altered = chance.choice(("route", "oday"))
+                report = {**report, altered: chance.choice(ROUTES), "dl": 1}
 
 
 def _trips(chance):
@@ -135,7 +143,8 @@ def _alerts(chance):
     def period():
         start = chance.choice(STARTS) + 600 * chance.randrange(-2, 30)
         end = start + 600 * chance.choice((-1, 0, 1, 1, 2, 30))
-        return chance.choice((start,) * 15 + (0, None)), chance.choice((end,) * 15 + (0, end * 1000))
+        starts, ends = (start,) * 15 + (0, None), (end,) * 15 + (0, end * 1000)
+        return chance.choice(starts), chance.choice(ends)
 
     for _ in range(90):
         periods = [period() for _ in range(chance.choice((0,) + (1, 2, 4) * 5))]
@@ -209,7 +218,9 @@ def _entities(chance):
             "schedule_relationship": maybe(chance.choice(("CANCELED", "ADDED", "SCHEDULED"))),
         }
         alert = {
-            "active_period": some(lambda: {"start": maybe(MIDNIGHT), "end": maybe(MIDNIGHT * 1000)}),
+            "active_period": some(
+                lambda: {"start": maybe(MIDNIGHT), "end": maybe(MIDNIGHT * 1000)}
+            ),
             "informed_entity": some(lambda: {"route_id": maybe("B1"), "stop_id": maybe("s1")}),
             "header_text": maybe({"translation": some(translation)}),
             "description_text": maybe({"translation": some(translation)}),

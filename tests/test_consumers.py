@@ -118,9 +118,10 @@ def test_the_archive_keeps_every_byte_and_replays_by_topic_and_day(spark, awkwar
     topics, day = FolderTopics(f"{tmp_path}/topics"), date(2024, 3, 31)
     wanted = (f"{tmp_path}/archive", TRIP_TOPIC, (day, day))
     await_all([archive.start_replay(spark, *wanted, topics, f"{tmp_path}/replay")])
-    original = tuples(read_table(spark, awkward_dir, "trip_frames"), "topic", "msg_time", "msg_value")
+    columns = ("topic", "msg_time", "msg_value")
+    original = tuples(read_table(spark, awkward_dir, "trip_frames"), *columns)
     expected = [row for row in original if row[0] == TRIP_TOPIC and row[1].date() == day]
-    assert tuples(topics.read(spark, TRIP_TOPIC), "topic", "msg_time", "msg_value") == expected != []
+    assert tuples(topics.read(spark, TRIP_TOPIC), *columns) == expected != []
 
 
 def test_kafka_options_follow_the_subscription():
@@ -148,7 +149,8 @@ def test_kafka_rows_map_to_records_and_back(spark):
         "key binary, value binary, topic string, partition int, offset bigint,"
         " timestamp timestamp, timestampType int"
     )
-    records = from_kafka(spark.createDataFrame([(None, b"{}", "t", 0, 9, build.instant(5), 0)], layout))
+    row = (None, b"{}", "t", 0, 9, build.instant(5), 0)
+    records = from_kafka(spark.createDataFrame([row], layout))
     assert_same_rows(records, build.frames(spark, [b"{}"], topic="t", times=[5], first_offset=9))
     assert to_kafka(records).columns == ["topic", "value"]
     assert tuples(to_kafka(records)) == [("t", b"{}")]

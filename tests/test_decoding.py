@@ -171,4 +171,5 @@ def test_the_first_published_report_of_a_second_is_the_position(spark):
 def test_a_stop_listed_twice_counts_by_its_last_listing_with_a_time(spark):
     loop = build.trip(("a", 10, 20), ("b", 0, 30), ("a", 40, 0), ("a", 0, 0), ("", 50, 60))
     found = trips.predictions(build.frames(spark, [loop]))
-    assert tuples(found, "stop_id", "arrival_time", "departure_time") == [("a", 40, 40), ("b", 30, 30)]
+    expected = [("a", 40, 40), ("b", 30, 30)]
+    assert tuples(found, "stop_id", "arrival_time", "departure_time") == expected

@@ -13,7 +13,8 @@ from tests.compare import run_statement, tuples
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, data_root, awkward_dir, empty_dir):
-    return {"sample": f"{data_root}/sf0.1", "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": f"{data_root}/sf0.1", "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def test_percentiles_lie_within_half_a_percent_of_the_exact_ones(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Live tables end up right whatever the order of delivery, the repeats and the failures on the way."""
+"""Live tables end up right whatever the order of delivery, the repeats and the failures."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -88,7 +88,9 @@ def load(spark, table, values, **options):
         (DutySessions, [build.vehicle(NOON), build.vehicle(NOON - 60)], "positions"),
     ],
 )
-def test_a_failure_between_two_commits_counts_nothing_twice(spark, monkeypatch, kind, values, column):
+def test_a_failure_between_two_commits_counts_nothing_twice(
+    spark, monkeypatch, kind, values, column
+):
     def lose_executor(*_):
         raise ConnectionError
 

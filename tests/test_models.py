@@ -1,4 +1,4 @@
-"""Models: the right examples, held-out accuracy, no knowledge of the future, and no history at all."""
+"""Models: the right examples, held-out accuracy, no knowledge of the future, and no history."""
 
 import json
 import math
@@ -36,8 +36,16 @@ WEEK = 7 * 86_400
 # Per query: the statement of its examples, their time, the columns that both have, its estimate.
 _FORECAST = ("forecast_examples", "tsi")
 MODELS = {
-    lateness_forecast: (*_FORECAST, (*POSITION, "lateness", "actual_lateness"), "predicted_lateness"),
-    lateness_forecast_stream: (*_FORECAST, (*POSITION, "route_id", "lateness"), "predicted_lateness"),
+    lateness_forecast: (
+        *_FORECAST,
+        (*POSITION, "lateness", "actual_lateness"),
+        "predicted_lateness",
+    ),
+    lateness_forecast_stream: (
+        *_FORECAST,
+        (*POSITION, "route_id", "lateness"),
+        "predicted_lateness",
+    ),
     late_run_classifier: ("finish_examples", "first_time", (*RUN, "finished_late"), "probability"),
     incident_risk: ("incident_examples", "first_time", (*RUN, "had_incident"), "risk"),
     arrival_time_correction: (
@@ -230,7 +238,9 @@ def test_with_nothing_to_learn_from_the_estimates_are_neutral(spark, awkward_dir
     assert {row["risk"] for row in results[incident_risk]} == {0.5}
 
 
-def test_live_forecasts_do_not_depend_on_the_batches(spark, on_awkward, awkward_dir, output, tmp_path):
+def test_live_forecasts_do_not_depend_on_the_batches(
+    spark, on_awkward, awkward_dir, output, tmp_path
+):
     routes = read_table(spark, awkward_dir, "transit_routes")
     trained = f"{output}/awkward/lateness_forecast_stream"
     records = awkward_tables()["vehicle_frames"]
@@ -247,10 +257,11 @@ def test_regression_recovers_weights_and_route_effects_per_edition(spark):
         ("ab"[n % 2], 1.0, float(x), 3 + 2 * float(x) + (-1, 1)[n % 2], n // 2000)
         for n, x in enumerate(slopes)
     ]
-    examples = small_frame(spark, rows, "route_id string, one double, x double, target double, n int")
+    inputs = "route_id string, one double, x double"
+    examples = small_frame(spark, rows, f"{inputs}, target double, n int")
     model = regression.fit(examples, ["one", "x"], 1, examples["n"], editions=(-1, 0, 1))
     assert tuples(model.weights, "edition", "examples") == [(0, 2000), (1, 4000)]
-    asked = small_frame(spark, [(r, 1.0, 1.0) for r in "abc"], "route_id string, one double, x double")
+    asked = small_frame(spark, [(route, 1.0, 1.0) for route in "abc"], inputs)
     estimates = dict(tuples(model.estimate(asked, edition=1), "route_id", "estimate"))
     assert estimates == pytest.approx({"a": 4, "b": 6, "c": 5}, abs=0.1)
 
@@ -258,7 +269,8 @@ def test_regression_recovers_weights_and_route_effects_per_edition(spark):
 def assert_settled(points, labels, clusters):
     """There are so many clusters, and each standardised point is nearest to the mean of its own."""
     points, labels = np.array(points, dtype=float), np.array(labels)
-    points = (points - points.mean(axis=0)) / np.where(np.ptp(points, axis=0), points.std(axis=0), 1)
+    deviations = np.where(np.ptp(points, axis=0), points.std(axis=0), 1)
+    points = (points - points.mean(axis=0)) / deviations
     means = {label: points[labels == label].mean(axis=0) for label in set(labels)}
     assert len(means) == clusters
     for point, label in zip(points, labels):
@@ -292,7 +304,8 @@ def test_causes_add_up_to_each_routes_lateness(spark, case):
         causes[row["route_id"]].append(row)
     assert causes.keys() == finals.keys()
     for route, rows in causes.items():
-        assert sum(row["seconds"] for row in rows) == pytest.approx(np.mean(finals[route]), abs=1e-6)
+        total = sum(row["seconds"] for row in rows)
+        assert total == pytest.approx(np.mean(finals[route]), abs=1e-6)
         whole = 1 if any(row["seconds"] > 0 for row in rows) else 0
         assert sum(row["share"] for row in rows) == pytest.approx(whole)
 

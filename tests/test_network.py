@@ -47,7 +47,7 @@ def adjacency(edges):
 
 
 def true_betweenness(edges):
-    """From the distances and path counts of all pairs, which powers of the adjacency matrix give."""
+    """From the distances and path counts of all pairs, given by powers of the adjacency matrix."""
     nodes, weights = adjacency(edges)
     size = len(nodes)
     linked = ((weights + weights.T) > 0).astype(float)
@@ -108,7 +108,8 @@ def test_betweenness_of_a_small_network_is_exact(spark, data_dir):
     links = links_of(data_dir, "hops")
     rows = tuples(structure.station_betweenness_approx(spark, data_dir))
     assert {station: share for station, _, share in rows} == pytest.approx(true_betweenness(links))
-    degree = Counter(station for pair in {frozenset(link[:2]) for link in links} for station in pair)
+    pairs = {frozenset(link[:2]) for link in links}
+    degree = Counter(station for pair in pairs for station in pair)
     assert {station: neighbours for station, neighbours, _ in rows} == degree
     assert all(share == 0 for _, neighbours, share in rows if neighbours == 1)
 
@@ -133,7 +134,8 @@ def test_components_span_long_shuffled_chains(spark):
 
 
 def test_of_equally_cheap_paths_the_shortest_counts(spark):
-    edges = [("a", "b", 1), ("b", "c", 1), ("c", "d", 1), ("a", "c", 2), ("a", "d", 9), ("e", "a", 1)]
+    chain = [("a", "b", 1), ("b", "c", 1), ("c", "d", 1)]
+    edges = [*chain, ("a", "c", 2), ("a", "d", 9), ("e", "a", 1)]
     found = graphs.shortest_paths(
         small_frame(spark, edges, "src string, dst string, cost int"),
         small_frame(spark, [("a",), ("z",)], "origin string"),

@@ -101,7 +101,9 @@ def wire(*fields) -> bytes:
 
     def varint(number):
         number %= 2**64
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number >> 7)
+        if number < 128:
+            return bytes([number])
+        return bytes([number % 128 + 128]) + varint(number >> 7)
 
     def field(number, value):
         if isinstance(value, int):
@@ -144,10 +146,12 @@ def test_envelopes_carry_topic_and_payload_unchanged(spark, data_root):
     rows = dicts(publish.vehicle_envelopes_publish(spark, data_dir))
     assert Counter(tuple(row.values())[:3] for row in rows) == Counter(expected)
     for row in rows:
-        assert json.loads(row["msg_value"]) == {"topic": row["mqtt_topic"], "message": row["message"]}
+        envelope = {"topic": row["mqtt_topic"], "message": row["message"]}
+        assert json.loads(row["msg_value"]) == envelope
 
     sent = build.frames(spark, [{"message": text} for _, _, text in expected])
-    assert_same_rows(end_to_end.vehicle_positions_end_to_end(spark, data_dir), vehicles.flatten(sent))
+    carried = end_to_end.vehicle_positions_end_to_end(spark, data_dir)
+    assert_same_rows(carried, vehicles.flatten(sent))
 
 
 def test_only_subscribed_utf8_payloads_are_bridged(spark):
