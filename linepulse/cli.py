@@ -1,4 +1,4 @@
-"""Run the library's queries, publishers, consumers and live tables."""
+"""Run the library's queries, pollers, publishers, consumers and live tables."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ from linepulse.streaming.monitors.run_warnings import LateEpisodes, Standstills
 from linepulse.streaming.monitors.sessions import DutySessions
 from linepulse.streaming.monitors.volume import FeedVolume
 from linepulse.streaming.monitors.windows import ActiveFleet, RouteLateness
-from linepulse.streaming.publishers import publish
+from linepulse.streaming.publishers import polling, publish
 from linepulse.streaming.running import await_all
 from linepulse.streaming.upserts.chosen import LatestVehicleStates, WeatherObservations
 from linepulse.streaming.upserts.counted import AlertCatalog, StopCalls
@@ -47,6 +47,8 @@ CONSUMERS = {
     "combined": flat.COMBINED,
 }
 
+POLLERS = {"feeds": polling.FEEDS, "weather": polling.WEATHER}
+
 PUBLISHERS = {
     "feed-polls": publish.FEED_POLLS,
     "trips": publish.TRIPS,
@@ -119,17 +121,18 @@ def _consume(args: argparse.Namespace) -> None:
         flatten=partial(consumer.flatten, **_options_for(consumer.flatten, outer=args.outer)),
         skip_repeats_within=args.skip_repeats_within,
     )
-    await_all([consumer.start(_session(args), _source(args), args.output, args.every, args.sink)])
+    stream = consumer.start(_session(args), _source(args), args.output, _interval(args), args.sink)
+    await_all([stream])
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Flatten all four feeds, each into a table of its own."""
-    await_all(ingest.start_all(_session(args), _source(args), args.output, args.every))
+    await_all(ingest.start_all(_session(args), _source(args), args.output, _interval(args)))
 
 
 def _archive(args: argparse.Namespace) -> None:
     """Archive the records of all topics untouched."""
-    await_all([archive.start_archive(_session(args), _source(args), args.output, args.every)])
+    await_all([archive.start_archive(_session(args), _source(args), args.output, _interval(args))])
 
 
 def _replay(args: argparse.Namespace) -> None:
@@ -138,10 +141,18 @@ def _replay(args: argparse.Namespace) -> None:
     await_all([archive.start_replay(_session(args), *wanted, _carrier(args), args.output)])
 
 
+def _poll(args: argparse.Namespace) -> None:
+    """Capture the responses of GTFS-realtime or weather endpoints."""
+    poller = POLLERS[args.name]
+    targets = _session(args).read.csv(args.targets, header=True)
+    interval = _interval(args, poller.usual_interval)
+    await_all([poller.start(targets, args.data, args.output, interval)])
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Publish captured polls or messages."""
-    publisher = PUBLISHERS[args.name]
-    await_all([publisher.start(_session(args), args.data, _carrier(args), args.output, args.every)])
+    publisher, interval = PUBLISHERS[args.name], _interval(args)
+    await_all([publisher.start(_session(args), args.data, _carrier(args), args.output, interval)])
 
 
 def _follow(args: argparse.Namespace) -> None:
@@ -149,7 +160,7 @@ def _follow(args: argparse.Namespace) -> None:
     spark, kind = _session(args), LIVE_TABLES[args.name]
     routes = args.routes and read_table(spark, args.routes, "transit_routes")
     options = _options_for(kind, spark=spark, output=args.output, routes=routes, model=args.model)
-    await_all([kind(**options).start(_source(args), args.every)])
+    await_all([kind(**options).start(_source(args), _interval(args))])
 
 
 def _options_for(target: Callable, **options: object) -> dict[str, object]:
@@ -168,6 +179,10 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(f"linepulse {args.name}", args.master)
 
 
+def _interval(args: argparse.Namespace, usual: str = "0 seconds") -> str | None:
+    return None if args.once else args.every or usual
+
+
 def _carrier(args: argparse.Namespace) -> KafkaTopics | FolderTopics:
     if args.kafka:
         return KafkaTopics(args.kafka, dict(args.kafka_option))
@@ -206,10 +221,8 @@ def _add_stream_options(parser: argparse.ArgumentParser, reads_topics: bool) ->
 
 def _add_pace_options(parser: argparse.ArgumentParser) -> None:
     pace = parser.add_mutually_exclusive_group()
-    pace.add_argument("--every", default="0 seconds", help="time between batches, as '30 seconds'")
-    pace.add_argument(
-        "--once", dest="every", action="store_const", const=None, help="take what is there and end"
-    )
+    pace.add_argument("--every", help="time between batches, as '30 seconds'")
+    pace.add_argument("--once", action="store_true", help="take what is there and end")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -253,6 +266,12 @@ def _parser() -> argparse.ArgumentParser:
         _add_stream_options(parser, reads_topics=True)
         _add_pace_options(parser)
 
+    poll = add(_poll, list(POLLERS))
+    poll.add_argument("--targets", required=True, metavar="CSV", help="feed,url or lat,lon,url")
+    poll.add_argument("--data", required=True, metavar="DIR", help="where the polls are stored")
+    poll.add_argument("--output", required=True, metavar="DIR", help="for progress")
+    _add_pace_options(poll)
+
     send = add(_publish, list(PUBLISHERS))
     send.add_argument("--data", required=True, metavar="DIR", help="the captured input")
     _add_stream_options(send, reads_topics=False)

@@ -116,6 +116,16 @@ def calls(frames: DataFrame, *columns: str, **figures: Column) -> DataFrame:
     return last_per_key(predictions(frames, *columns), CALL, **figures)
 
 
+def planned_calls(frames: DataFrame, *columns: str) -> DataFrame:
+    """The calls with the `planned_arrival` and `planned_departure` of their first prediction."""
+    opening = F.min(F.struct("record", "arrival_time", "departure_time"))
+    planned = {
+        "planned_arrival": F.col("opening.arrival_time"),
+        "planned_departure": F.col("opening.departure_time"),
+    }
+    return calls(frames, *columns, opening=opening).withColumns(planned).drop("record", "opening")
+
+
 def call_order() -> WindowSpec:
     """A trip's calls from first to last.
 

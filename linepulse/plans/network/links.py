@@ -1,4 +1,4 @@
-"""The links between stations, their ride times, and rides that took far longer than usual."""
+"""The links between stations: their ride times, unusual rides, and where delay builds up."""
 
 from __future__ import annotations
 
@@ -91,3 +91,26 @@ def unusual_rides(hops: DataFrame) -> DataFrame:
 def ride_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag rides between two stations that took far longer than usual, as signs of incidents."""
     return unusual_rides(stored_hops(spark, data_dir))
+
+
+def time_lost_on_links(frames: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per link, the seconds by which its rides took longer than they were first announced to."""
+    calls = with_station(trips.planned_calls(frames), stops)
+    planned_ride = F.lead("planned_arrival").over(trips.call_order()) - F.col("planned_departure")
+    hops = trips.hops(calls.withColumn("planned_ride", planned_ride))
+    compared = hops.withColumn("lost", F.col("ride") - F.col("planned_ride"))
+    lost = Distribution(compared, LINK, "lost")
+    return lost.summarize(
+        hops=lost.count(),
+        slower_hops=lost.count(F.col("lost") > 0),
+        mean_lost=lost.mean(),
+        median_lost=lost.percentile(50),
+        p90_lost=lost.percentile(90),
+    )
+
+
+@query
+def link_delay_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the links on which trips keep losing time, where the timetable allows too little."""
+    stops = read_table(spark, data_dir, "transit_stops")
+    return time_lost_on_links(read_frames(spark, data_dir, "trip_frames"), stops)

@@ -32,18 +32,15 @@ def interchange_calls(frames: DataFrame, stops: DataFrame, routes: DataFrame) ->
 
     A call `arrives` unless it is its trip's first and `departs` unless it is the last.
     """
-    opening = F.min(F.struct("record", "arrival_time", "departure_time"))
     order = trips.call_order()
-    placed = trips.calls(frames, "route_id", opening=opening).withColumns(
+    placed = trips.planned_calls(frames, "route_id").withColumns(
         {
             "arrives": F.lag("stop_id").over(order).isNotNull(),
             "departs": F.lead("stop_id").over(order).isNotNull(),
-            "planned_arrival": F.col("opening.arrival_time"),
-            "planned_departure": F.col("opening.departure_time"),
         }
     )
     of_interest = with_mode(placed, routes).where(F.col("transport_mode").isin(TRAIN, BUS))
-    return materialize(with_station(of_interest, stops).drop("record", "opening"))
+    return materialize(with_station(of_interest, stops))
 
 
 def train_arrivals(calls: DataFrame) -> DataFrame:

@@ -1,0 +1,44 @@
+"""Fetch URLs from inside tasks, so that many feeds or weather sites are polled side by side."""
+
+from __future__ import annotations
+
+import sys
+from datetime import datetime, timezone
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import urlopen
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tasks carry these few functions with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TIMEOUT_SECONDS = 10
+
+_RESPONSE = "fetched_at timestamp_ltz, http_status int, body binary"
+
+
+def with_response(targets: DataFrame) -> DataFrame:
+    """Replace each row's `url` by `fetched_at`, `http_status` and `body`.
+
+    A request that gets no answer has neither status nor body, and fails no task.
+    """
+    fetch = F.udf(get, _RESPONSE, useArrow=True).asNondeterministic()
+    dealt_out = targets.repartition(targets.sparkSession.sparkContext.defaultParallelism)
+    answered = dealt_out.withColumn("response", fetch("url"))
+    return answered.select("*", "response.*").drop("url", "response")
+
+
+def get(url: str) -> tuple[datetime, int | None, bytes | None]:
+    """When the URL was asked, and the status and body of its answer."""
+    asked_at = datetime.now(timezone.utc)
+    try:
+        with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
+            # A file: URL answers without a status.
+            return asked_at, response.status or 200, response.read()
+    except HTTPError as refusal:
+        return asked_at, refusal.code, None
+    except (OSError, HTTPException):
+        return asked_at, None, None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import starmap
 
@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.catalog import query
 from linepulse.schemas import TOPIC_TABLES
-from linepulse.sources.tables import read_frames, read_table
-from linepulse.sources.topics import EARLIEST, FolderTopics, TopicSource
+from linepulse.sources.tables import read_table
+from linepulse.sources.topics import EARLIEST, FolderTopics, StoredTopics, Subscription, TopicSource
+from linepulse.storage.files import Location
 from linepulse.storage.scratch import output_folder
 from linepulse.streaming.consumers.flat import ALERTS, RECORD_ID, TRIPS, VEHICLES, WEATHER, Consumer
 from linepulse.streaming.running import await_all
@@ -51,25 +52,42 @@ def reconcile(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return reduce(DataFrame.unionByName, starmap(tally, FEEDS.items()))
 
 
+@dataclass(frozen=True)
+class _TwoInstalments(TopicSource):
+    """The stored tables as topics that lack the records from second `cut` on until `complete`.
+
+    Each instalment is a source of its own over the same files, so nothing is copied.
+    """
+
+    data_dir: str
+    cut: float
+    complete: bool
+
+    def stream(self, spark: SparkSession, subscription: Subscription, progress: str) -> DataFrame:
+        stored = StoredTopics(self.data_dir)
+        awaited = stored if self.complete else FolderTopics(f"{progress}/nothing-yet")
+        is_early = F.col("msg_time") < F.timestamp_seconds(F.lit(self.cut))
+        early = stored.stream(spark, subscription, progress).where(is_early)
+        return early.unionByName(awaited.stream(spark, subscription, progress).where(~is_early))
+
+
+def _middle_second(spark: SparkSession, data_dir: str) -> float:
+    records = reduce(DataFrame.unionByName, (read_table(spark, data_dir, feed) for feed in FEEDS))
+    second = F.unix_seconds("msg_time")
+    return records.agg((F.min(second) + F.max(second)) / 2).first()[0] or 0
+
+
 @query
 def all_feeds_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest all four feeds across a restart, and reconcile the tables with the records.
 
-    The stored records are replayed onto topics in two deliveries, cut at the middle of their time
-    span. The consumers stop after the first and resume from their saved progress for the second.
+    The consumers stop at the middle of the records' time span, and resume from their saved progress
+    for the rest.
     """
     output = output_folder(spark, output)
-    records = reduce(
-        DataFrame.unionByName,
-        (
-            read_frames(spark, data_dir, feed).withColumn("topic", F.lit(topic))
-            for topic, feed in TOPIC_TABLES.items()
-        ),
-    )
-    second = F.unix_seconds("msg_time")
-    middle = records.agg((F.min(second) + F.max(second)) / 2).first()[0] or 0
-    topics = FolderTopics(f"{output}/topics")
-    for name, part in (("before-stop", second < middle), ("after-stop", second >= middle)):
-        topics.deliver(records.where(part), name)
-        await_all(start_all(spark, topics, output))
+    # A later run must cut where the first one did, even if the tables have grown since.
+    note = Location(spark, f"{output}/stop-second")
+    middle = float(note.read_or_write(lambda: str(_middle_second(spark, data_dir))))
+    for complete in (False, True):
+        await_all(start_all(spark, _TwoInstalments(data_dir, middle, complete), output))
     return reconcile(spark, data_dir, output)

@@ -52,3 +52,19 @@ def service_alerts_end_to_end(
 def weather_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry polled weather responses over the topic to flat weather rows."""
     return carry(spark, data_dir, publish.WEATHER, flat.WEATHER, output)
+
+
+@query
+def trip_polls_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Carry raw GTFS-realtime responses over the trip topic to one row per listed stop."""
+    return carry(spark, data_dir, publish.FEED_POLLS, flat.TRIPS, output)
+
+
+@query
+def alert_polls_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Carry raw GTFS-realtime responses over the alert topic to one row per period and entity."""
+    return carry(spark, data_dir, publish.FEED_POLLS, flat.ALERTS, output)

@@ -1,0 +1,49 @@
+"""The pollers: each captures HTTP responses into the table that its publisher follows.
+
+Responses are stored as they came, failures included, so they can be published again after a fix.
+The URLs are not stored, since they may hold a key.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from linepulse.schemas import TABLES
+from linepulse.sources.http import with_response
+from linepulse.sources.tables import table_path
+from linepulse.streaming.running import launch
+
+
+@dataclass(frozen=True)
+class Poller:
+    """A table of polls and the usual pause between them.
+
+    A target is a row with a `url` and what the table records about it: the `feed` of a
+    GTFS-realtime endpoint, or the `lat` and `lon` of a weather site.
+    """
+
+    table: str
+    usual_interval: str
+
+    def poll(self, targets: DataFrame, data_dir: str) -> None:
+        """Ask every target once and append the responses to the table."""
+        polls = with_response(targets).withColumn("poll_id", F.xxhash64(F.uuid()))
+        columns = (F.col(name).cast(kind) for name, kind in TABLES[self.table].items())
+        stored = polls.select(*columns).hint("rebalance")
+        stored.write.parquet(table_path(data_dir, self.table), mode="append")
+
+    def start(
+        self, targets: DataFrame, data_dir: str, output: str, interval: str | None = None
+    ) -> StreamingQuery:
+        """Start polling every `interval`; without one, poll once."""
+        clock = targets.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+        writer = clock.load().writeStream.foreachBatch(lambda *_: self.poll(targets, data_dir))
+        return launch(writer, output, interval)
+
+
+FEEDS = Poller("feed_polls", "15 seconds")
+WEATHER = Poller("weather_polls", "30 seconds")

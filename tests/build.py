@@ -44,6 +44,24 @@ def alert(periods=(), entities=(), **fields) -> dict:
     }
 
 
+def wire(*fields) -> bytes:
+    """Protobuf for (number, value) pairs: an int as a varint, text and bytes with their length."""
+
+    def varint(number):
+        number %= 2**64
+        if number < 128:
+            return bytes([number])
+        return bytes([number % 128 + 128]) + varint(number >> 7)
+
+    def field(number, value):
+        if isinstance(value, int):
+            return varint(number << 3) + varint(value)
+        value = value.encode() if isinstance(value, str) else value
+        return varint(number << 3 | 2) + varint(len(value)) + value
+
+    return b"".join(field(*pair) for pair in fields)
+
+
 def records(values, topic="topic", times=None, first_offset=0) -> list[dict]:
     """Topic records that hold the values: bytes and None as they are, anything else as JSON."""
     times = times or [NOON + number for number in range(len(values))]

@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
+from linepulse.feeds import trips
 from linepulse.plans.fleet.punctuality import RoutePunctuality
-from linepulse.plans.tables.history import PredictionHistory
+from linepulse.plans.tables.history import PredictionHistory, prediction_versions
 from linepulse.schemas import TOPIC_TABLES
 from linepulse.sources.tables import read_table
 from linepulse.sources.topics import StoredTopics
@@ -76,6 +77,13 @@ def test_feed_volume_counts_everything_delivered_across_restarts(spark, tmp_path
     assert_same_rows(result, run_statement(tmp_path, "feed_volume_stream"))
 
 
+@pytest.mark.parametrize("hot_above", [0, 3])
+def test_trips_that_flood_the_topic_get_the_same_history(spark, awkward_dir, hot_above):
+    snapshots = trips.snapshots(read_table(spark, awkward_dir, "trip_frames"))
+    versions = prediction_versions(snapshots, hot_above)
+    assert_same_rows(versions, run_statement(awkward_dir, "prediction_history"))
+
+
 def load(spark, table, values, **options):
     table.load(table.prepare(build.frames(spark, values, **options)))
 

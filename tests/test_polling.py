@@ -1,0 +1,68 @@
+"""Pollers, asking local files in place of web services. The key in the URLs is made up."""
+
+import json
+from http.client import IncompleteRead
+from urllib.error import HTTPError
+
+import pytest
+
+from linepulse import cli
+from linepulse.sources import http
+from linepulse.sources.tables import read_table
+from linepulse.storage.scratch import small_frame
+from linepulse.streaming.publishers import end_to_end, polling
+from tests.build import wire
+from tests.compare import tuples
+
+
+def test_polled_feeds_reach_the_consumers(spark, tmp_path):
+    update = wire((1, wire((1, "t"), (5, "B1"))), (2, wire((2, wire((2, 60))), (4, "s1"))))
+    alert = wire((1, wire((2, 9))), (5, wire((2, "B1"))), (10, wire((1, wire((1, "Detour"))))))
+    (tmp_path / "trips").write_bytes(wire((2, wire((3, update)))))
+    (tmp_path / "alerts").write_bytes(wire((2, wire((5, alert)))))
+    feeds = [("trip-updates", "trips"), ("service-alerts", "alerts"), ("trip-updates", "gone")]
+    urls = [(feed, (tmp_path / name).as_uri()) for feed, name in feeds]
+    polling.FEEDS.poll(small_frame(spark, urls, "feed string, url string"), str(tmp_path))
+
+    assert tuples(read_table(spark, tmp_path, "feed_polls"), "feed", "http_status") == [
+        ("service-alerts", 200),
+        ("trip-updates", None),
+        ("trip-updates", 200),
+    ]
+    assert tuples(end_to_end.trip_polls_end_to_end(spark, str(tmp_path))) == [
+        ("t", "B1", "", "", "s1", "1970-01-01 00:01:00", "1970-01-01 00:00:00")
+    ]
+    assert tuples(end_to_end.alert_polls_end_to_end(spark, str(tmp_path))) == [
+        ("1970-01-01 00:00:00", "1970-01-01 00:00:09", "", "B1", "", "Detour", "")
+    ]
+
+
+def test_each_start_adds_a_poll_and_no_url_is_stored(spark, tmp_path):
+    site = tmp_path / "weather-made-up-key"
+    (tmp_path / "sites.csv").write_text(f"lat,lon,url\n60.2,24.9,{site.as_uri()}\n")
+    folders = ["--data", str(tmp_path), "--output", f"{tmp_path}/job"]
+    for time in (5, 6):
+        site.write_text(json.dumps({"dt": time}))
+        cli.main(["poll", "weather", "--targets", f"{tmp_path}/sites.csv", *folders, "--once"])
+
+    polls = spark.read.parquet(f"{tmp_path}/weather_polls.parquet")
+    assert tuples(polls, "lat", "lon") == [(60.2, 24.9)] * 2
+    assert len(set(tuples(polls, "poll_id"))) == 2
+    assert "made-up-key" not in str(tuples(polls))
+    assert tuples(end_to_end.weather_end_to_end(spark, str(tmp_path)), "timestamp") == [(5,), (6,)]
+
+
+@pytest.mark.parametrize(
+    ("failure", "status"),
+    [
+        (HTTPError("", 503, "", None, None), 503),
+        (TimeoutError(), None),
+        (IncompleteRead(b""), None),
+    ],
+)
+def test_a_failed_request_is_recorded_and_not_raised(monkeypatch, failure, status):
+    def fail(*_, **__):
+        raise failure
+
+    monkeypatch.setattr(http, "urlopen", fail)
+    assert http.get("https://feed.invalid/")[1:] == (status, None)

@@ -11,6 +11,7 @@ from linepulse.schemas import REJECT_TOPIC, WEATHER_TOPIC
 from linepulse.sources.topics import FolderTopics
 from linepulse.streaming.publishers import end_to_end, messages, publish
 from tests import build
+from tests.build import wire
 from tests.compare import assert_same_rows, dicts
 
 NOW = build.instant(build.NOON)
@@ -96,24 +97,6 @@ def outcomes(sent):
     return found
 
 
-def wire(*fields) -> bytes:
-    """Protobuf for (number, value) pairs: an int as a varint, text and bytes with their length."""
-
-    def varint(number):
-        number %= 2**64
-        if number < 128:
-            return bytes([number])
-        return bytes([number % 128 + 128]) + varint(number >> 7)
-
-    def field(number, value):
-        if isinstance(value, int):
-            return varint(number << 3) + varint(value)
-        value = value.encode() if isinstance(value, str) else value
-        return varint(number << 3 | 2) + varint(len(value)) + value
-
-    return b"".join(field(*pair) for pair in fields)
-
-
 @pytest.mark.parametrize(
     ("query", "feed"),
     [

@@ -7,16 +7,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from linepulse.catalog import all_queries
 from linepulse.plans.network.links import station_links
 from linepulse.plans.quality.quarantine import frames_quarantine
-from linepulse.plans.tables.clean_positions import vehicle_positions_clean
+from linepulse.plans.tables.clean_positions import stored_positions, vehicle_positions_clean
 from linepulse.plans.tables.stop_times import backfill
 from linepulse.sources.tables import read_table
 from linepulse.storage.files import Location
 from linepulse.storage.scratch import shared_folder, small_frame
 from linepulse.storage.table import Table
 from tests import build
-from tests.compare import assert_same_rows, tuples
+from tests.awkward import awkward_tables
+from tests.compare import assert_same_rows, run_statement, tuples
 
 
 @pytest.fixture
@@ -61,6 +63,19 @@ def test_appends_are_compacted(table, rows):
     assert tuples(table.read()) == [(1, value) for value in "abcdefg"]
 
 
+def test_a_writer_removes_only_its_own_revisions_once_nothing_uses_them(spark, table, rows):
+    def on_disk():
+        return sorted(name.split("-")[0] for name in Location(spark, table.path).glob("revision=*"))
+
+    table.overwrite(rows((1, "by another writer")))
+    hasty = Table(spark, table.path, ["part"], grace=0)
+    hasty.overwrite(rows((1, "a"), (2, "b")))
+    hasty.replace_partitions(rows((1, "c")))
+    hasty.replace_partitions(rows((1, "d")))
+    assert on_disk() == ["revision=v1", "revision=v2", "revision=v4"]
+    assert tuples(table.read()) == [(1, "d"), (2, "b")]
+
+
 def test_an_unwritten_table_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
@@ -106,6 +121,38 @@ def test_clean_positions_account_for_every_record_and_survive_a_rerun(spark, awk
     assert_same_rows(quarantine.read(), rejects)
 
 
+@pytest.fixture(scope="module")
+def cleaned_dir(spark, tmp_path_factory):
+    """The awkward tables with their clean positions beside them."""
+    data_dir = build.write_tables(tmp_path_factory.mktemp("cleaned"), **awkward_tables())
+    vehicle_positions_clean(spark, data_dir, output=data_dir)
+    return data_dir
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "door_dwell_by_route",
+        "occupancy_by_route_hour",
+        "run_summaries",
+        "speed_grid",
+        "vehicle_feed_latency",
+        "vehicle_weather_asof",
+    ],
+)
+def test_analyses_give_the_same_from_the_clean_table(spark, cleaned_dir, name):
+    result = all_queries()[name](spark, cleaned_dir)
+    assert not any("vehicle_frames" in path for path in result.inputFiles())
+    assert_same_rows(result, run_statement(cleaned_dir, name))
+
+
+def test_a_clean_table_is_passed_over_once_more_records_have_come(spark, tmp_path):
+    data_dir = build.write_tables(tmp_path, vehicle_frames=build.records([build.vehicle(1)]))
+    vehicle_positions_clean(spark, data_dir, output=data_dir)
+    build.add_file(data_dir, "vehicle_frames", build.records([build.vehicle(2)], first_offset=1))
+    assert tuples(stored_positions(spark, data_dir), "timestamp_int") == [(1,), (2,)]
+
+
 def test_the_quarantine_holds_whole_records_by_feed(spark, awkward_dir, tmp_path):
     frames_quarantine(spark, awkward_dir, str(tmp_path))
     quarantine = Table(spark, f"{tmp_path}/quarantine")
