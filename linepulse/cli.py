@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import date, datetime, timezone
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.catalog import all_queries
 from linepulse.models.live_forecast import LiveForecasts
@@ -35,7 +35,7 @@ from linepulse.streaming.monitors.sessions import DutySessions
 from linepulse.streaming.monitors.volume import FeedVolume
 from linepulse.streaming.monitors.windows import ActiveFleet, RouteLateness
 from linepulse.streaming.publishers import polling, publish
-from linepulse.streaming.running import await_all
+from linepulse.streaming.running import LiveTable, await_all
 from linepulse.streaming.upserts.chosen import LatestVehicleStates, WeatherObservations
 from linepulse.streaming.upserts.counted import AlertCatalog, StopCalls
 
@@ -103,12 +103,7 @@ def _run(args: argparse.Namespace) -> None:
     """Run a query over the stored tables."""
     query = all_queries()[args.name]
     given = {name: getattr(args, name) for name in ("output", "cut", "start", "days")}
-    options = _options_for(query, **given)
-    result = query(_session(args), args.data, **options)
-    if args.result:
-        result.write.save(args.result, args.format)
-    else:
-        result.show(truncate=False)
+    _deliver(query(_session(args), args.data, **_options_for(query, **given)), args)
 
 
 def _consume(args: argparse.Namespace) -> None:
@@ -157,10 +152,26 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _follow(args: argparse.Namespace) -> None:
     """Keep a live table up to date."""
+    await_all([_live_table(args).start(_source(args), _interval(args))])
+
+
+def _show(args: argparse.Namespace) -> None:
+    """Show or export a live table as it stands."""
+    _deliver(_live_table(args).read(), args)
+
+
+def _live_table(args: argparse.Namespace) -> LiveTable:
     spark, kind = _session(args), LIVE_TABLES[args.name]
     routes = args.routes and read_table(spark, args.routes, "transit_routes")
     options = _options_for(kind, spark=spark, output=args.output, routes=routes, model=args.model)
-    await_all([kind(**options).start(_source(args), _interval(args))])
+    return kind(**options)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.result:
+        result.write.save(args.result, args.format)
+    else:
+        result.show(truncate=False)
 
 
 def _options_for(target: Callable, **options: object) -> dict[str, object]:
@@ -176,7 +187,8 @@ def _options_for(target: Callable, **options: object) -> dict[str, object]:
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(f"linepulse {args.name}", args.master)
+    active = SparkSession.getActiveSession()
+    return active or build_session(f"linepulse {args.name}", args.master, dict(args.conf))
 
 
 def _interval(args: argparse.Namespace, usual: str = "0 seconds") -> str | None:
@@ -236,6 +248,9 @@ def _parser() -> argparse.ArgumentParser:
         if names:
             parser.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
         parser.add_argument("--master", help="unless spark-submit has set it")
+        parser.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE"
+        )
         return parser
 
     add(_list)
@@ -243,8 +258,6 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, list(all_queries()))
     run.add_argument("--data", required=True, metavar="DIR", help="the stored tables")
     run.add_argument("--output", metavar="DIR", help="keep the query's own tables and models here")
-    run.add_argument("--result", metavar="DIR", help="write the result to this new folder")
-    run.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
     run.add_argument("--cut", type=_instant, help="ISO time at which a model's history ends")
     run.add_argument("--start", type=_start, help="earliest, latest or an ISO time")
     run.add_argument("--days", type=date.fromisoformat, nargs="+", help="the days to backfill")
@@ -258,9 +271,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     consume.add_argument("--skip-repeats-within", metavar="DELAY", help="as '10 minutes'")
 
-    follow = add(_follow, list(LIVE_TABLES))
-    follow.add_argument("--routes", metavar="DIR", help="the folder that holds transit_routes")
-    follow.add_argument("--model", metavar="DIR", help="the stored model, for forecasts")
+    follow, show = add(_follow, list(LIVE_TABLES)), add(_show, list(LIVE_TABLES))
+    show.add_argument("--output", required=True, metavar="DIR", help="as given to follow")
+    for parser in (follow, show):
+        parser.add_argument("--routes", metavar="DIR", help="the folder that holds transit_routes")
+        parser.add_argument("--model", metavar="DIR", help="the stored model, for forecasts")
+
+    for parser in (run, show):
+        parser.add_argument("--result", metavar="DIR", help="write the result to this new folder")
+        parser.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
 
     for parser in (consume, follow, add(_ingest), add(_archive)):
         _add_stream_options(parser, reads_topics=True)

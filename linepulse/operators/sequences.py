@@ -1,8 +1,9 @@
 """Work along each key's rows in time order, without ever bringing a whole key to one task.
 
 A window over a key is as slow as its largest key. These operators cut each key into slices of time
-and run their windows inside the slices. Callers first reduce their rows to one per key and second,
-so a slice is bounded by its length. Only a row or two per slice cross over to link the slices.
+and run their windows inside the slices. Callers first reduce their rows to one per key, or vehicle,
+and second, so a slice is bounded by its length. Only a row or two per slice cross over to link the
+slices.
 """
 
 from __future__ import annotations

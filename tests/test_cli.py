@@ -1,5 +1,8 @@
 """The command line reaches every kind of job."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from linepulse import cli
@@ -31,6 +34,11 @@ def test_list_gives_every_query_a_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == list(all_queries())
+
+
 def test_run_shows_or_writes_the_result(spark, run, tmp_path, capsys):
     run("run trip_updates --data @")
     assert "1970-01-01 00:00:02" in capsys.readouterr().out
@@ -67,6 +75,8 @@ def test_follow_keeps_a_live_table(spark, run, tmp_path):
     run("follow active-fleet --data @ --routes @ --output @/out --once")
     results = Table(spark, f"{tmp_path}/out/results").read()
     assert tuples(results, "transport_mode", "vehicles") == [("bus", 1)]
+    run("show active-fleet --routes @ --output @/out --result @/export --format json")
+    assert tuples(spark.read.json(f"{tmp_path}/export"), "positions") == [(1,)]
 
 
 @pytest.mark.parametrize(

@@ -294,6 +294,13 @@ def test_there_are_as_many_clusters_as_the_distinct_points_allow(spark, values):
     assert_settled([row[:2] for row in rows], [row[2] for row in rows], min(4, len(set(values))))
 
 
+def test_clusters_do_not_depend_on_the_partitioning(spark):
+    made = np.random.default_rng(2).uniform(size=(80, 2)).tolist()
+    points = small_frame(spark, made, "x double, y double")
+    first, second = (with_cluster(points.repartition(n, "x"), ["x", "y"], 6) for n in (2, 7))
+    assert tuples(first) == tuples(second)
+
+
 def test_causes_add_up_to_each_routes_lateness(spark, case):
     data_dir, _ = case
     finals, causes = defaultdict(list), defaultdict(list)
