@@ -39,6 +39,6 @@ def feed_entities_strict_routing(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write trip, alert, deleted and empty entities to separate folders, and count them."""
-    table = Table(spark, f"{output_folder(spark, output)}/entities", ["kind"])
+    table = Table(spark, f"{output_folder(spark, output)}/entities", ["kind"], gather=False)
     table.overwrite(with_kind(read_table(spark, data_dir, "feed_entities")))
     return routing_report(table.read())

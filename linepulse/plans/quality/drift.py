@@ -27,7 +27,7 @@ def _beyond(keys: Column, known: Iterable[str]) -> Column:
 
 
 def _unknown_vehicle_keys(message: Column) -> Column:
-    report = decode(message, {"VP": "map<string, void>"})["VP"]
+    report = decode(message, {"VP": "map<string, string>"})["VP"]
     inner = _beyond(F.map_keys(report), VEHICLE_POSITION)
     paths = F.transform(inner, lambda key: F.concat(F.lit("VP."), key))
     return F.array_union(_beyond(object_keys(message), ["VP"]), paths)

@@ -63,7 +63,7 @@ def vehicle_positions_clean(
     output = output_folder(spark, output)
     source_size = _source_size(spark, data_dir)
     positions, rejects = split_reports(read_frames(spark, data_dir, "vehicle_frames"))
-    Table(spark, f"{output}/quarantine").overwrite(rejects)
+    Table(spark, f"{output}/quarantine").overwrite(rejects.hint("rebalance"))
     table = _clean_table(spark, output)
     table.overwrite(positions)
     _source_note(table).write_text(source_size)

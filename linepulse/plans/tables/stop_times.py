@@ -41,7 +41,7 @@ def backfill(frames: DataFrame, path: str, days: Collection[date] = ()) -> DataF
     """Rebuild the given days, or else all that the records cover, and return the whole table."""
     if days:
         frames = frames.where(reduce(or_, (falls_on("msg_time", day) for day in days)))
-    table = Table(frames.sparkSession, path, ["record_day"])
+    table = Table(frames.sparkSession, path, ["record_day"], gather=False)
     table.replace_partitions(stop_times(frames))
     return table.read()
 

@@ -49,7 +49,7 @@ VEHICLE_POSITION = {
     "line": "int",
     "start": "string",
     "loc": "string",
-    "stop": "void",
+    "stop": "string",
     "route": "string",
     "occu": "int",
 }

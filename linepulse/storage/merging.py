@@ -82,5 +82,5 @@ class FirstRecordLog:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Those rows of a `FirstRecordLog` that have not been withdrawn."""
-    withdrawn = rows.where("withdrawn").select("record")
+    withdrawn = broadcast_if_small(rows.where("withdrawn").select("record"))
     return rows.where(~F.col("withdrawn")).join(withdrawn, "record", "anti").drop("withdrawn")

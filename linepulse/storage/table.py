@@ -27,6 +27,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """The table in the folder `path`; it comes into being with its first write.
 
+    Rows are gathered by partition before they are written, which gives a small partition one file
+    and spreads a large one over many tasks. `gather=False` saves that shuffle where each task holds
+    only a few partitions anyway.
+
     So that a stream does not fill the disk, the revisions that this object wrote are removed once
     they have been out of use for `grace` seconds, which is how long a reader may take.
     """
@@ -36,12 +40,14 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] = (),
+        gather: bool = True,
         compact_after: int = 64,
         grace: float = 3600,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self.gather = gather
         self.compact_after = compact_after
         self.grace = grace
         self._written: list[OwnFolder] = []
@@ -134,9 +140,9 @@ class Table:
     ) -> None:
         revision = OwnFolder(self.spark, self.path, f"revision=v{version + 1}")
         self._written.append(revision)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", *self.partition_by).write
-        writer.parquet(revision.path, mode="append", partitionBy=self.partition_by)
+        if self.gather and self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.parquet(revision.path, mode="append", partitionBy=self.partition_by)
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
         for partition in revision.glob(pattern) if pattern else [""]:
             kept[partition] = [*(kept.get(partition, []) if extend else []), revision.name]

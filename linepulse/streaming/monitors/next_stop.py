@@ -121,7 +121,9 @@ class NextStops(LiveTable):
                 self._answer(due, self._snapshots_for(due))
 
     def read(self) -> DataFrame:
-        answers = last_per_key(super().read(), POSITION, ["edition"])
+        answers = super().read()
+        if self.results.version > 1:
+            answers = last_per_key(answers, POSITION, ["edition"])
         return answers.where("in_run").select(*POSITION, *self.answer)
 
     def _answer(self, positions: DataFrame, snapshots: DataFrame) -> None:

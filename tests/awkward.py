@@ -40,6 +40,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "transit_routes": [{"route_id": r, "transport_mode": mode} for r, mode in MODES.items()],
         "transit_stops": list(_stops(chance)),
         "feed_entities": list(_entities(chance)),
+        "feed_polls": list(_polls(chance, (None, b"", b"\x12\x00", b"\xff"))),
+        "weather_polls": list(_polls(chance, (None, "", "{}", '{"name": "Kylä"}'))),
     }
 
 
@@ -237,3 +239,14 @@ def _entities(chance):
             ),
             "alert": maybe(alert),
         }
+
+
+def _polls(chance, bodies):
+    for number in range(120):
+        yield {
+            "poll_id": number,
+            "feed": chance.choice(("trip-updates", "service-alerts", "Trip-Updates")),
+            "fetched_at": build.instant(MIDNIGHT + chance.choice((-0.5, 0, 30))),
+            "http_status": chance.choice((200, 200, 200, 304, 399, 400, None)),
+            "body": chance.choice(bodies),
+        }

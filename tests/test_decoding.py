@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linepulse.feeds import alerts, combined, trips, vehicles, weather
 from linepulse.functions.json_text import begins_with_object, decode
 from linepulse.functions.times import local_text, service_day, utc_text
+from linepulse.plans.quality.drift import unknown_keys
 from tests import build
 from tests.compare import assert_same_rows, dicts, tuples
 
@@ -103,6 +104,12 @@ def test_the_stop_field_never_spoils_a_report(spark):
     assert tuples(vehicles.flatten(build.frames(spark, values)), "speed") == [(1.5,)] * 4
 
 
+def test_a_nested_value_neither_hides_nor_adds_unknown_keys(spark):
+    frames = build.frames(spark, [build.vehicle(stop={"id": 1}, cars=[{"no": 1}], wifi=None)])
+    found = tuples(unknown_keys({"vehicle_frames": frames}), "key_path")
+    assert found == [("VP.cars",), ("VP.wifi",)]
+
+
 def test_a_message_sent_as_an_object_is_read_like_its_text(spark):
     as_text = build.vehicle(desi="550")
     as_object = {"message": json.loads(as_text["message"])}

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from linepulse.feeds import vehicles
 from linepulse.plans.fleet.punctuality import lateness_percentiles_approx
 from linepulse.plans.fleet.size import daily_sketches, rolling_fleet_approx, rolling_weeks
 from linepulse.storage.scratch import materialize
@@ -44,7 +45,8 @@ def test_sketches_of_a_huge_fleet_stay_small_and_count_a_vehicle_once_a_week(spa
         for day in (0, 6, 7)
         for number in range(day * 2000, day * 2000 + 20_000)
     ]
-    sketches = materialize(daily_sketches(build.frames(spark, reports)))
+    positions = vehicles.positions(build.frames(spark, reports), *vehicles.SERVICE)
+    sketches = materialize(daily_sketches(positions))
     assert max(len(sketch) for (sketch,) in tuples(sketches, "vehicles")) < 17 * 1024
     weeks = tuples(rolling_weeks(sketches), "event_day", "vehicles_7d", "runs_7d")
     assert [week[1] for week in weeks] == pytest.approx([20_000, 32_000, 22_000], rel=0.05)
