@@ -11,7 +11,7 @@ from linepulse.storage.files import Location, escape_glob
 # A backlog is taken in batches of this size, so that a failure repeats only one of them.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
-# Spark gives a scan one task per 4 MiB at most, which is plenty of compressed JSON to decode.
+# A scan gets at most one task per row group and per 4 MiB, which is much JSON to decode.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _DECODE_TASK_BYTES = 128 * 2**10
 
@@ -26,19 +26,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_frames(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A topic's stored records, for a job that decodes all of them."""
-    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return spread_lone_file(read_table(spark, data_dir, name), data_dir, name)
 
 
-def spread_if_small(records: DataFrame, path: str) -> DataFrame:
-    """Deal out the records of a lone file that is too small for Spark to split over all cores."""
-    source = Location(records.sparkSession, path)
+def spread_lone_file(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out the rows of a table that is one file which Spark cannot split over the cores.
+
+    A table that is a folder is left as it is. The first two columns of every table tell its rows
+    apart well enough to hash on.
+    """
+    source = Location(rows.sparkSession, table_path(data_dir, name))
     if not source.is_file():
-        return records
+        return rows
     size = source.size()
-    tasks = min(records.sparkSession.sparkContext.defaultParallelism, size // _DECODE_TASK_BYTES)
-    if tasks < 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
-        return records
-    return records.repartition(tasks, "msg_partition", "msg_offset")
+    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, size // _DECODE_TASK_BYTES)
+    if wanted < 2 or wanted < 2 * min(source.row_groups(), size // _SMALLEST_SPLIT_BYTES + 1):
+        return rows
+    return rows.repartition(wanted, *rows.columns[:2])
 
 
 def stream_table(

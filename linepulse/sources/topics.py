@@ -144,9 +144,7 @@ class StoredTopics(_FileTopics):
     def _follow(self, spark: SparkSession, topic: str) -> DataFrame:
         name = TOPIC_TABLES[topic]
         records = tables.stream_table(spark, self.data_dir, name, self.files_per_batch)
-        if not self.spread:
-            return records
-        return tables.spread_if_small(records, tables.table_path(self.data_dir, name))
+        return tables.spread_lone_file(records, self.data_dir, name) if self.spread else records
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,13 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match the pattern, relative to it."""
         depth = pattern.count("/") + 1
@@ -44,20 +52,14 @@ class Location:
         return ["/".join(item.getPath().toString().split("/")[-depth:]) for item in found]
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create this file, whole or not at all. It must not exist yet."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft._path, False)
-        try:
+        with closing(self._files.create(draft._path, False)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
         draft.move_to(self)
 
     def read_or_write(self, text: Callable[[], str]) -> str:

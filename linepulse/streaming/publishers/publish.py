@@ -15,7 +15,7 @@ from linepulse.catalog import query
 from linepulse.functions.json_text import decode
 from linepulse.functions.values import once
 from linepulse.schemas import ALERT_TOPIC, TRIP_TOPIC, VEHICLE_TOPIC, WEATHER_TOPIC
-from linepulse.sources.tables import stream_table
+from linepulse.sources.tables import spread_lone_file, stream_table
 from linepulse.sources.topics import FolderTopics, TopicSink
 from linepulse.storage.scratch import output_folder
 from linepulse.streaming.publishers import messages
@@ -40,7 +40,8 @@ class Publisher:
     ) -> StreamingQuery:
         """Start following the table. Progress reports count `published` and `rejected` rows."""
         rejected = F.col("topic") == schemas.REJECT_TOPIC
-        outgoing = self.to_messages(stream_table(spark, data_dir, self.table)).observe(
+        captured = stream_table(spark, data_dir, self.table)
+        outgoing = self.to_messages(spread_lone_file(captured, data_dir, self.table)).observe(
             "messages",
             F.count_if(~rejected).alias("published"),
             F.count_if(rejected).alias("rejected"),

@@ -8,14 +8,22 @@ from tests.build import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+# The tests run many short jobs, which the JVM's optimising compiler only slows down.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run many short jobs, which the JVM's optimising compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         # Neither UTC nor the feeds' own zone, so that any reliance on the session's shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

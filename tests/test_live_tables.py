@@ -60,7 +60,7 @@ def after_deliveries(spark, kind, folder):
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {
             name: pool.submit(after_deliveries, spark, kind, tmp_path_factory.mktemp(name))
             for name, kind in LIVE_TABLES.items()

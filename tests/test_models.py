@@ -62,7 +62,7 @@ def run_all(spark, data_dir, folder, queries=MODELS, **options):
     def run(query):
         return dicts(query(spark, data_dir, f"{folder}/{query.__name__}", **options))
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return dict(zip(queries, pool.map(run, queries)))
 
 

@@ -1,13 +1,15 @@
 """Properties of the physical plans on which the jobs' behaviour at scale depends."""
 
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from linepulse.catalog import all_queries
 from linepulse.feeds import vehicles
-from linepulse.sources.tables import read_frames
+from linepulse.sources.tables import read_frames, read_table
 from tests import build
 
 QUERIES = all_queries()
@@ -98,3 +100,15 @@ def test_a_range_of_publication_times_reaches_the_scan(spark, data_root, final_p
     frames = read_frames(spark, f"{data_root}/sf0.01", "vehicle_frames")
     recent = vehicles.flatten(frames.where(F.col("msg_time") >= build.instant(build.NOON)))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(msg_time", final_plan(recent))
+
+
+@pytest.mark.parametrize("row_groups", [1, 64])
+def test_a_lone_file_is_dealt_out_only_if_its_scan_cannot_be_split(spark, tmp_path, row_groups):
+    cores, chance = spark.sparkContext.defaultParallelism, random.Random(1)
+    values = [chance.randbytes(cores * 2**16) for _ in range(64)]
+    path = tmp_path / "trip_frames.parquet"
+    pq.write_table(build.frames(spark, values).toArrow(), path, row_group_size=64 // row_groups)
+    frames = read_frames(spark, str(tmp_path), "trip_frames")
+    assert frames.select(F.spark_partition_id()).distinct().count() >= min(cores, 32) / 2
+    is_plain_scan = frames.sameSemantics(read_table(spark, str(tmp_path), "trip_frames"))
+    assert is_plain_scan == (row_groups > 1 or cores == 1)

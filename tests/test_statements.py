@@ -35,7 +35,7 @@ def results(request, spark, folders):
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params for item in selected]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
