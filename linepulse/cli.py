@@ -125,6 +125,12 @@ def _ingest(args: argparse.Namespace) -> None:
     await_all(ingest.start_all(_session(args), _source(args), args.output, _interval(args)))
 
 
+def _store(args: argparse.Namespace) -> None:
+    """Store the records of all topics as the tables that the queries read."""
+    spark, interval = _session(args), _interval(args)
+    await_all(archive.start_storing(spark, _source(args), args.into, args.output, interval))
+
+
 def _archive(args: argparse.Namespace) -> None:
     """Archive the records of all topics untouched."""
     await_all([archive.start_archive(_session(args), _source(args), args.output, _interval(args))])
@@ -281,7 +287,10 @@ def _parser() -> argparse.ArgumentParser:
         parser.add_argument("--result", metavar="DIR", help="write the result to this new folder")
         parser.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
 
-    for parser in (consume, follow, add(_ingest), add(_archive)):
+    store = add(_store)
+    store.add_argument("--into", required=True, metavar="DIR", help="the folder of the tables")
+
+    for parser in (consume, follow, store, add(_ingest), add(_archive)):
         _add_stream_options(parser, reads_topics=True)
         _add_pace_options(parser)
 

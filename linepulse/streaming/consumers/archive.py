@@ -1,4 +1,4 @@
-"""An archive of every record, byte for byte, in folders by topic and day, and replay from it."""
+"""Records kept byte for byte: in an archive by topic and day, or in the analyses' input tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from linepulse.catalog import query
 from linepulse.functions.times import utc_day_of
 from linepulse.functions.values import byte_size
 from linepulse.schemas import RECORD, TOPIC_TABLES, schema_of
-from linepulse.sources.tables import file_stream
+from linepulse.sources.tables import file_stream, table_path
 from linepulse.sources.topics import StoredTopics, Subscription, TopicSink, TopicSource
 from linepulse.storage.scratch import output_folder
 from linepulse.streaming.running import await_all, launch, progress_folder
@@ -26,6 +26,24 @@ def _topic_folder(topic: Column) -> Column:
     return F.when(topic.rlike(r"\A[a-z][a-z0-9._-]{0,199}\z"), topic).otherwise(F.sha1(topic))
 
 
+def start_storing(
+    spark: SparkSession,
+    source: TopicSource,
+    data_dir: str,
+    output: str,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Start appending each topic's records to its table in `data_dir`, exactly once."""
+
+    def start(topic: str, table: str) -> StreamingQuery:
+        job = f"{output}/{table}"
+        records = source.stream(spark, Subscription((topic,)), progress_folder(job))
+        writer = records.writeStream.format("parquet").option("path", table_path(data_dir, table))
+        return launch(writer, job, interval)
+
+    return [start(topic, table) for topic, table in TOPIC_TABLES.items()]
+
+
 def start_archive(
     spark: SparkSession, source: TopicSource, output: str, interval: str | None = None
 ) -> StreamingQuery:

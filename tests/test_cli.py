@@ -71,6 +71,14 @@ def test_ingest_archive_and_replay(spark, run, tmp_path):
     assert FolderTopics(f"{tmp_path}/topics").read(spark, "trip-updates").count() == 2
 
 
+def test_queries_run_on_what_was_stored_from_the_topics(spark, run, tmp_path):
+    run("publish weather --data @ --topics @/topics --output @/publisher --once")
+    for _ in range(2):
+        run("store --topics @/topics --into @/landed --output @/store --once")
+    run("run combined_feed --data @/landed --result @/result")
+    assert tuples(spark.read.parquet(f"{tmp_path}/result"), "timestamp") == [("5",)]
+
+
 def test_follow_keeps_a_live_table(spark, run, tmp_path):
     run("follow active-fleet --data @ --routes @ --output @/out --once")
     results = Table(spark, f"{tmp_path}/out/results").read()
