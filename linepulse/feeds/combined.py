@@ -26,7 +26,7 @@ def flatten(frames: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         return F.when(F.col("topic") == topic, F.col("msg_value"))
 
     either = F.struct(
-        weather.decode_document(value_if(WEATHER_TOPIC)).alias("document"),
+        weather.decode_document(weather.FIELDS.values(), value_if(WEATHER_TOPIC)).alias("document"),
         vehicles.decode_report(vehicles.FIELDS, value_if(VEHICLE_TOPIC)).alias("report"),
     )
     decoded = frames.where(F.col("topic").isin(*TOPICS)).select(*keep, once(either).alias("either"))

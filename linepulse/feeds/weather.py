@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,38 +14,45 @@ from linepulse.schemas import WEATHER
 
 OBSERVATION = ("site_id", "observed_at")
 
-_NEVER_READ = ("base", "timezone", "cod")
+# The columns of the flat table and the parts of the document that they show. Of the list
+# `weather`, that is the first item.
+FIELDS = {
+    "longitude": "coord.lon",
+    "latitude": "coord.lat",
+    "weather_main": "weather.main",
+    "weather_description": "weather.description",
+    "temperature": "main.temp",
+    "feels_like_temperature": "main.feels_like",
+    "pressure": "main.pressure",
+    "humidity": "main.humidity",
+    "visibility": "visibility",
+    "wind_speed": "wind.speed",
+    "wind_direction": "wind.deg",
+    "cloud_coverage": "clouds.all",
+    "timestamp": "dt",
+    "country": "sys.country",
+    "city_name": "name",
+}
+
+
+def decode_document(paths: Iterable[str], value: Column | str = "msg_value") -> Column:
+    """A record's document, with just the parts that hold the given paths."""
+    return decode(value, WEATHER, only=[path.partition(".")[0] for path in paths])
 
 
-def decode_document(value: Column | str = "msg_value") -> Column:
-    return decode(value, WEATHER, only=[name for name in WEATHER if name not in _NEVER_READ])
+def flat_columns(document: Column) -> dict[str, Column]:
+    return {name: _part(document, path) for name, path in FIELDS.items()}
 
 
-def flat_columns(document: Column) -> dict[str, Column]:
-    """The columns of the flat table and the parts of the document that they show."""
-    condition = F.get(document["weather"], 0)
-    return {
-        "longitude": document["coord"]["lon"],
-        "latitude": document["coord"]["lat"],
-        "weather_main": condition["main"],
-        "weather_description": condition["description"],
-        "temperature": document["main"]["temp"],
-        "feels_like_temperature": document["main"]["feels_like"],
-        "pressure": document["main"]["pressure"],
-        "humidity": document["main"]["humidity"],
-        "visibility": document["visibility"],
-        "wind_speed": document["wind"]["speed"],
-        "wind_direction": document["wind"]["deg"],
-        "cloud_coverage": document["clouds"]["all"],
-        "timestamp": document["dt"],
-        "country": document["sys"]["country"],
-        "city_name": document["name"],
-    }
+def _part(document: Column, path: str) -> Column:
+    key, _, inner = path.partition(".")
+    part = F.get(document[key], 0) if key == "weather" else document[key]
+    return part[inner] if inner else part
 
 
 def flatten(frames: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row of 15 columns per record, after those in `keep`; all null if it is unreadable."""
-    decoded = frames.select(*keep, once(decode_document()).alias("document"))
+    decoded = frames.select(*keep, once(decode_document(FIELDS.values())).alias("document"))
     return decoded.withColumns(flat_columns(F.col("document"))).drop("document")
 
 
@@ -54,12 +61,12 @@ def readings(frames: DataFrame, *columns: str) -> DataFrame:
 
     Repeats stay. Works on streams too.
     """
-    flat = flat_columns(F.col("document"))
-    sent = frames.select(record_order(), once(decode_document()).alias("document")).select(
+    document = decode_document(["id", "dt", *(FIELDS[name] for name in columns)])
+    sent = frames.select(record_order(), once(document).alias("document")).select(
         F.col("document.id").alias("site_id"),
         valid_epoch("document.dt").alias("observed_at"),
         "record",
-        *(flat[name].alias(name) for name in columns),
+        *(_part(F.col("document"), FIELDS[name]).alias(name) for name in columns),
     )
     cleaners = {"string": non_empty, "double": finite}
     cleaned = {name: cleaners[kind](name) for name, kind in sent.dtypes if kind in cleaners}

@@ -103,7 +103,7 @@ def fit(
     informed = F.filter(all_editions, lambda edition: edition >= F.col("known_from"))
     effects = (
         by_route.withColumn("edition", F.explode(informed))
-        .join(broadcast_if_small(weights, len(learned)), "edition")
+        .join(broadcast_if_small(weights), "edition")
         .groupBy("edition", "route_id")
         .agg((F.sum(error) / (F.sum(first[0]) + shrinkage)).alias("effect"))
     )

@@ -29,7 +29,7 @@ def cluster_routes(positions: DataFrame, clusters: int = 4) -> DataFrame:
     )
     grouped = with_cluster(routes, routes.columns[1:], clusters)
     names = grouped.groupBy("cluster").agg(F.min("route_id").alias("cluster_id"))
-    return grouped.join(broadcast_if_small(names, clusters), "cluster").drop("cluster")
+    return grouped.join(broadcast_if_small(names), "cluster").drop("cluster")
 
 
 @query

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from linepulse.operators.graphs import both_ways
-from linepulse.operators.joins import BROADCAST_ROWS
+from linepulse.operators.joins import BROADCAST_BYTES, bytes_held
 from linepulse.operators.path_counts import dependencies
 from linepulse.storage.scratch import materialize, materialize_with
 
@@ -29,16 +29,17 @@ def betweenness(
     edges: DataFrame,
     error: float = 0.03,
     failure_chance: float = 1e-3,
-    broadcast_edges: int = BROADCAST_ROWS,
+    broadcast_edges: int = 500_000,
 ) -> DataFrame:
     """Per `node`: its `neighbours`, and the mean share of shortest paths that pass through it.
 
     So many sources are searched that by Hoeffding's bound all nodes lie within `error`; in a graph
-    with no more nodes than that, the result is exact. Up to `broadcast_edges`, the edges are
-    broadcast and the sources are dealt out to tasks. Beyond it the searches run as joins.
+    with no more nodes than that, the result is exact. Up to `broadcast_edges` edges that fit in a
+    broadcast are sent to all tasks, which share out the sources. Else the searches run as joins.
     """
     arcs = both_ways(edges.where(F.col("src") != F.col("dst"))).distinct()
-    arcs, arc_count = materialize_with(arcs, F.count("*"))
+    fits = (F.count("*") <= broadcast_edges) & (bytes_held(arcs) <= BROADCAST_BYTES)
+    arcs, is_small = materialize_with(arcs, fits)
     nodes = arcs.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("neighbours"))
     node_count = nodes.count()
     if node_count < 3:
@@ -49,7 +50,7 @@ def betweenness(
     sources = nodes.select("node")
     if needed < node_count:
         sources = sources.orderBy(F.xxhash64("node"), "node").limit(needed)
-    search = _search_in_tasks if arc_count <= broadcast_edges else _search_by_joins
+    search = _search_in_tasks if is_small else _search_by_joins
     totals = search(arcs, sources).groupBy("node").agg(F.sum("through").alias("through"))
 
     scale = spread / (min(needed, node_count) * (node_count - 2))

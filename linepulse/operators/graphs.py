@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.operators.joins import broadcast_if_small, splittable
+from linepulse.operators.joins import broadcast_if_small, bytes_held, splittable
 from linepulse.storage.scratch import materialize_with
 
 
@@ -40,8 +40,8 @@ def _iterate(
 
 
 def _fixed_side(rows: DataFrame) -> DataFrame:
-    """Materialize what every step joins with; broadcast it if it counts few enough rows."""
-    return broadcast_if_small(*materialize_with(rows, F.count("*")))
+    """Materialize what every step joins with; broadcast it if it proves small."""
+    return broadcast_if_small(*materialize_with(rows, bytes_held(rows)))
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -4,21 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from linepulse.functions.times import bucket_of
+from linepulse.functions.values import byte_size
 
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 * 2**20
 
 
-def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few enough; more are shuffled as usual.
+def bytes_held(rows: DataFrame) -> Column:
+    """Aggregate: about how many bytes the rows take. Texts from a feed can have any length."""
 
-    The rows are counted, unless the caller knows their `count`.
+    def content_bytes(field: StructField) -> Column:
+        is_nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
+        return byte_size(F.to_json(field.name) if is_nested else field.name)
+
+    varying = (StringType, BinaryType, ArrayType, MapType, StructType)
+    sizes = (content_bytes(field) for field in rows.schema if isinstance(field.dataType, varying))
+    slots = F.lit(8 * (len(rows.columns) + 1))
+    return F.coalesce(F.sum(sum(sizes, slots)), F.lit(0))
+
+
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark the rows for broadcast if they are small enough; more are shuffled as usual.
+
+    The rows are measured, unless the caller knows their `size` from `bytes_held`.
     """
-    count = rows.count() if count is None else count
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+    size = rows.agg(bytes_held(rows)).first()[0] if size is None else size
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def splittable(summary: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def arrivals_from_hub(hops: DataFrame) -> DataFrame:
         if now == before:
             return reached.toDF("start_date", "station_id", "origin_id", "arrival_time")
         known = reached.drop("origin").toDF("start_date", "from_station", "reached_at")
-        known = broadcast_if_small(known, count=now[0])
+        known = broadcast_if_small(known)
         informed, before = hops.join(known, ["start_date", "from_station"], "left"), now
 
 

@@ -30,10 +30,9 @@ def prediction_versions(snapshots: DataFrame, hot_above: int = HOT_TRIP_SNAPSHOT
     which no task sees all of it. The snapshots are read several times, so cache them.
     """
     hot = snapshots.groupBy(*TRIP).count().where(F.col("count") > hot_above).select(*TRIP)
-    hot_trips = hot.count()
-    if not hot_trips:
+    if hot.isEmpty():
         return _versions_in_one_window(snapshots)
-    hot = broadcast_if_small(hot, hot_trips)
+    hot = broadcast_if_small(materialize(hot))
     ordinary = _versions_in_one_window(snapshots.join(hot, list(TRIP), "anti"))
     return ordinary.unionByName(_versions_in_slices(snapshots.join(hot, list(TRIP), "semi")))
 

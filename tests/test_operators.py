@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.geo import EARTH_RADIUS_M
 from linepulse.operators import sequences, spatial
-from linepulse.operators.joins import broadcast_if_small, interval_join
+from linepulse.operators.joins import BROADCAST_BYTES, broadcast_if_small, interval_join
 from linepulse.operators.percentiles import Distribution
 from linepulse.operators.records import first_per_key, last_per_key
 from linepulse.operators.sequences import SLICE_SECONDS
@@ -158,10 +158,12 @@ def test_distributions_give_exact_percentiles(spark, chance):
         assert row[1:] == pytest.approx((len(of_key), statistics.mean(values), stddev, *ranks))
 
 
-def test_only_a_counted_small_side_is_marked_for_broadcast(spark):
-    few, many = spark.range(10), spark.range(10**6)
+def test_only_a_side_measured_as_small_is_marked_for_broadcast(spark):
+    few, many = spark.range(10), spark.range(BROADCAST_BYTES // 8)
+    long_text = F.repeat(F.col("id").cast("string"), BROADCAST_BYTES // 8)
     assert broadcast_if_small(few) is not few
-    assert broadcast_if_small(many) is many
+    for large in (many, few.withColumn("a", long_text), few.withColumn("a", F.array(long_text))):
+        assert broadcast_if_small(large) is large
 
 
 def metres(a, b):

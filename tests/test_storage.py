@@ -14,7 +14,7 @@ from linepulse.plans.tables.clean_positions import stored_positions, vehicle_pos
 from linepulse.plans.tables.stop_times import backfill
 from linepulse.sources.tables import read_table
 from linepulse.storage.files import Location
-from linepulse.storage.scratch import shared_folder, small_frame
+from linepulse.storage.scratch import materialize, shared_folder, small_frame
 from linepulse.storage.table import Table
 from tests import build
 from tests.awkward import awkward_tables
@@ -96,6 +96,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_the_clusters_shared_folder_is_used_as_named():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(session) == "hdfs:///shared"
+
+
+def test_materialized_rows_depend_on_nothing_that_an_executor_holds(spark):
+    lineage = materialize(spark.range(50).repartition(4)).rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage
+    assert "Shuffled" not in lineage
+
+
 def test_backfilling_a_day_replaces_that_day_only(spark, tmp_path):
     def two_days(stop):
         times = [build.NOON, build.NOON + 43_200]
