@@ -9,7 +9,7 @@ from linepulse.catalog import query
 from linepulse.feeds import vehicles
 from linepulse.feeds.vehicles import IMPOSSIBLE_SPEED, LATE_ABOVE, RUN, SERVICE, VEHICLE
 from linepulse.functions.geo import distance_m, located
-from linepulse.functions.times import local_clock
+from linepulse.functions.times import HOUR, local_clock
 from linepulse.operators.percentiles import Distribution
 from linepulse.operators.sequences import running, stretches
 from linepulse.operators.spatial import POINT
@@ -52,6 +52,31 @@ def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_runs(stored_positions(spark, data_dir, *SERVICE, *POINT, "speed", "lateness"))
 
 
+def service_delivered(summaries: DataFrame) -> DataFrame:
+    """Per route and operating day, the totals of `summarize_runs`.
+
+    `commercial_speed` is in kilometres per hour, standing time included. `on_time_share` is that of
+    the runs with a known final lateness.
+    """
+    kilometres = F.sum("distance_m") / 1000
+    hours = F.sum(F.col("last_time") - F.col("first_time")) / HOUR
+    on_time = F.col("last_lateness").between(vehicles.EARLY_BELOW, LATE_ABOVE)
+    return summaries.groupBy("route_id", "operating_day").agg(
+        F.count("*").alias("runs"),
+        F.count_distinct(*VEHICLE).alias("vehicles"),
+        kilometres.alias("vehicle_km"),
+        hours.alias("vehicle_hours"),
+        F.try_divide(kilometres, hours).alias("commercial_speed"),
+        F.avg(on_time.cast("int")).alias("on_time_share"),
+    )
+
+
+@query
+def service_delivered_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the kilometres and hours driven per route and day, with speed and punctuality."""
+    return service_delivered(run_summaries(spark, data_dir))
+
+
 def door_dwell(positions: DataFrame) -> DataFrame:
     """Per route and direction, the seconds from a first report of open doors to one of shut."""
     spells = stretches(

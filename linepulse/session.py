@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the partitions of a cached batch shrink to fit it.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Iterative jobs leave a checkpoint behind at every pass.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
