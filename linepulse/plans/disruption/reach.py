@@ -54,51 +54,54 @@ def alert_route_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_disruption(read_frames(spark, data_dir, "alert_frames"))
 
 
-def _weighted_scopes() -> Column:
-    """An alert's entities as scopes whose weights add up to 1 for any call that they match.
+def _scope(route: Column | str, stop: Column | str) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for value, name in zip((route, stop), _SCOPE)))
 
-    A call can match through its route, its stop, or the two together. Matching through both a whole
-    route and a whole stop is taken off again, and a pair that either already covers is left out.
-    """
 
-    def scope(route: Column | str, stop: Column | str, weight: int) -> Column:
-        values = (F.lit(route), F.lit(stop), F.lit(weight))
-        return F.struct(*(value.alias(name) for value, name in zip(values, [*_SCOPE, "weight"])))
+def _named_scopes() -> Column:
+    """An alert's whole routes, its whole stops, and those of its pairs that neither covers."""
 
     def uncovered_pair(entity: Column) -> Column:
         by_route = F.array_contains("whole_routes", entity["route_id"])
         return ~by_route & ~F.array_contains("whole_stops", entity["stop_id"])
 
-    def overlaps(route: Column) -> Column:
-        return F.transform("whole_stops", lambda stop: scope(route, stop, -1))
-
     pairs = F.filter("entities", uncovered_pair)
     return F.concat(
-        F.transform("whole_routes", lambda route: scope(route, _ANY, 1)),
-        F.transform("whole_stops", lambda stop: scope(_ANY, stop, 1)),
-        F.flatten(F.transform("whole_routes", overlaps)),
-        F.array_distinct(F.transform(pairs, lambda p: scope(p["route_id"], p["stop_id"], 1))),
+        F.transform("whole_routes", lambda route: _scope(route, _ANY)),
+        F.transform("whole_stops", lambda stop: _scope(_ANY, stop)),
+        F.array_distinct(F.transform(pairs, lambda p: _scope(p["route_id"], p["stop_id"]))),
     )
 
 
-def _scope_changes(alert_frames: DataFrame) -> DataFrame:
+def _scope_changes(alert_frames: DataFrame, calls: DataFrame) -> DataFrame:
+    """The alerts as weighted scopes. An alert's weights add up to 1 for any call that it matches.
+
+    A call that matches through both a whole route and a whole stop would count twice. So the stops
+    that such a route really serves are taken off again.
+    """
+
     def whole(kind: str, other: str) -> Column:
         alone = F.filter("entities", lambda entity: entity[other].isNull())
         return F.array_distinct(F.array_compact(alone[kind]))
 
-    scoped = (
-        alerts.current(alert_frames)
-        .withColumns(
-            {
-                "whole_routes": whole("route_id", "stop_id"),
-                "whole_stops": whole("stop_id", "route_id"),
-                "spans": alerts.active_spans(),
-            }
-        )
-        .select(F.inline(_weighted_scopes()), "spans")
-        .select(*_SCOPE, "weight", F.inline("spans"))
+    scoped = alerts.current(alert_frames).withColumns(
+        {
+            "whole_routes": whole("route_id", "stop_id"),
+            "whole_stops": whole("stop_id", "route_id"),
+            "spans": alerts.active_spans(),
+        }
     )
-    return depth_changes(scoped, _SCOPE, F.col("weight"))
+    served = calls.groupBy("route_id").agg(F.collect_set("stop_id").alias("served_stops"))
+    named = scoped.select("spans", F.lit(1).alias("weight"), F.inline(_named_scopes()))
+    counted_twice = (
+        scoped.where(F.size("whole_stops") > 0)
+        .select("spans", "whole_stops", F.explode("whole_routes").alias("route_id"))
+        .join(splittable(served), "route_id")
+        .withColumn("stop_id", F.explode(F.array_intersect("whole_stops", "served_stops")))
+        .select("spans", F.lit(-1), "route_id", "stop_id")
+    )
+    periods = named.union(counted_twice).select(*_SCOPE, "weight", F.inline("spans"))
+    return depth_changes(periods, _SCOPE, F.col("weight"))
 
 
 def affected_calls(trip_frames: DataFrame, alert_frames: DataFrame) -> DataFrame:
@@ -106,18 +109,15 @@ def affected_calls(trip_frames: DataFrame, alert_frames: DataFrame) -> DataFrame
     calls = trips.calls(trip_frames, "route_id")
     calls = calls.withColumn("route", F.coalesce("route_id", F.lit(_ANY)))
     departure = ["route", "stop_id", "departure_time"]
-    route, stop, anything = F.col("route"), F.col("stop_id"), F.lit(_ANY)
-    own_scopes = (
-        F.struct(*(value.alias(name) for value, name in zip(scope, _SCOPE)))
-        for scope in ((route, anything), (anything, stop), (route, stop))
-    )
+    route, stop = F.col("route"), F.col("stop_id")
+    own_scopes = (_scope(route, _ANY), _scope(_ANY, stop), _scope(route, stop))
     probes = (
         calls.select(*departure)
         .distinct()
         .select("*", F.inline(F.array_distinct(F.array(*own_scopes))))
     )
     counts = (
-        with_depth(probes, _scope_changes(alert_frames), _SCOPE, "departure_time")
+        with_depth(probes, _scope_changes(alert_frames, calls), _SCOPE, "departure_time")
         .where(F.col("depth") != 0)
         .groupBy(*departure)
         .agg(F.sum("depth").alias("alerts"))
