@@ -36,7 +36,7 @@ def get(url: str) -> tuple[datetime, int | None, bytes | None]:
     asked_at = datetime.now(timezone.utc)
     try:
         with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
-            # A file: URL answers without a status.
+            # Only HTTP has a status; any other kind of URL that answers has succeeded.
             return asked_at, response.status or 200, response.read()
     except HTTPError as refusal:
         return asked_at, refusal.code, None

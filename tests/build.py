@@ -91,10 +91,12 @@ def frames(spark: SparkSession, values, **options) -> DataFrame:
 
 
 def add_file(data_dir, name: str, rows: list[dict]) -> None:
-    """Add the rows, as one more file, to a stored table."""
+    """Add the rows, as one more file, to a stored table. A running stream sees it only whole."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    part, draft = folder / f"part-{len(list(folder.iterdir()))}.parquet", folder / "_draft"
+    pq.write_table(_arrow(name, rows), draft)
+    draft.rename(part)
 
 
 def write_tables(data_dir, **tables: list[dict]) -> str:

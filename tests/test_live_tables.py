@@ -143,3 +143,16 @@ def test_a_late_position_unites_two_sessions_across_midnight(spark):
     assert table.read().count() == 2
     load(spark, table, [build.vehicle(midnight)], first_offset=2)
     assert tuples(table.read()) == [(1, 7, midnight - 599, midnight + 599, 3, 2)]
+
+
+def test_a_running_stream_shows_a_warning_open_and_then_close(spark, tmp_path):
+    table = LateEpisodes(spark)
+    stream = table.start(StoredTopics(build.write_tables(tmp_path)), interval="0 seconds")
+    try:
+        for offset, (delay, closed_at) in enumerate([(-400, None), (0, NOON + 1)]):
+            report = build.vehicle(NOON + offset, dl=delay)
+            build.add_file(tmp_path, "vehicle_frames", build.records([report], first_offset=offset))
+            stream.processAllAvailable()
+            assert tuples(table.read(), "opened_at", "closed_at") == [(NOON, closed_at)]
+    finally:
+        stream.stop()

@@ -52,6 +52,18 @@ def test_each_start_adds_a_poll_and_no_url_is_stored(spark, tmp_path):
     assert tuples(end_to_end.weather_end_to_end(spark, str(tmp_path)), "timestamp") == [(5,), (6,)]
 
 
+def test_a_poller_keeps_polling_until_it_is_stopped(spark, tmp_path):
+    targets = small_frame(spark, [("trip-updates", "data:,")], "feed string, url string")
+    stream = polling.FEEDS.start(targets, str(tmp_path), f"{tmp_path}/job", interval="1 second")
+    try:
+        for _ in range(120):
+            if stream.awaitTermination(1) or len(stream.recentProgress) >= 2:
+                break
+    finally:
+        stream.stop()
+    assert read_table(spark, tmp_path, "feed_polls").where("http_status = 200").count() >= 2
+
+
 @pytest.mark.parametrize(
     ("failure", "status"),
     [
