@@ -10,21 +10,20 @@ from __future__ import annotations
 
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from linepulse.llm.documents import map_rows, texts
 from linepulse.llm.tables import BucketedTable, shuffle_partitions
-from linepulse.llm.vocabulary import Vocabulary
+from linepulse.llm.vocabulary import Vocabulary, word_splitter
 from linepulse.storage.scratch import output_folder
 
 # `slots` has, for each position in the block, the place of its word in `words`.
@@ -46,13 +45,14 @@ def _unpack(packed: pa.Buffer, start: int, end: int) -> np.ndarray:
     return planes[:, start:end].T.copy().view("<u4").ravel()
 
 
-def _split_into_blocks(pattern: str, block_chars: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    find_words = regex.compile(pattern).findall
+def _split_into_blocks(
+    find_words: Callable[[str], list[str]], block_chars: int, rows: Iterator[tuple]
+) -> Iterator[tuple]:
     while True:
         seen = defaultdict(count().__next__)
         doc_ids, ends, slots, room = [], [], array("I"), block_chars
         for doc_id, text in rows:
-            slots.extend(map(seen.__getitem__, find_words(text, concurrent=False)))
+            slots.extend(map(seen.__getitem__, find_words(text)))
             doc_ids.append(doc_id)
             ends.append(len(slots))
             if (room := room - len(text) - _CHARS_PER_ROW) <= 0:
@@ -82,7 +82,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_chars: int = 2**24) ->
     give no rows. A block ends with the text that fills `block_chars`; that changes no result.
     """
     spark = docs.sparkSession
-    split = partial(_split_into_blocks, vocabulary.pattern, block_chars)
+    split = partial(_split_into_blocks, word_splitter(vocabulary.pattern), block_chars)
     table = BucketedTable(
         spark, output_folder(spark, None), f"block long, {_BLOCK}", "block", shuffle_partitions(spark)
     )

@@ -66,7 +66,7 @@ class LanguageModel:
     def fit(
         cls,
         examples: Sequence[tuple[str, str]],
-        steps: int = 1_000,
+        steps: int = 600,
         rate: float = 0.02,
         seed: int = 0,
     ) -> LanguageModel:

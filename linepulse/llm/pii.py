@@ -35,10 +35,9 @@ def trusted_patterns(
 ) -> DataFrame:
     """The `kind` and `confidence` of each `pattern` that has earned trust.
 
-    `edges` are distinct (`pattern`, `instance`) and `seeds` are (`instance`, `kind`). A value counts
-    once for a pattern however often it is copied.
+    `edges` are distinct (`pattern`, `instance`) and `seeds` are (`instance`, `kind`, `confidence`).
+    A value counts once for a pattern however often it is copied.
     """
-    seeds = seeds.select("instance", "kind", F.lit(1.0).alias("confidence"))
     breadth = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
     broad = breadth.where(F.col("instances") >= min_support)
     edges = stored(edges.join(splittable(broad), "pattern"))
@@ -90,14 +89,18 @@ def find_personal_data(
     each = scanned.select("row", F.inline("mentions"))
     in_context = each.withColumn("pattern", F.explode("patterns"))
 
-    seeds = each.where(F.col("kind").isNotNull()).select("instance", "kind")
+    is_candidate = F.col("kind").isNull()
+    certain = each.where(~is_candidate).select("instance", "kind")
     if known is not None:
         given = known.select("value", "kind").dropna()
-        seeds = seeds.union(given.select(F.xxhash64("value"), "kind"))
+        certain = certain.union(given.select(F.xxhash64("value"), "kind"))
+    seeds = stored(certain.distinct().withColumn("confidence", F.lit(1.0)))
     edges = in_context.select("pattern", "instance").distinct()
     trusted = trusted_patterns(edges, seeds, iterations, min_confidence, min_support)
 
-    vouched = in_context.where(F.col("kind").isNull()).drop("kind").join(trusted, "pattern")
+    by_value = each.where(is_candidate).drop("kind").join(seeds, "instance")
+    by_context = in_context.where(is_candidate).drop("kind").join(trusted, "pattern")
+    vouched = by_value.unionByName(by_context.drop("pattern"))
     span = F.struct("start", "end", "kind", "confidence", F.lit(False).alias("base"))
     discovered = (
         _likeliest(vouched, "row", "start", "end")

@@ -25,7 +25,7 @@ _LONGEST_NGRAM = 4
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # A vector has a tiny share in an average, so it takes a longer step than the softmax layer does.
-_EMBEDDING_PACE = 30
+_EMBEDDING_PACE = 100
 
 
 def feature_families(text: str) -> list[np.ndarray]:
@@ -73,7 +73,7 @@ class QualityModel:
         cls,
         examples: Sequence[tuple[str, int]],
         dimensions: int = 8,
-        steps: int = 16_000,
+        steps: int = 12_000,
         rate: float = 0.1,
         seed: int = 0,
     ) -> QualityModel:

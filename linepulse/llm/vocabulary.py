@@ -1,15 +1,52 @@
-"""A byte-level BPE vocabulary, and the merging of one word by it."""
+"""A byte-level BPE vocabulary, the cutting of a text into words, and the merging of one word."""
 
 from __future__ import annotations
 
 import base64
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import numpy as np
+import regex
+import tiktoken
+
+from linepulse.llm.documents import code_points
+
 # The pattern that cuts text into pre-tokens for the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_UNASSIGNED = np.uint32(0xFFFF)
+
+
+@cache
+def _unknown_to_tiktoken() -> np.ndarray:
+    """By code point: whether it is a letter or digit only in a newer Unicode than tiktoken's."""
+    pattern, single_bytes = r"[\p{L}\p{N}]{1,8}", {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    unknown = np.zeros(sys.maxunicode + 1, bool)
+    unknown[code_points("".join(regex.findall(pattern, everything)))] = True
+    unknown[code_points(bytes(probe.encode_ordinary(everything)).decode())] = False
+    return unknown
+
+
+def word_splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that gives the pattern's matches in a text, as tiktoken would find them."""
+    compiled, unknown = regex.compile(pattern), _unknown_to_tiktoken()
+
+    def split(text: str) -> list[str]:
+        characters = code_points(text)
+        if not (too_new := unknown.take(characters)).any():
+            return compiled.findall(text, concurrent=False)
+        masked = np.where(too_new, _UNASSIGNED, characters).tobytes().decode("utf-32-le")
+        return [text[match.start() : match.end()] for match in compiled.finditer(masked)]
+
+    return split
+
 
 @dataclass(frozen=True)
 class Vocabulary:
