@@ -49,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeated or without an id too: its token ids, and digests of the round trip."""
-    return queries.round_trip(docs, queries.multilingual_vocabulary(), keep_ids=True)
+    return queries.round_trip(docs, queries.multilingual_vocabulary())
 
 
 STAGES = [

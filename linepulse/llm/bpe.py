@@ -1,9 +1,14 @@
 """Byte-level BPE in which each distinct word of the corpus is encoded just once.
 
-Texts are cut into pre-tokens ("words") in blocks of documents. A block lists each of its words once
-and notes for every position which of them stands there. The words are exploded, shuffled, encoded
-and joined back, and the ids are then put together by position. As a word leaves a block only once,
-the commonest word weighs no more in the shuffle than any other, and the positions never travel.
+1. Texts are exploded into pre-tokens ("words") in blocks of documents. A block lists each of its
+   words once, and notes for every position which of them stands there.
+2. The listed words are shuffled by their hash, so that all copies of a word meet in one bucket. As a
+   word leaves a block only once, the commonest weighs no more than any other.
+3. A bucket encodes its distinct words and joins the ids onto the words that it was sent.
+4. The ids are joined back to their blocks and put together by position.
+
+What one block and one bucket exchange travels as one compressed parcel, which takes a fifth of the
+space of a row per word. The positions never travel: the blocks are stored bucketed for step 4.
 """
 
 from __future__ import annotations
@@ -17,140 +22,173 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
-from linepulse.llm.documents import map_rows, texts
+from linepulse.llm.documents import hashes, map_rows, texts
 from linepulse.llm.tables import BucketedTable, shuffle_partitions
 from linepulse.llm.vocabulary import Vocabulary, word_splitter
 from linepulse.storage.scratch import output_folder
 
-# `slots` has, for each position in the block, the place of its word in `words`.
-_BLOCK = "doc_ids array<long>, ends array<long>, words array<string>, slots binary"
+# The word at position p of a block is `words[places[slots[p]]]`. Words are sorted by hash, so each
+# bucket gets one stretch of them; slots are numbered by frequency, so they compress well.
+_BLOCK = (
+    "doc_ids array<long>, ends array<long>, n_words int, words array<binary>, places binary, "
+    "slots binary"
+)
 
 # Even an empty text fills this many characters of a block, which bounds a block's documents.
 _CHARS_PER_ROW = 64
+_WORDS_PER_BUCKET = 2**19
 _POSITIONS_PER_BATCH = 2**17
-_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
+# What ends a word in a parcel: a byte that UTF-8 never uses, or a number that is no id.
+_END_OF_WORD, _END_OF_IDS = b"\xff", -1
 
-def _pack(slots: np.ndarray) -> bytes:
+
+def _pack(numbers: np.ndarray) -> bytes:
     """Numbers of four bytes as all their first bytes, then all their second: that compresses well."""
-    return slots.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpack(packed: pa.Buffer, start: int, end: int) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(4, -1)
+def _unpack(packed: pa.BinaryScalar, start: int = 0, end: int | None = None) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1)
     return planes[:, start:end].T.copy().view("<u4").ravel()
 
 
+def _listed(words: list[bytes], numbers: np.ndarray) -> tuple:
+    """`n_words`, `words`, `places` and `slots`, from the number of the word at each position."""
+    by_hash, by_frequency = np.argsort(hashes(words)), np.argsort(-np.bincount(numbers))
+    places, slots = np.argsort(by_hash)[by_frequency], np.argsort(by_frequency).astype("<u4")[numbers]
+    return len(words), [words[number] for number in by_hash.tolist()], _pack(places), _pack(slots)
+
+
 def _split_into_blocks(
     find_words: Callable[[str], list[str]], block_chars: int, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
     while True:
         seen = defaultdict(count().__next__)
-        doc_ids, ends, slots, room = [], [], array("I"), block_chars
+        doc_ids, ends, numbers, room = [], [], array("I"), block_chars
         for doc_id, text in rows:
-            slots.extend(map(seen.__getitem__, find_words(text)))
+            numbers.extend(map(seen.__getitem__, find_words(text)))
             doc_ids.append(doc_id)
-            ends.append(len(slots))
+            ends.append(len(numbers))
             if (room := room - len(text) - _CHARS_PER_ROW) <= 0:
                 break
         if not doc_ids:
             return
-        yield doc_ids, ends, list(seen), _pack(np.asarray(slots))
-
-
-def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield doc_ids, ends, *_listed([word.encode() for word in seen], np.asarray(numbers))
+
+
+def _send_words(buckets: int, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks:
+        for block, listed in zip(*batch.columns):
+            words = listed.values.to_pylist()
+            targets = ((hashes(words) >> 32) * buckets >> 32).astype(np.int64)
+            targets, starts = np.unique(targets, return_index=True)
+            stretches = (words[start:end] for start, end in zip(starts, [*starts[1:], None]))
+            parcels = [zstandard.compress(_END_OF_WORD.join(stretch)) for stretch in stretches]
+            if parcels:
+                senders = pa.repeat(block, len(parcels))
+                yield pa.record_batch({"block": senders, "bucket": targets, "parcel": parcels})
+
+
+def _answer_with_ids(vocabulary: Vocabulary, parcels: Iterator[tuple]) -> Iterator[tuple]:
+    """Replace the words of parcels, which come bucket by bucket, with their ids."""
+    current, encoded = None, {}
+    for block, bucket, parcel in parcels:
+        if bucket != current:
+            current, encoded = bucket, {}
+        words = zstandard.decompress(parcel).split(_END_OF_WORD)
+        for word in set(words).difference(encoded):
+            encoded[word] = array("i", [*vocabulary.encode_word(word), _END_OF_IDS]).tobytes()
+        yield block, bucket, zstandard.compress(b"".join(map(encoded.__getitem__, words)))
+
+
+def _ids_by_word(parcels: list[bytes]) -> pa.ListArray:
+    numbers = np.frombuffer(b"".join(map(zstandard.decompress, parcels)), np.int32)
+    ends = np.flatnonzero(numbers == _END_OF_IDS)
+    offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, numbers[numbers != _END_OF_IDS])
+
+
+def _reassemble(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each position the ids of its word, a few documents at a time."""
-    for batch in batches:
-        for doc_ids, ends, slots, word_ids in zip(*batch.columns):
+    for batch in blocks:
+        for doc_ids, ends, places, slots, parcels in zip(*batch.columns):
+            ids_by_slot = _ids_by_word(parcels.as_py() or []).take(_unpack(places))
             bounds = np.concatenate([[0], ends.values.to_numpy()])
             firsts = np.unique(bounds[:-1] // _POSITIONS_PER_BATCH, return_index=True)[1]
             for first, last in zip(firsts, [*firsts[1:], len(ends)]):
-                words = word_ids.values.take(_unpack(slots.as_buffer(), bounds[first], bounds[last]))
+                words = ids_by_slot.take(_unpack(slots, bounds[first], bounds[last]))
                 offsets = words.offsets.take(bounds[first : last + 1] - bounds[first])
                 ids = pa.ListArray.from_arrays(offsets, words.values)
                 yield pa.record_batch({"doc_id": doc_ids.values[first:last], "ids": ids})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_chars: int = 2**24) -> DataFrame:
+def _token_table(vocabulary: Vocabulary) -> pa.RecordBatch:
+    ids = pa.array(vocabulary.ranks.values(), pa.int32())
+    return pa.record_batch({"id": ids, "bytes": list(vocabulary.ranks)})
+
+
+def _join_bytes(ids: pa.ListArray, tokens: pa.RecordBatch) -> pa.Array:
+    """Explode the lists, hash-join the ids with the token table, and concatenate each list's bytes."""
+    matches = pc.index_in(ids.flatten(), value_set=tokens["id"])
+    pieces = tokens["bytes"].take(matches).fill_null("\N{REPLACEMENT CHARACTER}".encode())
+    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays([0, *ends], pieces), b"")
+
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, block_chars: int = 2**24, and_decode: bool = False
+) -> DataFrame:
     """`doc_id` and the token `ids` of the whole text, for every row, repeated or not.
 
+    `and_decode` adds what `decode` would, without sending the ids to Python a second time.
+
     There are no special tokens. A null or empty text has no ids, a null id is passed on, and no rows
     give no rows. A block ends with the text that fills `block_chars`; that changes no result.
     """
-    spark = docs.sparkSession
+    spark, tasks = docs.sparkSession, shuffle_partitions(docs.sparkSession)
     split = partial(_split_into_blocks, word_splitter(vocabulary.pattern), block_chars)
-    table = BucketedTable(
-        spark, output_folder(spark, None), f"block long, {_BLOCK}", "block", shuffle_partitions(spark)
-    )
+    table = BucketedTable(spark, output_folder(spark, None), f"block long, {_BLOCK}", "block", tasks)
     unnumbered = map_rows(texts(docs), split, _BLOCK, rows_per_batch=1)
     table.append(unnumbered.withColumn("block", F.monotonically_increasing_id()))
     blocks = table.read()
 
-    @F.arrow_udf("array<int>")
-    def ids_of(words: pa.Array) -> pa.Array:
-        encoded = map(vocabulary.encode_word, words.cast(pa.binary()).to_pylist())
-        return pa.array(encoded, pa.list_(pa.int32()))
-
-    words = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    encoded = words.select("word").distinct().withColumn("ids", ids_of("word"))
-    by_slot = F.sort_array(F.collect_list(F.struct("slot", "ids")))["ids"].alias("word_ids")
-    returned = words.join(encoded.hint("shuffle_hash"), "word").groupBy("block").agg(by_slot)
-    return (
-        blocks.join(returned.hint("merge"), "block", "left")
-        .select("doc_ids", "ends", "slots", F.coalesce("word_ids", F.array()).alias("word_ids"))
-        .mapInArrow(_reassemble, "doc_id long, ids array<int>")
+    listed = blocks.agg(F.sum("n_words")).first()[0] or 0
+    send = partial(_send_words, 4 * tasks + listed // _WORDS_PER_BUCKET)
+    parcel = "block long, bucket long, parcel binary"
+    sent = blocks.select("block", "words").mapInArrow(send, parcel)
+    arrived = sent.repartition(tasks, "bucket").sortWithinPartitions("bucket")
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "parcel")))["parcel"].alias("parcels")
+    returned = map_rows(arrived, partial(_answer_with_ids, vocabulary), parcel).groupBy("block").agg(in_order)
+    answered = blocks.join(returned.hint("merge"), "block", "left").select(
+        "doc_ids", "ends", "places", "slots", "parcels"
     )
+    if not and_decode:
+        return answered.mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
+    tokens = _token_table(vocabulary)
 
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run of `token`s that begins at a row with a `head`. A run may span batches."""
-
-    def finished(heads: pa.Array, decoded: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch({"head": heads, "decoded": pa.array(decoded, pa.binary())})
+    def round_trip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _reassemble(batches):
+            yield batch.append_column("decoded", _join_bytes(batch["ids"], tokens))
 
-    open_head, open_parts = None, []
-    for heads, tokens in (batch.columns for batch in batches):
-        starts = pc.indices_nonzero(heads.is_valid())
-        runs = pa.ListArray.from_arrays([0, *starts.to_pylist(), len(tokens)], tokens)
-        carried, *begun = pc.binary_join(runs, pa.scalar(b"", tokens.type)).to_pylist()
-        open_parts.append(carried)
-        if begun:
-            heads = heads.take(starts)
-            if open_head is not None:
-                heads, begun = pa.concat_arrays([open_head, heads]), [b"".join(open_parts), *begun]
-            yield finished(heads[:-1], begun[:-1])
-            open_head, open_parts = heads[-1:], begun[-1:]
-    if open_head is not None:
-        yield finished(open_head, [b"".join(open_parts)])
+    return answered.mapInArrow(round_trip, "doc_id long, ids array<int>, decoded binary")
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with the bytes of its `ids` as `decoded`, which replaces a column of that name.
 
-    The ids are exploded and joined with the table of token bytes. That is as large as the vocabulary
-    and is broadcast, so a row's tokens stay together and in order, and nothing is shuffled.
-
-    Null or no ids give no bytes. A null or unknown id gives the replacement character.
+    The table of token bytes is as large as the vocabulary, so each task joins with a copy of it and
+    nothing is shuffled. Null or no ids give no bytes; a null or unknown id gives U+FFFD.
     """
-    table = pa.table({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "token": list(vocabulary.ranks)})
-    token_bytes = F.broadcast(encoded.sparkSession.createDataFrame(table))
-    rows = encoded.drop("decoded").select(F.struct("*").alias("row"), "ids")
-    if not keep_ids:
-        rows = rows.withColumn("row", F.col("row").withField("ids", F.lit(False)))
-    position = F.col("position")
-    missing = F.when(position.isNull(), b"").otherwise(_REPLACEMENT)
-    tokens = (
-        rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(token_bytes, "id", "left")
-        .select(
-            F.when(position.isNull() | (position == 0), F.col("row")).alias("head"),
-            F.coalesce("token", missing).alias("token"),
-        )
-    )
-    schema = StructType([tokens.schema["head"], StructField("decoded", BinaryType())])
-    decoded = tokens.mapInArrow(_concatenate, schema).select("head.*", "decoded")
-    return decoded if keep_ids else decoded.drop("ids")
+    tokens = _token_table(vocabulary)
+
+    @F.arrow_udf("binary")
+    def bytes_of(ids: pa.Array) -> pa.Array:
+        return _join_bytes(ids, tokens)
+
+    return encoded.withColumn("decoded", bytes_of(F.col("ids").cast("array<int>")))

@@ -93,20 +93,20 @@ def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary.load(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
-    """Encode and decode every row: `doc_id`, `n_tokens`, and digests of the ids and of the bytes."""
-    summary = {
-        "n_tokens": F.size("ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-    }
-    decoded = bpe.decode(bpe.encode(docs, vocabulary).withColumns(summary), vocabulary, keep_ids)
-    digest = F.sha2("decoded", 256).alias("decoded_sha256")
-    return decoded.select("doc_id", *summary, digest, *(["ids"] if keep_ids else []))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode and decode every row: its `ids`, their number, and digests of them and their bytes."""
+    return bpe.encode(docs, vocabulary, and_decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into byte-level BPE tokens, and decode them again."""
-    return round_trip(read_documents(spark, data_dir), multilingual_vocabulary())
+    return round_trip(read_documents(spark, data_dir), multilingual_vocabulary()).drop("ids")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, lib
     rows = [*enumerate(tricky_texts()), *odd_rows()]
     encoded = bpe.encode(frame(spark, rows), vocabulary, block_chars)
     expected = [(n, library(text or ""), (text or "").encode()) for n, text in rows]
-    assert tuples(bpe.decode(encoded, vocabulary, keep_ids=True)) == in_order(expected)
+    assert tuples(bpe.decode(encoded, vocabulary)) == in_order(expected)
 
 
 def test_every_character_is_split_as_tiktoken_splits_it(vocabulary, library):
@@ -52,13 +52,14 @@ def test_every_character_is_split_as_tiktoken_splits_it(vocabulary, library):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words(spark, vocabulary, rows):
     decoded = bpe.decode(bpe.encode(frame(spark, rows), vocabulary), vocabulary)
-    assert tuples(decoded) == [(n, b"") for n, _ in rows]
+    assert tuples(decoded) == [(n, [], b"") for n, _ in rows]
 
 
 def test_decoding_keeps_further_columns_and_marks_unknown_ids(spark, vocabulary):
     rows = [("t", 1, None, 0), ("u", 2, [vocabulary.ranks[b"a"], -1, None], 0)]
     encoded = small_frame(spark, rows, "token string, head int, ids array<int>, decoded int")
-    assert tuples(bpe.decode(encoded, vocabulary)) == [("t", 1, b""), ("u", 2, "a��".encode())]
+    decoded = bpe.decode(encoded, vocabulary)
+    assert tuples(decoded, "token", "head", "decoded") == [("t", 1, b""), ("u", 2, "a��".encode())]
 
 
 def test_the_report_digests_ids_and_bytes(spark, data_root, library):
