@@ -15,6 +15,7 @@ DAY = 86_400
 
 # Spark counts time in 64-bit microseconds, which reach to about the year 294,000.
 _REPRESENTABLE_SECONDS = (2**63 - 1) // 1_000_000
+_SECONDS_IN_400_YEARS = 146_097 * DAY
 
 
 def epoch_micros(instant: datetime) -> int:
@@ -63,8 +64,16 @@ def local_clock(seconds: Column | str, zone: str = LOCAL_ZONE) -> Column:
 
 
 def utc_text(seconds: Column | str) -> Column:
-    """UTC as yyyy-MM-dd HH:mm:ss. A year above 9999 has a leading plus."""
-    return utc_clock(seconds).cast("string")
+    """UTC as yyyy-MM-dd HH:mm:ss. A year above 9999 has a leading plus.
+
+    The calendar repeats every 400 years, which gives the text of times that Spark cannot hold.
+    """
+    seconds, cycle = column(seconds).cast("bigint"), F.lit(_SECONDS_IN_400_YEARS)
+    in_cycle = utc_clock(F.pmod(seconds, cycle))
+    cycles = F.call_function("div", seconds, cycle) - (seconds % cycle < 0).cast("int")
+    year = F.format_string("%+d", F.year(in_cycle) + 400 * cycles)
+    far_off = F.concat(year, F.substring(in_cycle.cast("string"), 5, 15))
+    return F.coalesce(utc_clock(seconds).cast("string"), far_off)
 
 
 def local_text(seconds: Column | str, zone: str = LOCAL_ZONE) -> Column:

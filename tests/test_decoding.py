@@ -72,7 +72,10 @@ def test_begins_with_object(spark, text, expected):
         (-1, "1969-12-31 23:59:59"),
         (1_710_037_800, "2024-03-10 02:30:00"),
         (1_700_000_000_000, "+55840-11-08 22:13:20"),
-        (2**62, None),
+        (1_700_000_000 + 10**5 * 146_097 * 86_400, "+40002023-11-14 22:13:20"),
+        (2**63 - 1, "+292277026596-12-04 15:30:07"),
+        (-(2**63), "-292277022657-01-27 08:29:52"),
+        (None, None),
     ],
 )
 def test_utc_text_ignores_the_session_zone_and_never_fails(spark, seconds, expected):
