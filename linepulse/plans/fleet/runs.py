@@ -21,7 +21,10 @@ MAX_LAYOVER = 1800
 
 
 def summarize_runs(positions: DataFrame) -> DataFrame:
-    """One row per run. Its distance passes over unlocated positions and omits impossible steps."""
+    """One row per run. Its distance passes over unlocated positions and omits impossible steps.
+
+    `measured_seconds` is the duration of the steps that make up the distance.
+    """
     time = F.col("timestamp_int")
     looking_back = running(
         vehicles.in_runs(positions),
@@ -31,11 +34,12 @@ def summarize_runs(positions: DataFrame) -> DataFrame:
         last_fix=(F.max, F.when(located(), F.struct(time, "latitude", "longitude"))),
     )
     moved = distance_m("last_fix.latitude", "last_fix.longitude", "latitude", "longitude")
-    step = F.col("step_m")
-    plausible = step / (time - F.col("last_fix.timestamp_int")) <= IMPOSSIBLE_SPEED
+    step, duration = F.col("step_m"), time - F.col("last_fix.timestamp_int")
+    plausible = step / duration <= IMPOSSIBLE_SPEED
     figures = {
         "longest_gap": F.max(time - F.col("previous_time")),
         "distance_m": F.sum(F.when(plausible, step).otherwise(0.0)),
+        "measured_seconds": F.sum(F.when(plausible, duration)),
         "max_speed": F.max("speed"),
         "first_lateness": vehicles.first_lateness(),
         "last_lateness": vehicles.last_lateness(),
@@ -46,17 +50,21 @@ def summarize_runs(positions: DataFrame) -> DataFrame:
     return summaries.select(*RUN, "positions", "first_time", "last_time", *figures)
 
 
+def _stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summarize_runs(stored_positions(spark, data_dir, *SERVICE, *POINT, "speed", "lateness"))
+
+
 @query
 def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the trail of each run into its duration, distance, speed and lateness."""
-    return summarize_runs(stored_positions(spark, data_dir, *SERVICE, *POINT, "speed", "lateness"))
+    return _stored_runs(spark, data_dir).drop("measured_seconds")
 
 
 def service_delivered(summaries: DataFrame) -> DataFrame:
     """Per route and operating day, the totals of `summarize_runs`.
 
-    `commercial_speed` is in kilometres per hour, standing time included. `on_time_share` is that of
-    the runs with a known final lateness.
+    `commercial_speed` is in kilometres per hour over the steps that were measured, standing time
+    included. `on_time_share` is that of the runs with a known final lateness.
     """
     kilometres = F.sum("distance_m") / 1000
     hours = F.sum(F.col("last_time") - F.col("first_time")) / HOUR
@@ -66,7 +74,7 @@ def service_delivered(summaries: DataFrame) -> DataFrame:
         F.count_distinct(*VEHICLE).alias("vehicles"),
         kilometres.alias("vehicle_km"),
         hours.alias("vehicle_hours"),
-        F.try_divide(kilometres, hours).alias("commercial_speed"),
+        F.try_divide(kilometres, F.sum("measured_seconds") / HOUR).alias("commercial_speed"),
         F.avg(on_time.cast("int")).alias("on_time_share"),
     )
 
@@ -74,7 +82,7 @@ def service_delivered(summaries: DataFrame) -> DataFrame:
 @query
 def service_delivered_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the kilometres and hours driven per route and day, with speed and punctuality."""
-    return service_delivered(run_summaries(spark, data_dir))
+    return service_delivered(_stored_runs(spark, data_dir))
 
 
 def door_dwell(positions: DataFrame) -> DataFrame:

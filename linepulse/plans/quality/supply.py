@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from linepulse.catalog import query
 from linepulse.functions.times import bucket_of, utc_day_of
 from linepulse.functions.values import byte_size
+from linepulse.operators.sequences import clock_slices, running
 from linepulse.schemas import TOPIC_TABLES, WEATHER_TOPIC
 from linepulse.sources.tables import read_table
+from linepulse.storage.scratch import materialize, materialize_with, small_frame
 
 # Seconds without a record from which a topic counts as down.
 OUTAGE_SECONDS = 900
@@ -20,31 +22,37 @@ OUTAGE_SECONDS = 900
 def daily_polls(feed_polls: DataFrame, weather_polls: DataFrame) -> DataFrame:
     """Per feed and day, the polls that got no answer, were refused, or brought nothing new.
 
-    A poll is `unchanged` if an earlier one of that day brought the same body. Many such polls mean
-    that the source has stalled or is asked too often.
+    A poll is `unchanged` if it brought the same body as the last good poll of its feed and place, on
+    whatever day. Many such polls mean that the source has stalled or is asked too often.
     """
-    status = F.col("http_status")
+    status, succeeded = F.col("http_status"), F.col("succeeded")
 
-    def outline(polls: DataFrame, feed: Column, succeeded: Column) -> DataFrame:
+    def outline(polls: DataFrame, feed: Column, place: Column, is_good: Column) -> DataFrame:
         return polls.select(
             feed.alias("feed"),
-            utc_day_of("fetched_at").alias("fetch_day"),
-            succeeded.alias("succeeded"),
-            F.when(succeeded, F.sha2("body", 256)).alias("digest"),
+            place.alias("place"),
+            F.struct("fetched_at", "poll_id").alias("turn"),
+            is_good.alias("succeeded"),
+            F.when(is_good, F.sha2("body", 256)).alias("digest"),
             byte_size("body").alias("body_bytes"),
         )
 
-    return (
-        outline(feed_polls, F.col("feed"), status < 400)
-        .unionByName(outline(weather_polls, F.lit(WEATHER_TOPIC), status == 200))
-        .groupBy("feed", "fetch_day")
-        .agg(
-            F.count("*").alias("polls"),
-            F.count_if(F.col("succeeded").isNull()).alias("unanswered"),
-            F.count_if(~F.col("succeeded")).alias("refused"),
-            (F.count("digest") - F.count_distinct("digest")).alias("unchanged"),
-            F.sum("body_bytes").alias("body_bytes"),
-        )
+    polls = outline(feed_polls, F.col("feed"), F.lit(None), status < 400).unionByName(
+        outline(weather_polls, F.lit(WEATHER_TOPIC), F.array("lat", "lon"), status == 200)
+    )
+    in_order = running(
+        materialize(polls),
+        ["feed", "place"],
+        "turn",
+        slicing=lambda turn: clock_slices(F.unix_seconds(turn["fetched_at"])),
+        last_good=(F.max, F.when(succeeded, F.struct("turn", "digest"))),
+    )
+    return in_order.groupBy("feed", utc_day_of("turn.fetched_at").alias("fetch_day")).agg(
+        F.count("*").alias("polls"),
+        F.count_if(succeeded.isNull()).alias("unanswered"),
+        F.count_if(~succeeded).alias("refused"),
+        F.count_if(F.col("digest") == F.col("last_good.digest")).alias("unchanged"),
+        F.sum("body_bytes").alias("body_bytes"),
     )
 
 
@@ -56,18 +64,28 @@ def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silences(records: DataFrame, at_least: int = OUTAGE_SECONDS) -> DataFrame:
-    """The gaps of `at_least` so many seconds between two records of a topic.
+    """Each topic's gaps of `at_least` so many seconds, from the first to the last record of any.
+
+    `resumed_at` is null for a topic that is still silent at the end, or that never had a record.
 
     No such gap fits inside a span of that length, so each span shrinks to its first and last
     second. A topic's window then holds one row per span, whatever its volume.
     """
     second = F.unix_seconds("msg_time")
-    in_order = Window.partitionBy("topic").orderBy("resumed_at")
-    return (
+    spans, (begin, end) = materialize_with(
         records.groupBy("topic", bucket_of(second, at_least))
         .agg(F.min(second).alias("resumed_at"), F.max(second).alias("last_second"))
-        .select("topic", F.lag("last_second").over(in_order).alias("silent_from"), "resumed_at")
-        .withColumn("silent_seconds", F.col("resumed_at") - F.col("silent_from"))
+        .select("topic", "resumed_at", "last_second"),
+        F.array(F.min("resumed_at"), F.max("last_second")),
+    )
+    expected = small_frame(records.sparkSession, [(topic,) for topic in TOPIC_TABLES], "topic string")
+    open_ends = spans.select("topic").union(expected).distinct()
+    in_order = Window.partitionBy("topic").orderBy(F.asc_nulls_last("resumed_at"))
+    silent_from = F.coalesce(F.lag("last_second").over(in_order), F.lit(begin))
+    return (
+        spans.unionByName(open_ends, allowMissingColumns=True)
+        .select("topic", silent_from.alias("silent_from"), "resumed_at")
+        .withColumn("silent_seconds", F.coalesce("resumed_at", F.lit(end)) - F.col("silent_from"))
         .where(F.col("silent_seconds") >= at_least)
     )
 
