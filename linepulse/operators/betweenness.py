@@ -7,39 +7,24 @@ Brandes and Pich, "Centrality Estimation in Large Networks" (2007).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
-from linepulse.operators.graphs import both_ways
-from linepulse.operators.joins import BROADCAST_BYTES, bytes_held
-from linepulse.operators.path_counts import dependencies
+from linepulse.operators.graphs import both_ways, breadth_first_levels, to_neighbours
+from linepulse.operators.joins import broadcast_if_small, bytes_held
 from linepulse.storage.scratch import materialize, materialize_with
 
-# A task searches from as many sources at once as make about this many edges to visit.
-_EDGES_PER_SEARCH = 2**20
 
-
-def betweenness(
-    edges: DataFrame,
-    error: float = 0.03,
-    failure_chance: float = 1e-3,
-    broadcast_edges: int = 500_000,
-) -> DataFrame:
+def betweenness(edges: DataFrame, error: float = 0.03, failure_chance: float = 1e-3) -> DataFrame:
     """Per `node`: its `neighbours`, and the mean share of shortest paths that pass through it.
 
     So many sources are searched that by Hoeffding's bound all nodes lie within `error`; in a graph
-    with no more nodes than that, the result is exact. Up to `broadcast_edges` edges that fit in a
-    broadcast are sent to all tasks, which share out the sources. Else the searches run as joins.
+    with no more nodes than that, the result is exact.
     """
     arcs = both_ways(edges.where(F.col("src") != F.col("dst"))).distinct()
-    fits = (F.count("*") <= broadcast_edges) & (bytes_held(arcs) <= BROADCAST_BYTES)
-    arcs, is_small = materialize_with(arcs, fits)
+    arcs, size = materialize_with(arcs, bytes_held(arcs))
     nodes = arcs.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("neighbours"))
     node_count = nodes.count()
     if node_count < 3:
@@ -50,58 +35,21 @@ def betweenness(
     sources = nodes.select("node")
     if needed < node_count:
         sources = sources.orderBy(F.xxhash64("node"), "node").limit(needed)
-    search = _search_in_tasks if is_small else _search_by_joins
-    totals = search(arcs, sources).groupBy("node").agg(F.sum("through").alias("through"))
+    passing = _dependencies(broadcast_if_small(arcs, size), sources)
+    totals = passing.groupBy("node").agg(F.sum("through").alias("through"))
 
     scale = spread / (min(needed, node_count) * (node_count - 2))
     estimate = F.least(F.coalesce("through", F.lit(0.0)) * scale, F.lit(1.0))
     return nodes.join(totals, "node", "left").withColumn("betweenness", estimate).drop("through")
 
 
-def _search_in_tasks(arcs: DataFrame, sources: DataFrame) -> DataFrame:
-    context = arcs.sparkSession.sparkContext
-    pairs = arcs.toArrow().to_pandas()
-    names = pd.Index(pairs["src"].unique())
-    tails, heads = names.get_indexer(pairs["src"]), names.get_indexer(pairs["dst"])
-    starts = np.concatenate(([0], np.bincount(tails).cumsum()))
-    graph = context.broadcast((names, starts, heads[tails.argsort()]))
-    at_once = max(1, _EDGES_PER_SEARCH // len(pairs))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, starts, neighbours = graph.value
-        through = np.zeros(len(names))
-        for batch in batches:
-            numbers = names.get_indexer(batch["node"])
-            for first in range(0, len(numbers), at_once):
-                through += dependencies(starts, neighbours, numbers[first : first + at_once])
-        yield pd.DataFrame({"node": names, "through": through})[through > 0]
-
-    schema = StructType([sources.schema["node"]]).add("through", DoubleType())
-    return sources.repartition(context.defaultParallelism, "node").mapInPandas(search, schema)
-
-
-def _search_by_joins(arcs: DataFrame, sources: DataFrame) -> DataFrame:
-    place = ["source", "node"]
-
-    def to_neighbours(level: DataFrame, amount: str) -> DataFrame:
-        moved = level.join(arcs, F.col("node") == F.col("src"))
-        return moved.groupBy("source", F.col("dst").alias("node")).agg(F.sum(amount).alias(amount))
-
-    start = sources.withColumns({"source": F.col("node"), "paths": F.lit(1.0)})
-    levels = [materialize(start.repartition("node"))]
-    while True:
-        # In an undirected graph a neighbour is new unless it lies on one of the last two levels.
-        seen = reduce(DataFrame.unionByName, levels[-2:]).select(*place)
-        reached = to_neighbours(levels[-1], "paths").join(seen, place, "anti")
-        level, size = materialize_with(reached, F.count("*"))
-        if not size:
-            break
-        levels.append(level)
-
+def _dependencies(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source and node, the shortest paths from the source that pass `through` the node."""
+    levels = breadth_first_levels(arcs, sources)
     settled = [levels[-1].withColumn("through", F.lit(0.0))]
     for level in reversed(levels[1:-1]):
         per_path = settled[-1].withColumn("owed", (1 + F.col("through")) / F.col("paths"))
-        credited = level.join(to_neighbours(per_path, "owed"), place, "left")
+        credited = level.join(to_neighbours(per_path, arcs, "owed"), ["source", "node"], "left")
         through = F.col("paths") * F.coalesce("owed", F.lit(0.0))
         settled.append(materialize(credited.withColumn("through", through).drop("owed")))
     return reduce(DataFrame.unionByName, settled)

@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.values import finite
 
-_POINTS_PER_TASK = 100_000
-
 
 def with_cluster(
-    rows: DataFrame, features: Sequence[str], clusters: int, seed: int = 1
+    rows: DataFrame, features: Sequence[str], clusters: int, seed: int = 1, tasks: int = 8
 ) -> DataFrame:
     """Add the number of each row's `cluster`. The rows are read many times, so materialize them.
 
     There are as many clusters as asked for, or as there are distinct points if those are fewer, and
     every row lies nearest to the mean of its own. The same rows give the same clusters, however
-    they are partitioned.
+    they are partitioned: they are always fitted in `tasks` parts.
     """
     points = rows.withColumn("_point", _standardised(rows, features))
     distinct_points = points.select("_point").distinct().count()
@@ -31,7 +29,6 @@ def with_cluster(
 
     # MLlib draws its first centres partition by partition, so the points get a fixed layout.
     rounded = F.transform("_point", lambda value: F.round(value, 9))
-    tasks = distinct_points // _POINTS_PER_TASK + 1
     laid_out = points.repartition(tasks, rounded).sortWithinPartitions(rounded)
     model = KMeans(k=wanted, featuresCol="_point", seed=seed, tol=0.0, maxIter=100).fit(laid_out)
     centres = [centre.tolist() for centre in model.clusterCenters()]

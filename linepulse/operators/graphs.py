@@ -7,12 +7,13 @@ then the state is checkpointed, and the same pass counts the rows that are still
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.operators.joins import broadcast_if_small, bytes_held, splittable
-from linepulse.storage.scratch import materialize_with
+from linepulse.operators.joins import measured, splittable
+from linepulse.storage.scratch import materialize, materialize_with
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -39,11 +40,6 @@ def _iterate(
             return state
 
 
-def _fixed_side(rows: DataFrame) -> DataFrame:
-    """Materialize what every step joins with; broadcast it if it proves small."""
-    return broadcast_if_small(*materialize_with(rows, bytes_held(rows)))
-
-
 def components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` that has an edge to another: the lowest node connected to it.
 
@@ -93,7 +89,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     nodes = nodes_of(edges)
     # A loop without flow at each node hands its visits on to the next step.
     stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0))
-    moves = _fixed_side(onward.union(stays))
+    moves = measured(onward.union(stays))
 
     arriving = F.sum(F.col("walkers") * F.col("flow"))
     earlier = F.sum(F.when(F.col("flow") == 0, F.col("visits")))
@@ -110,6 +106,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     return settled.select("node", (F.col("visits") / F.lit(all_visits)).alias("score"))
 
 
+def to_neighbours(level: DataFrame, arcs: DataFrame, amount: str) -> DataFrame:
+    """Per `source` and `node`, the sum of `amount` over the node's neighbours in the level."""
+    moved = level.join(arcs, F.col("node") == F.col("src"))
+    return moved.groupBy("source", F.col("dst").alias("node")).agg(F.sum(amount).alias(amount))
+
+
+def breadth_first_levels(arcs: DataFrame, sources: DataFrame) -> list[DataFrame]:
+    """For each number of steps, the (`source`, `node`) so far apart, with their shortest `paths`.
+
+    The arcs must run both ways. A neighbour is then new unless it lies on one of the last two
+    levels, so a step handles only the frontier and never what was settled before.
+    """
+    start = sources.withColumns({"source": F.col("node"), "paths": F.lit(1.0)})
+    levels, unknown = [materialize(start.repartition("node"))], F.lit(None).cast("double")
+    while True:
+        onward = levels[-1].join(arcs, F.col("node") == F.col("src")).select("source", "dst", "paths")
+        seen = reduce(DataFrame.union, (level.select("source", "node") for level in levels[-2:]))
+        reached = (
+            seen.withColumn("paths", unknown)
+            .union(onward)
+            .groupBy("source", "node")
+            .agg(F.sum("paths").alias("paths"), F.every(F.col("paths").isNotNull()).alias("new"))
+        )
+        level, size = materialize_with(reached.where("new").drop("new"), F.count("*"))
+        if not size:
+            return levels
+        levels.append(level)
+
+
 def shortest_paths(edges: DataFrame, origins: DataFrame, steps_per_pass: int = 10) -> DataFrame:
     """From each `origin` to each `node` in reach: the least `cost`, and the fewest `links` for it.
 
@@ -120,7 +145,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, steps_per_pass: int = 1
     origin = F.col("origin")
     known = nodes_of(edges).union(origins.select(origin)).distinct()
     stays = known.select("node", "node", F.lit(0), F.lit(0))
-    moves = _fixed_side(onward.union(stays))
+    moves = measured(onward.union(stays))
 
     step = F.col("step")
     along = (F.col("node") == F.col("src")) & (F.col("improved") | (step == 0))

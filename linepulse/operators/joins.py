@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from linepulse.functions.times import bucket_of
 from linepulse.functions.values import byte_size
+from linepulse.storage.scratch import materialize_with
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -36,6 +37,11 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute and measure costly rows in one pass, and mark them for broadcast if they prove small."""
+    return broadcast_if_small(*materialize_with(rows, bytes_held(rows)))
+
+
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with rows among which one key may be hot.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.geo import METRES_PER_DEGREE, cartesian_m, distance_m, located
 from linepulse.functions.times import bucket_of
 from linepulse.functions.values import once
-from linepulse.operators.joins import broadcast_if_small, splittable
+from linepulse.operators.joins import measured, splittable
 from linepulse.operators.records import first_per_key
 
 POINT = ("latitude", "longitude")
@@ -21,6 +21,39 @@ _PLACE = {"latitude": "_place_latitude", "longitude": "_place_longitude"}
 _REGION, _REGION_DEGREES = ("_region_y", "_region_x"), 2.0
 _CELL, _CELL_DEGREES = ("_cell_y", "_cell_x"), 1 / 32
 
+# The edges of the cubes in which a region looks for a place, and of those that hold the whole earth.
+_SEARCH_EDGES_M, _WORLD_EDGE_M = (400_000, 2_000_000), 13_000_000
+
+
+def _cube(point: Sequence[Column | str], edge_m: Column | float) -> Column:
+    """The numbers of the cube of space that holds a point."""
+    return F.array(*(F.floor(metres / edge_m) for metres in cartesian_m(*point)))
+
+
+def _under_cubes(
+    rows: DataFrame, point: Sequence[Column | str], reach_m: Column | float, edge_m: Column | float
+) -> DataFrame:
+    """Each row once for every `_cube` that lies within reach of its point."""
+    axes = ["_x", "_y", "_z"]
+    for axis, metres in zip(axes, cartesian_m(*point)):
+        ends = (F.floor((metres + side * reach_m) / edge_m) for side in (-1, 1))
+        rows = rows.withColumn(axis, F.explode(F.sequence(*ends)))
+    return rows.withColumn("_cube", F.array(*axes)).drop(*axes)
+
+
+def pairs_within(
+    points: DataFrame, places: DataFrame, keys: Sequence[str], radius_m: float
+) -> DataFrame:
+    """Each point with every place in reach that has the same `keys`, and their `distance_m`."""
+    listed = _under_cubes(places.withColumnsRenamed(_PLACE), _PLACE.values(), radius_m, 2 * radius_m)
+    return (
+        points.withColumn("_cube", _cube(POINT, 2 * radius_m))
+        .join(listed, [*keys, "_cube"])
+        .withColumn("distance_m", distance_m(*POINT, *_PLACE.values()))
+        .where(F.col("distance_m") <= radius_m)
+        .drop("_cube", *_PLACE.values())
+    )
+
 
 def nearest_within(
     points: DataFrame, keys: Sequence[str], places: DataFrame, radius_m: float
@@ -32,20 +65,12 @@ def nearest_within(
     is listed under the eight or fewer that its reach touches.
     """
     details = [name for name in places.columns if name not in POINT]
-    axes = ["_x", "_y", "_z"]
-
-    def cube(metres: Column) -> Column:
-        return F.floor(metres / (2 * radius_m))
-
-    listed = first_per_key(places, POINT, details).withColumnsRenamed(_PLACE)
-    for axis, metres in zip(axes, cartesian_m(*_PLACE.values())):
-        reach = F.sequence(cube(metres - radius_m), cube(metres + radius_m))
-        listed = listed.withColumn(axis, F.explode(reach))
-
+    distinct = first_per_key(places, POINT, details).withColumnsRenamed(_PLACE)
+    listed = _under_cubes(distinct, _PLACE.values(), radius_m, 2 * radius_m)
     distance = F.col("distance_m")
     return (
-        points.withColumns(dict(zip(axes, map(cube, cartesian_m(*POINT)))))
-        .join(broadcast_if_small(listed), axes, "left")
+        points.withColumn("_cube", _cube(POINT, 2 * radius_m))
+        .join(measured(listed), "_cube", "left")
         .withColumn("distance_m", distance_m(*POINT, *_PLACE.values()))
         .groupBy(*keys)
         .agg(F.min(F.when(distance <= radius_m, F.struct(distance, *details))).alias("_nearest"))
@@ -71,9 +96,11 @@ def nearest_recent(
     """
     details = [name for name in readings.columns if name not in (*POINT, reading_time)]
     on_map = located()
-    numbers = (bucket_of(time, span), *(F.floor(F.col(name) / _CELL_DEGREES) for name in POINT))
+    # A null check on the span would be pushed into one branch, which could then share no shuffle.
+    span_no = F.coalesce(bucket_of(time, span), F.lit(0))
+    numbers = (span_no, *(F.floor(F.col(name) / _CELL_DEGREES) for name in POINT))
     keys = ["_span", *_CELL]
-    placed = points.withColumns({key: F.when(on_map, number) for key, number in zip(keys, numbers)})
+    placed = points.where(on_map).withColumns(dict(zip(keys, numbers)))
     places = _places_by_span(readings.where(on_map), reading_time, details, max_age, span)
     shortlists = _shortlists(placed.select(*keys).distinct(), places)
 
@@ -90,6 +117,7 @@ def nearest_recent(
         placed.join(splittable(shortlists), keys, "left")
         .withColumn("_best", once(F.array_min(offers)["reading"]))
         .select(*points.columns, *(f"_best.{name}" for name in (reading_time, *details)))
+        .unionByName(points.where(~on_map), allowMissingColumns=True)
     )
 
 
@@ -104,7 +132,7 @@ def _shortlists(occupied: DataFrame, places: DataFrame) -> DataFrame:
         for cell, region in zip(_CELL, _REGION)
     ]
     cells = F.collect_list(F.struct(*_CELL)).alias("_cells")
-    by_region = splittable(occupied.groupBy("_span", *regions).agg(cells)).join(places, "_span")
+    by_region = _with_places_around(occupied.groupBy("_span", *regions).agg(cells), places)
     near_region = _could_be_nearest(by_region, ["_span"], _REGION, _REGION_DEGREES)
     by_cell = near_region.select("*", F.inline("_cells")).drop("_cells")
     return (
@@ -115,6 +143,39 @@ def _shortlists(occupied: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def _with_places_around(regions: DataFrame, places: DataFrame) -> DataFrame:
+    """Pair each region of a span with the places around it, as far out as it has to look.
+
+    The smallest cube that a region shares with a steady place bounds how far away the nearest place
+    can be. Only a region that shares none looks at the whole earth.
+    """
+    edge, keys = F.col("_edge"), ["_span", "_edge", "_cube"]
+    centre = [(F.col(number) + 0.5) * _REGION_DEGREES for number in _REGION]
+
+    def in_cubes(rows: DataFrame, point: Sequence, edges: Sequence[int], widen: int = 1) -> DataFrame:
+        sized = rows.withColumn("_edge", F.explode(F.lit(list(edges))))
+        return sized.withColumn("_cube", _cube(point, widen * edge))
+
+    steady = in_cubes(places.where("_steady"), _PLACE.values(), _SEARCH_EDGES_M)
+    found = steady.select(*keys, edge.alias("_found")).distinct()
+    bounded = (
+        in_cubes(regions, centre, _SEARCH_EDGES_M)
+        .join(found, keys, "left")
+        .groupBy("_span", *_REGION)
+        .agg(
+            F.coalesce(F.min("_found"), F.lit(_WORLD_EDGE_M)).alias("_edge"),
+            F.first("_cells").alias("_cells"),
+        )
+    )
+    reach = math.sqrt(3) * edge + _diagonal_m(_REGION_DEGREES)
+    listed = in_cubes(places, _PLACE.values(), (*_SEARCH_EDGES_M, _WORLD_EDGE_M), widen=3)
+    return _under_cubes(bounded, centre, reach, 3 * edge).join(listed, keys).drop("_edge", "_cube")
+
+
+def _diagonal_m(degrees: float) -> float:
+    return math.sqrt(2) * degrees * METRES_PER_DEGREE + 1
+
+
 def _places_by_span(
     readings: DataFrame, time: str, details: Sequence[str], max_age: int, span: int
 ) -> DataFrame:
@@ -141,11 +202,10 @@ def _could_be_nearest(
     candidates: DataFrame, keys: Sequence[str], square: Sequence[str], degrees: float
 ) -> DataFrame:
     """Drop the places that are farther from every point of a square than some steady place is."""
-    diagonal_m = math.sqrt(2) * degrees * METRES_PER_DEGREE + 1
     centre = ((F.col(number) + 0.5) * degrees for number in square)
     steady = F.min(F.when(F.col("_steady"), F.col("_distance")))
     return (
         candidates.withColumn("_distance", distance_m(*centre, *_PLACE.values()))
-        .withColumn("_bound", steady.over(Window.partitionBy(*keys, *square)) + diagonal_m)
+        .withColumn("_bound", steady.over(Window.partitionBy(*keys, *square)) + _diagonal_m(degrees))
         .where(F.col("_bound").isNull() | (F.col("_distance") <= F.col("_bound")))
     )

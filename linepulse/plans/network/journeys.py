@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from linepulse.catalog import query
 from linepulse.feeds import trips
 from linepulse.feeds.registers import with_station
 from linepulse.feeds.trips import TRIP
-from linepulse.operators.graphs import shortest_paths
+from linepulse.operators.graphs import breadth_first_levels, shortest_paths
 from linepulse.operators.joins import broadcast_if_small
 from linepulse.operators.percentiles import Distribution
 from linepulse.plans.network.links import LINK, stored_hops
@@ -17,6 +19,8 @@ from linepulse.plans.transfers.changing import CHANGE_SECONDS
 from linepulse.sources.tables import read_frames, read_table
 from linepulse.storage.scratch import materialize, materialize_with
 
+_HUB_SALTS = 16
+
 
 def _main_hub(departures: DataFrame, *keys: str) -> DataFrame:
     """Per key, the `origin`: the `from_station` where most `hops` start, the lowest on a tie."""
@@ -92,23 +96,25 @@ def changes_between_routes(frames: DataFrame, stops: DataFrame) -> DataFrame:
     """
     calls = with_station(trips.calls(frames, "route_id").dropna(subset="route_id"), stops)
     served = materialize(calls.select("station_id", "route_id").distinct())
+    # One side is salted and the other repeated, so that a hub's pairs are made by several tasks.
+    salt, salts = F.pmod(F.hash("src"), F.lit(_HUB_SALTS)), F.lit(list(range(_HUB_SALTS)))
     touching = materialize(
         served.toDF("station_id", "src")
-        .join(served.toDF("station_id", "dst"), "station_id")
+        .withColumn("salt", salt)
+        .join(served.toDF("station_id", "dst").withColumn("salt", F.explode(salts)), ["station_id", "salt"])
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.count("*").alias("shared_stations"))
     )
-    origins = touching.select(F.col("src").alias("origin")).distinct()
-    paths = shortest_paths(touching.withColumn("cost", F.lit(1)), origins, steps_per_pass=3)
-    pair = ["from_route", "to_route"]
-    return (
-        paths.where(F.col("links") > 0)
-        .select("origin", "node", "links")
-        .toDF(*pair, "changes")
-        .join(touching.toDF(*pair, "shared_stations"), pair, "left")
-        .fillna({"shared_stations": 0})
+    routes = touching.select(F.col("src").alias("node")).distinct()
+    levels = breadth_first_levels(broadcast_if_small(touching.select("src", "dst")), routes)
+    farther = (
+        level.select("source", "node", F.lit(changes), F.lit(0))
+        for changes, level in enumerate(levels[2:], start=2)
     )
+    direct = touching.select("src", "dst", F.lit(1), "shared_stations")
+    pairs = reduce(DataFrame.union, farther, direct)
+    return pairs.toDF("from_route", "to_route", "changes", "shared_stations")
 
 
 @query

@@ -114,14 +114,13 @@ def test_betweenness_of_a_small_network_is_exact(spark, data_dir):
     assert all(share == 0 for _, neighbours, share in rows if neighbours == 1)
 
 
-@pytest.mark.parametrize("broadcast_edges", [0, 10_000])
-def test_sampled_betweenness_keeps_its_bound_with_and_without_a_broadcast(spark, broadcast_edges):
+def test_sampled_betweenness_keeps_its_bound(spark):
     chance = random.Random(3)
     pairs = [(node, chance.randrange(1 + node // 20)) for node in range(1, 400) for _ in range(2)]
     edges = small_frame(spark, [*pairs, (500, 501)], "src int, dst int")
     exact = true_betweenness([(*pair, 1) for pair in [*pairs, (500, 501)]])
     for error, tolerance in ((0.2, 0.2), (0.03, 1e-9)):
-        found = betweenness(edges, error, broadcast_edges=broadcast_edges)
+        found = betweenness(edges, error)
         assert dict(tuples(found, "node", "betweenness")) == pytest.approx(exact, abs=tolerance)
 
 
