@@ -1,4 +1,4 @@
-"""Run the library's queries, pollers, publishers, consumers and live tables."""
+"""Run the library's queries, publishers, consumers and live tables."""
 
 from __future__ import annotations
 
@@ -29,12 +29,13 @@ from linepulse.sources.topics import (
     TopicSource,
 )
 from linepulse.streaming.consumers import archive, flat, ingest
+from linepulse.streaming.monitors.missed_trips import MissedTrips
 from linepulse.streaming.monitors.next_stop import NextStops
 from linepulse.streaming.monitors.run_warnings import LateEpisodes, Standstills
 from linepulse.streaming.monitors.sessions import DutySessions
 from linepulse.streaming.monitors.volume import FeedVolume
 from linepulse.streaming.monitors.windows import ActiveFleet, RouteLateness
-from linepulse.streaming.publishers import polling, publish
+from linepulse.streaming.publishers import publish
 from linepulse.streaming.running import LiveTable, await_all
 from linepulse.streaming.upserts.chosen import LatestVehicleStates, WeatherObservations
 from linepulse.streaming.upserts.counted import AlertCatalog, StopCalls
@@ -47,8 +48,6 @@ CONSUMERS = {
     "combined": flat.COMBINED,
 }
 
-POLLERS = {"feeds": polling.FEEDS, "weather": polling.WEATHER}
-
 PUBLISHERS = {
     "feed-polls": publish.FEED_POLLS,
     "trips": publish.TRIPS,
@@ -71,6 +70,7 @@ LIVE_TABLES = {
     "late-episodes": LateEpisodes,
     "standstills": Standstills,
     "next-stops": NextStops,
+    "missed-trips": MissedTrips,
     "forecasts": LiveForecasts,
 }
 
@@ -114,7 +114,6 @@ def _consume(args: argparse.Namespace) -> None:
         consumer,
         subscription=replace(consumer.subscription, **changed),
         flatten=partial(consumer.flatten, **_options_for(consumer.flatten, outer=args.outer)),
-        skip_repeats_within=args.skip_repeats_within,
     )
     stream = consumer.start(_session(args), _source(args), args.output, _interval(args), args.sink)
     await_all([stream])
@@ -122,7 +121,8 @@ def _consume(args: argparse.Namespace) -> None:
 
 def _ingest(args: argparse.Namespace) -> None:
     """Flatten all four feeds, each into a table of its own."""
-    await_all(ingest.start_all(_session(args), _source(args), args.output, _interval(args)))
+    feeds = ingest.LIVE_FEEDS if args.live else ingest.FEEDS
+    await_all(ingest.start_all(_session(args), _source(args), args.output, _interval(args), feeds))
 
 
 def _store(args: argparse.Namespace) -> None:
@@ -142,14 +142,6 @@ def _replay(args: argparse.Namespace) -> None:
     await_all([archive.start_replay(_session(args), *wanted, _carrier(args), args.output)])
 
 
-def _poll(args: argparse.Namespace) -> None:
-    """Capture the responses of GTFS-realtime or weather endpoints."""
-    poller = POLLERS[args.name]
-    targets = _session(args).read.csv(args.targets, header=True)
-    interval = _interval(args, poller.usual_interval)
-    await_all([poller.start(targets, args.data, args.output, interval)])
-
-
 def _publish(args: argparse.Namespace) -> None:
     """Publish captured polls or messages."""
     publisher, interval = PUBLISHERS[args.name], _interval(args)
@@ -169,8 +161,9 @@ def _show(args: argparse.Namespace) -> None:
 def _live_table(args: argparse.Namespace) -> LiveTable:
     spark, kind = _session(args), LIVE_TABLES[args.name]
     routes = args.routes and read_table(spark, args.routes, "transit_routes")
-    options = _options_for(kind, spark=spark, output=args.output, routes=routes, model=args.model)
-    return kind(**options)
+    timetable = args.timetable and read_table(spark, args.timetable, "timetable_trips")
+    given = {"routes": routes, "timetable": timetable, "model": args.model}
+    return kind(**_options_for(kind, spark=spark, output=args.output, **given))
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -197,8 +190,8 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return active or build_session(f"linepulse {args.name}", args.master, dict(args.conf))
 
 
-def _interval(args: argparse.Namespace, usual: str = "0 seconds") -> str | None:
-    return None if args.once else args.every or usual
+def _interval(args: argparse.Namespace) -> str | None:
+    return None if args.once else args.every or "0 seconds"
 
 
 def _carrier(args: argparse.Namespace) -> KafkaTopics | FolderTopics:
@@ -271,16 +264,16 @@ def _parser() -> argparse.ArgumentParser:
     consume = add(_consume, list(CONSUMERS))
     consume.add_argument("--sink", default="parquet", choices=flat.SINKS)
     consume.add_argument("--start", type=_start, help="earliest, latest or an ISO time")
-    consume.add_argument("--max-records", type=int, help="per Kafka batch; 0 for no limit")
+    consume.add_argument("--max-records", type=int, help="per batch; 0 for no limit")
     consume.add_argument(
         "--outer", action="store_const", const=True, help="keep trips and alerts with empty lists"
     )
-    consume.add_argument("--skip-repeats-within", metavar="DELAY", help="as '10 minutes'")
 
     follow, show = add(_follow, list(LIVE_TABLES)), add(_show, list(LIVE_TABLES))
     show.add_argument("--output", required=True, metavar="DIR", help="as given to follow")
     for parser in (follow, show):
         parser.add_argument("--routes", metavar="DIR", help="the folder that holds transit_routes")
+        parser.add_argument("--timetable", metavar="DIR", help="the folder of timetable_trips")
         parser.add_argument("--model", metavar="DIR", help="the stored model, for forecasts")
 
     for parser in (run, show):
@@ -290,16 +283,13 @@ def _parser() -> argparse.ArgumentParser:
     store = add(_store)
     store.add_argument("--into", required=True, metavar="DIR", help="the folder of the tables")
 
-    for parser in (consume, follow, store, add(_ingest), add(_archive)):
+    together = add(_ingest)
+    together.add_argument("--live", action="store_true", help="vehicles and weather, from now on")
+
+    for parser in (consume, follow, store, together, add(_archive)):
         _add_stream_options(parser, reads_topics=True)
         _add_pace_options(parser)
 
-    poll = add(_poll, list(POLLERS))
-    poll.add_argument("--targets", required=True, metavar="CSV", help="feed,url or lat,lon,url")
-    poll.add_argument("--data", required=True, metavar="DIR", help="where the polls are stored")
-    poll.add_argument("--output", required=True, metavar="DIR", help="for progress")
-    _add_pace_options(poll)
-
     send = add(_publish, list(PUBLISHERS))
     send.add_argument("--data", required=True, metavar="DIR", help="the captured input")
     _add_stream_options(send, reads_topics=False)

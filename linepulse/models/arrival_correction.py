@@ -17,11 +17,9 @@ from linepulse.models.evaluation import DEFAULT_CUT, report, rmse
 from linepulse.operators.joins import splittable
 from linepulse.operators.records import first_per_key
 from linepulse.sources.tables import read_frames, read_table
+from linepulse.storage.folders import TableFolder
 from linepulse.storage.scratch import materialize, output_folder
-from linepulse.storage.table import Table
 
-# A shift of more seconds than this is a faulty record, and is learned as no more than this.
-MAX_SHIFT = 1800
 ROUTE_SHRINKAGE = 50
 WEATHER_MINUTES = 60
 
@@ -97,12 +95,12 @@ def correct_arrivals(
         with_mode(first_announcements(trip_frames), routes)
         .withColumn("minute", bucket_of("announced_at", 60))
         .join(splittable(regional_weather(weather_frames)), "minute", "left")
-        .withColumns({**inputs, "target": features.scaled("actual_shift", 1, MAX_SHIFT)})
+        .withColumns({**inputs, "target": F.col("actual_shift").cast("double")})
     )
     history = examples.where(before("settled_at", cut))
     model = regression.fit(history, list(inputs), ROUTE_SHRINKAGE).save(f"{output}/model")
 
-    table = Table(spark, f"{output}/predictions")
+    table = TableFolder(spark, f"{output}/predictions")
     table.overwrite(
         model.estimate(examples.where(~before("announced_at", cut))).select(
             *CALL, "announced_arrival", "actual_shift", F.col("estimate").alias("predicted_shift")

@@ -24,7 +24,7 @@ from linepulse.plans.fleet.runs import with_turnaround
 from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.plans.weather.conditions import with_weather
 from linepulse.sources.tables import read_frames, read_table
-from linepulse.storage.scratch import materialize
+from linepulse.storage.scratch import as_parquet, materialize
 from linepulse.streaming.monitors.run_warnings import standstills
 
 # Each cause of delay on the way, and the exposures that measure it, in minutes.
@@ -52,12 +52,8 @@ def run_exposures(
     positions: DataFrame, alert_frames: DataFrame, weather_frames: DataFrame
 ) -> DataFrame:
     """Per run with a lateness: its first and last, that of the run before, and its exposures."""
-    positions = materialize(vehicles.in_runs(positions).drop("record"))
-    in_weather = materialize(
-        with_weather(positions, weather_frames, "weather_main").select(
-            *RUN, "timestamp_int", "lateness", "weather_main"
-        )
-    )
+    in_runs = vehicles.in_runs(positions).drop("record")
+    in_weather = as_parquet(with_weather(in_runs, weather_frames, "weather_main").drop(*POINT))
     incidents = _incident_changes(alert_frames)
     situated = with_depth(in_weather, incidents, ["route_id"], "timestamp_int")
     flags = {
@@ -65,7 +61,7 @@ def run_exposures(
         **features.calendar_features("timestamp_int"),
         "alerted": features.flag(F.col("depth") > 0),
     }
-    minutes = features.scaled(F.max("timestamp_int") - F.min("timestamp_int"), 60, limit=240)
+    minutes = (F.max("timestamp_int") - F.min("timestamp_int")) / 60
     runs = vehicles.runs(
         situated,
         first_lateness=vehicles.first_lateness(),
@@ -77,8 +73,8 @@ def run_exposures(
     return (
         with_turnaround(materialize(runs))
         .dropna(subset="last_lateness")
-        .join(standstills(positions).groupBy(*RUN).agg(stood), list(RUN), "left")
-        .withColumn("stalled", features.scaled("stalled", 60, limit=240))
+        .join(standstills(in_weather).groupBy(*RUN).agg(stood), list(RUN), "left")
+        .withColumn("stalled", F.coalesce("stalled", F.lit(0)) / 60)
     )
 
 
@@ -89,7 +85,7 @@ def attribute_lateness(runs: DataFrame, routes: DataFrame) -> DataFrame:
     such as a generous timetable. `share` divides the whole among the causes that cost time.
     """
     set_off, final = F.col("first_lateness"), F.col("last_lateness")
-    runs = materialize(runs.withColumn("target", features.scaled(final - set_off, 1, limit=HOUR)))
+    runs = materialize(runs.withColumn("target", (final - set_off).cast("double")))
     inputs = [name for names in EXPOSURES.values() for name in names]
     inherited = _cost(F.least(set_off, F.coalesce("inbound", F.lit(0))))
     usual_run = runs.groupBy("route_id").agg(

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from linepulse.feeds.vehicles import RUN
 from linepulse.functions.times import before
 from linepulse.models.evaluation import report
+from linepulse.storage.folders import TableFolder
 from linepulse.storage.scratch import materialize
-from linepulse.storage.table import Table
 
 # Routes are hashed into this many features, so the model's size is fixed and no route is unknown.
 _ROUTE_FEATURES = 2**12
@@ -71,7 +71,7 @@ def classify_runs(
     # a session that has observed metrics to a task. The stored model has no summary.
     model = PipelineModel.load(model_path)
 
-    predictions = Table(spark, f"{output}/predictions")
+    predictions = TableFolder(spark, f"{output}/predictions")
     scored = with_chance(model, examples.where(~before("first_time", cut)))
     predictions.overwrite(scored.select(*RUN, outcome, "chance"))
     stored = predictions.read()

@@ -24,10 +24,9 @@ def flag(condition: Column) -> Column:
     return holds(condition).cast("double")
 
 
-def scaled(value: Column | str, unit: float, limit: float = 10.0) -> Column:
-    """The value in the unit, 0 if unknown, and held within the limit to tame outliers."""
-    ratio = F.coalesce(column(value) / unit, F.lit(0.0))
-    return F.greatest(F.least(ratio, F.lit(limit)), F.lit(-limit))
+def scaled(value: Column | str, unit: float, knee: float = 5.0) -> Column:
+    """The value in the unit, 0 if unknown. Beyond `knee` units it grows like a logarithm."""
+    return knee * F.asinh(F.coalesce(column(value) / (unit * knee), F.lit(0.0)))
 
 
 def calendar_features(time: str) -> dict[str, Column]:

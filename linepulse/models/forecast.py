@@ -22,15 +22,13 @@ from linepulse.operators.spatial import POINT
 from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.plans.weather.conditions import with_weather
 from linepulse.sources.tables import read_frames, read_table
-from linepulse.storage.scratch import materialize, materialize_with, output_folder
-from linepulse.storage.table import Table
+from linepulse.storage.folders import TableFolder
+from linepulse.storage.scratch import as_parquet, output_folder
 
 # The target is the run's first lateness from five to seven minutes later.
 HORIZON = (300, 420)
 # Seconds over which the recent trend is measured.
 SHORT_TREND, LONG_TREND = 60, 300
-# A change of more seconds than this is a faulty report, and is learned as no more than this.
-MAX_CHANGE = 600
 # The examples of one run are much alike, so a route needs several runs to earn its own effect.
 ROUTE_SHRINKAGE = 100
 
@@ -44,7 +42,7 @@ def looking_ahead(window: WindowSpec) -> dict[str, Column]:
     return {
         "target_time": F.first("timestamp_int").over(horizon),
         "actual_lateness": actual,
-        "target": features.scaled(actual - F.col("lateness"), 1, MAX_CHANGE),
+        "target": (actual - F.col("lateness")).cast("double"),
     }
 
 
@@ -62,8 +60,8 @@ def forecast_examples(
         return looking_ahead(window) | trends
 
     timed = vehicles.in_runs(positions).dropna(subset="lateness")
+    timed = with_weather(timed.drop("record"), weather_frames, *features.WEATHER_COLUMNS)
     labelled = nearby(timed, RUN, "timestamp_int", around, back=LONG_TREND, ahead=HORIZON[1])
-    labelled = materialize(labelled.dropna(subset="target_time").drop("record"))
     motion = features.motion_features()
     inputs = {
         "constant": F.lit(1.0),
@@ -75,10 +73,15 @@ def forecast_examples(
         **features.weather_features(),
         **features.mode_features(),
     }
-    described = with_mode(with_weather(labelled, weather_frames, *features.WEATHER_COLUMNS), routes)
+    described = with_mode(labelled.dropna(subset="target_time"), routes)
     return described.withColumns(inputs).select(*_LABELS, *inputs)
 
 
+def _by_time(examples: DataFrame) -> DataFrame:
+    """The examples written once and in order of time, so that each reader skips the other's part."""
+    return as_parquet(examples.sortWithinPartitions("timestamp_int"))
+
+
 def _inputs(examples: DataFrame) -> list[str]:
     return [name for name in examples.columns if name not in _LABELS]
 
@@ -110,10 +113,10 @@ def train_and_forecast(examples: DataFrame, cut: datetime, output: str) -> DataF
     The model, the forecasts and their error beside that of assuming no change go to `output`.
     """
     spark = examples.sparkSession
-    examples = materialize(examples)
+    examples = _by_time(examples)
     history = examples.where(before("target_time", cut))
     model = regression.fit(history, _inputs(examples), ROUTE_SHRINKAGE).save(f"{output}/model")
-    table = Table(spark, f"{output}/predictions")
+    table = TableFolder(spark, f"{output}/predictions")
     table.overwrite(_forecasts(model.estimate(examples.where(~before("timestamp_int", cut)))))
     figures = table.read().agg(F.count("*").alias("examples"), *_errors())
     report(spark, output, figures.first().asDict())
@@ -139,12 +142,13 @@ def backtest(examples: DataFrame, output: str) -> DataFrame:
     The weekly editions of the model and their forecasts go to `output`.
     """
     week = _week("timestamp_int")
-    examples, weeks = materialize_with(examples, F.collect_set(week))
+    examples = _by_time(examples)
+    weeks = examples.agg(F.collect_set(week)).first()[0]
     usable_from = _week("target_time") + 1
     model = regression.fit(examples, _inputs(examples), ROUTE_SHRINKAGE, usable_from, sorted(weeks))
     estimated = model.save(f"{output}/model").estimate(examples, week).dropna(subset="examples")
     day = utc_day("timestamp_int").alias("event_day")
-    table = Table(examples.sparkSession, f"{output}/predictions", ["edition"])
+    table = TableFolder(examples.sparkSession, f"{output}/predictions", ["edition"])
     table.overwrite(_forecasts(estimated, "edition", "examples", day))
     return (
         table.read()

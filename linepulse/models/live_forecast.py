@@ -15,19 +15,22 @@ from linepulse.catalog import query
 from linepulse.feeds import vehicles
 from linepulse.feeds.registers import with_mode
 from linepulse.feeds.vehicles import POSITION, RUN, SERVICE
-from linepulse.functions.times import before, local_clock, utc_day
+from linepulse.functions.times import before, epoch_micros, local_clock, utc_day
 from linepulse.functions.values import all_present
 from linepulse.models import features, regression
 from linepulse.models.evaluation import DEFAULT_CUT
 from linepulse.models.forecast import HORIZON, ROUTE_SHRINKAGE, looking_ahead
 from linepulse.models.regression import LinearModel
+from linepulse.operators.joins import measured
 from linepulse.operators.sequences import nearby
 from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.schemas import VEHICLE_TOPIC
 from linepulse.sources.tables import read_table
 from linepulse.sources.topics import StoredTopics
-from linepulse.storage.merging import FirstRecordLog, settle
-from linepulse.storage.scratch import materialize, output_folder
+from linepulse.storage.files import Location
+from linepulse.storage.folders import Update
+from linepulse.storage.merging import FirstRecordLog
+from linepulse.storage.scratch import output_folder
 from linepulse.streaming.running import LiveTable
 
 _MINUTES_A_DAY = 1440
@@ -46,8 +49,8 @@ def _inputs() -> dict[str, Column]:
     minutes = _minutes_under_way()
     return {
         "constant": F.lit(1.0),
-        "progress": features.scaled(minutes, 15, limit=4),
-        "loss_rate": features.scaled(F.col("lateness") / (minutes + 5), 10, limit=2),
+        "progress": features.scaled(minutes, 15, knee=4),
+        "loss_rate": features.scaled(F.col("lateness") / (minutes + 5), 10, knee=2),
         **features.motion_features(),
         **features.calendar_features("timestamp_int"),
         **features.mode_features(),
@@ -61,7 +64,6 @@ def train(positions: DataFrame, routes: DataFrame, cut: datetime) -> LinearModel
     labelled = nearby(history, RUN, "timestamp_int", looking_ahead, ahead=HORIZON[1])
     inputs = _inputs()
     examples = with_mode(labelled.dropna(subset="target_time"), routes).withColumns(inputs)
-    examples = materialize(examples.select("route_id", "target", *inputs))
     return regression.fit(examples, list(inputs), ROUTE_SHRINKAGE)
 
 
@@ -80,6 +82,7 @@ class LiveForecasts(LiveTable):
         since: datetime | None = None,
     ):
         super().__init__(spark, output)
+        self.results = self.table("results", "event_day", sort_by=POSITION)
         self.routes = routes
         self.since = since
         self.inputs = _inputs()
@@ -89,7 +92,7 @@ class LiveForecasts(LiveTable):
         reports = vehicles.reports(frames, *SERVICE, *features.MOTION_COLUMNS)
         return reports.where(~before("timestamp_int", self.since)) if self.since else reports
 
-    def load(self, batch: DataFrame) -> None:
+    def apply(self, update: Update, batch: DataFrame) -> None:
         # A report that cannot be forecast is logged too: it may outrank a copy that can.
         forecast = F.when(all_present(*SERVICE), F.col("lateness") + F.col("estimate"))
         scored = self.model.estimate(with_mode(batch, self.routes).withColumns(self.inputs)).select(
@@ -100,10 +103,12 @@ class LiveForecasts(LiveTable):
             forecast.alias("predicted_lateness"),
             utc_day("timestamp_int").alias("event_day"),
         )
-        FirstRecordLog(self.results, POSITION).absorb(scored)
+        FirstRecordLog(self.results).absorb(update, scored)
 
     def read(self) -> DataFrame:
-        forecasts = settle(self.results.read().dropna(subset="predicted_lateness"))
+        logged = self.results.read().dropna(subset="predicted_lateness")
+        withdrawn = logged.where("withdrawn").select(*POSITION, "record")
+        forecasts = logged.join(measured(withdrawn), withdrawn.columns, "anti")
         return forecasts.select(*POSITION, "route_id", "lateness", "predicted_lateness")
 
 
@@ -111,8 +116,14 @@ class LiveForecasts(LiveTable):
 def lateness_forecast_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
-    """Forecast lateness on the live vehicle stream with a stored model, training it if need be."""
+    """Forecast lateness on the live vehicle stream with a stored model, training it if need be.
+
+    The model and the forecasts in `output` belong to one cut; another cut needs another folder.
+    """
     output = output_folder(spark, output)
+    wanted = str(epoch_micros(cut))
+    if Location(spark, f"{output}/model/cut-micros").read_or_write(lambda: wanted) != wanted:
+        raise ValueError(f"the model in {output} was trained up to another cut than {cut}")
     routes = read_table(spark, data_dir, "transit_routes")
     model_path = f"{output}/model"
     if not LinearModel.is_stored(spark, model_path):

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from linepulse.models import least_squares
 from linepulse.operators.joins import broadcast_if_small
+from linepulse.storage.folders import TableFolder
 from linepulse.storage.scratch import materialize, small_frame
-from linepulse.storage.table import Table
 
 _WEIGHTS = "edition bigint, examples bigint, features array<string>, weights array<double>"
 
@@ -57,18 +57,18 @@ class LinearModel:
     def save(self, path: str) -> LinearModel:
         """Store the model, and return it as stored."""
         spark = self.weights.sparkSession
-        Table(spark, f"{path}/route_effects").overwrite(self.effects)
-        Table(spark, f"{path}/weights").overwrite(self.weights)
+        TableFolder(spark, f"{path}/route_effects").overwrite(self.effects)
+        TableFolder(spark, f"{path}/weights").overwrite(self.weights)
         return self.load(spark, path, self.features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> LinearModel:
-        tables = (Table(spark, f"{path}/{name}").read() for name in ("weights", "route_effects"))
+        tables = (TableFolder(spark, f"{path}/{name}").read() for name in ("weights", "route_effects"))
         return cls(features, *tables)
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
-        return Table(spark, f"{path}/weights").exists()
+        return TableFolder(spark, f"{path}/weights").exists()
 
 
 def fit(

@@ -9,8 +9,8 @@ from linepulse.catalog import query
 from linepulse.functions.times import utc_day_of
 from linepulse.schemas import ALERT_TOPIC, TRIP_TOPIC
 from linepulse.sources.tables import read_table
+from linepulse.storage.folders import TableFolder
 from linepulse.storage.scratch import output_folder
-from linepulse.storage.table import Table
 
 
 def with_kind(entities: DataFrame) -> DataFrame:
@@ -39,6 +39,6 @@ def feed_entities_strict_routing(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write trip, alert, deleted and empty entities to separate folders, and count them."""
-    table = Table(spark, f"{output_folder(spark, output)}/entities", ["kind"], gather=False)
+    table = TableFolder(spark, f"{output_folder(spark, output)}/entities", ["kind"], gather=False)
     table.overwrite(with_kind(read_table(spark, data_dir, "feed_entities")))
     return routing_report(table.read())

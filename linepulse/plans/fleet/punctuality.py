@@ -12,11 +12,11 @@ from linepulse.feeds import vehicles
 from linepulse.feeds.registers import with_mode
 from linepulse.feeds.vehicles import EARLY_BELOW, LATE_ABOVE, SERVICE
 from linepulse.functions.times import local_clock
-from linepulse.functions.values import share
 from linepulse.operators.percentiles import Distribution
 from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.sources.tables import read_frames, read_table
-from linepulse.streaming.monitors.summary import PositionSummary
+from linepulse.storage.merging import partitions_of
+from linepulse.streaming.monitors.summary import FoldedSummary, mean, tally
 
 # The levels of the roll-up, and the column that each adds to the one above it.
 LEVELS = ("network", "mode", "operator", "route")
@@ -107,7 +107,7 @@ def lateness_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return route_lateness_percentiles(stored_positions(spark, data_dir, "route_id", "lateness"))
 
 
-class RoutePunctuality(PositionSummary):
+class RoutePunctuality(FoldedSummary):
     """Early, on-time and late positions per route and day. A late report corrects its own day."""
 
     columns = ("route_id", "lateness")
@@ -117,15 +117,19 @@ class RoutePunctuality(PositionSummary):
     def assign(self, positions: DataFrame) -> DataFrame:
         return positions.dropna(subset=self.columns)
 
-    def summarize(self, assigned: DataFrame) -> DataFrame:
-        return assigned.groupBy(*self.group).agg(
-            F.count("*").alias("positions"),
-            F.count_if(F.col("lateness") < EARLY_BELOW).alias("early"),
-            F.count_if(_on_time()).alias("on_time"),
-            F.count_if(F.col("lateness") > LATE_ABOVE).alias("late"),
-            share(_on_time()).alias("on_time_share"),
-            F.avg("lateness").alias("mean_lateness"),
-        )
+    def figures(self) -> dict:
+        lateness = F.col("lateness")
+        return {
+            "positions": tally("positions", F.lit(True)),
+            "early": tally("early", lateness < EARLY_BELOW),
+            "on_time": tally("on_time", _on_time()),
+            "late": tally("late", lateness > LATE_ABOVE),
+            "on_time_share": mean("on_time_share", _on_time()),
+            "mean_lateness": mean("mean_lateness", lateness),
+        }
+
+    def logged_around(self, assigned: DataFrame) -> DataFrame:
+        return self.log.table.read(**partitions_of(assigned, self.log.table))
 
     def read(self) -> DataFrame:
         return self.results.read()

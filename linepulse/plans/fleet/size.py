@@ -14,8 +14,8 @@ from linepulse.functions.values import all_present
 from linepulse.operators.sequences import depth_changes, depth_profile
 from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.sources.tables import read_table
+from linepulse.storage.folders import TableFolder
 from linepulse.storage.scratch import output_folder
-from linepulse.storage.table import Table
 
 # HyperLogLog sketches with 2^14 registers take at most 16 KiB and err by about 0.8 %.
 SKETCH_BITS = 14
@@ -105,6 +105,6 @@ def rolling_fleet_approx(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Estimate each operator's distinct vehicles and runs per rolling week from stored sketches."""
-    table = Table(spark, f"{output_folder(spark, output)}/daily_sketches", ["event_day"])
+    table = TableFolder(spark, f"{output_folder(spark, output)}/daily_sketches", ["event_day"])
     table.replace_partitions(daily_sketches(stored_positions(spark, data_dir, *SERVICE)))
     return rolling_weeks(table.read())

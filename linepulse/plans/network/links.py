@@ -10,9 +10,10 @@ from linepulse.feeds import trips
 from linepulse.feeds.registers import with_station
 from linepulse.operators.joins import splittable
 from linepulse.operators.percentiles import Distribution
+from linepulse.operators.records import first_per_key, last_per_key
 from linepulse.sources.tables import read_frames, read_table
+from linepulse.storage.folders import TableFolder
 from linepulse.storage.scratch import materialize, output_folder
-from linepulse.storage.table import Table
 
 LINK = ["from_station", "to_station"]
 
@@ -64,9 +65,9 @@ def station_traffic(links: DataFrame) -> DataFrame:
 def station_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the directed graph of stations from observed trips; store its links and stations."""
     output = output_folder(spark, output)
-    links = Table(spark, f"{output}/links")
+    links = TableFolder(spark, f"{output}/links")
     links.overwrite(describe_links(stored_hops(spark, data_dir)))
-    Table(spark, f"{output}/stations").overwrite(station_traffic(links.read()))
+    TableFolder(spark, f"{output}/stations").overwrite(station_traffic(links.read()))
     return links.read()
 
 
@@ -94,11 +95,24 @@ def ride_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_lost_on_links(frames: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per link, the seconds by which its rides took longer than they were first announced to."""
-    calls = with_station(trips.planned_calls(frames), stops)
-    planned_ride = F.lead("planned_arrival").over(trips.call_order()) - F.col("planned_departure")
-    hops = trips.hops(calls.withColumn("planned_ride", planned_ride))
-    compared = hops.withColumn("lost", F.col("ride") - F.col("planned_ride"))
+    """Per link, the seconds by which its rides took longer than they were first announced to.
+
+    The announced ride comes from the first record that predicts both stops, so that a delay of the
+    whole trip does not count. A hop that no record shows whole is left out.
+    """
+    predictions = materialize(trips.predictions(frames))
+    calls = with_station(last_per_key(predictions, trips.CALL), stops)
+    hops = trips.hops(calls.withColumn("next_stop", F.lead("stop_id").over(trips.call_order())))
+    hop = [*trips.TRIP, "call_no", *LINK, "ride"]
+    ends = hops.select(*hop, F.posexplode(F.array("stop_id", "next_stop")).alias("end", "stop_id"))
+    signed = F.when(F.col("end") == 1, F.col("arrival_time")).otherwise(-F.col("departure_time"))
+    announced = (
+        ends.join(predictions, list(trips.CALL))
+        .groupBy(*hop, "record")
+        .agg(F.sum(signed).alias("planned_ride"), F.count("*").alias("ends"))
+        .where(F.col("ends") == 2)
+    )
+    compared = first_per_key(announced, hop).withColumn("lost", F.col("ride") - F.col("planned_ride"))
     lost = Distribution(compared, LINK, "lost")
     return lost.summarize(
         hops=lost.count(),

@@ -22,8 +22,8 @@ from linepulse.functions.values import (
 )
 from linepulse.schemas import SERVICE_ALERT, TRIP_UPDATE, WEATHER
 from linepulse.sources.tables import read_frames
+from linepulse.storage.folders import TableFolder
 from linepulse.storage.scratch import output_folder
-from linepulse.storage.table import Table
 
 
 def _why_unidentified(message: Column | None = None) -> Column:
@@ -93,7 +93,7 @@ def unusable_records(feeds: Mapping[str, DataFrame]) -> DataFrame:
 @query
 def frames_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside the unusable records of all topics, with their raw bytes and a reason."""
-    table = Table(spark, f"{output_folder(spark, output)}/quarantine", ["feed"])
+    table = TableFolder(spark, f"{output_folder(spark, output)}/quarantine", ["feed"])
     feeds = {feed: read_frames(spark, data_dir, feed) for feed in _REASONS}
     table.overwrite(unusable_records(feeds))
     value_bytes = byte_size("msg_value").alias("value_bytes")

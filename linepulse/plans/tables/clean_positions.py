@@ -1,7 +1,7 @@
 """A validated, typed and deduplicated table of positions by day, for the analyses to start from.
 
 Decoding and deduplicating the vehicle records is most of the work of any analysis of positions.
-Written into the data folder, this table saves them all that work for as long as it is current.
+Every function that takes `positions` can be given this table instead, and is spared that work.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from linepulse.functions.geo import located_point
 from linepulse.functions.times import utc_day
 from linepulse.functions.values import all_present
 from linepulse.operators.records import first_per_key, record_order
-from linepulse.sources.tables import read_frames, table_path
-from linepulse.storage.files import Location
+from linepulse.sources.tables import read_frames
+from linepulse.storage.folders import TableFolder
 from linepulse.storage.scratch import materialize, output_folder
-from linepulse.storage.table import Table
 
 _MEASURES = ("latitude", "longitude", "speed", "acceleration", "occupancy", "lateness")
 # Kept for the analyses, but not shown: the record behind a position, and the door code as sent.
@@ -58,38 +57,16 @@ def vehicle_positions_clean(
 ) -> DataFrame:
     """Validate, deduplicate and type the vehicle feed into a daily table, setting rejects aside.
 
-    Writes `<output>/positions` and `<output>/quarantine` anew.
+    Writes `<output>/positions` and `<output>/quarantine`. A rerun on the same records changes nothing.
     """
     output = output_folder(spark, output)
-    source_size = _source_size(spark, data_dir)
     positions, rejects = split_reports(read_frames(spark, data_dir, "vehicle_frames"))
-    Table(spark, f"{output}/quarantine").overwrite(rejects.hint("rebalance"))
-    table = _clean_table(spark, output)
+    TableFolder(spark, f"{output}/quarantine").overwrite(rejects.hint("rebalance"))
+    table = TableFolder(spark, f"{output}/positions", ["event_day"])
     table.overwrite(positions)
-    _source_note(table).write_text(source_size)
     return table.read().drop(*_AS_SENT)
 
 
 def stored_positions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The positions with the given columns.
-
-    They come from `<data_dir>/positions` unless it is missing or the vehicle records have changed
-    in size since it was written; then the records are decoded.
-    """
-    table = _clean_table(spark, data_dir)
-    note = _source_note(table)
-    if note.exists() and note.read_text() == _source_size(spark, data_dir):
-        return table.read().select(*POSITION, "record", *columns)
+    """The positions in the stored vehicle records, with the given columns."""
     return vehicles.positions(read_frames(spark, data_dir, "vehicle_frames"), *columns)
-
-
-def _clean_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/positions", ["event_day"])
-
-
-def _source_note(table: Table) -> Location:
-    return Location(table.spark, f"{table.path}/_source_bytes/{table.version}")
-
-
-def _source_size(spark: SparkSession, data_dir: str) -> str:
-    return str(Location(spark, table_path(data_dir, "vehicle_frames")).size())

@@ -2,64 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.catalog import query
 from linepulse.feeds import trips
 from linepulse.feeds.trips import CALL, TRIP
 from linepulse.functions.times import service_day
-from linepulse.operators.joins import broadcast_if_small
+from linepulse.operators.joins import measured
 from linepulse.operators.sequences import even_slices, running, stretches
 from linepulse.schemas import TRIP_TOPIC
 from linepulse.sources.tables import read_frames
-from linepulse.storage.merging import replace_groups
+from linepulse.storage.folders import Update
+from linepulse.storage.merging import partitions_of, replace_groups
 from linepulse.storage.scratch import cached, materialize
 from linepulse.streaming.running import LiveTable
 
 _TIMES = ("arrival_time", "departure_time")
 
-# A trip with more snapshots than this is spread over several tasks.
-HOT_TRIP_SNAPSHOTS = 10_000
 
-
-def prediction_versions(snapshots: DataFrame, hot_above: int = HOT_TRIP_SNAPSHOTS) -> DataFrame:
+def prediction_versions(snapshots: DataFrame) -> DataFrame:
     """One row per stretch of records that predict the same times for a trip's stop.
 
-    An ordinary trip goes through one window. A trip that floods the topic takes a longer way on
-    which no task sees all of it. The snapshots are read several times, so cache them.
+    No task sees all of a trip that floods the topic. Any number of copies can be published in one
+    instant, so slices go by rank, not by clock. The snapshots are read twice, so store them first.
     """
-    hot = snapshots.groupBy(*TRIP).count().where(F.col("count") > hot_above).select(*TRIP)
-    if hot.isEmpty():
-        return _versions_in_one_window(snapshots)
-    hot = broadcast_if_small(materialize(hot))
-    ordinary = _versions_in_one_window(snapshots.join(hot, list(TRIP), "anti"))
-    return ordinary.unionByName(_versions_in_slices(snapshots.join(hot, list(TRIP), "semi")))
-
-
-def _versions_in_one_window(snapshots: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*CALL).orderBy("record")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    times = F.struct(*_TIMES)
-    numbered = _predictions(snapshots.repartition(*TRIP)).withColumns(
-        {
-            "opens": ~times.eqNullSafe(F.lag(times).over(in_order)),
-            "place": F.row_number().over(in_order),
-            "past_end": F.count("*").over(whole) + 1,
-        }
-    )
-    return numbered.where("opens").select(
-        *CALL,
-        F.row_number().over(in_order).alias("version_no"),
-        *_TIMES,
-        F.col("record.msg_time").alias("valid_from"),
-        F.lead("record.msg_time").over(in_order).alias("valid_to"),
-        (F.coalesce(F.lead("place").over(in_order), "past_end") - F.col("place")).alias("records"),
-    )
-
-
-def _versions_in_slices(snapshots: DataFrame) -> DataFrame:
-    """Any number of copies can be published in one instant, so slices go by rank, not by clock."""
 
     def unchanged(last: Column, this: Column) -> Column:
         return F.struct(*(last[t] for t in _TIMES)) == F.struct(*(this[t] for t in _TIMES))
@@ -98,22 +65,18 @@ class PredictionHistory(LiveTable):
     def prepare(self, frames: DataFrame) -> DataFrame:
         return self._dated(trips.snapshots(frames).select(*TRIP, "record", "predictions"))
 
-    def load(self, batch: DataFrame) -> None:
-        log = self.snapshots
-        with cached(batch.dropDuplicates(["record"])) as fresh:
-            if not log.exists():
-                self.results.overwrite(self._dated(prediction_versions(fresh)))
-                log.append(fresh)
-                return
-            with cached(fresh.join(log.read(like=fresh), "record", "anti")) as unseen:
-                if unseen.isEmpty():
-                    return
-                stale = unseen.select(*TRIP, "service_day").distinct()
-                mentioned = broadcast_if_small(stale.select(*TRIP))
-                earlier = log.read(like=stale).join(mentioned, list(TRIP), "semi")
-                versions = prediction_versions(unseen.unionByName(earlier))
-                replace_groups(self.results, TRIP, stale, self._dated(versions))
-                log.append(unseen)
+    def apply(self, update: Update, batch: DataFrame) -> None:
+        log, fresh = self.snapshots, batch.dropDuplicates(["record"])
+        if not log.exists():
+            update.replace(self.results, self._dated(prediction_versions(update.append(log, fresh))))
+            return
+        with cached(fresh):
+            days = partitions_of(fresh, log)
+            unseen = update.append(log, fresh.join(log.read(**days), "record", "anti"))
+        if not unseen.isEmpty():
+            stale = measured(unseen.select(*TRIP).distinct())
+            whole = unseen.unionByName(log.read(**days).join(stale, list(TRIP), "semi"))
+            replace_groups(update, self.results, stale, self._dated(prediction_versions(whole)), **days)
 
     @staticmethod
     def _dated(rows: DataFrame) -> DataFrame:

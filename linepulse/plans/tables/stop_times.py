@@ -15,8 +15,8 @@ from linepulse.feeds import trips
 from linepulse.functions.times import falls_on, local_text, utc_day_of
 from linepulse.functions.values import valid_epoch
 from linepulse.sources.tables import read_frames
+from linepulse.storage.folders import TableFolder
 from linepulse.storage.scratch import output_folder
-from linepulse.storage.table import Table
 
 
 def stop_times(frames: DataFrame) -> DataFrame:
@@ -38,11 +38,14 @@ def stop_times(frames: DataFrame) -> DataFrame:
 
 
 def backfill(frames: DataFrame, path: str, days: Collection[date] = ()) -> DataFrame:
-    """Rebuild the given days, or else all that the records cover, and return the whole table."""
+    """Rebuild the given days, or else all that the records cover, and return the whole table.
+
+    A given day that has no records any more ends up empty.
+    """
     if days:
         frames = frames.where(reduce(or_, (falls_on("msg_time", day) for day in days)))
-    table = Table(frames.sparkSession, path, ["record_day"], gather=False)
-    table.replace_partitions(stop_times(frames))
+    table = TableFolder(frames.sparkSession, path, ["record_day"], gather=False)
+    table.replace_partitions(stop_times(frames), record_day=days)
     return table.read()
 
 

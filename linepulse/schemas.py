@@ -167,4 +167,19 @@ TABLES = {
         "zone_id": "string",
         "parent_station": "string",
     },
+    "timetable_trips": {
+        "trip_key": "bigint",
+        "trip_id": "string",
+        "start_date": "string",
+        "route_id": "string",
+        "direction_id": "int",
+        "start_time": "string",
+    },
+    "timetable_stop_times": {
+        "trip_key": "bigint",
+        "stop_sequence": "bigint",
+        "stop_id": "string",
+        "arrival_time": "string",
+        "departure_time": "string",
+    },
 }

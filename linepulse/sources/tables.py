@@ -11,9 +11,8 @@ from linepulse.storage.files import Location, escape_glob
 # A backlog is taken in batches of this size, so that a failure repeats only one of them.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
-# A scan gets at most one task per row group and per 4 MiB, which is much JSON to decode.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_DECODE_TASK_BYTES = 128 * 2**10
+# The session setting for input that Spark cannot split, such as one file of one row group.
+DECODE_TASKS = "spark.linepulse.decodeTasks"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,23 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_frames(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A topic's stored records, for a job that decodes all of them."""
-    return spread_lone_file(read_table(spark, data_dir, name), data_dir, name)
+    return spread_for_decoding(read_table(spark, data_dir, name))
 
 
-def spread_lone_file(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out the rows of a table that is one file which Spark cannot split over the cores.
+def spread_for_decoding(rows: DataFrame) -> DataFrame:
+    """Deal raw rows out to as many tasks as `DECODE_TASKS` asks for; by default, leave them be.
 
-    A table that is a folder is left as it is. The first two columns of every table tell its rows
-    apart well enough to hash on.
+    The first two columns of every table tell its rows apart well enough to hash on.
     """
-    source = Location(rows.sparkSession, table_path(data_dir, name))
-    if not source.is_file():
-        return rows
-    size = source.size()
-    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, size // _DECODE_TASK_BYTES)
-    if wanted < 2 or wanted < 2 * min(source.row_groups(), size // _SMALLEST_SPLIT_BYTES + 1):
-        return rows
-    return rows.repartition(wanted, *rows.columns[:2])
+    tasks = rows.sparkSession.conf.get(DECODE_TASKS, None)
+    return rows.repartition(int(tasks), *rows.columns[:2]) if tasks else rows
 
 
 def stream_table(

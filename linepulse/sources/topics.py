@@ -23,13 +23,16 @@ from linepulse.storage.scratch import small_frame
 EARLIEST = "earliest"
 LATEST = "latest"
 
+_FILE_DIGEST = "md5(_metadata.file_path)"
+
 
 @dataclass(frozen=True)
 class Subscription:
     """What a stream reads.
 
     `start` is EARLIEST, LATEST or a publication time (UTC if it has no zone). It applies to the
-    first start only; after that, saved progress decides. `max_records` limits a Kafka batch.
+    first start only; after that, saved progress decides. `max_records` limits a batch, though a
+    file is never split: one that holds more is a batch by itself.
     """
 
     topics: tuple[str, ...]
@@ -100,34 +103,46 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 
 class _FileTopics(TopicSource):
-    """Files have no offsets to seek to, so a start position becomes a filter on `msg_time`."""
+    """Topics whose unit is the file: a batch takes whole files, and the live end lies between two."""
 
     @abstractmethod
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """The records that the topic holds now."""
 
     @abstractmethod
-    def _follow(self, spark: SparkSession, topic: str) -> DataFrame:
+    def _follow(self, spark: SparkSession, topic: str, files_per_batch: int | None) -> DataFrame:
         """All of the topic's records, as a stream."""
 
     def stream(self, spark: SparkSession, subscription: Subscription, progress: str) -> DataFrame:
-        streams = [self._follow(spark, topic) for topic in subscription.topics]
-        records = reduce(DataFrame.unionByName, streams)
-        note = Location(spark, f"{progress}/start-micros")
-        start = note.read_or_write(lambda: self._start_micros(spark, subscription))
-        if not start:
-            return records
-        return records.where(F.col("msg_time") >= F.timestamp_micros(F.lit(int(start))))
-
-    def _start_micros(self, spark: SparkSession, subscription: Subscription) -> str:
-        """The earliest `msg_time` to read, or '' to read everything."""
-        if subscription.start == EARLIEST:
-            return ""
-        if isinstance(subscription.start, datetime):
-            return str(epoch_micros(subscription.start))
-        backlog = reduce(DataFrame.union, (self.read(spark, t) for t in subscription.topics))
-        live_end = backlog.agg(F.unix_micros(F.max("msg_time")) + 1).first()[0]
-        return "" if live_end is None else str(live_end)
+        def follow(topic: str) -> DataFrame:
+            note = Location(spark, f"{progress}/start-{topic}")
+            start = note.read_or_write(lambda: self._start(spark, topic, subscription.start))
+            limit = subscription.max_records and subscription.max_records / len(subscription.topics)
+            pace = self._files_holding(spark, topic, limit) if limit else None
+            return self._follow(spark, topic, pace).where(start)
+
+        return reduce(DataFrame.unionByName, map(follow, subscription.topics))
+
+    def _start(self, spark: SparkSession, topic: str, start: str | datetime) -> str:
+        """The start position as an SQL condition.
+
+        The live end rules out the files that are there now, which Spark then does not open. Whatever
+        is delivered later is read, however old its time.
+        """
+        if isinstance(start, datetime):
+            return f"msg_time >= timestamp_micros({epoch_micros(start)})"
+        if start == EARLIEST or not (backlog := self.read(spark, topic)).inputFiles():
+            return "true"
+        digests = (digest for (digest,) in backlog.selectExpr(_FILE_DIGEST).distinct().collect())
+        return f"{_FILE_DIGEST} NOT IN ({', '.join(map(repr, ['', *digests]))})"
+
+    def _files_holding(self, spark: SparkSession, topic: str, records: float) -> int:
+        """How many files like the topic's largest stay within so many records; at least one."""
+        backlog = self.read(spark, topic)
+        if len(backlog.inputFiles()) < 2:
+            return 1
+        largest = backlog.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+        return max(int(records // (largest or records)), 1)
 
 
 @dataclass(frozen=True)
@@ -135,16 +150,17 @@ class StoredTopics(_FileTopics):
     """The stored record tables, played as topics. `spread` suits a job that decodes the records."""
 
     data_dir: str
-    files_per_batch: int | None = None
     spread: bool = True
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         return tables.read_table(spark, self.data_dir, TOPIC_TABLES[topic])
 
-    def _follow(self, spark: SparkSession, topic: str) -> DataFrame:
-        name = TOPIC_TABLES[topic]
-        records = tables.stream_table(spark, self.data_dir, name, self.files_per_batch)
-        return tables.spread_lone_file(records, self.data_dir, name) if self.spread else records
+    def stream(self, spark: SparkSession, subscription: Subscription, progress: str) -> DataFrame:
+        records = super().stream(spark, subscription, progress)
+        return tables.spread_for_decoding(records) if self.spread else records
+
+    def _follow(self, spark: SparkSession, topic: str, files_per_batch: int | None) -> DataFrame:
+        return tables.stream_table(spark, self.data_dir, TOPIC_TABLES[topic], files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -157,7 +173,6 @@ class FolderTopics(_FileTopics, TopicSink):
     """
 
     root: str
-    files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, topic: str, **headers: str) -> DataFrame:
         """The records that the topic holds now, with the further columns given as name=type."""
@@ -166,8 +181,8 @@ class FolderTopics(_FileTopics, TopicSink):
             return small_frame(spark, [], schema)
         return spark.read.schema(schema).parquet(self._pattern(topic), recursiveFileLookup=True)
 
-    def _follow(self, spark: SparkSession, topic: str) -> DataFrame:
-        reader = tables.file_stream(spark, schema_of(RECORD), self.files_per_batch)
+    def _follow(self, spark: SparkSession, topic: str, files_per_batch: int | None) -> DataFrame:
+        reader = tables.file_stream(spark, schema_of(RECORD), files_per_batch)
         return reader.parquet(self._pattern(topic), recursiveFileLookup=True)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:

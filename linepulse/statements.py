@@ -21,12 +21,13 @@ def has_statement(name: str) -> bool:
     return name in _files()
 
 
-def statement(name: str) -> str:
-    """The named statement, preceded by all that it uses, as one self-contained query."""
+def statement(name: str, folder: Path | None = None) -> str:
+    """The named statement, of the library or in `folder`, and all that it uses, as one query."""
+    files = _files() | ({name: folder / f"{name}.sql"} if folder else {})
     bodies: dict[str, str] = {}
 
     def add(part: str) -> None:
-        body = _files()[part].read_text(encoding="utf-8")
+        body = files[part].read_text(encoding="utf-8")
         if body.startswith(_USES):
             uses, _, body = body.removeprefix(_USES).partition("\n")
             for used in uses.split(","):

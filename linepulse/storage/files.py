@@ -1,4 +1,4 @@
-"""Names, sizes and small text files on any file system that the session can reach."""
+"""Names and small text files on any file system that the session can reach."""
 
 from __future__ import annotations
 
@@ -33,16 +33,8 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
-    def row_groups(self) -> int:
-        """The number of row groups in this Parquet file."""
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRowGroups().size()
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match the pattern, relative to it."""
@@ -72,6 +64,7 @@ class Location:
         """Give this file or folder a name that is not taken yet."""
         if target.exists():
             raise FileExistsError(target.path)
+        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -82,7 +75,7 @@ class OwnFolder(Location):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid.uuid4().hex[:16]}"
         super().__init__(spark, f"{parent}/{self.name}")
-        self._files.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

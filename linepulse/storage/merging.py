@@ -1,37 +1,100 @@
-"""Ways to bring a batch into a stored table, touching only the partitions that the batch does."""
+"""Ways to bring a batch into a stored table, reading only what lies near the batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Collection, Sequence
+from datetime import date, timedelta
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from linepulse.operators.joins import broadcast_if_small
-from linepulse.operators.records import first_per_key
+from linepulse.functions.times import HOUR, bucket_of
+from linepulse.operators.joins import broadcast_if_small, bytes_held
+from linepulse.operators.records import first_per_key, last_per_key
+from linepulse.storage.folders import TableFolder, Update
 from linepulse.storage.scratch import cached
-from linepulse.storage.table import Table
 
+# A filter for a scan has at most this many alternatives; neighbouring hours share one if need be.
+_BOXES = 24
 
-def merge(table: Table, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+
+class Footprint:
+    """Where a batch lies, hour by hour of its column of epoch seconds `time`. False without rows.
+
+    One aggregation finds the range of each `ranged` column, the values of each `listed` partition
+    column, and the `size` in bytes. They only narrow down scans and never decide a result.
+    """
+
+    def __init__(
+        self, rows: DataFrame, time: str, ranged: Sequence[str] = (), listed: Sequence[str] = ()
+    ):
+        ranges = (F.array(F.min(name), F.max(name)).alias(name) for name in (time, *ranged))
+        values = (F.collect_set(F.struct(name)).alias(name) for name in listed)
+        by_hour = rows.groupBy(bucket_of(time, HOUR))
+        self._hours = sorted(by_hour.agg(bytes_held(rows).alias("size"), *ranges, *values).collect())
+        self._time = time
+        self.size = sum(hour.size for hour in self._hours)
+
+    def __bool__(self) -> bool:
+        return bool(self._hours)
+
+    def values(self, name: str) -> set:
+        return {value for hour in self._hours for (value,) in hour[name]}
+
+    def days(self, back: int = 0, ahead: int = 0) -> set[date]:
+        """The days from `back` seconds before any of the times to `ahead` seconds after it."""
+        ends = ((hour[self._time][0] - back, hour[self._time][1] + ahead) for hour in self._hours)
+        return {date(1970, 1, 1) + timedelta(seconds=second) for pair in ends for second in pair}
+
+    def covers(self, *names: str, during: Sequence[str] = (), back: int = 0, ahead: int = 0) -> Column:
+        """A filter that Parquet can skip by: the named columns lie within the batch's ranges.
+
+        `during` names a time, or the first and last of a span, that must come as near to one of the
+        batch's times as in `days`.
+        """
+
+        def box(hours: list[Row]) -> Column:
+            def extent(name: str) -> tuple:
+                known = [end for hour in hours for end in hour[name] if end is not None]
+                return min(known, default=None), max(known, default=None)
+
+            sides = [F.col(name).between(*extent(name)) for name in names]
+            if during:
+                first, last = extent(self._time)
+                sides += [F.col(during[0]) <= last + ahead, F.col(during[-1]) >= first - back]
+            return reduce(and_, sides)
+
+        step = len(self._hours) // _BOXES + 1
+        boxes = (box(self._hours[at : at + step]) for at in range(0, len(self._hours), step))
+        return reduce(or_, boxes, F.lit(False))
+
+
+def partitions_of(rows: DataFrame, table: TableFolder) -> dict[str, set]:
+    """The values that the rows have in each of the table's partition columns."""
+    found = rows.select(*table.partition_by).distinct().collect() if table.partition_by else []
+    return {name: {row[name] for row in found} for name in table.partition_by}
+
+
+def merge(
+    update: Update, table: TableFolder, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> None:
     """Upsert rows that are unique by key. `combine` reduces a key's old and new row to one."""
     if not table.exists():
-        table.overwrite(updates)
+        update.replace(table, rows)
         return
-    with cached(updates):
-        table.replace_partitions(combine(updates.unionByName(table.read(like=updates))))
-
+    with cached(rows):
+        update.replace(table, combine(rows.unionByName(table.read(**partitions_of(rows, table)))))
 
-def replace_groups(table: Table, keys: Sequence[str], stale: DataFrame, rows: DataFrame) -> None:
-    """Drop the stored rows of the `stale` keys and add `rows`.
 
-    `stale` holds the partition columns too, and names every partition that `rows` fall in.
-    """
+def replace_groups(
+    update: Update, table: TableFolder, stale: DataFrame, rows: DataFrame, **partitions: Collection
+) -> None:
+    """In the partitions, drop the stored rows that match a row of `stale`, and add `rows`."""
     if table.exists():
-        outdated = broadcast_if_small(stale.select(*keys))
-        rows = rows.unionByName(table.read(like=stale).join(outdated, list(keys), "anti"))
-    table.replace_partitions(rows, like=stale)
+        rows = rows.unionByName(table.read(**partitions).join(stale, stale.columns, "anti"))
+    update.replace(table, rows, **partitions)
 
 
 class FirstRecordLog:
@@ -41,46 +104,38 @@ class FirstRecordLog:
     added a second time as `withdrawn`. So rows can be picked by any column, even one in which the
     copies differ, and `settle` then leaves the true first records.
 
-    The table's first partition column must follow from the key.
+    The keys are the columns that the table is sorted by. The last is the time, whose `event_day` is
+    a partition column.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str]):
+    def __init__(self, table: TableFolder):
         self.table = table
-        self.keys = list(keys)
+        self.keys = list(table.sort_by)
 
-    def absorb(self, records: DataFrame) -> None:
-        with self.absorbing(records):
-            pass
-
-    @contextmanager
-    def absorbing(self, records: DataFrame) -> Iterator[DataFrame]:
-        """Yield the rows that the records add to the log; store them once the block has succeeded.
-
-        After a failure the same records yield the same rows again; after success they yield none.
-        """
+    def absorb(self, update: Update, records: DataFrame) -> DataFrame:
+        """Log the records, and return the rows that this adds. Records seen before add none."""
         firsts = first_per_key(records, self.keys).withColumn("withdrawn", F.lit(False))
-        started = self.table.exists()
-        with cached(firsts), cached(self._news(firsts)) if started else nullcontext(firsts) as news:
-            yield news
-            if not started or not news.isEmpty():
-                self.table.append(news)
+        if not self.table.exists():
+            return update.append(self.table, firsts)
+        with cached(firsts):
+            return update.append(self.table, self._news(firsts))
+
+    def settle(self, rows: DataFrame, *parts: str) -> DataFrame:
+        """The logged rows that are not withdrawn. `parts` tell apart rows made of one record."""
+        latest = last_per_key(rows, list({*self.keys, "record", *parts}), ["withdrawn"])
+        return latest.where(~F.col("withdrawn"))
 
     def _news(self, firsts: DataFrame) -> DataFrame:
-        stored = self.table.read(like=firsts.select(self.table.partition_by[0]))
-        rivals = stored.join(broadcast_if_small(firsts.select(*self.keys)), self.keys, "semi")
-        whole_row = F.struct(*firsts.columns)
-        held = first_per_key(rivals, self.keys).select(*self.keys, whole_row.alias("old"))
-        old, new = F.col("old"), F.col("new")
-        withdrawal = old.withField("withdrawn", F.lit(True))
+        *owner, time = self.keys
+        batch = Footprint(firsts, time, owner)
+        near = self.table.read(event_day=batch.days()).where(batch.covers(*self.keys))
+        rivals = near.join(broadcast_if_small(firsts.select(*self.keys), batch.size), self.keys, "semi")
+        whole_row, old, new = F.struct(*firsts.columns), F.col("old"), F.col("new")
         return (
             firsts.select(*self.keys, whole_row.alias("new"))
-            .join(held, self.keys, "left")
+            .unionByName(rivals.select(*self.keys, whole_row.alias("old")), allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(*(F.min_by(side, f"{side}.record").alias(side) for side in ("old", "new")))
             .where(old.isNull() | (new["record"] < old["record"]))
-            .select(F.inline(F.array_compact(F.array(new, withdrawal))))
+            .select(F.inline(F.array_compact(F.array(new, old.withField("withdrawn", F.lit(True))))))
         )
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """Those rows of a `FirstRecordLog` that have not been withdrawn."""
-    withdrawn = broadcast_if_small(rows.where("withdrawn").select("record"))
-    return rows.where(~F.col("withdrawn")).join(withdrawn, "record", "anti").drop("withdrawn")

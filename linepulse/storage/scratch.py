@@ -50,6 +50,13 @@ def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, object
     return kept, observation.get["figure"]
 
 
+def as_parquet(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for large rows of which each reader needs only some columns or times."""
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Their lineage stays, to rebuild lost parts from."""

@@ -1,4 +1,4 @@
-"""The consumers: each decodes a topic and appends flat rows to a sink. None of them shuffles."""
+"""The consumers: each decodes a topic and appends flat rows to a sink. None needs a shuffle."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.catalog import query
@@ -33,18 +32,20 @@ TAIL_START = datetime(2024, 3, 25, tzinfo=timezone.utc)
 class Consumer:
     """A subscription and the function that flattens its records.
 
-    `keep` names record columns to put in front of each row. Repeats are kept, unless
-    `skip_repeats_within` gives a delay such as '10 minutes'.
+    `keep` names record columns to put in front of each row. Repeats are kept.
     """
 
     subscription: Subscription
     flatten: Callable[[DataFrame, Sequence[str]], DataFrame]
     keep: tuple[str, ...] = ()
-    skip_repeats_within: str | None = None
 
     def starting_at(self, start: str | datetime) -> Consumer:
         return replace(self, subscription=replace(self.subscription, start=start))
 
+    def for_backlog(self) -> Consumer:
+        """The consumer that takes the whole topic, without a limit on the records of a batch."""
+        return replace(self, subscription=Subscription(self.subscription.topics))
+
     def start(
         self,
         spark: SparkSession,
@@ -58,8 +59,6 @@ class Consumer:
         The console sink is for watching a small feed: it gathers each batch in one process.
         """
         records = source.stream(spark, self.subscription, progress_folder(output))
-        if self.skip_repeats_within:
-            records = without_repeats(records, self.skip_repeats_within)
         options = {"truncate": "false"} if sink == "console" else {"path": f"{output}/rows"}
         writer = self.flatten(records, self.keep).writeStream.outputMode("append")
         return launch(writer.format(sink).options(**options), output, interval)
@@ -78,20 +77,6 @@ class Consumer:
         return self.read(spark, output)
 
 
-def without_repeats(records: DataFrame, within: str) -> DataFrame:
-    """Drop the records of a stream whose value was already published on the topic shortly before.
-
-    State is one digest per distinct value and expires with the watermark, which also drops any
-    record that is delivered more than `within` after newer ones.
-    """
-    return (
-        records.withColumn("digest", F.sha2("msg_value", 256))
-        .withWatermark("msg_time", within)
-        .dropDuplicatesWithinWatermark(["topic", "digest"])
-        .drop("digest")
-    )
-
-
 VEHICLES = Consumer(Subscription((VEHICLE_TOPIC,), LATEST), vehicles.flatten)
 TRIPS = Consumer(Subscription((TRIP_TOPIC,), EARLIEST, max_records=1000), trips.flatten)
 ALERTS = Consumer(Subscription((ALERT_TOPIC,), EARLIEST), alerts.flatten)
@@ -109,7 +94,10 @@ def vehicle_positions_stream(
 
 @query
 def trip_updates_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the trip topic into one readable row per listed stop."""
+    """Stream the trip topic into one readable row per listed stop.
+
+    A batch takes as many files as hold 1000 records at most, or a single larger one.
+    """
     return TRIPS.catch_up(spark, StoredTopics(data_dir), output)
 
 

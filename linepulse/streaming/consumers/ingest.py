@@ -1,8 +1,9 @@
-"""All four consumers as one job, and the proof that a restart neither loses nor repeats a row."""
+"""Several consumers as one job, and reports on what they have written."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 from itertools import starmap
 
@@ -10,29 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linepulse.catalog import query
 from linepulse.schemas import TOPIC_TABLES
 from linepulse.sources.tables import read_table
-from linepulse.sources.topics import EARLIEST, FolderTopics, StoredTopics, Subscription, TopicSource
-from linepulse.storage.files import Location
-from linepulse.storage.scratch import output_folder
+from linepulse.sources.topics import TopicSource
 from linepulse.streaming.consumers.flat import ALERTS, RECORD_ID, TRIPS, VEHICLES, WEATHER, Consumer
-from linepulse.streaming.running import await_all
 
 # The consumer of each feed. Rows carry the id of their record, so that they can be traced to it.
 FEEDS = {
-    TOPIC_TABLES[consumer.subscription.topics[0]]: replace(consumer, keep=RECORD_ID)
-    for consumer in (VEHICLES.starting_at(EARLIEST), TRIPS, ALERTS, WEATHER.starting_at(EARLIEST))
+    TOPIC_TABLES[consumer.subscription.topics[0]]: replace(consumer.for_backlog(), keep=RECORD_ID)
+    for consumer in (VEHICLES, TRIPS, ALERTS, WEATHER)
+}
+
+# The feeds that matter only while they are fresh, and whose consumers attach at the live end.
+LIVE_FEEDS = {
+    "vehicle_frames": replace(VEHICLES, keep=(*RECORD_ID, "msg_time")),
+    "weather_frames": replace(WEATHER, keep=(*RECORD_ID, "msg_time")),
 }
 
 
 def start_all(
-    spark: SparkSession, source: TopicSource, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    interval: str | None = None,
+    feeds: Mapping[str, Consumer] = FEEDS,
 ) -> list[StreamingQuery]:
     """Start the consumers side by side, each with its table and progress in `<output>/<feed>`."""
     return [
         consumer.start(spark, source, f"{output}/{feed}", interval)
-        for feed, consumer in FEEDS.items()
+        for feed, consumer in feeds.items()
     ]
 
 
@@ -52,42 +59,18 @@ def reconcile(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return reduce(DataFrame.unionByName, starmap(tally, FEEDS.items()))
 
 
-@dataclass(frozen=True)
-class _TwoInstalments(TopicSource):
-    """The stored tables as topics that lack the records from second `cut` on until `complete`.
-
-    Each instalment is a source of its own over the same files, so nothing is copied.
-    """
-
-    data_dir: str
-    cut: float
-    complete: bool
-
-    def stream(self, spark: SparkSession, subscription: Subscription, progress: str) -> DataFrame:
-        stored = StoredTopics(self.data_dir)
-        awaited = stored if self.complete else FolderTopics(f"{progress}/nothing-yet")
-        is_early = F.col("msg_time") < F.timestamp_seconds(F.lit(self.cut))
-        early = stored.stream(spark, subscription, progress).where(is_early)
-        return early.unionByName(awaited.stream(spark, subscription, progress).where(~is_early))
-
+def show_live_rows(spark: SparkSession, output: str, rows: int = 5) -> None:
+    """Print a few flat rows of each of the `LIVE_FEEDS`, with their values whole."""
+    for feed, consumer in LIVE_FEEDS.items():
+        consumer.read(spark, f"{output}/{feed}").show(rows, truncate=False)
 
-def _middle_second(spark: SparkSession, data_dir: str) -> float:
-    records = reduce(DataFrame.unionByName, (read_table(spark, data_dir, feed) for feed in FEEDS))
-    second = F.unix_seconds("msg_time")
-    return records.agg((F.min(second) + F.max(second)) / 2).first()[0] or 0
 
+def live_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The time and place in every record that the consumers of the `LIVE_FEEDS` have taken."""
 
-@query
-def all_feeds_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ingest all four feeds across a restart, and reconcile the tables with the records.
+    def reports(feed: str, time: str) -> DataFrame:
+        consumer = LIVE_FEEDS[feed]
+        shown = (*consumer.keep, F.col(time).alias("reported_time"), "latitude", "longitude")
+        return consumer.read(spark, f"{output}/{feed}").select(F.lit(feed).alias("feed"), *shown)
 
-    The consumers stop at the middle of the records' time span, and resume from their saved progress
-    for the rest.
-    """
-    output = output_folder(spark, output)
-    # A later run must cut where the first one did, even if the tables have grown since.
-    note = Location(spark, f"{output}/stop-second")
-    middle = float(note.read_or_write(lambda: str(_middle_second(spark, data_dir))))
-    for complete in (False, True):
-        await_all(start_all(spark, _TwoInstalments(data_dir, middle, complete), output))
-    return reconcile(spark, data_dir, output)
+    return reports("vehicle_frames", "timestamp_int").union(reports("weather_frames", "timestamp"))

@@ -11,12 +11,13 @@ from linepulse.feeds.trips import JOURNEY
 from linepulse.feeds.vehicles import POSITION, SERVICE
 from linepulse.functions.times import utc_day
 from linepulse.functions.values import all_present
-from linepulse.operators.joins import broadcast_if_small, interval_join
+from linepulse.operators.joins import interval_join, measured
 from linepulse.operators.records import last_per_key
 from linepulse.operators.sequences import nearby
 from linepulse.schemas import TRIP_TOPIC, VEHICLE_TOPIC
 from linepulse.sources.topics import StoredTopics, Subscription, TopicSource
-from linepulse.storage.merging import FirstRecordLog, settle
+from linepulse.storage.folders import Update
+from linepulse.storage.merging import FirstRecordLog, Footprint
 from linepulse.storage.scratch import cached
 from linepulse.streaming.running import LiveTable, progress_folder
 
@@ -83,9 +84,9 @@ def with_next_stop(positions: DataFrame, snapshots: DataFrame) -> DataFrame:
 class NextStops(LiveTable):
     """The next stop of every position of a run.
 
-    A batch answers its own positions, and again those earlier ones that one of its snapshots
-    reaches. There is a row per position, so answers are appended and never rewritten: each carries
-    an `edition`, and the highest one holds.
+    There is a row per position, so answers are appended and never rewritten. A position that a later
+    batch displaces, or reaches with a snapshot, is answered again in the far smaller table of
+    corrections, where the highest `edition` holds.
     """
 
     topics = (VEHICLE_TOPIC, TRIP_TOPIC)
@@ -94,8 +95,9 @@ class NextStops(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.log = FirstRecordLog(self.table("positions", "event_day"), POSITION)
-        self.snapshots = self.table("snapshots", "event_day")
+        self.log = FirstRecordLog(self.table("positions", "event_day", sort_by=POSITION))
+        self.snapshots = self.table("snapshots", "event_day", sort_by=(*JOURNEY, "published_at"))
+        self.corrections = self.table("corrections", "event_day")
 
     def subscribe(self, source: TopicSource) -> DataFrame:
         progress = progress_folder(self.output)
@@ -109,47 +111,55 @@ class NextStops(LiveTable):
         snapshots = journey_snapshots(trip_frames).select(F.struct("*").alias("snapshot"))
         return reports.unionByName(snapshots, allowMissingColumns=True)
 
-    def load(self, batch: DataFrame) -> None:
+    def apply(self, update: Update, batch: DataFrame) -> None:
         reports = batch.where(F.col("report").isNotNull()).select("report.*")
         snapshots = batch.where(F.col("snapshot").isNotNull()).select("snapshot.*")
-        with cached(batch), self.log.absorbing(reports) as news:
-            self.snapshots.append(snapshots)
-            if not self.log.table.exists():
-                self._answer(news, snapshots)
-                return
-            with cached(settle(news.unionByName(self._reached_by(snapshots)))) as due:
-                self._answer(due, self._snapshots_for(due))
+        with cached(batch):
+            news = self.log.absorb(update, reports)
+            snapshots = update.append(self.snapshots, snapshots)
+        if not self.results.exists():
+            update.append(self.results, self._answers(news, snapshots))
+            return
+        displaced = news.where("withdrawn").select(*POSITION)
+        again = news.join(displaced, list(POSITION), "semi").unionByName(self._reached_by(snapshots))
+        with cached(self.log.settle(again)) as again:
+            due = Footprint(news.unionByName(again), "timestamp_int", JOURNEY)
+            known = snapshots.unionByName(self._snapshots_for(due))
+            first_time = news.join(displaced, list(POSITION), "anti")
+            update.append(self.results, self._answers(first_time, known))
+            if not again.isEmpty():
+                edition = F.lit(self._last_edition(due) + 1)
+                update.append(self.corrections, self._answers(again, known).withColumn("edition", edition))
 
     def read(self) -> DataFrame:
-        answers = super().read()
-        if self.results.version > 1:
-            answers = last_per_key(answers, POSITION, ["edition"])
+        answers = self.results.read()
+        if self.corrections.exists():
+            corrected = last_per_key(self.corrections.read(), POSITION, ["edition"]).drop("edition")
+            standing = answers.join(measured(corrected.select(*POSITION)), list(POSITION), "anti")
+            answers = standing.unionByName(corrected)
         return answers.where("in_run").select(*POSITION, *self.answer)
 
-    def _answer(self, positions: DataFrame, snapshots: DataFrame) -> None:
-        edition = F.lit(self.results.version).alias("edition")
-        answered = with_next_stop(positions, snapshots)
-        columns = (*POSITION, edition, "in_run", *self.answer, "event_day")
-        self.results.append(answered.select(*columns))
+    def _answers(self, positions: DataFrame, snapshots: DataFrame) -> DataFrame:
+        return with_next_stop(positions, snapshots).select(*POSITION, "in_run", *self.answer, "event_day")
+
+    def _last_edition(self, due: Footprint) -> int:
+        if not self.corrections.exists():
+            return 0
+        return self.corrections.read(event_day=due.days()).agg(F.max("edition")).first()[0] or 0
 
     def _reached_by(self, snapshots: DataFrame) -> DataFrame:
         """The logged positions within the lifetime of any of the snapshots."""
-        since = F.col("published_at")
-        until = since + SNAPSHOT_LIFETIME
-        lifetimes = snapshots.select(*JOURNEY, since.alias("since"), until.alias("until"))
-        logged = self.log.table.read(like=_days(snapshots, since, until))
-        return interval_join(logged, lifetimes.distinct(), JOURNEY, "timestamp_int", "semi")
-
-    def _snapshots_for(self, positions: DataFrame) -> DataFrame:
-        """The stored snapshots of the positions' journeys, from the days that can matter."""
-        time = F.col("timestamp_int")
-        stored = self.snapshots.read(like=_days(positions, time - SNAPSHOT_LIFETIME, time))
-        journeys = broadcast_if_small(positions.select(*JOURNEY).distinct())
-        return stored.join(journeys, list(JOURNEY), "semi")
-
-
-def _days(rows: DataFrame, *times: Column) -> DataFrame:
-    return rows.select(F.explode(F.array(*map(utc_day, times))).alias("event_day"))
+        batch, since = Footprint(snapshots, "published_at", JOURNEY), F.col("published_at")
+        near = batch.covers(*JOURNEY, during=["timestamp_int"], ahead=SNAPSHOT_LIFETIME)
+        logged = self.log.table.read(event_day=batch.days(ahead=SNAPSHOT_LIFETIME)).where(near)
+        lifetime = (since.alias("since"), (since + SNAPSHOT_LIFETIME).alias("until"))
+        lifetimes = snapshots.select(*JOURNEY, *lifetime).distinct()
+        return interval_join(logged, lifetimes, JOURNEY, "timestamp_int", "semi")
+
+    def _snapshots_for(self, due: Footprint) -> DataFrame:
+        """The stored snapshots that can be in force for the positions."""
+        near = due.covers(*JOURNEY, during=["published_at"], back=SNAPSHOT_LIFETIME)
+        return self.snapshots.read(event_day=due.days(back=SNAPSHOT_LIFETIME)).where(near)
 
 
 @query

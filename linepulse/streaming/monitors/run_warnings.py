@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ from linepulse.feeds.vehicles import (
 )
 from linepulse.functions.times import service_day
 from linepulse.functions.values import holds
+from linepulse.operators.joins import broadcast_if_small
 from linepulse.operators.sequences import running, stretches
 from linepulse.sources.topics import StoredTopics
+from linepulse.storage.folders import Update
+from linepulse.storage.merging import Footprint, replace_groups
 from linepulse.streaming.monitors.summary import PositionSummary
 
 # A standstill needs a report at least every two minutes, and counts from three minutes on.
@@ -80,9 +85,11 @@ def standstills(run_positions: DataFrame) -> DataFrame:
 
 
 class RunSummary(PositionSummary):
-    """A summary by run. Its log is also divided by operating day, to find all parts of a run."""
+    """A summary that depends on the order of a run's positions, so a batch redoes its own runs.
+
+    The log is also divided by operating day, and is searched by the runs' vehicles and start times.
+    """
 
-    group = RUN
     partition_by = ("service_day",)
     log_partition_by = ("event_day", "service_day")
     shown: tuple[str, ...]
@@ -90,8 +97,22 @@ class RunSummary(PositionSummary):
     def prepare(self, frames: DataFrame) -> DataFrame:
         return self.with_service_day(super().prepare(frames))
 
-    def assign(self, positions: DataFrame) -> DataFrame:
-        return in_runs(positions)
+    @abstractmethod
+    def summarize(self, run_positions: DataFrame) -> DataFrame:
+        """The result rows of whole runs, with the run's columns."""
+
+    def revise(self, update: Update, news: DataFrame) -> None:
+        changes = in_runs(news)
+        if not self.results.exists():
+            update.replace(self.results, self.with_service_day(self.summarize(changes)))
+            return
+        ranged = (*VEHICLE, "start_time")
+        batch = Footprint(changes, "timestamp_int", ranged, ["service_day"])
+        days, stale = batch.values("service_day"), broadcast_if_small(changes.select(*RUN), batch.size)
+        logged = self.log.table.read(service_day=days).where(batch.covers(*ranged))
+        members = self.log.settle(changes.unionByName(logged.join(stale, list(RUN), "semi")))
+        rows = self.with_service_day(self.summarize(members))
+        replace_groups(update, self.results, stale, rows, service_day=days)
 
     def read(self) -> DataFrame:
         return self.results.read().select(*VEHICLE, *self.shown)
@@ -105,16 +126,16 @@ class LateEpisodes(RunSummary):
     columns = (*SERVICE, "lateness")
     shown = ("opened_at", "route_id", "closed_at", "positions", "peak_lateness")
 
-    def summarize(self, assigned: DataFrame) -> DataFrame:
-        return self.with_service_day(late_episodes(assigned))
+    def summarize(self, run_positions: DataFrame) -> DataFrame:
+        return late_episodes(run_positions)
 
 
 class Standstills(RunSummary):
     columns = (*SERVICE, "speed", "drst_status", "acceleration")
     shown = ("first_time", "route_id", "last_time", "positions", "hard_stop")
 
-    def summarize(self, assigned: DataFrame) -> DataFrame:
-        return self.with_service_day(standstills(assigned))
+    def summarize(self, run_positions: DataFrame) -> DataFrame:
+        return standstills(run_positions)
 
 
 @query

@@ -2,80 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.catalog import query
-from linepulse.feeds.vehicles import POSITION, VEHICLE
-from linepulse.functions.times import DAY, HOUR, bucket_of, utc_day
-from linepulse.operators.joins import interval_join
-from linepulse.operators.sequences import stretches
+from linepulse.feeds.vehicles import VEHICLE
+from linepulse.functions.times import bucket_of, utc_day
 from linepulse.sources.topics import StoredTopics
+from linepulse.storage.folders import Update
+from linepulse.storage.merging import Footprint, partitions_of
 from linepulse.streaming.monitors.summary import PositionSummary
 
 # Seconds of silence that end a session.
 SESSION_GAP = 600
 
-
-def duty_sessions(positions: DataFrame) -> DataFrame:
-    """Each vehicle's sessions, across routes and days, with their positions and distinct routes."""
-
-    def union_of(name: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(name)))
-
-    sessions = stretches(
-        positions,
-        VEHICLE,
-        ["timestamp_int"],
-        lambda last, this: this["timestamp_int"] - last["timestamp_int"] < SESSION_GAP,
-        route_ids=(union_of, F.array("route_id")),
-    )
-    return sessions.select(
-        *VEHICLE,
-        F.col("first.timestamp_int").alias("first_time"),
-        F.col("last.timestamp_int").alias("last_time"),
-        F.col("size").alias("positions"),
-        F.size(F.array_compact("route_ids")).cast("bigint").alias("routes"),
+_SPAN = ("first_time", "last_time")
+
+
+def _join_up(pieces: DataFrame) -> DataFrame:
+    """Sessions from pieces: spans without a gap, each with the `positions` of one `route_id`."""
+    in_order = Window.partitionBy(*VEHICLE).orderBy("first_time")
+    heard_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    extent = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    positions = F.sum("positions").alias("positions")
+    on_route = F.when(F.col("positions") > 0, F.struct("route_id", "positions"))
+    return (
+        pieces.withColumn("opens", F.col("first_time") - heard_until >= SESSION_GAP)
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .groupBy(*VEHICLE, "session", "route_id")
+        .agg(*extent, positions)
+        .groupBy(*VEHICLE, "session")
+        .agg(
+            *extent,
+            positions,
+            F.count(on_route["route_id"]).alias("routes"),
+            F.collect_list(on_route).alias("by_route"),
+        )
+        .drop("session")
+        .withColumn("last_day", utc_day("last_time"))
     )
 
 
 class DutySessions(PositionSummary):
-    """The sessions so far. A position outdates those within a gap of it, and may unite two."""
+    """The sessions so far. New positions extend or unite stored sessions, without reading the log.
+
+    No gap fits inside a span of its own length, so positions first shrink to one piece per span and
+    route. A withdrawn position differs from its successor in the route at most, and counts as -1.
+    """
 
     columns = ("route_id",)
-    group = (*VEHICLE, "first_time")
-    partition_by = ("first_day",)
-
-    def assign(self, positions: DataFrame) -> DataFrame:
-        return positions
-
-    def summarize(self, assigned: DataFrame) -> DataFrame:
-        return duty_sessions(assigned).withColumn("first_day", utc_day("first_time"))
-
-    def stale_groups(self, changes: DataFrame) -> DataFrame:
-        earliest = changes.agg(F.min("timestamp_int")).first()[0]
-        recent = self.results.read().where(F.col("last_time") > earliest - SESSION_GAP)
-        reach = recent.withColumns(
-            {
-                "since": F.col("first_time") - SESSION_GAP + 1,
-                "until": F.col("last_time") + SESSION_GAP - 1,
-            }
-        )
-        moments = changes.select(*POSITION)
-        touched = interval_join(moments, reach, VEHICLE, "timestamp_int", bucket=HOUR)
-        # A new session can begin on any day with a change; those days name no session.
-        new_days = changes.select(F.col("event_day").alias("first_day"))
-        sessions = touched.select(*self.group, "last_time", "first_day")
-        return sessions.unionByName(new_days, allowMissingColumns=True).distinct()
-
-    def logged_members(self, stale: DataFrame) -> DataFrame:
-        spans = stale.select(
-            *VEHICLE, F.col("first_time").alias("since"), F.col("last_time").alias("until")
+    partition_by = ("last_day",)
+
+    def revise(self, update: Update, news: DataFrame) -> None:
+        pieces = news.groupBy(*VEHICLE, bucket_of("timestamp_int", SESSION_GAP), "route_id").agg(
+            F.min("timestamp_int").alias("first_time"),
+            F.max("timestamp_int").alias("last_time"),
+            F.sum(F.when(F.col("withdrawn"), -1).otherwise(1)).alias("positions"),
         )
-        day_numbers = F.sequence(bucket_of("since", DAY), bucket_of("until", DAY))
-        days = F.explode(F.transform(day_numbers, lambda number: utc_day(number * DAY)))
-        logged = self.log.table.read(like=spans.select(days.alias("event_day")))
-        return interval_join(logged, spans, VEHICLE, "timestamp_int", "semi", bucket=HOUR)
+        pieces, days = pieces.select(*VEHICLE, *_SPAN, "route_id", "positions"), set()
+        if self.results.exists():
+            days = self._days_touched(Footprint(news, "timestamp_int", VEHICLE))
+            stored = self.results.read(last_day=days)
+            pieces = pieces.union(stored.select(*VEHICLE, *_SPAN, F.inline("by_route")))
+        update.replace(self.results, _join_up(pieces), last_day=days)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("by_route")
+
+    def _days_touched(self, batch: Footprint) -> set:
+        """The batch's days, and those on which a session ends that comes within a gap of it."""
+        if not batch:
+            return set()
+        earliest = str(min(batch.days(back=SESSION_GAP)))
+        stored = (name.partition("=")[2] for name in self.results.partitions())
+        recent = self.results.read(last_day=[day for day in stored if day >= earliest])
+        near = batch.covers(*VEHICLE, during=_SPAN, back=SESSION_GAP, ahead=SESSION_GAP)
+        return batch.days() | partitions_of(recent.where(near), self.results)["last_day"]
 
 
 @query

@@ -1,73 +1,103 @@
-"""A stored summary of all positions so far, revised only where a batch changes something.
+"""Stored summaries of all positions so far, revised only where a batch changes something.
 
 Reports come up to a day late, and a late copy can displace one that has been counted. A watermark
-would drop them, and without one Spark's state store would hold every position for ever. So the
-positions lie in a table by day, and each batch recomputes just the groups that it touches.
+would drop them. So the positions lie in a log by day, sorted by vehicle and time, in which a batch
+looks up its own keys. What it adds and withdraws there is then brought into the summary.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linepulse.feeds import vehicles
 from linepulse.functions.times import utc_day
-from linepulse.operators.joins import broadcast_if_small
 from linepulse.schemas import VEHICLE_TOPIC
-from linepulse.storage.merging import FirstRecordLog, replace_groups, settle
-from linepulse.storage.scratch import cached
+from linepulse.storage.folders import TableFolder, Update
+from linepulse.storage.merging import FirstRecordLog, Footprint
 from linepulse.streaming.running import LiveTable
 
 
 class PositionSummary(LiveTable):
-    """A live table that equals `summarize(assign(positions))`.
-
-    `columns` are the report columns that it needs. `group` is the unit of recomputation: the result
-    rows of a group must depend on that group's positions alone.
-    """
+    """A live table over the log of positions. `columns` are the report columns that it needs."""
 
     topics = (VEHICLE_TOPIC,)
     columns: tuple[str, ...]
-    group: tuple[str, ...]
     log_partition_by: tuple[str, ...] = ("event_day",)
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        positions = self.table("positions", *self.log_partition_by)
-        self.log = FirstRecordLog(positions, vehicles.POSITION)
+        positions = self.table("positions", *self.log_partition_by, sort_by=vehicles.POSITION)
+        self.log = FirstRecordLog(positions)
 
     @abstractmethod
-    def assign(self, positions: DataFrame) -> DataFrame:
-        """One row per position and group it counts in, with the group and partition columns."""
-
-    @abstractmethod
-    def summarize(self, assigned: DataFrame) -> DataFrame:
-        """The result rows of whole groups, with the group and partition columns."""
+    def revise(self, update: Update, news: DataFrame) -> None:
+        """Bring the log's new rows into the result. The log itself does not show them yet."""
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         reports = vehicles.reports(frames, *self.columns)
         return reports.withColumn("event_day", utc_day("timestamp_int"))
 
-    def load(self, batch: DataFrame) -> None:
-        with self.log.absorbing(batch) as news:
-            changes = self.assign(news)
-            if not self.log.table.exists():
-                self.results.overwrite(self.summarize(changes))
-            elif not news.isEmpty():
-                with cached(self.stale_groups(changes)) as stale:
-                    members = settle(changes.unionByName(self.logged_members(stale)))
-                    replace_groups(self.results, self.group, stale, self.summarize(members))
-
-    def stale_groups(self, changes: DataFrame) -> DataFrame:
-        """The groups whose stored rows the changes outdate, with their partitions."""
-        return changes.select(*dict.fromkeys(self.group + self.partition_by)).distinct()
-
-    def logged_members(self, stale: DataFrame) -> DataFrame:
-        """The assigned rows of the log that belong to the stale groups."""
-        logged = self.assign(self.log.table.read(like=self.log_partitions(stale)))
-        return logged.join(broadcast_if_small(stale.select(*self.group)), list(self.group), "semi")
-
-    def log_partitions(self, stale: DataFrame) -> DataFrame:
-        """The partitions of the log that can hold members of the stale groups."""
-        return stale
+    def apply(self, update: Update, batch: DataFrame) -> None:
+        self.revise(update, self.log.absorb(update, batch))
+
+
+class FoldedSummary(PositionSummary):
+    """A summary by `group` whose figures add up, so new positions are folded into the stored ones.
+
+    Extremes and sketches cannot be undone. A group that loses a position, which is rare, is therefore
+    counted again from the log.
+    """
+
+    group: tuple[str, ...]
+
+    @abstractmethod
+    def assign(self, positions: DataFrame) -> DataFrame:
+        """One row per position and group it counts in, with the group and partition columns."""
+
+    @abstractmethod
+    def figures(self) -> dict[str, tuple[Column, Column]]:
+        """Each figure as an aggregate over positions, and as one over rows that have the figures."""
+
+    @abstractmethod
+    def logged_around(self, assigned: DataFrame) -> DataFrame:
+        """A part of the log that holds all positions of the assigned rows' groups."""
+
+    def revise(self, update: Update, news: DataFrame) -> None:
+        self.fold(update, self.results, news)
+
+    def fold(self, update: Update, table: TableFolder, news: DataFrame) -> DataFrame:
+        """Fold the news into the table, and return all rows of the partitions that they touch."""
+        changes = self.assign(news)
+        added = self._total(changes.where(~F.col("withdrawn")))
+        if not table.exists():
+            return update.replace(table, added)
+        batch = Footprint(changes, "timestamp_int", listed=(*self.partition_by, "withdrawn"))
+        touched = {name: batch.values(name) for name in self.partition_by}
+        stored = table.read(**touched)
+        if True in batch.values("withdrawn"):
+            stored = self._without(stored, changes.where("withdrawn"))
+        return update.replace(table, self._total(stored.unionByName(added), again=True), **touched)
+
+    def _total(self, rows: DataFrame, again: bool = False) -> DataFrame:
+        figures = (forms[again].alias(name) for name, forms in self.figures().items())
+        return rows.groupBy(*dict.fromkeys(self.group + self.partition_by)).agg(*figures)
+
+    def _without(self, stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        group = list(self.group)
+        members = self.assign(self.logged_around(withdrawn)).join(withdrawn, group, "semi")
+        remaining = self.log.settle(members.unionByName(withdrawn), *group)
+        return stored.join(withdrawn, group, "anti").unionByName(self._total(remaining))
+
+
+def tally(name: str, condition: Column) -> tuple[Column, Column]:
+    """The figure `name` that counts the positions which meet the condition."""
+    return F.count_if(condition), F.sum(name)
+
+
+def mean(name: str, whole_number: Column) -> tuple[Column, Column]:
+    """The figure `name` that averages whole numbers. Rounding recovers their sum, so it never drifts."""
+    total = F.round(F.col(name) * F.col("positions"))
+    return F.avg(whole_number.cast("bigint")), F.sum(total) / F.sum("positions")

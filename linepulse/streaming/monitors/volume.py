@@ -10,7 +10,8 @@ from linepulse.functions.times import utc_day_of
 from linepulse.functions.values import byte_size
 from linepulse.schemas import TOPIC_TABLES
 from linepulse.sources.topics import StoredTopics
-from linepulse.storage.merging import replace_groups
+from linepulse.storage.folders import Update
+from linepulse.storage.merging import partitions_of, replace_groups
 from linepulse.storage.scratch import cached
 from linepulse.streaming.running import LiveTable
 
@@ -49,9 +50,10 @@ class FeedVolume(LiveTable):
             .withColumn("window_month", F.trunc(utc_day_of("window_start"), "month"))
         )
 
-    def load(self, batch: DataFrame) -> None:
+    def apply(self, update: Update, batch: DataFrame) -> None:
         with cached(batch):
-            replace_groups(self.results, ("topic", "window_start"), batch, batch)
+            stale, months = batch.select("topic", "window_start"), partitions_of(batch, self.results)
+            replace_groups(update, self.results, stale, batch, **months)
 
 
 @query

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from linepulse.catalog import query
 from linepulse.feeds.registers import with_mode
 from linepulse.feeds.vehicles import LATE_ABOVE, VEHICLE
-from linepulse.functions.times import utc_day, utc_day_of
-from linepulse.functions.values import share
+from linepulse.functions.times import utc_day_of
+from linepulse.plans.fleet.size import SKETCH_BITS
 from linepulse.sources.tables import read_table
 from linepulse.sources.topics import StoredTopics
-from linepulse.streaming.monitors.summary import PositionSummary
+from linepulse.storage.merging import Footprint
+from linepulse.streaming.monitors.summary import FoldedSummary, mean, tally
 
 
-class WindowSummary(PositionSummary):
+class WindowSummary(FoldedSummary):
     """A summary by epoch-aligned windows that last `length` seconds and start every `slide`."""
 
     partition_by = ("window_day",)
@@ -28,9 +29,10 @@ class WindowSummary(PositionSummary):
         started = positions.withColumn("window_start", window["start"])
         return started.withColumn("window_day", utc_day_of("window_start"))
 
-    def log_partitions(self, stale: DataFrame) -> DataFrame:
-        last_day = utc_day(F.unix_seconds("window_start") + self.length - 1)
-        return stale.select(F.explode(F.array("window_day", last_day)).alias("event_day"))
+    def logged_around(self, assigned: DataFrame) -> DataFrame:
+        batch, reach = Footprint(assigned, "timestamp_int"), {"back": self.length, "ahead": self.length}
+        logged = self.log.table.read(event_day=batch.days(**reach))
+        return logged.where(batch.covers(during=["timestamp_int"], **reach))
 
 
 class RouteLateness(WindowSummary):
@@ -44,17 +46,17 @@ class RouteLateness(WindowSummary):
     def assign(self, positions: DataFrame) -> DataFrame:
         return self.in_windows(positions.dropna(subset=self.columns))
 
-    def summarize(self, assigned: DataFrame) -> DataFrame:
-        return assigned.groupBy(*self.group, *self.partition_by).agg(
-            F.count("*").alias("positions"),
-            F.avg("lateness").alias("mean_lateness"),
-            F.max("lateness").alias("max_lateness"),
-            share(F.col("lateness") > LATE_ABOVE).alias("late_share"),
-        )
+    def figures(self) -> dict:
+        return {
+            "positions": tally("positions", F.lit(True)),
+            "mean_lateness": mean("mean_lateness", F.col("lateness")),
+            "max_lateness": (F.max("lateness"), F.max("max_lateness")),
+            "late_share": mean("late_share", F.col("lateness") > LATE_ABOVE),
+        }
 
 
 class ActiveFleet(WindowSummary):
-    """The vehicles of each mode that report in each quarter of an hour, counted exactly."""
+    """The vehicles of each mode that report in each quarter of an hour, counted by a sketch."""
 
     columns = ("route_id",)
     group = ("transport_mode", "window_start")
@@ -67,10 +69,16 @@ class ActiveFleet(WindowSummary):
     def assign(self, positions: DataFrame) -> DataFrame:
         return self.in_windows(with_mode(positions, self.routes))
 
-    def summarize(self, assigned: DataFrame) -> DataFrame:
-        return assigned.groupBy(*self.group, *self.partition_by).agg(
-            F.count("*").alias("positions"), F.count_distinct(*VEHICLE).alias("vehicles")
-        )
+    def figures(self) -> dict:
+        sketches = F.hll_sketch_agg(F.xxhash64(*VEHICLE), SKETCH_BITS), F.hll_union_agg("sketch")
+        return {
+            "positions": tally("positions", F.lit(True)),
+            "vehicles": tuple(map(F.hll_sketch_estimate, sketches)),
+            "sketch": sketches,
+        }
+
+    def read(self) -> DataFrame:
+        return super().read().drop("sketch")
 
 
 @query

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.catalog import query
-from linepulse.sources.topics import EARLIEST
 from linepulse.storage.scratch import output_folder
 from linepulse.streaming.consumers import flat
 from linepulse.streaming.publishers import publish
@@ -21,7 +20,7 @@ def carry(
     """Publish the captured input, consume all that was published, and return the flat rows."""
     output = output_folder(spark, output)
     topics = publisher.catch_up(spark, data_dir, f"{output}/publisher")
-    return consumer.starting_at(EARLIEST).catch_up(spark, topics, f"{output}/consumer")
+    return consumer.for_backlog().catch_up(spark, topics, f"{output}/consumer")
 
 
 @query
@@ -59,7 +58,7 @@ def trip_polls_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Carry raw GTFS-realtime responses over the trip topic to one row per listed stop."""
-    return carry(spark, data_dir, publish.FEED_POLLS, flat.TRIPS, output)
+    return carry(spark, data_dir, publish.TRIP_POLLS, flat.TRIPS, output)
 
 
 @query
@@ -67,4 +66,4 @@ def alert_polls_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Carry raw GTFS-realtime responses over the alert topic to one row per period and entity."""
-    return carry(spark, data_dir, publish.FEED_POLLS, flat.ALERTS, output)
+    return carry(spark, data_dir, publish.ALERT_POLLS, flat.ALERTS, output)

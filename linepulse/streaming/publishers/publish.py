@@ -15,7 +15,7 @@ from linepulse.catalog import query
 from linepulse.functions.json_text import decode
 from linepulse.functions.values import once
 from linepulse.schemas import ALERT_TOPIC, TRIP_TOPIC, VEHICLE_TOPIC, WEATHER_TOPIC
-from linepulse.sources.tables import spread_lone_file, stream_table
+from linepulse.sources.tables import spread_for_decoding, stream_table
 from linepulse.sources.topics import FolderTopics, TopicSink
 from linepulse.storage.scratch import output_folder
 from linepulse.streaming.publishers import messages
@@ -25,10 +25,11 @@ from linepulse.streaming.running import await_all, launch
 
 @dataclass(frozen=True)
 class Publisher:
-    """A table of captured input and the function that makes messages of its rows."""
+    """A table of captured input and the function that makes messages of it, or of one `feed`."""
 
     table: str
     to_messages: Callable[[DataFrame], DataFrame]
+    feed: str | None = None
 
     def start(
         self,
@@ -41,7 +42,9 @@ class Publisher:
         """Start following the table. Progress reports count `published` and `rejected` rows."""
         rejected = F.col("topic") == schemas.REJECT_TOPIC
         captured = stream_table(spark, data_dir, self.table)
-        outgoing = self.to_messages(spread_lone_file(captured, data_dir, self.table)).observe(
+        if self.feed:
+            captured = captured.where(F.col("feed") == self.feed)
+        outgoing = self.to_messages(spread_for_decoding(captured)).observe(
             "messages",
             F.count_if(~rejected).alias("published"),
             F.count_if(rejected).alias("rejected"),
@@ -59,6 +62,8 @@ class Publisher:
 
 
 FEED_POLLS = Publisher("feed_polls", messages.from_feed_polls)
+TRIP_POLLS = Publisher("feed_polls", messages.from_feed_polls, TRIP_TOPIC)
+ALERT_POLLS = Publisher("feed_polls", messages.from_feed_polls, ALERT_TOPIC)
 TRIPS = Publisher("feed_entities", partial(messages.from_entities, feed=TRIP_TOPIC))
 ALERTS = Publisher("feed_entities", partial(messages.from_entities, feed=ALERT_TOPIC))
 VEHICLES = Publisher("mqtt_messages", messages.from_mqtt)

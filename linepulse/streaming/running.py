@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linepulse.sources.topics import Subscription, TopicSource
+from linepulse.storage.folders import TableFolder, Update
 from linepulse.storage.scratch import output_folder, small_frame
-from linepulse.storage.table import Table
 
 
 def progress_folder(output: str) -> str:
@@ -42,7 +42,7 @@ def await_all(streams: Iterable[StreamingQuery]) -> None:
 class LiveTable(ABC):
     """A stored result that a stream keeps up to date, batch by batch.
 
-    Spark repeats the last batch after a failure, so `load` must leave the result as it is when it
+    Spark repeats the last batch after a failure, so `apply` must leave the result as it is when it
     is given the same rows again.
     """
 
@@ -55,16 +55,21 @@ class LiveTable(ABC):
         self.output = output_folder(spark, output)
         self.results = self.table("results", *self.partition_by)
 
-    def table(self, name: str, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.output}/{name}", partition_by)
+    def table(self, name: str, *partition_by: str, sort_by: Sequence[str] = ()) -> TableFolder:
+        return TableFolder(self.spark, f"{self.output}/{name}", partition_by, sort_by)
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         """The rows that `load` takes, made from topic records."""
         return frames
 
     @abstractmethod
+    def apply(self, update: Update, batch: DataFrame) -> None:
+        """Make the changes that one batch of prepared rows calls for."""
+
     def load(self, batch: DataFrame) -> None:
-        """Bring one batch of prepared rows into the result."""
+        """Bring one batch of prepared rows into all of the job's tables, or else into none."""
+        with Update(self.spark, self.output) as update:
+            self.apply(update, batch)
 
     def read(self) -> DataFrame:
         """The result as it stands."""

@@ -16,6 +16,7 @@ from linepulse.functions.times import utc_day
 from linepulse.operators.records import first_per_key
 from linepulse.schemas import VEHICLE_TOPIC, WEATHER_TOPIC
 from linepulse.sources.topics import StoredTopics
+from linepulse.storage.folders import Update
 from linepulse.storage.merging import merge
 from linepulse.streaming.running import LiveTable
 
@@ -33,8 +34,8 @@ class LatestVehicleStates(LiveTable):
     def prepare(self, frames: DataFrame) -> DataFrame:
         return vehicles.reports(frames, *self.columns).withColumns(located_point())
 
-    def load(self, batch: DataFrame) -> None:
-        merge(self.results, self._newest(batch), self._newest)
+    def apply(self, update: Update, batch: DataFrame) -> None:
+        merge(update, self.results, self._newest(batch), self._newest)
 
     def read(self) -> DataFrame:
         return self.results.read().select(*vehicles.POSITION, *self.columns)
@@ -56,8 +57,8 @@ class WeatherObservations(LiveTable):
         readings = weather.readings(frames, *self.columns)
         return readings.withColumn("event_day", utc_day("observed_at"))
 
-    def load(self, batch: DataFrame) -> None:
-        merge(self.results, self._first(batch), self._first)
+    def apply(self, update: Update, batch: DataFrame) -> None:
+        merge(update, self.results, self._first(batch), self._first)
 
     def read(self) -> DataFrame:
         first_seen = F.col("record.msg_time").alias("first_seen")

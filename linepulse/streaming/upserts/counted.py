@@ -13,7 +13,8 @@ from linepulse.functions.times import service_day, utc_day_of
 from linepulse.operators.records import last_per_key
 from linepulse.schemas import ALERT_TOPIC, TRIP_TOPIC
 from linepulse.sources.topics import StoredTopics
-from linepulse.storage.merging import merge
+from linepulse.storage.folders import Update
+from linepulse.storage.merging import Footprint, merge
 from linepulse.storage.scratch import cached
 from linepulse.streaming.running import LiveTable
 
@@ -25,7 +26,7 @@ class CountingTable(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.ledger = self.table("ledger", "record_day")
+        self.ledger = self.table("ledger", "record_day", sort_by=["published_at"])
 
     @abstractmethod
     def rows_of(self, frames: DataFrame) -> DataFrame:
@@ -36,18 +37,18 @@ class CountingTable(LiveTable):
         """Reduce rows to one per key."""
 
     def prepare(self, frames: DataFrame) -> DataFrame:
-        record_day = utc_day_of("msg_time").alias("record_day")
-        return frames.select(*_RECORD_ID, record_day, "msg_time", "msg_value")
+        dated = {"published_at": F.unix_seconds("msg_time"), "record_day": utc_day_of("msg_time")}
+        return frames.select(*_RECORD_ID, "msg_time", "msg_value").withColumns(dated)
 
-    def load(self, batch: DataFrame) -> None:
+    def apply(self, update: Update, batch: DataFrame) -> None:
         with cached(batch.dropDuplicates(_RECORD_ID)) as records:
             if self.ledger.exists():
-                records = records.join(self.ledger.read(like=records), _RECORD_ID, "anti")
-            # Each load commits to both tables. If the results are one commit ahead, this batch
-            # failed between the two and only its ledger entry is missing.
-            if self.results.version == self.ledger.version:
-                merge(self.results, self.combine(self.rows_of(records)), self.combine)
-            self.ledger.append(records.select(*_RECORD_ID, "record_day"))
+                # New records are newer than nearly all of the ledger, which is then not read.
+                times = Footprint(records, "published_at")
+                counted = self.ledger.read(record_day=times.days()).where(times.covers("published_at"))
+                records = records.join(counted, _RECORD_ID, "anti")
+            merge(update, self.results, self.combine(self.rows_of(records)), self.combine)
+            update.append(self.ledger, records.drop("msg_time", "msg_value"))
 
 
 class StopCalls(CountingTable):

@@ -42,6 +42,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "feed_entities": list(_entities(chance)),
         "feed_polls": list(_polls(chance, (None, b"", b"\x12\x00", b"\xff"))),
         "weather_polls": list(_polls(chance, (None, "", "{}", '{"name": "Kylä"}'))),
+        "timetable_trips": list(_planned_trips(chance)),
+        "timetable_stop_times": list(_stop_times(chance)),
     }
 
 
@@ -241,6 +243,38 @@ def _entities(chance):
         }
 
 
+def _planned_trips(chance):
+    dates = ("20240330", "20240331", "2024-03-31", "20241301", "20990101", "20240402")
+    for key in range(160):
+        route, _, hour = _journey(chance)
+        yield {
+            "trip_key": key,
+            "trip_id": f"trip-{key // 2}" if key else "",
+            "start_date": dates[key % 2] if key < 150 else dates[key % 6],
+            "route_id": chance.choice((route,) * 20 + ("",)),
+            "direction_id": chance.choice((0,) * 8 + (1, 2, None)),
+            "start_time": chance.choice((f"{hour}:10:00",) * 9 + (f"{hour:02}:10:59", "1:10", None)),
+        }
+
+
+def _stop_times(chance):
+    def clock(minutes):
+        text = f"{25 + minutes // 60}:{minutes % 60:02}:00"
+        return chance.choice((text,) * 12 + (None, "", f"{text} ", "25:60:00", "1:00:00"))
+
+    for key in range(-1, 158):
+        minutes = chance.randrange(30, 120)
+        for sequence in sorted(chance.sample(range(-9, 50_000), 9)):
+            minutes += chance.choice((0, 2, 2, 5))
+            yield {
+                "trip_key": key,
+                "stop_sequence": sequence,
+                "stop_id": chance.choice((*STOPS, "", None)),
+                "arrival_time": clock(minutes),
+                "departure_time": clock(minutes + chance.randrange(2)),
+            }
+
+
 def _polls(chance, bodies):
     for number in range(120):
         yield {

@@ -13,12 +13,16 @@ from linepulse.statements import statement
 
 def run_statement(data_dir, name: str) -> pa.Table:
     """The result of a library statement over the tables in a folder."""
+    return run_sql(data_dir, statement(name))
+
+
+def run_sql(data_dir, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
-        return _in_utc(connection.sql(statement(name)).to_arrow_table())
+        return _in_utc(connection.sql(sql).to_arrow_table())
 
 
 def _in_utc(table: pa.Table) -> pa.Table:

@@ -8,7 +8,6 @@ import pytest
 from linepulse import cli
 from linepulse.catalog import all_queries
 from linepulse.sources.topics import FolderTopics
-from linepulse.storage.table import Table
 from tests import build
 from tests.compare import tuples
 
@@ -44,7 +43,7 @@ def test_run_shows_or_writes_the_result(spark, run, tmp_path, capsys):
     assert "1970-01-01 00:00:02" in capsys.readouterr().out
     run("run trip_updates_backfill --data @ --output @/out --days 2024-03-12 --result @/result")
     assert tuples(spark.read.parquet(f"{tmp_path}/result"), "stop_id") == [(None,), ("a",)]
-    assert Table(spark, f"{tmp_path}/out/stop_times").exists()
+    assert spark.read.parquet(f"{tmp_path}/out/stop_times").count() == 2
 
 
 def test_a_consumer_reads_what_a_publisher_sent(spark, run, tmp_path):
@@ -81,7 +80,7 @@ def test_queries_run_on_what_was_stored_from_the_topics(spark, run, tmp_path):
 
 def test_follow_keeps_a_live_table(spark, run, tmp_path):
     run("follow active-fleet --data @ --routes @ --output @/out --once")
-    results = Table(spark, f"{tmp_path}/out/results").read()
+    results = spark.read.parquet(f"{tmp_path}/out/results")
     assert tuples(results, "transport_mode", "vehicles") == [("bus", 1)]
     run("show active-fleet --routes @ --output @/out --result @/export --format json")
     assert tuples(spark.read.json(f"{tmp_path}/export"), "positions") == [(1,)]

@@ -1,5 +1,6 @@
 """Start positions, restarts, sinks and carriers."""
 
+import re
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
@@ -58,24 +59,47 @@ def test_saved_progress_outranks_a_changed_start(spark, tmp_path):
     assert consumed(spark, flat.VEHICLES.starting_at(build.instant(99)), tmp_path) == [20, 30]
 
 
-def test_repeats_can_be_skipped_across_batches(spark, tmp_path):
-    consumer = replace(flat.VEHICLES.starting_at(EARLIEST), skip_repeats_within="1 minute")
-    add_reports(tmp_path, 10, 10, 20)
-    assert consumed(spark, consumer, tmp_path) == [10, 20]
-    add_reports(tmp_path, 20, 30)
-    assert consumed(spark, consumer, tmp_path) == [10, 20, 30]
+def test_whatever_is_delivered_after_the_start_is_consumed_however_old(spark, tmp_path):
+    add_reports(tmp_path, 90, 100)
+    assert consumed(spark, flat.VEHICLES, tmp_path) == []
+    add_reports(tmp_path, 50, 100, 101)
+    assert consumed(spark, flat.VEHICLES, tmp_path) == [50, 100, 101]
+
+
+def test_the_trip_stream_takes_a_backlog_in_batches_of_a_thousand_records_at_most(spark, tmp_path):
+    for stop in "abcde":
+        build.add_file(tmp_path, "trip_frames", build.records([build.trip((stop, 1, 2))] * 400))
+    rows = flat.trip_updates_stream(spark, str(tmp_path), f"{tmp_path}/job")
+    assert tuples(rows.groupBy("Stop ID").count()) == [(stop, 400) for stop in "abcde"]
+    assert len(list((tmp_path / "job/progress/checkpoint/commits").glob("[0-9]"))) == 3
+
+
+@pytest.fixture
+def console(spark):
+    """What the JVM prints while the test runs."""
+    printed, scala_console = spark._jvm.java.io.ByteArrayOutputStream(), spark._jvm.scala.Console.out()
+    field = spark._jvm.java.lang.Class.forName("java.io.FilterOutputStream").getDeclaredField("out")
+    field.setAccessible(True)
+    terminal = field.get(scala_console)
+    field.set(scala_console, printed)
+    yield printed
+    field.set(scala_console, terminal)
 
 
 @pytest.mark.parametrize("sink", flat.SINKS)
-def test_a_rate_limit_splits_the_backlog_into_batches_for_every_sink(spark, tmp_path, sink):
-    for stop in "abc":
+def test_every_sink_gets_whole_values_batch_by_batch(spark, tmp_path, console, sink):
+    stops = [letter * 60 for letter in "abc"]
+    for stop in stops:
         build.add_file(tmp_path, "trip_frames", build.records([build.trip((stop, 1, 2))]))
-    source, output = StoredTopics(str(tmp_path), files_per_batch=1), f"{tmp_path}/job"
-    stream = flat.TRIPS.start(spark, source, output, sink=sink)
+    consumer = replace(flat.TRIPS, subscription=Subscription((TRIP_TOPIC,), max_records=1))
+    stream = consumer.start(spark, StoredTopics(str(tmp_path)), f"{tmp_path}/job", sink=sink)
     await_all([stream])
     assert [progress.numInputRows for progress in stream.recentProgress] == [1, 1, 1]
-    if sink != "console":
-        assert tuples(flat.TRIPS.read(spark, output, sink), "Stop ID") == [("a",), ("b",), ("c",)]
+    if sink == "console":
+        found = re.findall(r"\|(\w+)\|1970-01-01 00:00:01\|1970-01-01 00:00:02\|", console.toString())
+    else:
+        found = [stop for (stop,) in tuples(consumer.read(spark, f"{tmp_path}/job", sink), "Stop ID")]
+    assert sorted(found) == stops
 
 
 def test_a_live_consumer_picks_up_deliveries_to_a_topic_that_began_empty(spark, tmp_path):
@@ -101,12 +125,12 @@ def test_one_failing_stream_stops_the_others(spark, tmp_path):
     assert not live.isActive
 
 
-def test_ingest_stops_midway_and_a_further_restart_changes_nothing(spark, awkward_dir, tmp_path):
-    first = tuples(ingest.all_feeds_ingest(spark, awkward_dir, str(tmp_path)))
-    assert tuples(ingest.all_feeds_ingest(spark, awkward_dir, str(tmp_path))) == first
-    for feed in ingest.FEEDS:
-        commits = (tmp_path / feed / "progress/checkpoint/commits").glob("[0-9]")
-        assert sorted(path.name for path in commits) == ["0", "1"]
+def test_live_consumers_attach_to_a_topic_folder_at_its_end(spark, tmp_path):
+    topics, output = FolderTopics(f"{tmp_path}/my topics"), f"{tmp_path}/job"
+    for time in (30, 20, 10):
+        topics.deliver(build.frames(spark, [build.vehicle(time)], topic=VEHICLE_TOPIC), str(time))
+        await_all(ingest.start_all(spark, topics, output, feeds=ingest.LIVE_FEEDS))
+    assert tuples(ingest.live_reports(spark, output), "reported_time") == [(10,), (20,)]
 
 
 def test_the_archive_keeps_every_byte_and_replays_by_topic_and_day(spark, awkward_dir, tmp_path):

@@ -2,16 +2,17 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import count
 
 import pytest
 
-from linepulse.feeds import trips
 from linepulse.plans.fleet.punctuality import RoutePunctuality
-from linepulse.plans.tables.history import PredictionHistory, prediction_versions
+from linepulse.plans.tables.history import PredictionHistory
 from linepulse.schemas import TOPIC_TABLES
 from linepulse.sources.tables import read_table
 from linepulse.sources.topics import StoredTopics
-from linepulse.storage.table import Table
+from linepulse.storage.files import Location
+from linepulse.streaming.monitors.missed_trips import MissedTrips
 from linepulse.streaming.monitors.next_stop import NextStops
 from linepulse.streaming.monitors.run_warnings import LateEpisodes, Standstills
 from linepulse.streaming.monitors.sessions import DutySessions
@@ -37,6 +38,7 @@ LIVE_TABLES = {
     "late_episodes_stream": LateEpisodes,
     "stalled_vehicles_stream": Standstills,
     "vehicle_next_stop_stream": NextStops,
+    "missed_trips_stream": MissedTrips,
 }
 
 # The records are in random order. The deliveries overlap, and the last one is small.
@@ -50,6 +52,8 @@ def after_deliveries(spark, kind, folder):
     options = {"output": f"{folder}/job"}
     if kind is ActiveFleet:
         options["routes"] = read_table(spark, folder, "transit_routes")
+    if kind is MissedTrips:
+        options["timetable"] = build.table(spark, "timetable_trips", tables["timetable_trips"])
     for start, end in DELIVERIES:
         for table in TOPIC_TABLES.values():
             rows = tables[table]
@@ -77,13 +81,6 @@ def test_feed_volume_counts_everything_delivered_across_restarts(spark, tmp_path
     assert_same_rows(result, run_statement(tmp_path, "feed_volume_stream"))
 
 
-@pytest.mark.parametrize("hot_above", [0, 3])
-def test_trips_that_flood_the_topic_get_the_same_history(spark, awkward_dir, hot_above):
-    snapshots = trips.snapshots(read_table(spark, awkward_dir, "trip_frames"))
-    versions = prediction_versions(snapshots, hot_above)
-    assert_same_rows(versions, run_statement(awkward_dir, "prediction_history"))
-
-
 def load(spark, table, values, **options):
     table.load(table.prepare(build.frames(spark, values, **options)))
 
@@ -96,34 +93,44 @@ def load(spark, table, values, **options):
         (DutySessions, [build.vehicle(NOON), build.vehicle(NOON - 60)], "positions"),
     ],
 )
-def test_a_failure_between_two_commits_counts_nothing_twice(
-    spark, monkeypatch, kind, values, column
+@pytest.mark.parametrize("failing_move", [1, 3])
+def test_a_failure_while_files_are_moved_counts_nothing_twice(
+    spark, monkeypatch, kind, values, column, failing_move
 ):
-    def lose_executor(*_):
-        raise ConnectionError
+    """The first move makes the update count; the third comes when it is half done."""
+    move_to = Location.move_to
+
+    def move_or_fail(source, target):
+        if next(moves) == failing_move:
+            raise ConnectionError
+        move_to(source, target)
 
     table = kind(spark)
     for offset, value in enumerate(values):
+        moves = count(1)
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-            patch.setattr(Table, "append", lose_executor)
+            patch.setattr(Location, "move_to", move_or_fail)
             load(spark, table, [value], first_offset=offset)
         load(spark, table, [value], first_offset=offset)
     load(spark, table, values[:1])
     assert tuples(table.read(), column) == [(2,)]
 
 
-def test_a_load_rewrites_only_the_days_that_it_touches(spark):
-    table = RoutePunctuality(spark)
+def test_a_load_rewrites_only_the_days_that_it_touches(spark, tmp_path):
+    def files():
+        return set(tmp_path.glob("results/*/*.parquet"))
+
+    table = RoutePunctuality(spark, str(tmp_path))
     load(spark, table, [build.vehicle(NOON, dl=0), build.vehicle(NOON + 86_400, dl=0)])
-    first = table.results.revisions()
+    first = files()
     late_report = [build.vehicle(NOON + 1, dl=-200)]
     load(spark, table, late_report, first_offset=2)
-    second = table.results.revisions()
-    assert [day for day in first if first[day] != second[day]] == ["event_day=2024-03-12"]
+    second = files()
+    assert {path.parent.name for path in first ^ second} == {"event_day=2024-03-12"}
 
     load(spark, table, late_report, first_offset=2)
-    assert table.results.revisions() == second
-    assert tuples(table.read(), "event_day", "on_time", "late") == [
+    assert files() == second
+    assert tuples(spark.read.parquet(table.results.path), "event_day", "on_time", "late") == [
         (date(2024, 3, 12), 1, 1),
         (date(2024, 3, 13), 1, 0),
     ]
@@ -145,6 +152,20 @@ def test_a_late_position_unites_two_sessions_across_midnight(spark):
     assert tuples(table.read()) == [(1, 7, midnight - 599, midnight + 599, 3, 2)]
 
 
+def test_a_missed_trip_is_warned_of_after_its_deadline_until_a_late_record_disproves_it(spark):
+    trip = {"trip_id": "t", "start_date": "20240312", "route_id": "B1", "start_time": "14:00:00"}
+    table = MissedTrips(spark, build.table(spark, "timetable_trips", [{**trip, "direction_id": 0}]))
+    steps = [
+        (build.vehicle(NOON + 300, oday=None), []),
+        (build.vehicle(NOON + 301, oday=None), [(None, "missing")]),
+        (build.vehicle(NOON + 302), [(NOON + 302, "seen_late")]),
+        (build.vehicle(NOON + 300, veh=8), []),
+    ]
+    for offset, (report, warnings) in enumerate(steps):
+        load(spark, table, [report], first_offset=offset)
+        assert tuples(table.read(), "first_seen", "status") == warnings
+
+
 def test_a_running_stream_shows_a_warning_open_and_then_close(spark, tmp_path):
     table = LateEpisodes(spark)
     stream = table.start(StoredTopics(build.write_tables(tmp_path)), interval="0 seconds")

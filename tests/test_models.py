@@ -251,6 +251,12 @@ def test_live_forecasts_do_not_depend_on_the_batches(
     assert_same_rows(in_batches, LiveForecasts(spark, routes, f"{trained}/model", trained).read())
 
 
+def test_a_stored_model_is_not_used_with_another_cut(spark, on_awkward, awkward_dir, output):
+    trained = f"{output}/awkward/lateness_forecast_stream"
+    with pytest.raises(ValueError, match="another cut"):
+        lateness_forecast_stream(spark, awkward_dir, trained, cut=build.instant(CUT - WEEK))
+
+
 def test_regression_recovers_weights_and_route_effects_per_edition(spark):
     slopes = np.random.default_rng(1).normal(size=4000)
     rows = [

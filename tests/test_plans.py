@@ -1,15 +1,13 @@
 """Properties of the physical plans on which the jobs' behaviour at scale depends."""
 
-import random
 import re
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from linepulse.catalog import all_queries
 from linepulse.feeds import vehicles
-from linepulse.sources.tables import read_frames, read_table
+from linepulse.sources.tables import DECODE_TASKS, read_frames
 from tests import build
 
 QUERIES = all_queries()
@@ -22,7 +20,7 @@ FLAT_TABLES = {
     "combined_feed": 2,
 }
 
-# Analyses that form a single plan, and the number of topics that each reads.
+# The number of topics that each analysis reads in its final plan; none if it has stored its input.
 ANALYSES = {
     "alert_affected_calls": 2,
     "alert_lateness_impact": 2,
@@ -33,7 +31,8 @@ ANALYSES = {
     "gps_jumps": 1,
     "lateness_by_weather": 2,
     "layover_carryover": 1,
-    "link_delay_buildup": 1,
+    "link_delay_buildup": 0,
+    "observed_stop_visits": 1,
     "peak_fleet_in_service": 1,
     "position_nearest_stop": 1,
     "prediction_accuracy": 1,
@@ -65,8 +64,11 @@ def scans_of_values(plan):
 
 
 @pytest.mark.parametrize("name", FLAT_TABLES)
-def test_flattening_is_one_pass_without_a_shuffle_or_python(spark, awkward_dir, final_plan, name):
-    plan = final_plan(QUERIES[name](spark, awkward_dir))
+@pytest.mark.parametrize("lone_files", [False, True])
+def test_flattening_is_one_pass_without_a_shuffle_or_python(
+    spark, awkward_dir, data_root, final_plan, name, lone_files
+):
+    plan = final_plan(QUERIES[name](spark, f"{data_root}/sf0.01" if lone_files else awkward_dir))
     assert scans_of_values(plan) == FLAT_TABLES[name]
     assert not re.search("Exchange|Python", plan)
     assert sum("from_json" in operator for operator in plan.splitlines()) == 1
@@ -102,13 +104,8 @@ def test_a_range_of_publication_times_reaches_the_scan(spark, data_root, final_p
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(msg_time", final_plan(recent))
 
 
-@pytest.mark.parametrize("row_groups", [1, 64])
-def test_a_lone_file_is_dealt_out_only_if_its_scan_cannot_be_split(spark, tmp_path, row_groups):
-    cores, chance = spark.sparkContext.defaultParallelism, random.Random(1)
-    values = [chance.randbytes(cores * 2**16) for _ in range(64)]
-    path = tmp_path / "trip_frames.parquet"
-    pq.write_table(build.frames(spark, values).toArrow(), path, row_group_size=64 // row_groups)
-    frames = read_frames(spark, str(tmp_path), "trip_frames")
-    assert frames.select(F.spark_partition_id()).distinct().count() >= min(cores, 32) / 2
-    is_plain_scan = frames.sameSemantics(read_table(spark, str(tmp_path), "trip_frames"))
-    assert is_plain_scan == (row_groups > 1 or cores == 1)
+def test_raw_records_are_dealt_out_only_on_request(spark, data_root):
+    session = spark.newSession()
+    session.conf.set(DECODE_TASKS, "5")
+    frames = read_frames(session, f"{data_root}/sf0.01", "trip_frames")
+    assert frames.select(F.spark_partition_id()).distinct().count() == 5

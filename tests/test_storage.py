@@ -7,23 +7,22 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from linepulse.catalog import all_queries
+from linepulse.plans.fleet.runs import door_dwell
 from linepulse.plans.network.links import station_links
 from linepulse.plans.quality.quarantine import frames_quarantine
 from linepulse.plans.tables.clean_positions import stored_positions, vehicle_positions_clean
 from linepulse.plans.tables.stop_times import backfill
 from linepulse.sources.tables import read_table
 from linepulse.storage.files import Location
+from linepulse.storage.folders import TableFolder, Update
 from linepulse.storage.scratch import materialize, shared_folder, small_frame
-from linepulse.storage.table import Table
 from tests import build
-from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, run_statement, tuples
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, f"{tmp_path}/table", ["part"], compact_after=3)
+    return TableFolder(spark, f"{tmp_path}/table", ["part"])
 
 
 @pytest.fixture
@@ -31,55 +30,41 @@ def rows(spark):
     return lambda *pairs: small_frame(spark, pairs, "part int, value string")
 
 
-def test_replacing_partitions_leaves_the_others(table, rows):
+def test_replacing_partitions_leaves_the_others(spark, table, rows):
     table.overwrite(rows((1, "a"), (2, "b"), (3, "c"), (None, "d")))
-    table.replace_partitions(rows((1, "new")), like=rows((1, ""), (None, "")))
-    assert tuples(table.read()) == [(1, "new"), (2, "b"), (3, "c")]
-    assert tuples(table.read(like=rows((2, "")))) == [(2, "b")]
-    assert len(table.read(like=rows((2, ""))).inputFiles()) == 1
-    assert tuples(table.read(like=rows((9, "")))) == []
+    table.replace_partitions(rows((1, "new")), part=[1, None])
+    assert tuples(spark.read.parquet(table.path), "part", "value") == [(1, "new"), (2, "b"), (3, "c")]
+    assert tuples(table.read(part=[2])) == [(2, "b")]
+    assert len(table.read(part=[2]).inputFiles()) == 1
+    assert tuples(table.read(part=[9, None])) == []
 
 
-def test_a_failed_write_changes_nothing(table, rows):
+def test_a_failed_update_changes_no_table(spark, table, rows, tmp_path):
     table.overwrite(rows((1, "a")))
     failing = table.read().withColumn("value", F.raise_error("value").cast("string"))
-    with pytest.raises(PySparkException):
-        table.overwrite(failing)
-    assert (table.version, tuples(table.read())) == (1, [(1, "a")])
+    with pytest.raises(PySparkException), Update(spark, str(tmp_path)) as update:
+        update.append(table, rows((1, "b")))
+        update.replace(TableFolder(spark, f"{tmp_path}/other"), failing)
+    assert tuples(table.read()) == [(1, "a")]
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
 
 
-def test_a_reader_keeps_its_view_while_the_table_is_rewritten_from_itself(table, rows):
+def test_a_table_can_be_rewritten_from_itself_and_be_emptied(table, rows):
+    assert not table.exists()
     table.overwrite(rows((1, "a")))
-    earlier = table.read()
-    table.overwrite(earlier.withColumn("value", F.upper("value")))
-    assert (tuples(earlier), tuples(table.read())) == ([(1, "a")], [(1, "A")])
-
-
-def test_appends_are_compacted(table, rows):
-    for count, value in enumerate("abcdefg", start=1):
-        table.append(rows((1, value)))
-        assert table.version == count
-        assert len(table.revisions()["part=1"]) <= 3
-    assert tuples(table.read()) == [(1, value) for value in "abcdefg"]
+    table.overwrite(table.read().withColumn("value", F.upper("value")))
+    assert tuples(table.read()) == [(1, "A")]
+    table.overwrite(rows())
+    assert (table.read().columns, tuples(table.read())) == (["part", "value"], [])
 
 
-def test_a_writer_removes_only_its_own_revisions_once_nothing_uses_them(spark, table, rows):
-    def on_disk():
-        return sorted(name.split("-")[0] for name in Location(spark, table.path).glob("revision=*"))
-
-    table.overwrite(rows((1, "by another writer")))
-    hasty = Table(spark, table.path, ["part"], grace=0)
-    hasty.overwrite(rows((1, "a"), (2, "b")))
-    hasty.replace_partitions(rows((1, "c")))
-    hasty.replace_partitions(rows((1, "d")))
-    assert on_disk() == ["revision=v1", "revision=v2", "revision=v4"]
-    assert tuples(table.read()) == [(1, "d"), (2, "b")]
-
-
-def test_an_unwritten_table_cannot_be_read(table):
-    assert not table.exists()
-    with pytest.raises(FileNotFoundError):
-        table.read()
+def test_files_of_an_earlier_run_are_set_aside_and_only_own_ones_removed(spark, table, rows, tmp_path):
+    rows((1, "by another writer")).write.partitionBy("part").parquet(table.path)
+    for value in "abc":
+        table.overwrite(rows((1, value)))
+    [replaced] = tmp_path.glob("_*")
+    assert tuples(spark.read.parquet(f"{replaced}/old/table"), "value") == [("by another writer",)]
+    assert tuples(spark.read.parquet(table.path), "value") == [("c",)]
 
 
 def test_a_text_file_is_never_overwritten(spark, tmp_path):
@@ -116,68 +101,52 @@ def test_backfilling_a_day_replaces_that_day_only(spark, tmp_path):
         times = [build.NOON, build.NOON + 43_200]
         return build.frames(spark, [build.trip((stop, 1, 2))] * 2, times=times)
 
-    backfill(two_days("old"), str(tmp_path))
-    rebuilt = backfill(two_days("new"), str(tmp_path), days=[date(2024, 3, 13)])
+    backfill(two_days("old"), f"{tmp_path}/table")
+    rebuilt = backfill(two_days("new"), f"{tmp_path}/table", days=[date(2024, 3, 13)])
     assert tuples(rebuilt, "record_day", "stop_id") == [
         (date(2024, 3, 12), "old"),
         (date(2024, 3, 13), "new"),
     ]
 
 
+def test_a_backfilled_day_without_records_ends_up_empty(spark, tmp_path):
+    backfill(build.frames(spark, [build.trip(("a", 1, 2))]), f"{tmp_path}/table")
+    assert tuples(backfill(build.frames(spark, []), f"{tmp_path}/table", [date(2024, 3, 12)])) == []
+
+
 def test_clean_positions_account_for_every_record_and_survive_a_rerun(spark, awkward_dir, tmp_path):
-    quarantine = Table(spark, f"{tmp_path}/quarantine")
     positions = vehicle_positions_clean(spark, awkward_dir, str(tmp_path))
-    rejects = quarantine.read()
+    rejects = spark.read.parquet(f"{tmp_path}/quarantine")
     frames = read_table(spark, awkward_dir, "vehicle_frames")
     assert positions.agg(F.sum("copies")).first()[0] + rejects.count() == frames.count()
     assert rejects.exceptAll(frames.select(*rejects.columns)).isEmpty()
 
+    files = set(tmp_path.rglob("*"))
     assert_same_rows(vehicle_positions_clean(spark, awkward_dir, str(tmp_path)), positions)
-    assert_same_rows(quarantine.read(), rejects)
-
-
-@pytest.fixture(scope="module")
-def cleaned_dir(spark, tmp_path_factory):
-    """The awkward tables with their clean positions beside them."""
-    data_dir = build.write_tables(tmp_path_factory.mktemp("cleaned"), **awkward_tables())
-    vehicle_positions_clean(spark, data_dir, output=data_dir)
-    return data_dir
+    assert set(tmp_path.rglob("*")) == files
 
+    from_table = door_dwell(spark.read.parquet(f"{tmp_path}/positions"))
+    assert_same_rows(from_table, run_statement(awkward_dir, "door_dwell_by_route"))
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "door_dwell_by_route",
-        "occupancy_by_route_hour",
-        "run_summaries",
-        "speed_grid",
-        "vehicle_feed_latency",
-        "vehicle_weather_asof",
-    ],
-)
-def test_analyses_give_the_same_from_the_clean_table(spark, cleaned_dir, name):
-    result = all_queries()[name](spark, cleaned_dir)
-    assert not any("vehicle_frames" in path for path in result.inputFiles())
-    assert_same_rows(result, run_statement(cleaned_dir, name))
 
+def test_analyses_read_the_records_even_beside_a_clean_table(spark, tmp_path):
+    def data_with(delay):
+        reports = build.records([build.vehicle(dl=delay)])
+        return build.write_tables(tmp_path / str(delay), vehicle_frames=reports)
 
-def test_a_clean_table_is_passed_over_once_more_records_have_come(spark, tmp_path):
-    data_dir = build.write_tables(tmp_path, vehicle_frames=build.records([build.vehicle(1)]))
-    vehicle_positions_clean(spark, data_dir, output=data_dir)
-    build.add_file(data_dir, "vehicle_frames", build.records([build.vehicle(2)], first_offset=1))
-    assert tuples(stored_positions(spark, data_dir), "timestamp_int") == [(1,), (2,)]
+    corrected = data_with(-900)
+    vehicle_positions_clean(spark, data_with(-100), output=corrected)
+    assert tuples(stored_positions(spark, corrected, "lateness"), "lateness") == [(900,)]
 
 
 def test_the_quarantine_holds_whole_records_by_feed(spark, awkward_dir, tmp_path):
     frames_quarantine(spark, awkward_dir, str(tmp_path))
-    quarantine = Table(spark, f"{tmp_path}/quarantine")
-    assert "feed=trip_frames" in quarantine.revisions()
     frames = read_table(spark, awkward_dir, "trip_frames")
-    held = quarantine.read().where("feed = 'trip_frames'").select(*frames.columns)
+    held = spark.read.parquet(f"{tmp_path}/quarantine/feed=trip_frames").select(*frames.columns)
     assert held.exceptAll(frames).isEmpty()
 
 
 def test_the_stations_table_lists_both_ends_of_every_link(spark, awkward_dir, tmp_path):
     links = tuples(station_links(spark, awkward_dir, str(tmp_path)), "from_station", "to_station")
-    stations = tuples(Table(spark, f"{tmp_path}/stations").read(), "station_id")
+    stations = tuples(spark.read.parquet(f"{tmp_path}/stations"), "station_id")
     assert stations == sorted({(station,) for link in links for station in link})
