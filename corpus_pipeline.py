@@ -1,8 +1,8 @@
 """From raw documents to a deduplicated, mixed and tokenized training corpus.
 
-Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
-last return the columns of `docs`, whatever further ones it has. Texts of any length count whole, a
-null text counts as empty, and no rows give no rows.
+Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but
+the last return the columns of `docs`, whatever further ones it has. Texts of any length count
+whole, a null text counts as empty, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, repeated or without an id too: its token ids, and digests of the round trip."""
+    """For every row, repeated or without an id too: its token ids and round-trip digests."""
     return queries.round_trip(docs, queries.multilingual_vocabulary())
 
 

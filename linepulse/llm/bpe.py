@@ -2,13 +2,13 @@
 
 1. Texts are exploded into pre-tokens ("words") in blocks of documents. A block lists each of its
    words once, and notes for every position which of them stands there.
-2. The listed words are shuffled by their hash, so that all copies of a word meet in one bucket. As a
-   word leaves a block only once, the commonest weighs no more than any other.
+2. The listed words are shuffled by their hash, so that all copies of a word meet in one bucket.
+   As a word leaves a block only once, the commonest weighs no more than any other.
 3. A bucket encodes its distinct words and joins the ids onto the words that it was sent.
 4. The ids are joined back to their blocks and put together by position.
 
-What one block and one bucket exchange travels as one compressed parcel, which takes a fifth of the
-space of a row per word. The positions never travel: the blocks are stored bucketed for step 4.
+What one block and one bucket exchange travels as one compressed parcel, which takes far less
+space than a row per word. The positions never travel: the blocks are stored bucketed for step 4.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ _END_OF_WORD, _END_OF_IDS = b"\xff", -1
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers of four bytes as all their first bytes, then all their second: that compresses well."""
+    """Four-byte numbers as all their first bytes, then all their second: that compresses well."""
     return numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
@@ -60,7 +60,8 @@ def _unpack(packed: pa.BinaryScalar, start: int = 0, end: int | None = None) ->
 def _listed(words: list[bytes], numbers: np.ndarray) -> tuple:
     """`n_words`, `words`, `places` and `slots`, from the number of the word at each position."""
     by_hash, by_frequency = np.argsort(hashes(words)), np.argsort(-np.bincount(numbers))
-    places, slots = np.argsort(by_hash)[by_frequency], np.argsort(by_frequency).astype("<u4")[numbers]
+    places = np.argsort(by_hash)[by_frequency]
+    slots = np.argsort(by_frequency).astype("<u4")[numbers]
     return len(words), [words[number] for number in by_hash.tolist()], _pack(places), _pack(slots)
 
 
@@ -133,7 +134,7 @@ def _token_table(vocabulary: Vocabulary) -> pa.RecordBatch:
 
 
 def _join_bytes(ids: pa.ListArray, tokens: pa.RecordBatch) -> pa.Array:
-    """Explode the lists, hash-join the ids with the token table, and concatenate each list's bytes."""
+    """Explode the lists, hash-join the ids with the token table, and concatenate the bytes."""
     matches = pc.index_in(ids.flatten(), value_set=tokens["id"])
     pieces = tokens["bytes"].take(matches).fill_null("\N{REPLACEMENT CHARACTER}".encode())
     ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
@@ -147,12 +148,14 @@ def encode(
 
     `and_decode` adds what `decode` would, without sending the ids to Python a second time.
 
-    There are no special tokens. A null or empty text has no ids, a null id is passed on, and no rows
-    give no rows. A block ends with the text that fills `block_chars`; that changes no result.
+    There are no special tokens. A null or empty text has no ids, a null id is passed on, and no
+    rows give no rows. A block ends with the text that fills `block_chars`; that changes no result.
     """
     spark, tasks = docs.sparkSession, shuffle_partitions(docs.sparkSession)
     split = partial(_split_into_blocks, word_splitter(vocabulary.pattern), block_chars)
-    table = BucketedTable(spark, output_folder(spark, None), f"block long, {_BLOCK}", "block", tasks)
+    table = BucketedTable(
+        spark, output_folder(spark, None), f"block long, {_BLOCK}", "block", tasks
+    )
     unnumbered = map_rows(texts(docs), split, _BLOCK, rows_per_batch=1)
     table.append(unnumbered.withColumn("block", F.monotonically_increasing_id()))
     blocks = table.read()
@@ -163,7 +166,8 @@ def encode(
     sent = blocks.select("block", "words").mapInArrow(send, parcel)
     arrived = sent.repartition(tasks, "bucket").sortWithinPartitions("bucket")
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "parcel")))["parcel"].alias("parcels")
-    returned = map_rows(arrived, partial(_answer_with_ids, vocabulary), parcel).groupBy("block").agg(in_order)
+    answers = map_rows(arrived, partial(_answer_with_ids, vocabulary), parcel)
+    returned = answers.groupBy("block").agg(in_order)
     answered = blocks.join(returned.hint("merge"), "block", "left").select(
         "doc_ids", "ends", "places", "slots", "parcels"
     )

@@ -26,7 +26,7 @@ _SLACK = 1e-9
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as rows, each scaled by a power of two so that squares cannot overflow."""
+    """Vectors of one length as rows, scaled by powers of two so that squares cannot overflow."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
@@ -55,12 +55,17 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
             total += units.T @ units
         yield pa.record_batch({"cell": np.arange(total.size), "moment": total.ravel()})
 
-    parts = vectors.where(length == size).select("vector").mapInArrow(moments, "cell long, moment double")
+    parts = vectors.where(length == size).select("vector").mapInArrow(
+        moments, "cell long, moment double"
+    )
     cells = parts.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow().sort_by("cell")
-    return np.linalg.eigh(cells["moment"].to_numpy().reshape(size, size)).eigenvectors[:, ::-1].copy()
+    weakest_first = np.linalg.eigh(cells["moment"].to_numpy().reshape(size, size)).eigenvectors
+    return weakest_first[:, ::-1].copy()
 
 
-def surviving_pairs(left: np.ndarray, right: np.ndarray, open_pairs: np.ndarray, threshold: float) -> linkage.Pairs:
+def surviving_pairs(
+    left: np.ndarray, right: np.ndarray, open_pairs: np.ndarray, threshold: float
+) -> linkage.Pairs:
     """Those `open_pairs` of two sets of unit vectors whose cosine may reach the threshold.
 
     After each step, rows and columns without an open pair leave the tile.
@@ -70,10 +75,13 @@ def surviving_pairs(left: np.ndarray, right: np.ndarray, open_pairs: np.ndarray,
     for start in range(0, left.shape[1], _DIMENSIONS_PER_STEP):
         end = start + _DIMENSIONS_PER_STEP
         summed += left[rows, start:end] @ right[columns, start:end].T
-        suffixes = (np.linalg.norm(side, axis=1) for side in (left[rows, end:], right[columns, end:]))
+        suffixes = (
+            np.linalg.norm(side, axis=1) for side in (left[rows, end:], right[columns, end:])
+        )
         open_pairs = open_pairs & (summed + np.outer(*suffixes) >= threshold - _SLACK)
         open_rows, open_columns = open_pairs.any(axis=1), open_pairs.any(axis=0)
-        rows, columns, rest = rows[open_rows], columns[open_columns], np.ix_(open_rows, open_columns)
+        rows, columns = rows[open_rows], columns[open_columns]
+        rest = np.ix_(open_rows, open_columns)
         summed, open_pairs = summed[rest], open_pairs[rest]
         if not len(rows):
             break
@@ -82,7 +90,8 @@ def surviving_pairs(left: np.ndarray, right: np.ndarray, open_pairs: np.ndarray,
 
 
 def _cosines(matrix: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    (rows, row), (columns, column) = (np.unique(side, return_inverse=True) for side in (first, second))
+    rows, row = np.unique(first, return_inverse=True)
+    columns, column = np.unique(second, return_inverse=True)
     norms = np.linalg.norm(matrix, axis=1)
     return (matrix[rows] @ matrix[columns].T)[row, column] / (norms[first] * norms[second])
 
@@ -123,24 +132,28 @@ def _in_slabs(nodes: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame
     return visits.withColumn("at_home", F.col("slab") == home).drop("home")
 
 
-def link_embeddings(embeddings: DataFrame, threshold: float = 0.98, shard_vectors: int = 1_024) -> DataFrame:
+def link_embeddings(
+    embeddings: DataFrame, threshold: float = 0.98, shard_vectors: int = 1_024
+) -> DataFrame:
     """Link the rows of one `label` whose `embedding`s have a cosine of `threshold` or more.
 
     Returns per vector `vec_id`, `n_links` (the other vectors linked directly), `component_id` (the
     least id that links reach) and `kept` (it is that least id). The deciding cosine is taken from
-    the given vectors in double precision, and no link is missed. A task compares two shards of about
-    `shard_vectors` at a time; that does not change the result.
+    the given vectors in double precision, and no link is missed. A task compares two shards of
+    about `shard_vectors` at a time; that does not change the result.
 
-    A row links with nothing if its label is null, or its vector is null, empty or zero or has a null
-    or non-finite component. Vectors of different lengths do not link. Rows that share an id are one
-    vector, rows without one are left out, and no rows give no rows.
+    A row links with nothing if its label is null, or its vector is null, empty or zero or has a
+    null or non-finite component. Vectors of different lengths do not link. Rows that share an id
+    are one vector, rows without one are left out, and no rows give no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be from -1 to 1")
     label, vector = F.col("label"), F.col("embedding")
     finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
     usable = label.isNotNull() & finite & F.exists(vector, lambda component: component != 0)
-    digest = F.struct(*(F.xxhash64(F.lit(half), label, vector).alias(half) for half in ("high", "low")))
+    digest = F.struct(
+        *(F.xxhash64(F.lit(half), label, vector).alias(half) for half in ("high", "low"))
+    )
     items = embeddings.select(
         F.col("vec_id").cast("long").alias("id"),
         F.when(usable, digest).alias("digest"),

@@ -25,18 +25,20 @@ class DigestIndex:
 
     The index is Parquet in `path`, bucketed and sorted by digest, so a delivery is merged against
     it and the index itself is never shuffled. Without `path` it lasts as long as the application.
-    `buckets` counts only when the index is created and defaults to the shuffle partitions; choose it
-    for the size that the index will reach. An index has one writer at a time.
+    `buckets` counts only when the index is created and defaults to the shuffle partitions; choose
+    it for the size that the index will reach. An index has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
         folder = Location(spark, output_folder(spark, path))
-        layout = (folder / "_buckets").read_or_write(lambda: str(buckets or shuffle_partitions(spark)))
+        layout = (folder / "_buckets").read_or_write(
+            lambda: str(buckets or shuffle_partitions(spark))
+        )
         schema = "digest binary, keep_id long"
         self.table = BucketedTable(spark, folder.path, schema, "digest", int(layout))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `digest` the index lacks, by a sort-merge anti-join, one task per bucket."""
+        """The rows whose `digest` the index lacks, by a sort-merge anti-join in each bucket."""
         by_bucket = rows.repartition(self.table.buckets, "digest")
         return by_bucket.join(self.table.read().hint("merge"), "digest", "anti")
 
@@ -45,8 +47,8 @@ class DigestIndex:
 
         A text that the index holds stays with its earlier document, a new one with its smallest
         `doc_id`. Returns `doc_id`, `keep_id`, `group_size` (the rows of this delivery with that
-        text), `kept` and `text_sha256`. Adding a delivery again, as after a failure, changes nothing
-        and gives the same answer.
+        text), `kept` and `text_sha256`. Adding a delivery again, as after a failure, changes
+        nothing and gives the same answer.
 
         Null counts as empty, and texts of any length count whole. Repeated rows get the same
         answer. A row without an id takes no part: it is kept, in a group of one without `keep_id`.

@@ -4,8 +4,9 @@ One tree over a corpus would have every bit set in all but its lowest nodes. So
 dealt into neighbourhoods, in a way that parts no two similar documents, and trees are built for the
 shards of each. Their dual traversal yields the candidates, which are then counted out exactly.
 
-Neighbourhoods rest on the prefix principle (Chaudhuri et al., 2006): with all shingles in one order,
-rarest first, two similar sets share one of their first few. Shingles are known by 64-bit hashes.
+Neighbourhoods rest on the prefix principle (Chaudhuri et al., 2006): with all shingles in one
+order, rarest first, two similar sets share one of their first few. Shingles are known by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -144,8 +145,8 @@ def jaccard_join(
     members = linkage.merge_copies(sketches.select("id", "digest", "n_shingles"))
     nodes = members.where(F.col("id") == F.col("node"))
 
-    distinct = sketches.join(nodes.drop("n_shingles"), ["id", "digest"]).dropDuplicates(["id", "digest"])
-    prefixes = stored(_prefixes(distinct))
+    distinct = sketches.join(nodes.drop("n_shingles"), ["id", "digest"])
+    prefixes = stored(_prefixes(distinct.dropDuplicates(["id", "digest"])))
     placed = stored(nodes.drop("id").join(_neighbourhoods(prefixes), "node"))
 
     anchor = F.col("anchor")

@@ -84,12 +84,14 @@ class LanguageModel:
             short = random.integers(2 * _REACH, _WINDOW // 2, len(drawn))
             lengths = np.where(random.random(len(drawn)) < 0.5, short, _WINDOW)
             starts = random.integers(np.maximum(sizes[drawn] - lengths, 0) + 1)
-            windows = _padded(samples[n][at:end] for n, at, end in zip(drawn, starts, starts + lengths))
+            windows = _padded(
+                samples[n][at:end] for n, at, end in zip(drawn, starts, starts + lengths)
+            )
             optimiser.step(model.gradients(windows, labels[drawn]), rate * (1 - step / steps))
         return model
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By position and window: the bytes in reach, their embeddings, and the filters' responses."""
+        """By position and window: the bytes in reach, their embeddings, and the responses."""
         runs = sliding_window_view(windows.T, _REACH, axis=0)
         inputs = self.embeddings.take(runs, axis=0).reshape(_STRIDE, len(windows), -1)
         return runs, inputs, inputs @ self.filters
@@ -133,7 +135,9 @@ class LanguageModel:
             sizes = np.array([len(piece) for piece in pieces])
             np.add.at(votes, list(owners), softmax(self.logits(_padded(pieces))) * sizes[:, None])
         return [
-            (self.languages[row.argmax()], row.max() / row.sum()) if row.any() else (UNDETERMINED, 0.0)
+            (
+                self.languages[row.argmax()], row.max() / row.sum()
+            ) if row.any() else (UNDETERMINED, 0.0)
             for row in votes
         ]
 

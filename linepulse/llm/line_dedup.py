@@ -27,7 +27,9 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
         .withColumn("lines", F.split("text", "\n"))
         .select(*_DOCUMENT, listed.alias("start", "window"))
         .where(F.exists(window, lambda line: line.rlike(r"\S")))
-        .select(*_DOCUMENT, "start", *(F.xxhash64(F.lit(half), window).alias(half) for half in _DIGEST))
+        .select(
+            *_DOCUMENT, "start", *(F.xxhash64(F.lit(half), window).alias(half) for half in _DIGEST)
+        )
     )
 
 
@@ -63,10 +65,10 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     Lines end at line feeds and are compared exactly. Occurrences are ordered by `doc_id`, then by
     position, so a document can also repeat itself. Windows of blank lines only never count.
 
-    Returns `doc_id`, the remaining `text`, `n_lines`, `n_repeated_windows` and `n_removed_lines` for
-    every row. A null or empty text comes back empty, with no lines; a text shorter than the window
-    is unchanged. Repeated rows are one document and get the same result. A row without an id takes
-    no part and is unchanged. No rows give no rows.
+    Returns `doc_id`, the remaining `text`, `n_lines`, `n_repeated_windows` and `n_removed_lines`
+    for every row. A null or empty text comes back empty, with no lines; a text shorter than the
+    window is unchanged. Repeated rows are one document and get the same result. A row without an id
+    takes no part and is unchanged. No rows give no rows.
     """
     if width < 1:
         raise ValueError("width must be at least 1")

@@ -31,8 +31,12 @@ def merge_copies(items: DataFrame) -> DataFrame:
     named = items.where(F.col("id").isNotNull())
     items = stored(named.groupBy("id").agg(F.max(facts).alias("facts")).select("id", "facts.*"))
     comparable = items.where(F.col("digest").isNotNull())
-    nodes = comparable.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    alone = items.where(F.col("digest").isNull()).withColumns({"node": F.col("id"), "copies": F.lit(1)})
+    nodes = comparable.groupBy("digest").agg(
+        F.min("id").alias("node"), F.count("*").alias("copies")
+    )
+    alone = items.where(F.col("digest").isNull()).withColumns(
+        {"node": F.col("id"), "copies": F.lit(1)}
+    )
     return stored(comparable.join(splittable(nodes), "digest").unionByName(alone))
 
 
@@ -47,7 +51,9 @@ def deal_into_tiles(nodes: DataFrame, group: Sequence[str], load: Column) -> Dat
     return (
         nodes.join(splittable(nodes.groupBy(*group).agg(shards)), list(group))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .select(*nodes.columns, F.struct(*group, *sides).alias("tile"), (own <= other).alias("on_left"))
+        .select(
+            *nodes.columns, F.struct(*group, *sides).alias("tile"), (own <= other).alias("on_left")
+        )
     )
 
 
@@ -65,7 +71,7 @@ def _lowest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.nd
 def search_tiles(
     tiles: DataFrame, find_links: Callable[[pa.Table, np.ndarray, np.ndarray | None], Pairs]
 ) -> DataFrame:
-    """Per tile and linked `node`: its `links` to other nodes' copies, and the least node it reaches.
+    """Per tile and linked `node`: its `links` to others' copies, and the least node it reaches.
 
     `find_links(rows, left, right)` gives the linked pairs between two sides as row numbers. Where a
     shard meets itself, `right` is None and each pair must come once.
@@ -89,13 +95,16 @@ def search_tiles(
 
     # Tiles cost more time than bytes, so the tasks are not merged by size.
     spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile")
-    return stored(spread.groupBy("tile").applyInArrow(search, "node long, reaches long, links long"))
+    return stored(
+        spread.groupBy("tile").applyInArrow(search, "node long, reaches long, links long")
+    )
 
 
 def with_components(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Add `n_links` and `component_id` to the rows of `merge_copies`, from those of `search_tiles`."""
+    """Add `n_links` and `component_id` to the rows of `merge_copies`, from `search_tiles`."""
     edges = found.select(F.col("node").alias("src"), F.col("reaches").alias("dst"))
-    linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(components(edges), "node")
+    counted = found.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = counted.join(components(edges), "node")
     return members.join(splittable(linked), "node", "left").withColumns(
         {
             "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,

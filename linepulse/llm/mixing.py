@@ -45,7 +45,7 @@ class SourceSizes:
         return float(self.sources @ self.tokens**exponent)
 
     def exponent(self, budget: float, target_entropy: float, max_epochs: float) -> float:
-        """The largest exponent that reaches the entropy, raised if a source would repeat too often."""
+        """The largest exponent that reaches the entropy, raised if a source repeats too much."""
 
         def weights(exponent: float) -> np.ndarray:
             return self.tokens**exponent / self.normaliser(exponent)
@@ -69,7 +69,7 @@ def _before(amount: str, group: list[str], *order: Column | str) -> Column:
 
 
 def _permute_blocks(dealt: DataFrame, seed: int) -> DataFrame:
-    """For each block and `epoch`, its `block_offset`: the tokens that its source gives before it."""
+    """For each block and `epoch`, its `block_offset`: the tokens its source gives before it."""
     epochs = F.sequence(F.lit(0), F.floor((F.col("quota") - 1) / F.col("total")).cast("int"))
     visits = stored(
         dealt.groupBy("origin", "block", "total", "quota")
@@ -105,11 +105,11 @@ def plan_mixture(
     draw: by default those of the corpus, and at most `max_epochs` times that. `tokens` counts a
     document's tokens and defaults to its words. A source exceeds its quota by less than a document.
 
-    Returns `doc_id`, `source`, `n_tokens`, `epoch` (from 0), `token_offset` (the document's place in
-    its source's stream), and the source's `weight` and the `exponent`. The result follows from the
-    rows and `seed` alone, and ties in the order go by id. Null is a source of its own. Rows without
-    tokens or without an id are never drawn, rows that share an id are one document, and no rows give
-    no rows.
+    Returns `doc_id`, `source`, `n_tokens`, `epoch` (from 0), `token_offset` (the document's place
+    in its source's stream), and the source's `weight` and the `exponent`. The result follows from
+    the rows and `seed` alone, and ties in the order go by id. Null is a source of its own. Rows
+    without tokens or without an id are never drawn, rows that share an id are one document, and no
+    rows give no rows.
     """
     if not 0 <= target_entropy <= 1 or max_epochs <= 0:
         raise ValueError("target_entropy must be from 0 to 1, and max_epochs above 0")

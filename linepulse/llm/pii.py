@@ -65,10 +65,11 @@ def find_personal_data(
 ) -> DataFrame:
     """`doc_id` and `spans` for every row, repeated or not, from its whole text.
 
-    A span has `start` and `end` (code points, end excluded), `kind`, `confidence`, and `base`, which
-    is true for the fixed forms; those always stay. Spans are sorted by start. `known` (`kind`,
-    `value`) adds seeds, also of new kinds such as staff numbers. A pattern needs `min_support`
-    believed values and `min_confidence` to be trusted; between kinds, ties go to the later name.
+    A span has `start` and `end` (code points, end excluded), `kind`, `confidence`, and `base`,
+    which is true for the fixed forms; those always stay. Spans are sorted by start. `known`
+    (`kind`, `value`) adds seeds, also of new kinds such as staff numbers. A pattern needs
+    `min_support` believed values and `min_confidence` to be trusted; between kinds, ties go to the
+    later name.
 
     Null and empty texts have no spans. A null id is passed on, and no rows give no rows.
     """
@@ -84,7 +85,9 @@ def find_personal_data(
         return mention.withField("instance", F.xxhash64(mention["value"])).dropFields("value")
 
     # Values are stored as hashes only. `row` tells apart rows that have the same id or none.
-    numbered = {"mentions": F.transform("mentions", disguised), "row": F.monotonically_increasing_id()}
+    numbered = {
+        "mentions": F.transform("mentions", disguised), "row": F.monotonically_increasing_id()
+    }
     scanned = stored(found.withColumns(numbered))
     each = scanned.select("row", F.inline("mentions"))
     in_context = each.withColumn("pattern", F.explode("patterns"))

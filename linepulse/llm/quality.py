@@ -145,6 +145,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows for which `score_quality` predicts 1, with all their columns and without a shuffle."""
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The rows for which `score_quality` predicts 1, with all their columns."""
     return docs.where(model.score(F.col("text")) >= threshold)

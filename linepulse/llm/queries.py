@@ -90,7 +90,9 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
     """The vocabulary for many languages in `folder`, or in the one that TOKENIZER_DIR names."""
-    return Vocabulary.load(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return Vocabulary.load(
+        Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    )
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

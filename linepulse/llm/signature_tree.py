@@ -1,8 +1,8 @@
 """Signature trees over the sets of one tile, and the traversal of two of them in step.
 
 A leaf is one set: a bitmap with a bit for each of its tokens, and its size. An inner node holds the
-OR of its children's bitmaps and the range of their sizes. Two nodes bound the overlap of any two sets
-below them, and where that bound is too low for the threshold, nothing below them is looked at.
+OR of its children's bitmaps and the range of their sizes. Two nodes bound the overlap of any two
+sets below them, and where that bound is too low for the threshold, nothing below them is looked at.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ _EXACT_BITS_AT_ONCE = 2**15
 
 
 class _Level(NamedTuple):
-    """The nodes at one height. `hidden` is the most tokens of a set below that share another's bit."""
+    """The nodes at one height. No set below has more than `hidden` tokens without an own bit."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
@@ -49,7 +49,9 @@ def _bitmaps(rows: int, words: int, owners: np.ndarray, bits: np.ndarray) -> np.
     return bitmaps.reshape(rows, words)
 
 
-def _common_bits(left: np.ndarray, right: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _common_bits(
+    left: np.ndarray, right: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> np.ndarray:
     common = np.zeros(len(first), np.int64)
     step = max(_WORDS_AT_ONCE // left.shape[1], 1)
     for start in range(0, len(first), step):
@@ -74,7 +76,9 @@ def _tree(leaves: _Level, rows: np.ndarray, capacity: int) -> list[_Level]:
     return levels[::-1]
 
 
-def _may_link(a: _Level, b: _Level, i: np.ndarray, j: np.ndarray, threshold: Fraction) -> np.ndarray:
+def _may_link(
+    a: _Level, b: _Level, i: np.ndarray, j: np.ndarray, threshold: Fraction
+) -> np.ndarray:
     """Whether the largest overlap possible below each pair of nodes would reach the threshold."""
     by_bits = _common_bits(a.bitmaps, b.bitmaps, i, j) + np.minimum(a.hidden[i], b.hidden[j])
     overlap = np.minimum(by_bits, np.minimum(a.largest[i], b.largest[j]))
@@ -116,7 +120,7 @@ def candidate_pairs(
 
 
 def overlaps(sets: Sequence[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The exact intersection size of each pair, from bitmaps with a bit per token that is shared."""
+    """The exact intersection size of each pair, from bitmaps with a bit per shared token."""
     common = np.zeros(len(first), np.int64)
     if not len(first):
         return common

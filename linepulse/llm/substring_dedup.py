@@ -1,8 +1,8 @@
 """Removal of passages that have appeared before, by content-defined chunking.
 
 A gear hash rolls over the text, and a chunk ends wherever the hash is the lowest in its
-neighbourhood. A cut depends on nearby characters only, so a passage is cut alike wherever it stands,
-and an insertion changes just the chunks around it. Chunks are then deduplicated by digest.
+neighbourhood. A cut depends on nearby characters only, so a passage is cut alike wherever it
+stands, and an insertion changes just the chunks around it. Chunks are then deduplicated by digest.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _REST_OF_WORD = re.compile(r"\S{0,24}(?=\s)")
 
 
 def gear_hashes(characters: np.ndarray) -> np.ndarray:
-    """`hash = (hash << 1) + gear[character]` in 16 bits after each character, summed by doubling."""
+    """`hash = (hash << 1) + gear[character]` in 16 bits at each position, summed by doubling."""
     rolled = _GEAR.take(characters & (len(_GEAR) - 1))
     for shift in (1, 2, 4, 8):
         rolled[shift:] += rolled[:-shift] << shift
@@ -79,14 +79,16 @@ def _seen_earlier(chunked: DataFrame) -> DataFrame:
 
 
 def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:
-    """The span without the words that it holds only in part, where words are short enough to tell."""
+    """The span without the words that it holds only in part, unless they are very long."""
     passage = text[start:end]
     head = _REST_OF_WORD.match(passage) if text[start - 1 : start].strip() else None
     tail = _REST_OF_WORD.match(passage[::-1]) if text[end : end + 1].strip() else None
     return start + (head.end() if head else 0), end - (tail.end() + 1 if tail else 0)
 
 
-def _repeated_spans(text: str, seen: list[int], radius: int, min_chars: int) -> list[tuple[int, int]]:
+def _repeated_spans(
+    text: str, seen: list[int], radius: int, min_chars: int
+) -> list[tuple[int, int]]:
     """The long runs of chunks that were `seen` in earlier documents or earlier in this one."""
     bounds = chunk_bounds(code_points(text), radius).tolist()
     first = {}
@@ -117,14 +119,16 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 16, min_chars: int =
 
     Returns `doc_id`, the remaining `text`, `removed_spans` (code points of the given text, end
     excluded) and `n_removed_chars` for every row. A null text comes back empty; texts of any length
-    count whole. Repeated rows are one document and get the same result. A row without an id takes no
-    part and is unchanged. No rows give no rows.
+    count whole. Repeated rows are one document and get the same result. A row without an id takes
+    no part and is unchanged. No rows give no rows.
     """
     if radius < 1:
         raise ValueError("radius must be at least 1")
     docs = texts(docs).withColumn("version", F.hash("text"))
     named = docs.where(F.col("doc_id").isNotNull())
-    chunked = map_rows(named, partial(_chunk, radius), "doc_id long, version int, digests array<long>")
+    chunked = map_rows(
+        named, partial(_chunk, radius), "doc_id long, version int, digests array<long>"
+    )
     marked = docs.join(stored(_seen_earlier(stored(chunked))), _DOCUMENT, "left")
     return map_rows(
         marked.select("doc_id", "text", "seen"),

@@ -36,7 +36,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A folder of Parquet files bucketed and sorted by `key`, which joins on it without a shuffle."""
+    """Parquet files bucketed and sorted by `key`, which join on it without a shuffle."""
 
     spark: SparkSession
     path: str
@@ -56,7 +56,7 @@ class BucketedTable:
 
     @contextmanager
     def _in_catalog(self) -> Iterator[str]:
-        """Spark learns of buckets only from its catalog. The entry is external: it owns no files."""
+        """Spark learns of buckets only from its catalog. The entry does not own the files."""
         name = f"linepulse_{uuid.uuid4().hex}"
         location = self.path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(

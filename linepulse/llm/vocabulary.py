@@ -26,7 +26,9 @@ _UNASSIGNED = np.uint32(0xFFFF)
 def _unknown_to_tiktoken() -> np.ndarray:
     """By code point: whether it is a letter or digit only in a newer Unicode than tiktoken's."""
     pattern, single_bytes = r"[\p{L}\p{N}]{1,8}", {bytes([byte]): byte for byte in range(256)}
-    probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    probe = tiktoken.Encoding(
+        "probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+    )
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     unknown = np.zeros(sys.maxunicode + 1, bool)
     unknown[code_points("".join(regex.findall(pattern, everything)))] = True
@@ -69,7 +71,7 @@ class Vocabulary:
         rank_of, size = self.ranks.get, len(word)
         if (whole := rank_of(word)) is not None:
             return [whole]
-        # By the byte at which a part starts: where it ends (0 once merged away), and the part before.
+        # By the byte at which a part starts: its end (0 once merged away), and the part before.
         ends, before = [*range(1, size + 1), 0], list(range(-1, size))
         merges = [
             (rank, start, start + 2)

@@ -20,14 +20,18 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library(vocabulary):
-    options = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
+    options = {
+        "pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}
+    }
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
 def tricky_texts():
     draw = random.Random(0)
     pieces = [*"aab  \n\t'.é1٣語🙂\x00\x1c\x85\xa0 ́", "'s", "'ll", "ing", "<|endoftext|>"]
-    return ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(400)] + ["ab" * 20_000]
+    return [
+        "".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(400)
+    ] + ["ab" * 20_000]
 
 
 @pytest.mark.parametrize("block_chars", [2**24, 500])
@@ -39,12 +43,16 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, lib
 
 
 def test_every_character_is_split_as_tiktoken_splits_it(vocabulary, library):
-    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    characters = regex.findall(
+        r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1)))
+    )
     find_words, contraction = word_splitter(vocabulary.pattern), library("'s")
     differing = [
         character
         for character in characters
-        if (find_words(f"{character}'s")[-1] == "'s") != (library(f"{character}'s")[-1:] == contraction)
+        if (find_words(f"{character}'s")[-1] == "'s") != (
+            library(f"{character}'s")[-1:] == contraction
+        )
     ]
     assert not differing
 
@@ -65,7 +73,9 @@ def test_decoding_keeps_further_columns_and_marks_unknown_ids(spark, vocabulary)
 def test_the_report_digests_ids_and_bytes(spark, data_root, library):
     def summary(doc_id, text):
         ids = library(text)
-        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        digests = (
+            hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text)
+        )
         return (doc_id, len(ids), *digests)
 
     data_dir = f"{data_root}/sf0.01"

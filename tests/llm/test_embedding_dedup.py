@@ -19,7 +19,9 @@ def test_the_links_are_those_of_trying_every_pair(spark, shard):
     random = np.random.default_rng(0)
     spread = 1 / np.arange(1, 41) ** 0.7
     centres = random.normal(0, spread, (12, 40))
-    points = centres[random.integers(12, size=400).clip(3)] + random.normal(0, 0.17 * spread, (400, 40))
+    points = centres[random.integers(12, size=400).clip(3)] + random.normal(
+        0, 0.17 * spread, (400, 40)
+    )
     points[::7] = points[3]
     items = {n: (point, n % 2) for n, point in enumerate(points)}
 
@@ -27,7 +29,9 @@ def test_the_links_are_those_of_trying_every_pair(spark, shard):
         return a[1] == b[1] and a[0] @ b[0] / np.linalg.norm(a[0]) / np.linalg.norm(b[0]) >= 0.98
 
     rows = [(n, point.tolist(), label) for n, (point, label) in items.items()]
-    expected = [(n, links, root, n == root) for n, (root, links) in link_all(items, are_linked).items()]
+    expected = [
+        (n, links, root, n == root) for n, (root, links) in link_all(items, are_linked).items()
+    ]
     assert tuples(link_embeddings(vectors(spark, rows), shard_vectors=shard)) == expected
 
 
@@ -36,7 +40,9 @@ def test_odd_vectors_link_with_nothing_and_a_tie_links(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
     alone = [(n, 0, n, True) for n, _, _ in rows]
-    rows += [(30, [2.0**900, 0.0], 1), (31, [4.0, 3.0], 1), (31, [4.0, 3.0], 1), (None, [4.0, 3.0], 1)]
+    rows += [
+        (30, [2.0**900, 0.0], 1), (31, [4.0, 3.0], 1), (31, [4.0, 3.0], 1), (None, [4.0, 3.0], 1)
+    ]
     found = link_embeddings(vectors(spark, rows), threshold=0.8)
     assert tuples(found) == [*alone, (30, 1, 30, True), (31, 1, 30, False)]
 
@@ -47,7 +53,9 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_first_axis_is_the_one_along_which_the_vectors_lie(spark):
     points = np.random.default_rng(0).normal(0, [1, 9, 3], (300, 3))
-    axes = principal_axes(small_frame(spark, [(row,) for row in points.tolist()], "vector array<double>"))
+    axes = principal_axes(
+        small_frame(spark, [(row,) for row in points.tolist()], "vector array<double>")
+    )
     assert np.abs(axes).argmax(axis=0).tolist() == [1, 2, 0]
 
 

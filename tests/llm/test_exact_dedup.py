@@ -24,7 +24,8 @@ def test_deliveries_are_deduplicated_against_the_index_and_can_be_repeated(spark
             (1, 5, 1, False),
             *((n, n, 1, True) for n in (2, 3, 4)),
         ]
-    assert tuples(spark.read.parquet(f"{tmp_path}/it's an index"), "keep_id") == [(n,) for n in range(2, 7)]
+    entries = spark.read.parquet(f"{tmp_path}/it's an index")
+    assert tuples(entries, "keep_id") == [(n,) for n in range(2, 7)]
 
 
 def test_the_index_is_sorted_in_buckets_and_is_never_shuffled(spark, tmp_path):

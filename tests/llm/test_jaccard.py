@@ -32,7 +32,9 @@ def edited_families():
     return list(zip(draw.sample(range(-100, 900), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("width", "threshold", "shard"), [(3, "0.9", 512), (5, "0.8", 7), (1, "0.5", 40)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "shard"), [(3, "0.9", 512), (5, "0.8", 7), (1, "0.5", 40)]
+)
 def test_the_join_finds_what_trying_every_pair_does(spark, width, threshold, shard):
     rows = edited_families()
     sets = {n: plain_shingles(text, width) for n, text in rows}
@@ -81,7 +83,11 @@ def test_the_trees_prune_most_pairs_and_no_similar_one():
     common = [len(plain[a] & plain[b]) for a, b in pairs]
     assert overlaps(sets, *np.array(pairs).T).tolist() == common
 
-    similar = {(a, b) for (a, b), n in zip(pairs, common) if 10 * n >= 9 * (len(sets[a]) + len(sets[b]) - n)}
+    similar = {
+        (a, b)
+        for (a, b), n in zip(pairs, common)
+        if 10 * n >= 9 * (len(sets[a]) + len(sets[b]) - n)
+    }
     found = candidate_pairs(sets, np.arange(len(sets)), None, Fraction(9, 10))
     candidates = [tuple(sorted(pair)) for pair in zip(*found)]
     assert similar <= set(candidates)

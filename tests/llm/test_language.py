@@ -33,7 +33,9 @@ def test_every_window_of_a_long_text_votes(model):
 def test_texts_without_letters_are_undetermined(spark, model):
     found = tuples(identify_languages(frame(spark, [(1, "12 + ٣ € 🙂"), *odd_rows()]), model))
     assert [language for _, language, _ in found] == ["en", *["und"] * 4, "en", "en", "en"]
-    assert all(score == 0 if language == "und" else 0.9 < score <= 1 for _, language, score in found)
+    assert all(
+        score == 0 if language == "und" else 0.9 < score <= 1 for _, language, score in found
+    )
 
 
 def test_too_few_languages_to_choose_from(spark):
@@ -54,7 +56,9 @@ def test_gradients_agree_with_finite_differences():
         return -np.log(softmax(model.logits(windows))[np.arange(6), labels]).mean()
 
     for array, gradient in zip(model.parameters, model.gradients(windows, labels)):
-        nudge = random.normal(0, 1e-7, array.shape) * (model.in_width if array is model.filters else 1)
+        nudge = random.normal(0, 1e-7, array.shape) * (
+            model.in_width if array is model.filters else 1
+        )
         before = loss()
         array += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
@@ -63,6 +67,8 @@ def test_gradients_agree_with_finite_differences():
 def test_held_out_documents_get_their_language(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     found = queries.document_languages(spark, data_dir).where("held_out")
-    outcomes = tuples(found.join(queries.read_documents(spark, data_dir), "doc_id"), "lang_pred", "lang")
+    outcomes = tuples(
+        found.join(queries.read_documents(spark, data_dir), "doc_id"), "lang_pred", "lang"
+    )
     assert len(outcomes) > 200
     assert np.mean([predicted == lang for predicted, lang in outcomes]) > 0.98

@@ -24,7 +24,10 @@ def plain_spans(text):
     forms = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(digits(value))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+",
+            lambda value: 16 <= len(digits(value)) <= 19 and luhn(digits(value)),
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
     return [
@@ -75,7 +78,9 @@ def discovered(found):
 
 def test_contexts_of_seeds_discover_identifiers_step_by_step(spark):
     docs = frame(spark, ROWS + odd_rows())
-    badges = small_frame(spark, [("badge", f"QX{n}4417") for n in range(60, 69)], "kind string, value string")
+    badges = small_frame(
+        spark, [("badge", f"QX{n}4417") for n in range(60, 69)], "kind string, value string"
+    )
     found = dicts(find_personal_data(docs, badges, min_confidence=0.5))
     near = {n: ("phone", f"202-555-01{n}") for n in range(30, 38)}
     all_badges = {n: ("badge", f"QX{n}4417") for n in range(60, 70)}
@@ -97,5 +102,7 @@ def test_the_report_lists_and_digests_the_base_spans(spark, data_root):
     for row in report:
         spans = plain_spans(texts[row["doc_id"]])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert (row["spans"], row["base_sha256"]) == (
+            listed, hashlib.sha256(listed.encode()).hexdigest()
+        )
         assert [row[f"n_{kind}"] for kind in KINDS] == [listed.count(kind) for kind in KINDS]

@@ -32,7 +32,9 @@ def results(spark, tmp_path_factory):
 
 
 def test_each_stage_decides_on_what_the_one_before_kept(results):
-    given, good, exact, near, mixed, encoded = (Counter(n for (n,) in tuples(rows, "doc_id")) for rows in results)
+    given, good, exact, near, mixed, encoded = (
+        Counter(n for (n,) in tuples(rows, "doc_id")) for rows in results
+    )
     assert given - good == Counter(range(100, 130))
     assert good - exact == Counter([200, 9005])
     assert exact - near == Counter([201])

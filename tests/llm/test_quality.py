@@ -46,7 +46,9 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 def test_a_score_is_the_softmax_of_the_averaged_embeddings(spark, model):
     text = f"{prose(1, 30)} {junk(4)[:150]}"
-    average = np.mean([model.embeddings[rows].mean(axis=0) for rows in feature_families(text)], axis=0)
+    average = np.mean(
+        [model.embeddings[rows].mean(axis=0) for rows in feature_families(text)], axis=0
+    )
     [(score,)] = tuples(score_quality(frame(spark, [(1, text)]), model), "score")
     assert score == pytest.approx(softmax(average @ model.weights + model.bias)[1], abs=1e-4)
 
@@ -79,7 +81,8 @@ def test_the_sample_keeps_to_its_bound_with_whole_texts(spark):
 
 def test_held_out_labels_are_predicted_and_not_learned_from(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.01"
-    scores, labels = queries.quality_scores(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    scores = queries.quality_scores(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     outcomes = tuples(scores.where("held_out").join(labels, "doc_id"), "predicted", "quality")
     assert np.mean([predicted == quality for predicted, quality in outcomes]) > 0.95
 
