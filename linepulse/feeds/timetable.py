@@ -30,7 +30,9 @@ def scheduled_trips(trips: DataFrame) -> DataFrame:
     minute = F.format_string("%02d:%02d", F.floor(start % DAY / HOUR), F.floor(start % HOUR / 60))
     direction = F.col("direction_id")
     return (
-        trips.withColumns({"service_day": service_day("start_date"), "start": _elapsed("start_time")})
+        trips.withColumns(
+            {"service_day": service_day("start_date"), "start": _elapsed("start_time")}
+        )
         .where(plain_date & all_present(day, non_empty("trip_id")))
         .select(
             "trip_key",
@@ -50,8 +52,8 @@ def scheduled_trips(trips: DataFrame) -> DataFrame:
 def with_schedule(stop_times: DataFrame, scheduled: DataFrame) -> DataFrame:
     """Every stop time with the columns of its trip among `scheduled`, and with absolute times.
 
-    `scheduled_arrival` and `scheduled_departure` are null unless the row is a scheduled call: it has
-    a trip, a stop and at least one time, which stands in for a missing other.
+    `scheduled_arrival` and `scheduled_departure` are null unless the row is a scheduled call: it
+    has a trip, a stop and at least one time, which stands in for a missing other.
     """
     arrival, departure = _elapsed("arrival_time"), _elapsed("departure_time")
     origin = F.when(non_empty("stop_id").isNotNull(), F.col("day_start"))

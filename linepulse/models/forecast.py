@@ -78,7 +78,7 @@ def forecast_examples(
 
 
 def _by_time(examples: DataFrame) -> DataFrame:
-    """The examples written once and in order of time, so that each reader skips the other's part."""
+    """The examples written once and in order of time, so that a reader can skip by time."""
     return as_parquet(examples.sortWithinPartitions("timestamp_int"))
 
 

@@ -63,7 +63,9 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> LinearModel:
-        tables = (TableFolder(spark, f"{path}/{name}").read() for name in ("weights", "route_effects"))
+        tables = (
+            TableFolder(spark, f"{path}/{name}").read() for name in ("weights", "route_effects")
+        )
         return cls(features, *tables)
 
     @staticmethod

@@ -121,11 +121,11 @@ def breadth_first_levels(arcs: DataFrame, sources: DataFrame) -> list[DataFrame]
     start = sources.withColumns({"source": F.col("node"), "paths": F.lit(1.0)})
     levels, unknown = [materialize(start.repartition("node"))], F.lit(None).cast("double")
     while True:
-        onward = levels[-1].join(arcs, F.col("node") == F.col("src")).select("source", "dst", "paths")
+        onward = levels[-1].join(arcs, F.col("node") == F.col("src"))
         seen = reduce(DataFrame.union, (level.select("source", "node") for level in levels[-2:]))
         reached = (
             seen.withColumn("paths", unknown)
-            .union(onward)
+            .union(onward.select("source", "dst", "paths"))
             .groupBy("source", "node")
             .agg(F.sum("paths").alias("paths"), F.every(F.col("paths").isNotNull()).alias("new"))
         )

@@ -38,7 +38,7 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """Compute and measure costly rows in one pass, and mark them for broadcast if they prove small."""
+    """Compute and measure costly rows in one pass, and mark them for broadcast if small."""
     return broadcast_if_small(*materialize_with(rows, bytes_held(rows)))
 
 

@@ -21,7 +21,7 @@ _PLACE = {"latitude": "_place_latitude", "longitude": "_place_longitude"}
 _REGION, _REGION_DEGREES = ("_region_y", "_region_x"), 2.0
 _CELL, _CELL_DEGREES = ("_cell_y", "_cell_x"), 1 / 32
 
-# The edges of the cubes in which a region looks for a place, and of those that hold the whole earth.
+# The edges of the cubes in which a region looks for a place, and of one that holds the earth.
 _SEARCH_EDGES_M, _WORLD_EDGE_M = (400_000, 2_000_000), 13_000_000
 
 
@@ -45,7 +45,9 @@ def pairs_within(
     points: DataFrame, places: DataFrame, keys: Sequence[str], radius_m: float
 ) -> DataFrame:
     """Each point with every place in reach that has the same `keys`, and their `distance_m`."""
-    listed = _under_cubes(places.withColumnsRenamed(_PLACE), _PLACE.values(), radius_m, 2 * radius_m)
+    listed = _under_cubes(
+        places.withColumnsRenamed(_PLACE), _PLACE.values(), radius_m, 2 * radius_m
+    )
     return (
         points.withColumn("_cube", _cube(POINT, 2 * radius_m))
         .join(listed, [*keys, "_cube"])
@@ -152,7 +154,9 @@ def _with_places_around(regions: DataFrame, places: DataFrame) -> DataFrame:
     edge, keys = F.col("_edge"), ["_span", "_edge", "_cube"]
     centre = [(F.col(number) + 0.5) * _REGION_DEGREES for number in _REGION]
 
-    def in_cubes(rows: DataFrame, point: Sequence, edges: Sequence[int], widen: int = 1) -> DataFrame:
+    def in_cubes(
+        rows: DataFrame, point: Sequence, edges: Sequence[int], widen: int = 1
+    ) -> DataFrame:
         sized = rows.withColumn("_edge", F.explode(F.lit(list(edges))))
         return sized.withColumn("_cube", _cube(point, widen * edge))
 
@@ -206,6 +210,8 @@ def _could_be_nearest(
     steady = F.min(F.when(F.col("_steady"), F.col("_distance")))
     return (
         candidates.withColumn("_distance", distance_m(*centre, *_PLACE.values()))
-        .withColumn("_bound", steady.over(Window.partitionBy(*keys, *square)) + _diagonal_m(degrees))
+        .withColumn(
+            "_bound", steady.over(Window.partitionBy(*keys, *square)) + _diagonal_m(degrees)
+        )
         .where(F.col("_bound").isNull() | (F.col("_distance") <= F.col("_bound")))
     )

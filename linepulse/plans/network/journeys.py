@@ -98,10 +98,11 @@ def changes_between_routes(frames: DataFrame, stops: DataFrame) -> DataFrame:
     served = materialize(calls.select("station_id", "route_id").distinct())
     # One side is salted and the other repeated, so that a hub's pairs are made by several tasks.
     salt, salts = F.pmod(F.hash("src"), F.lit(_HUB_SALTS)), F.lit(list(range(_HUB_SALTS)))
+    repeated = served.toDF("station_id", "dst").withColumn("salt", F.explode(salts))
     touching = materialize(
         served.toDF("station_id", "src")
         .withColumn("salt", salt)
-        .join(served.toDF("station_id", "dst").withColumn("salt", F.explode(salts)), ["station_id", "salt"])
+        .join(repeated, ["station_id", "salt"])
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.count("*").alias("shared_stations"))

@@ -112,7 +112,9 @@ def time_lost_on_links(frames: DataFrame, stops: DataFrame) -> DataFrame:
         .agg(F.sum(signed).alias("planned_ride"), F.count("*").alias("ends"))
         .where(F.col("ends") == 2)
     )
-    compared = first_per_key(announced, hop).withColumn("lost", F.col("ride") - F.col("planned_ride"))
+    compared = first_per_key(announced, hop).withColumn(
+        "lost", F.col("ride") - F.col("planned_ride")
+    )
     lost = Distribution(compared, LINK, "lost")
     return lost.summarize(
         hops=lost.count(),

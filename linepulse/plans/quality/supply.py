@@ -22,8 +22,8 @@ OUTAGE_SECONDS = 900
 def daily_polls(feed_polls: DataFrame, weather_polls: DataFrame) -> DataFrame:
     """Per feed and day, the polls that got no answer, were refused, or brought nothing new.
 
-    A poll is `unchanged` if it brought the same body as the last good poll of its feed and place, on
-    whatever day. Many such polls mean that the source has stalled or is asked too often.
+    A poll is `unchanged` if it brought the same body as the last good poll of its feed and place,
+    on whatever day. Many such polls mean that the source has stalled or is asked too often.
     """
     status, succeeded = F.col("http_status"), F.col("succeeded")
 
@@ -78,7 +78,9 @@ def silences(records: DataFrame, at_least: int = OUTAGE_SECONDS) -> DataFrame:
         .select("topic", "resumed_at", "last_second"),
         F.array(F.min("resumed_at"), F.max("last_second")),
     )
-    expected = small_frame(records.sparkSession, [(topic,) for topic in TOPIC_TABLES], "topic string")
+    expected = small_frame(
+        records.sparkSession, [(topic,) for topic in TOPIC_TABLES], "topic string"
+    )
     open_ends = spans.select("topic").union(expected).distinct()
     in_order = Window.partitionBy("topic").orderBy(F.asc_nulls_last("resumed_at"))
     silent_from = F.coalesce(F.lag("last_second").over(in_order), F.lit(begin))

@@ -57,7 +57,8 @@ def vehicle_positions_clean(
 ) -> DataFrame:
     """Validate, deduplicate and type the vehicle feed into a daily table, setting rejects aside.
 
-    Writes `<output>/positions` and `<output>/quarantine`. A rerun on the same records changes nothing.
+    Writes `<output>/positions` and `<output>/quarantine`. A rerun on the same records changes
+    nothing.
     """
     output = output_folder(spark, output)
     positions, rejects = split_reports(read_frames(spark, data_dir, "vehicle_frames"))

@@ -68,7 +68,8 @@ class PredictionHistory(LiveTable):
     def apply(self, update: Update, batch: DataFrame) -> None:
         log, fresh = self.snapshots, batch.dropDuplicates(["record"])
         if not log.exists():
-            update.replace(self.results, self._dated(prediction_versions(update.append(log, fresh))))
+            versions = prediction_versions(update.append(log, fresh))
+            update.replace(self.results, self._dated(versions))
             return
         with cached(fresh):
             days = partitions_of(fresh, log)
@@ -76,7 +77,9 @@ class PredictionHistory(LiveTable):
         if not unseen.isEmpty():
             stale = measured(unseen.select(*TRIP).distinct())
             whole = unseen.unionByName(log.read(**days).join(stale, list(TRIP), "semi"))
-            replace_groups(update, self.results, stale, self._dated(prediction_versions(whole)), **days)
+            replace_groups(
+                update, self.results, stale, self._dated(prediction_versions(whole)), **days
+            )
 
     @staticmethod
     def _dated(rows: DataFrame) -> DataFrame:

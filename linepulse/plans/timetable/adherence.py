@@ -23,11 +23,14 @@ def compare_with_timetable(calls: DataFrame, scheduled_calls: DataFrame) -> Data
     """
     at_stop = Window.partitionBy(*CALL).orderBy("stop_sequence")
     is_last = F.lead("stop_sequence").over(at_stop).isNull()
-    planned = scheduled_calls.withColumns({"visit_no": F.row_number().over(at_stop), "last": is_last})
+    planned = scheduled_calls.withColumns(
+        {"visit_no": F.row_number().over(at_stop), "last": is_last}
+    )
     reported = calls.withColumnRenamed("route_id", "reported_route").withColumn("last", F.lit(True))
     heard_of = calls.groupBy(*TRIP).agg(F.min("arrival_time").alias("first_call"))
 
-    unscheduled, delay = F.col("visit_no").isNull(), F.col("departure_time") - F.col("scheduled_departure")
+    unscheduled = F.col("visit_no").isNull()
+    delay = F.col("departure_time") - F.col("scheduled_departure")
     status = (
         F.when(unscheduled, "unscheduled")
         .when(F.col("first_call").isNull(), "trip_unreported")
@@ -42,7 +45,9 @@ def compare_with_timetable(calls: DataFrame, scheduled_calls: DataFrame) -> Data
         .select(
             *CALL,
             F.coalesce("visit_no", F.lit(0)).alias("visit_no"),
-            F.when(unscheduled, F.col("reported_route")).otherwise(F.col("route_id")).alias("route_id"),
+            F.when(
+                unscheduled, F.col("reported_route")
+            ).otherwise(F.col("route_id")).alias("route_id"),
             "scheduled_departure",
             F.col("departure_time").alias("reported_departure"),
             (F.col("arrival_time") - F.col("scheduled_arrival")).alias("arrival_delay"),

@@ -29,8 +29,9 @@ _CALL = (
 def judge_stop_times(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Every stop time, raw and in absolute time, with its `fault` or null.
 
-    The fault is the first that applies: no_trip, unknown_stop, no_time, or backwards (it leaves before
-    it arrives, or arrives before the call before it has left). It does not spread to other rows.
+    The fault is the first that applies: no_trip, unknown_stop, no_time, or backwards (it leaves
+    before it arrives, or arrives before the call before it has left). It does not spread to other
+    rows.
     """
     arrival, departure = F.col("scheduled_arrival"), F.col("scheduled_departure")
     listed = stops.select(non_empty("stop_id").alias("stop_id"), F.lit(True).alias("listed"))
@@ -41,7 +42,9 @@ def judge_stop_times(stop_times: DataFrame, trips: DataFrame, stops: DataFrame)
         F.when(F.col("trip_id").isNull(), "no_trip")
         .when(F.col("listed").isNull(), "unknown_stop")
         .when(arrival.isNull(), "no_time")
-        .when((departure < arrival) | (arrival < F.col("previous.scheduled_departure")), "backwards")
+        .when(
+            (departure < arrival) | (arrival < F.col("previous.scheduled_departure")), "backwards"
+        )
     )
     return in_order.join(broadcast_if_small(listed), "stop_id", "left").select(
         *_CALL, fault.alias("fault"), "arrival_time", "departure_time"

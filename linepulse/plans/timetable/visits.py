@@ -25,15 +25,15 @@ def stop_visits(
 ) -> DataFrame:
     """One row per run and scheduled call of its trip, visited or not.
 
-    A run follows the trip that it fits, the lowest id among several. A position counts for the nearest
-    call in reach; on a loop, for the visit that is due closest to its time.
+    A run follows the trip that it fits, the lowest id among several. A position counts for the
+    nearest call in reach; on a loop, for the visit that is due closest to its time.
     """
     followed = first_per_key(timetable.scheduled_trips(trips).dropna(), SERVICE, ["trip_id"])
     calls = timetable.scheduled_calls(stop_times, followed)
-    places = stops.select("stop_id", "stop_lat", "stop_lon").toDF("stop_id", *POINT).where(located())
+    places = stops.select("stop_id", "stop_lat", "stop_lon").toDF("stop_id", *POINT)
     trails, time = vehicles.in_runs(positions), F.col("timestamp_int")
 
-    placed = calls.join(broadcast_if_small(places), "stop_id")
+    placed = calls.join(broadcast_if_small(places.where(located())), "stop_id")
     in_reach = pairs_within(trails.where(located()), placed, SERVICE, AT_STOP_M)
     fit = F.struct("distance_m", F.abs(F.col("scheduled_arrival") - time), "stop_sequence")
     choices = in_reach.select(*RUN, time, "drst_status", fit.alias("fit"))

@@ -103,7 +103,7 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 
 class _FileTopics(TopicSource):
-    """Topics whose unit is the file: a batch takes whole files, and the live end lies between two."""
+    """Topics whose unit is the file: a batch takes whole files, and a start skips whole ones."""
 
     @abstractmethod
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
@@ -126,8 +126,8 @@ class _FileTopics(TopicSource):
     def _start(self, spark: SparkSession, topic: str, start: str | datetime) -> str:
         """The start position as an SQL condition.
 
-        The live end rules out the files that are there now, which Spark then does not open. Whatever
-        is delivered later is read, however old its time.
+        The live end rules out the files that are there now, which Spark then does not open.
+        Whatever is delivered later is read, however old its time.
         """
         if isinstance(start, datetime):
             return f"msg_time >= timestamp_micros({epoch_micros(start)})"

@@ -1,8 +1,8 @@
 """Outputs as plain, partitioned Parquet folders that any reader can open.
 
 Spark writes each change aside, and it is then moved into place, much as in a dynamic partition
-overwrite. The difference is that nothing from an earlier run is ever deleted: what gives way is left
-beside the tables in a `_replaced-*` folder, for its owner to clear.
+overwrite. The difference is that nothing from an earlier run is ever deleted: what gives way is
+left beside the tables in a `_replaced-*` folder, for its owner to clear.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ class TableFolder:
         return Location(self.spark, f"{self.path}/{_SCHEMA_FILE}").exists()
 
     def partitions(self, **wanted: Collection) -> list[str]:
-        """The partition folders, or those in which the named columns have one of the given values."""
+        """The partition folders, or those with one of the given values in each named column."""
         if not all(wanted.values()):
             return []
         choices = {name: f"{{{','.join(map(_folder_name, wanted[name]))}}}" for name in wanted}
@@ -128,7 +128,7 @@ class Update:
         return staged.read()
 
     def replace(self, table: TableFolder, rows: DataFrame, **emptied: Collection) -> DataFrame:
-        """Replace the partitions that the rows fall in and the `emptied` ones, or an undivided table.
+        """Replace the rows' partitions and the `emptied` ones, or all of an undivided table.
 
         Returns the rows as written, to be used within the block.
         """
@@ -137,7 +137,7 @@ class Update:
         return staged.read()
 
     def stage(self, table: TableFolder, rows: DataFrame, **emptied: Collection) -> TableFolder:
-        """Write the rows aside in the table's layout, with a folder for each `emptied` partition."""
+        """Write the rows aside in the table's layout, with folders for `emptied` partitions."""
         target = self._draft / f"new/{self._name(table)}"
         if table.gather and table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)

@@ -33,7 +33,9 @@ class Footprint:
         ranges = (F.array(F.min(name), F.max(name)).alias(name) for name in (time, *ranged))
         values = (F.collect_set(F.struct(name)).alias(name) for name in listed)
         by_hour = rows.groupBy(bucket_of(time, HOUR))
-        self._hours = sorted(by_hour.agg(bytes_held(rows).alias("size"), *ranges, *values).collect())
+        self._hours = sorted(
+            by_hour.agg(bytes_held(rows).alias("size"), *ranges, *values).collect()
+        )
         self._time = time
         self.size = sum(hour.size for hour in self._hours)
 
@@ -48,7 +50,9 @@ class Footprint:
         ends = ((hour[self._time][0] - back, hour[self._time][1] + ahead) for hour in self._hours)
         return {date(1970, 1, 1) + timedelta(seconds=second) for pair in ends for second in pair}
 
-    def covers(self, *names: str, during: Sequence[str] = (), back: int = 0, ahead: int = 0) -> Column:
+    def covers(
+        self, *names: str, during: Sequence[str] = (), back: int = 0, ahead: int = 0
+    ) -> Column:
         """A filter that Parquet can skip by: the named columns lie within the batch's ranges.
 
         `during` names a time, or the first and last of a span, that must come as near to one of the
@@ -129,13 +133,19 @@ class FirstRecordLog:
         *owner, time = self.keys
         batch = Footprint(firsts, time, owner)
         near = self.table.read(event_day=batch.days()).where(batch.covers(*self.keys))
-        rivals = near.join(broadcast_if_small(firsts.select(*self.keys), batch.size), self.keys, "semi")
+        rivals = near.join(
+            broadcast_if_small(firsts.select(*self.keys), batch.size), self.keys, "semi"
+        )
         whole_row, old, new = F.struct(*firsts.columns), F.col("old"), F.col("new")
         return (
             firsts.select(*self.keys, whole_row.alias("new"))
-            .unionByName(rivals.select(*self.keys, whole_row.alias("old")), allowMissingColumns=True)
+            .unionByName(
+                rivals.select(*self.keys, whole_row.alias("old")), allowMissingColumns=True
+            )
             .groupBy(*self.keys)
             .agg(*(F.min_by(side, f"{side}.record").alias(side) for side in ("old", "new")))
             .where(old.isNull() | (new["record"] < old["record"]))
-            .select(F.inline(F.array_compact(F.array(new, old.withField("withdrawn", F.lit(True))))))
+            .select(
+                F.inline(F.array_compact(F.array(new, old.withField("withdrawn", F.lit(True)))))
+            )
         )

@@ -24,9 +24,9 @@ GRACE_SECONDS = 300
 class MissedTrips(FoldedSummary):
     """The trips that are `missing` or were `seen_late`, once any vehicle has passed their deadline.
 
-    The stream keeps when each departure was first seen, and a clock: the latest time of any position.
-    A batch writes the warnings of the days that it reports on or passes a deadline of, so a late
-    record that is timed before the deadline withdraws its trip's warning.
+    The stream keeps when each departure was first seen, and a clock: the latest time of any
+    position. A batch writes the warnings of the days that it reports on or passes a deadline of, so
+    a late record that is timed before the deadline withdraws its trip's warning.
     """
 
     columns = group = SERVICE

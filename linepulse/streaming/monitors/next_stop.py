@@ -84,8 +84,8 @@ def with_next_stop(positions: DataFrame, snapshots: DataFrame) -> DataFrame:
 class NextStops(LiveTable):
     """The next stop of every position of a run.
 
-    There is a row per position, so answers are appended and never rewritten. A position that a later
-    batch displaces, or reaches with a snapshot, is answered again in the far smaller table of
+    There is a row per position, so answers are appended and never rewritten. A position that a
+    later batch displaces, or reaches with a snapshot, is answered again in the far smaller table of
     corrections, where the highest `edition` holds.
     """
 
@@ -121,7 +121,9 @@ class NextStops(LiveTable):
             update.append(self.results, self._answers(news, snapshots))
             return
         displaced = news.where("withdrawn").select(*POSITION)
-        again = news.join(displaced, list(POSITION), "semi").unionByName(self._reached_by(snapshots))
+        again = news.join(displaced, list(POSITION), "semi").unionByName(
+            self._reached_by(snapshots)
+        )
         with cached(self.log.settle(again)) as again:
             due = Footprint(news.unionByName(again), "timestamp_int", JOURNEY)
             known = snapshots.unionByName(self._snapshots_for(due))
@@ -129,7 +131,9 @@ class NextStops(LiveTable):
             update.append(self.results, self._answers(first_time, known))
             if not again.isEmpty():
                 edition = F.lit(self._last_edition(due) + 1)
-                update.append(self.corrections, self._answers(again, known).withColumn("edition", edition))
+                update.append(
+                    self.corrections, self._answers(again, known).withColumn("edition", edition)
+                )
 
     def read(self) -> DataFrame:
         answers = self.results.read()
@@ -140,7 +144,9 @@ class NextStops(LiveTable):
         return answers.where("in_run").select(*POSITION, *self.answer)
 
     def _answers(self, positions: DataFrame, snapshots: DataFrame) -> DataFrame:
-        return with_next_stop(positions, snapshots).select(*POSITION, "in_run", *self.answer, "event_day")
+        return with_next_stop(positions, snapshots).select(
+            *POSITION, "in_run", *self.answer, "event_day"
+        )
 
     def _last_edition(self, due: Footprint) -> int:
         if not self.corrections.exists():

@@ -108,7 +108,8 @@ class RunSummary(PositionSummary):
             return
         ranged = (*VEHICLE, "start_time")
         batch = Footprint(changes, "timestamp_int", ranged, ["service_day"])
-        days, stale = batch.values("service_day"), broadcast_if_small(changes.select(*RUN), batch.size)
+        days = batch.values("service_day")
+        stale = broadcast_if_small(changes.select(*RUN), batch.size)
         logged = self.log.table.read(service_day=days).where(batch.covers(*ranged))
         members = self.log.settle(changes.unionByName(logged.join(stale, list(RUN), "semi")))
         rows = self.with_service_day(self.summarize(members))

@@ -47,8 +47,8 @@ class PositionSummary(LiveTable):
 class FoldedSummary(PositionSummary):
     """A summary by `group` whose figures add up, so new positions are folded into the stored ones.
 
-    Extremes and sketches cannot be undone. A group that loses a position, which is rare, is therefore
-    counted again from the log.
+    Extremes and sketches cannot be undone. A group that loses a position, which is rare, is
+    therefore counted again from the log.
     """
 
     group: tuple[str, ...]
@@ -59,7 +59,7 @@ class FoldedSummary(PositionSummary):
 
     @abstractmethod
     def figures(self) -> dict[str, tuple[Column, Column]]:
-        """Each figure as an aggregate over positions, and as one over rows that have the figures."""
+        """Each figure as an aggregate over positions, and as one over rows of figures."""
 
     @abstractmethod
     def logged_around(self, assigned: DataFrame) -> DataFrame:
@@ -98,6 +98,6 @@ def tally(name: str, condition: Column) -> tuple[Column, Column]:
 
 
 def mean(name: str, whole_number: Column) -> tuple[Column, Column]:
-    """The figure `name` that averages whole numbers. Rounding recovers their sum, so it never drifts."""
+    """The figure `name` that averages whole numbers. Rounding recovers their exact sum."""
     total = F.round(F.col(name) * F.col("positions"))
     return F.avg(whole_number.cast("bigint")), F.sum(total) / F.sum("positions")

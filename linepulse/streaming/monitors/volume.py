@@ -52,7 +52,8 @@ class FeedVolume(LiveTable):
 
     def apply(self, update: Update, batch: DataFrame) -> None:
         with cached(batch):
-            stale, months = batch.select("topic", "window_start"), partitions_of(batch, self.results)
+            stale = batch.select("topic", "window_start")
+            months = partitions_of(batch, self.results)
             replace_groups(update, self.results, stale, batch, **months)
 
 

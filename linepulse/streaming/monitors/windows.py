@@ -30,7 +30,8 @@ class WindowSummary(FoldedSummary):
         return started.withColumn("window_day", utc_day_of("window_start"))
 
     def logged_around(self, assigned: DataFrame) -> DataFrame:
-        batch, reach = Footprint(assigned, "timestamp_int"), {"back": self.length, "ahead": self.length}
+        batch = Footprint(assigned, "timestamp_int")
+        reach = {"back": self.length, "ahead": self.length}
         logged = self.log.table.read(event_day=batch.days(**reach))
         return logged.where(batch.covers(during=["timestamp_int"], **reach))
 

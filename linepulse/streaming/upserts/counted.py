@@ -45,7 +45,9 @@ class CountingTable(LiveTable):
             if self.ledger.exists():
                 # New records are newer than nearly all of the ledger, which is then not read.
                 times = Footprint(records, "published_at")
-                counted = self.ledger.read(record_day=times.days()).where(times.covers("published_at"))
+                counted = self.ledger.read(record_day=times.days()).where(
+                    times.covers("published_at")
+                )
                 records = records.join(counted, _RECORD_ID, "anti")
             merge(update, self.results, self.combine(self.rows_of(records)), self.combine)
             update.append(self.ledger, records.drop("msg_time", "msg_value"))

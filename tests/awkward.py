@@ -253,7 +253,9 @@ def _planned_trips(chance):
             "start_date": dates[key % 2] if key < 150 else dates[key % 6],
             "route_id": chance.choice((route,) * 20 + ("",)),
             "direction_id": chance.choice((0,) * 8 + (1, 2, None)),
-            "start_time": chance.choice((f"{hour}:10:00",) * 9 + (f"{hour:02}:10:59", "1:10", None)),
+            "start_time": chance.choice(
+                (f"{hour}:10:00",) * 9 + (f"{hour:02}:10:59", "1:10", None)
+            ),
         }
 
 

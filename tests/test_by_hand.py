@@ -16,7 +16,9 @@ MIDNIGHT = NOON + 43_200
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda name, **tables: QUERIES[name](spark, build.write_tables(tmp_path / name, **tables))
+    return lambda name, **tables: QUERIES[name](
+        spark, build.write_tables(tmp_path / name, **tables)
+    )
 
 
 def test_an_outage_counts_before_the_first_record_and_while_it_lasts(run):
@@ -42,7 +44,9 @@ def test_a_poll_is_unchanged_only_against_the_last_good_one_of_its_place(run):
     answers = [(-4, b"A"), (-3, b"B"), (-2, b"A"), (-1, b"busy", 503), (0, b"A")]
     health = run(
         "poll_health",
-        feed_polls=[poll(at, MIDNIGHT + at, *answer, feed="trip-updates") for at, *answer in answers],
+        feed_polls=[
+            poll(at, MIDNIGHT + at, *answer, feed="trip-updates") for at, *answer in answers
+        ],
         weather_polls=[poll(n, NOON + n, "{}", lat=60.0 + n, lon=25.0) for n in range(3)],
     )
     assert tuples(health, "feed", "fetch_day", "refused", "unchanged") == [
@@ -69,7 +73,9 @@ def test_the_announced_ride_comes_from_one_snapshot(run):
         build.trip(("d", 999, 999)),
     ]
     lost = run("link_delay_buildup", trip_frames=build.records(snapshots))
-    assert tuples(lost, "from_station", "to_station", "mean_lost") == [("a", "b", 0), ("b", "c", 30)]
+    assert tuples(lost, "from_station", "to_station", "mean_lost") == [
+        ("a", "b", 0), ("b", "c", 30)
+    ]
 
 
 def test_a_loss_of_two_hours_is_attributed_in_full(run):
@@ -79,14 +85,18 @@ def test_a_loss_of_two_hours_is_attributed_in_full(run):
         for at, lateness in ((0, 0), (18_000, 7_200))
     ]
     causes = run("lateness_cause_attribution", vehicle_frames=build.records(reports))
-    assert dict(tuples(causes, "cause", "seconds"))["tight_timetable"] == pytest.approx(7_200, abs=1)
+    assert dict(
+        tuples(causes, "cause", "seconds")
+    )["tight_timetable"] == pytest.approx(7_200, abs=1)
 
 
 def test_an_alert_applies_from_its_start_until_just_before_its_end(run):
     stops = [(stop, NOON + at, NOON + at) for stop, at in zip("abcd", (-1, 0, 599, 600))]
     affected = run(
         "alert_affected_calls",
-        trip_frames=build.records([build.trip(*stops), build.trip(*stops, trip_id="u", route_id="B2")]),
+        trip_frames=build.records(
+            [build.trip(*stops), build.trip(*stops, trip_id="u", route_id="B2")]
+        ),
         alert_frames=build.records([build.alert([(NOON, NOON + 600)], [("B1", "")])]),
     )
     assert tuples(affected, "trip_id", "stop_id") == [("t", "b"), ("t", "c")]
@@ -100,7 +110,10 @@ def planned_trip(key=1, **fields):
 
 def stop_times(*calls, key=1):
     names = ("stop_id", "arrival_time", "departure_time")
-    return [{"trip_key": key, "stop_sequence": n, **dict(zip(names, call))} for n, call in enumerate(calls)]
+    return [
+        {"trip_key": key, "stop_sequence": n, **dict(zip(names, call))}
+        for n, call in enumerate(calls)
+    ]
 
 
 LOOP = {
@@ -116,10 +129,18 @@ LOOP = {
 def test_timetable_times_count_from_twelve_hours_before_noon_when_the_clocks_change(run):
     # 2024-03-31 12:00 in Helsinki is 09:00 UTC.
     start = 1_711_875_600 - 43_200
-    calls = [("a", "1:00:00", ""), ("x", None, "25:00:00"), ("b", "24:59:59"), ("a", " 2:00:00"), ("b", "24:59:59")]
+    calls = [
+        ("a", "1:00:00", ""),
+        ("x", None, "25:00:00"),
+        ("b", "24:59:59"),
+        ("a", " 2:00:00"),
+        ("b", "24:59:59"),
+    ]
     loaded = run(
         "timetable_load",
-        timetable_trips=[planned_trip(start_date="20240331"), planned_trip(2, start_date="20230229")],
+        timetable_trips=[
+            planned_trip(start_date="20240331"), planned_trip(2, start_date="20230229")
+        ],
         timetable_stop_times=stop_times(*calls) + stop_times(("a", "1:00:00"), key=2),
         transit_stops=LOOP["transit_stops"],
     )
@@ -145,7 +166,11 @@ def test_a_reported_call_serves_the_last_visit_of_a_loop(run):
 
 
 def test_a_position_on_a_loop_goes_to_the_visit_that_is_due_closest(run):
-    trail = [(300, 60.0, 0), (301, 60 + 49 / METRES_PER_DEGREE, 1), (400, 60.1 + 51 / METRES_PER_DEGREE, 1)]
+    trail = [
+        (300, 60.0, 0),
+        (301, 60 + 49 / METRES_PER_DEGREE, 1),
+        (400, 60.1 + 51 / METRES_PER_DEGREE, 1),
+    ]
     reports = [build.vehicle(NOON + at, lat=lat, long=25.0, drst=doors) for at, lat, doors in trail]
     visits = run("observed_stop_visits", vehicle_frames=build.records(reports * 2), **LOOP)
     assert tuples(visits, "stop_sequence", "positions", "arrival_delay", "doors_opened") == [

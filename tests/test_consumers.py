@@ -77,7 +77,8 @@ def test_the_trip_stream_takes_a_backlog_in_batches_of_a_thousand_records_at_mos
 @pytest.fixture
 def console(spark):
     """What the JVM prints while the test runs."""
-    printed, scala_console = spark._jvm.java.io.ByteArrayOutputStream(), spark._jvm.scala.Console.out()
+    printed = spark._jvm.java.io.ByteArrayOutputStream()
+    scala_console = spark._jvm.scala.Console.out()
     field = spark._jvm.java.lang.Class.forName("java.io.FilterOutputStream").getDeclaredField("out")
     field.setAccessible(True)
     terminal = field.get(scala_console)
@@ -96,9 +97,13 @@ def test_every_sink_gets_whole_values_batch_by_batch(spark, tmp_path, console, s
     await_all([stream])
     assert [progress.numInputRows for progress in stream.recentProgress] == [1, 1, 1]
     if sink == "console":
-        found = re.findall(r"\|(\w+)\|1970-01-01 00:00:01\|1970-01-01 00:00:02\|", console.toString())
+        found = re.findall(
+            r"\|(\w+)\|1970-01-01 00:00:01\|1970-01-01 00:00:02\|", console.toString()
+        )
     else:
-        found = [stop for (stop,) in tuples(consumer.read(spark, f"{tmp_path}/job", sink), "Stop ID")]
+        found = [
+            stop for (stop,) in tuples(consumer.read(spark, f"{tmp_path}/job", sink), "Stop ID")
+        ]
     assert sorted(found) == stops
 
 

@@ -33,7 +33,9 @@ def rows(spark):
 def test_replacing_partitions_leaves_the_others(spark, table, rows):
     table.overwrite(rows((1, "a"), (2, "b"), (3, "c"), (None, "d")))
     table.replace_partitions(rows((1, "new")), part=[1, None])
-    assert tuples(spark.read.parquet(table.path), "part", "value") == [(1, "new"), (2, "b"), (3, "c")]
+    assert tuples(spark.read.parquet(table.path), "part", "value") == [
+        (1, "new"), (2, "b"), (3, "c")
+    ]
     assert tuples(table.read(part=[2])) == [(2, "b")]
     assert len(table.read(part=[2]).inputFiles()) == 1
     assert tuples(table.read(part=[9, None])) == []
@@ -58,7 +60,9 @@ def test_a_table_can_be_rewritten_from_itself_and_be_emptied(table, rows):
     assert (table.read().columns, tuples(table.read())) == (["part", "value"], [])
 
 
-def test_files_of_an_earlier_run_are_set_aside_and_only_own_ones_removed(spark, table, rows, tmp_path):
+def test_files_of_an_earlier_run_are_set_aside_and_only_own_ones_removed(
+    spark, table, rows, tmp_path
+):
     rows((1, "by another writer")).write.partitionBy("part").parquet(table.path)
     for value in "abc":
         table.overwrite(rows((1, value)))
