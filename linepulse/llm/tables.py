@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linepulse.storage.scratch import output_folder
+from linepulse.storage.scratch import as_parquet
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,15 +19,13 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Nothing reads the shuffles behind the table again, so Spark is asked to release them at once.
     """
-    spark = rows.sparkSession
-    path = output_folder(spark, None)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, mode="append")
+        return as_parquet(rows)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
