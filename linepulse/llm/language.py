@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linepulse.llm.documents import collect_examples, in_groups, map_rows, texts
 from linepulse.llm.learning import Adam, softmax
+from linepulse.operators.joins import measured
 
 UNDETERMINED = "und"
 
@@ -150,10 +151,13 @@ def train_language_model(
     The sample holds at most `documents_per_language` whole texts of each language, picked by a hash
     of their ids, and `max_bytes` of text in all. Languages take turns, so that rare ones get in.
     """
-    by_language = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
+    labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label")).dropna()
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    by_language = Window.partitionBy("label").orderBy(lot)
+    # Lots thin each language out to about its quota first, so that no task ranks a whole language.
     picked = (
-        docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-        .dropna()
+        labelled.join(measured(labelled.groupBy("label").count()), "label")
+        .where(lot * F.col("count") <= documents_per_language)
         .withColumn("turn", F.row_number().over(by_language))
         .where(F.col("turn") <= documents_per_language)
         .orderBy("turn", "label")
