@@ -102,6 +102,35 @@ def test_an_alert_applies_from_its_start_until_just_before_its_end(run):
     assert tuples(affected, "trip_id", "stop_id") == [("t", "b"), ("t", "c")]
 
 
+def test_a_bus_is_just_missed_until_there_are_two_minutes_to_change(run):
+    gaps = (-301, -300, 119, 120, 3600, 3601)
+    train = build.trip(("from", 0, NOON - 600), ("hub", 0, NOON), route_id="train")
+    buses = [
+        build.trip(("hub", 0, NOON + gap), ("to", 0, MIDNIGHT), trip_id=str(gap), route_id=str(gap))
+        for gap in gaps
+    ]
+    modes = {"train": "train", **{str(gap): "bus" for gap in gaps}}
+    connections = run(
+        "train_bus_connections",
+        trip_frames=build.records([train, *buses]),
+        transit_routes=[{"route_id": name, "transport_mode": mode} for name, mode in modes.items()],
+    )
+    assert tuples(connections, "bus_route", "wait_seconds", "just_missed") == [
+        ("-300", None, True),
+        ("119", None, True),
+        ("120", 120, False),
+        ("3600", 3600, False),
+    ]
+
+
+def test_a_gap_of_over_an_hour_is_a_break_and_no_headway(run):
+    departures = (0, 0, 119, 239, 3839, 7440)
+    trips = [build.trip(("a", 0, NOON + at), trip_id=str(n)) for n, at in enumerate(departures)]
+    [row] = tuples(run("stop_headways", trip_frames=build.records(trips * 2)))
+    wait = (119**2 + 120**2 + 3600**2) / (2 * 3839)
+    assert row == ("B1", "a", 4, 3839 / 4, 3600, 2, pytest.approx(wait))
+
+
 def planned_trip(key=1, **fields):
     """The trip that `build.trip` announces and `build.vehicle` drives; it starts at NOON."""
     plan = {"trip_id": "t", "start_date": "20240312", "route_id": "B1", "start_time": "14:00:00"}
