@@ -124,6 +124,35 @@ def _find_links(
     return first[linked], second[linked]
 
 
+class _Search:
+    """A corpus made ready for comparing: its `members`, and their `visits` to neighbourhoods."""
+
+    def __init__(self, docs: DataFrame, width: int, threshold: float, shard_documents: int):
+        if width < 1 or not 1e-6 <= threshold <= 1:
+            raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
+        self.docs, self.width = texts(docs), width
+        self.threshold = Fraction(threshold).limit_denominator(10**6)
+        sketches = stored(_sketches(self.docs, width, self.threshold))
+        self.members = linkage.merge_copies(sketches.select("id", "digest", "n_shingles"))
+        nodes = self.members.where(F.col("id") == F.col("node"))
+
+        distinct = sketches.join(nodes.drop("n_shingles"), ["id", "digest"])
+        prefixes = stored(_prefixes(distinct.dropDuplicates(["id", "digest"])))
+        self.placed = stored(nodes.drop("id").join(_neighbourhoods(prefixes), "node"))
+
+        earlier = F.filter("anchors", lambda other: other < F.col("anchor"))
+        visits = self.placed.withColumn("anchor", F.explode("anchors"))
+        self.visits = visits.withColumn("earlier_anchors", earlier).drop("anchors")
+        places = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1))
+        self.load = places / shard_documents
+
+    def compare(self, tiles: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+        """The links in the tiles. Pass their distinct `nodes` if those are at hand."""
+        nodes = stored(tiles.select("node").distinct()) if nodes is None else nodes
+        filled = tiles.join(_whole_sets(self.docs, nodes, self.width), ["node", "digest"])
+        return linkage.search_tiles(filled.drop("digest"), partial(_find_links, self.threshold))
+
+
 def jaccard_join(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, shard_documents: int = 512
 ) -> DataFrame:
@@ -137,34 +166,32 @@ def jaccard_join(
     A null or blank text has no shingles and links with nothing; texts of any length count whole.
     Rows that share an id are one document, rows without one are left out, and no rows give no rows.
     """
-    if width < 1 or not 1e-6 <= threshold <= 1:
-        raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    docs = texts(docs)
-    sketches = stored(_sketches(docs, width, exact))
-    members = linkage.merge_copies(sketches.select("id", "digest", "n_shingles"))
-    nodes = members.where(F.col("id") == F.col("node"))
-
-    distinct = sketches.join(nodes.drop("n_shingles"), ["id", "digest"])
-    prefixes = stored(_prefixes(distinct.dropDuplicates(["id", "digest"])))
-    placed = stored(nodes.drop("id").join(_neighbourhoods(prefixes), "node"))
-
-    anchor = F.col("anchor")
-    visits = placed.withColumn("anchor", F.explode("anchors"))
-    visits = visits.withColumn("earlier_anchors", F.filter("anchors", lambda other: other < anchor))
-    load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)) / shard_documents
-    tiles = linkage.deal_into_tiles(visits.drop("anchors"), ["anchor"], load)
-    filled = tiles.join(_whole_sets(docs, placed, width), ["node", "digest"])
-    found = linkage.search_tiles(filled.drop("digest"), partial(_find_links, exact))
-    return linkage.with_components(members, found).select(
+    search = _Search(docs, width, threshold, shard_documents)
+    tiles = linkage.deal_into_tiles(search.visits, ["anchor"], search.load)
+    return linkage.with_components(search.members, search.compare(tiles, search.placed)).select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"
     )
 
 
+def jaccard_components(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, shard_documents: int = 512
+) -> DataFrame:
+    """The very rows of `jaccard_join`, also for odd input, but without `n_links`.
+
+    Documents that are already connected need not be compared, so a huge group of near copies costs
+    in proportion to its size.
+    """
+    search = _Search(docs, width, threshold, shard_documents)
+    linked = linkage.connect(search.visits, ["anchor"], search.load, search.compare)
+    component = F.coalesce("component", "node").alias("component_id")
+    members = search.members.join(splittable(linked), "node", "left")
+    return members.select(F.col("id").alias("doc_id"), "n_shingles", component)
+
+
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Of each component of `jaccard_join` the document with the least id, with all its columns.
+    """Of each of the `jaccard_components` the document with the least id, with all its columns.
 
     A repeated row stays once. Rows without words or without an id all stay.
     """
-    linked = jaccard_join(docs, width, threshold)
+    linked = jaccard_components(docs, width, threshold)
     return keeping(docs, linked.where(F.col("doc_id") == F.col("component_id")))

@@ -2,7 +2,8 @@
 
 Identical items are compared once, as one `node`. A group of nodes that must all meet is cut into
 shards, and each pair of shards is a tile for one task. A tile reports one row per linked node and
-never its pairs, so even a large group of near copies gives few rows.
+never its pairs, so even a large group of near copies gives few rows. Where only the components are
+wanted, the tiles between nodes that are known to be connected are never made.
 """
 
 from __future__ import annotations
@@ -40,21 +41,80 @@ def merge_copies(items: DataFrame) -> DataFrame:
     return stored(comparable.join(splittable(nodes), "digest").unionByName(alone))
 
 
+def _counting_shards(nodes: DataFrame, group: Sequence[str], load: Column, name: str) -> DataFrame:
+    shards = F.least(F.ceil(F.sum(load)), F.count("*"))
+    return splittable(nodes.groupBy(*group).agg(shards.alias(name)))
+
+
+def _shard_among(shards: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(shards))
+
+
+def _meeting(nodes: DataFrame, group: Sequence[str], own: Column, others: Column) -> DataFrame:
+    """Each row in the tiles of its `own` shard with each of the `others`."""
+    other = F.col("other")
+    sides = (F.least(own, other).alias("left"), F.greatest(own, other).alias("right"))
+    placed = {"tile": F.struct(*group, *sides), "on_left": own <= other}
+    return nodes.withColumn("other", F.explode(others)).withColumns(placed).drop("other", "shards")
+
+
 def deal_into_tiles(nodes: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
     """Each row once for every `tile` that it is in, with `on_left` for its side there.
 
     `load` is the part of a shard that a row fills. Any two rows of a `group` meet in just one tile.
     """
-    shards = F.least(F.ceil(F.sum(load)), F.count("*")).alias("shards")
-    own, other = F.pmod(F.xxhash64("node"), F.col("shards")), F.col("other")
-    sides = (F.least(own, other).alias("left"), F.greatest(own, other).alias("right"))
-    return (
-        nodes.join(splittable(nodes.groupBy(*group).agg(shards)), list(group))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .select(
-            *nodes.columns, F.struct(*group, *sides).alias("tile"), (own <= other).alias("on_left")
-        )
+    sharded = nodes.join(_counting_shards(nodes, group, load, "shards"), list(group))
+    every_shard = F.sequence(F.lit(0), F.col("shards") - 1)
+    return _meeting(sharded, group, _shard_among("shards"), every_shard)
+
+
+def _spanning_tiles(sharded: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each shard with itself and its neighbours in a binary tree. Two shards have no other tile."""
+    own = _shard_among("shards")
+    near = F.array(F.floor((own - 1) / 2), own, 2 * own + 1, 2 * own + 2)
+    existing = F.filter(near, lambda shard: shard.between(0, F.col("shards") - 1))
+    return _meeting(sharded, group, own, existing)
+
+
+def _open_tiles(
+    sharded: DataFrame, known: DataFrame, group: Sequence[str], load: Column
+) -> DataFrame:
+    """The tiles in which the rows outside a group's largest `known` component meet all its rows."""
+    labelled = stored(
+        sharded.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
+    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+    largest = labelled.groupBy(*group, "component").count().groupBy(*group).agg(largest)
+    labelled = labelled.join(splittable(largest), list(group))
+    outside = F.col("component") != F.col("largest")
+    outer_shards = _counting_shards(labelled.where(outside), group, load, "outer_shards")
+
+    # The rows outside get shards of their own, which are numbered from -1 down.
+    own = F.when(outside, -1 - _shard_among("outer_shards")).otherwise(_shard_among("shards"))
+    others = F.sequence(-F.col("outer_shards"), F.when(outside, F.col("shards") - 1).otherwise(-1))
+    tiles = _meeting(labelled.join(outer_shards, list(group)), group, own, others)
+    return tiles.drop("component", "largest", "outer_shards")
+
+
+def connect(
+    nodes: DataFrame, group: Sequence[str], load: Column, search: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The `component` of each linked `node`, just as if `search` were given all tiles.
+
+    A first search, with at most four tiles a row, connects most of a group of near copies. A link
+    inside a component changes nothing, so the second is needed only for the rows still outside.
+    A group thus costs its size times the number of those rows, and not the square of its size.
+    """
+    sharded = stored(nodes.join(_counting_shards(nodes, group, load, "shards"), list(group)))
+    known = stored(components(_edges(search(_spanning_tiles(sharded, group)))))
+    remaining = stored(_open_tiles(sharded.where(F.col("shards") > 2), known, group, load))
+    if remaining.isEmpty():
+        return known
+    return components(_edges(search(remaining)).union(known.select("node", "component")))
+
+
+def _edges(found: DataFrame) -> DataFrame:
+    return found.select(F.col("node").alias("src"), F.col("reaches").alias("dst"))
 
 
 def _lowest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -102,9 +162,8 @@ def search_tiles(
 
 def with_components(members: DataFrame, found: DataFrame) -> DataFrame:
     """Add `n_links` and `component_id` to the rows of `merge_copies`, from `search_tiles`."""
-    edges = found.select(F.col("node").alias("src"), F.col("reaches").alias("dst"))
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = counted.join(components(edges), "node")
+    linked = counted.join(components(_edges(found)), "node")
     return members.join(splittable(linked), "node", "left").withColumns(
         {
             "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,

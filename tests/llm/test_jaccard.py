@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from linepulse.llm.jaccard import drop_near_copies, jaccard_join, shingle_set
+from linepulse.llm.jaccard import drop_near_copies, jaccard_components, jaccard_join, shingle_set
 from linepulse.llm.signature_tree import candidate_pairs, overlaps
 from tests.compare import tuples
 from tests.llm.corpus import frame, odd_rows, prose
@@ -43,6 +43,14 @@ def test_the_join_finds_what_trying_every_pair_does(spark, width, threshold, sha
     assert tuples(found) == sorted((n, len(sets[n]), *links[n]) for n in sets)
 
 
+def test_components_alone_are_those_of_trying_every_pair(spark):
+    rows = edited_families()
+    sets = {n: plain_shingles(text, 5) for n, text in rows}
+    links = link_all(sets, lambda a, b: a and 5 * len(a & b) >= 4 * len(a | b))
+    found = jaccard_components(frame(spark, rows), shard_documents=1)
+    assert tuples(found) == sorted((n, len(sets[n]), links[n][0]) for n in sets)
+
+
 def test_ties_case_white_space_and_odd_rows(spark):
     rows = [
         (1, "a b c d e f g h i j k l"),
