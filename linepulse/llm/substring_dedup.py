@@ -37,9 +37,10 @@ def gear_hashes(characters: np.ndarray) -> np.ndarray:
 
 
 def chunk_bounds(characters: np.ndarray, radius: int) -> np.ndarray:
-    """0, the end, and each position whose hash is the first lowest within `radius` on both sides.
+    """0, the end, and each position that has no lower hash within `radius` on either side.
 
-    Chunks are at least `radius` long and about twice that on average. Unlike a test of the hash
+    Chunks are about twice `radius` long. They are shorter than `radius` only where the lowest hash
+    ties, so that text which repeats a word over and over is cut at each repeat. Unlike a test
     against a mask with a minimum size, this rule does not depend on where the last cut fell.
     """
     size = len(characters)
@@ -50,20 +51,20 @@ def chunk_bounds(characters: np.ndarray, radius: int) -> np.ndarray:
     while step := min(covered, radius - covered):
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     middle = rolled[radius:-radius]
-    cuts = np.flatnonzero((middle < lowest[: len(middle)]) & (middle <= lowest[radius + 1 :]))
+    cuts = np.flatnonzero((middle <= lowest[: len(middle)]) & (middle <= lowest[radius + 1 :]))
     return np.concatenate([[0], cuts + radius, [size]])
 
 
 def _chunk(radius: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The digests of each text's distinct chunks, in the order in which they first appear."""
     for doc_id, text, version in rows:
-        characters = code_points(text)
-        data, offsets = characters.tobytes(), chunk_bounds(characters, radius) * characters.itemsize
-        digests = hashes([data[start:end] for start, end in pairwise(offsets.tolist())])
-        yield doc_id, version, digests.view(np.int64)
+        bounds = chunk_bounds(code_points(text), radius).tolist()
+        distinct = dict.fromkeys(text[start:end] for start, end in pairwise(bounds))
+        yield doc_id, version, hashes(list(map(str.encode, distinct))).view(np.int64)
 
 
 def _seen_earlier(chunked: DataFrame) -> DataFrame:
-    """Per document, the numbers of the chunks whose digest a document with a lower id has."""
+    """Per document, the numbers of its distinct chunks that a document with a lower id has."""
     chunks = chunked.select(*_DOCUMENT, F.posexplode("digests").alias("chunk", "digest"))
     shared = stored(
         chunks.groupBy("digest")
@@ -94,7 +95,7 @@ def _repeated_spans(
     first = {}
     again = [first.setdefault(text[start:end], start) < start for start, end in pairwise(bounds)]
     repeated = np.array([False, *again, False])
-    repeated[1:][seen] = True
+    repeated[1:][np.flatnonzero(~repeated[1:-1])[seen]] = True
     runs = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).tolist()
     spans = ((bounds[opening], bounds[closing]) for opening, closing in runs)
     trimmed = (_whole_words(text, start, end) for start, end in spans if end - start >= min_chars)
@@ -115,7 +116,8 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 16, min_chars: int =
     A chunk is repeated if it occurs under a lower `doc_id` or earlier in its own text, so first
     occurrences stay. The chunks at the two ends of a passage reach beyond it and stay too, about 40
     characters each. With the defaults, passages of 250 characters are caught almost surely, while
-    phrases and stock lines of under 100 are left alone. Words are not cut in two.
+    phrases and stock lines of under 100 are left alone. A word that is said over and over is a
+    repeated passage too. Words are not cut in two.
 
     Returns `doc_id`, the remaining `text`, `removed_spans` (code points of the given text, end
     excluded) and `n_removed_chars` for every row. A null text comes back empty; texts of any length

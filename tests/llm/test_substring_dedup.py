@@ -22,7 +22,7 @@ def test_cuts_are_the_local_minima_of_the_rolling_hash(radius):
         rolled.append((2 * rolled[-1] + gear) % 2**16)
     del rolled[0]
     inner = range(radius, len(rolled) - radius)
-    cuts = [at for at in inner if np.argmin(rolled[at - radius : at + radius + 1]) == radius]
+    cuts = [at for at in inner if rolled[at] == min(rolled[at - radius : at + radius + 1])]
     assert gear_hashes(characters).tolist() == rolled
     assert chunk_bounds(characters, radius).tolist() == [0, *cuts, len(rolled)]
 
@@ -50,6 +50,14 @@ def test_later_copies_of_a_passage_go_wherever_they_stand(spark):
         assert set(text.split()) <= set(texts[row["doc_id"]].split())
 
 
+@pytest.mark.parametrize("word", ["of ", "tiatou ", "==="])
+def test_a_passage_that_says_one_word_over_and_over_is_caught(spark, word):
+    rows = [(n, f"{prose(n)} {word * 80} {prose(n + 2)}") for n in (1, 2)]
+    for doc_id, text in tuples(remove_repeated_passages(frame(spark, rows)), "doc_id", "text"):
+        assert text.startswith(prose(doc_id)) and text.endswith(prose(doc_id + 2))
+        assert 0 < text.count(word) < 20
+
+
 def test_odd_rows_come_back_unchanged(spark):
     rows = [*odd_rows(), (None, prose("twice")), (9005, prose("other text"))]
     result = remove_repeated_passages(frame(spark, rows))
