@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from linepulse.llm.tables import stored
+from linepulse.operators.joins import broadcast_if_small
+
 # Rows become Python objects this many at a time, however large the Arrow batch is.
 _ROWS_AT_ONCE = 256
 
@@ -65,27 +68,27 @@ def hashes(pieces: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents that `ids` names, with all their columns, as often as it names them.
+def named_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """`doc_id` and, as the struct `row`, all columns of each document that `ids` names, once.
 
-    Of rows that share a `doc_id`, the one whose text sorts last stands for the document.
+    Of rows that share a `doc_id`, the one whose text sorts last stands for the document. Only such
+    rows are grouped, and each task reduces its own first, so an id may repeat any number of times.
     """
-    same_id = Window.partitionBy("doc_id").orderBy(F.col("row.text").desc())
-    return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .where(F.col("doc_id").isNotNull())
-        .repartition("doc_id")
-        .withColumn("nth", F.row_number().over(same_id))
-        .where(F.col("nth") == 1)
-        .join(ids.select("doc_id"), "doc_id")
-        .select("row.*")
-    )
+    counted = stored(docs.groupBy("doc_id").count().join(ids.select("doc_id"), "doc_id", "semi"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+
+    def rows_where(condition: Column) -> DataFrame:
+        wanted = broadcast_if_small(counted.where(condition).select("doc_id"))
+        return rows.join(wanted, "doc_id", "semi")
+
+    last = F.max_by("row", F.struct("row.text")).alias("row")
+    repeated = rows_where(F.col("count") > 1).groupBy("doc_id").agg(last)
+    return rows_where(F.col("count") == 1).union(repeated)
 
 
 def keeping(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents that `ids` names, once each, and the rows that have no id to be named by."""
-    named = with_ids(docs, ids.select("doc_id").distinct())
-    return named.union(docs.where(F.col("doc_id").isNull()))
+    return named_rows(docs, ids).select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def collect_examples(docs: DataFrame, picked: DataFrame, max_bytes: int) -> list[tuple]:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.llm.documents import with_ids
+from linepulse.llm.documents import named_rows
 from linepulse.llm.tables import stored
 
 # The running total over a source's blocks is taken in 2 ** 10 stretches, so no task holds them all.
@@ -146,5 +146,12 @@ def plan_mixture(
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """Each document, with all its columns, as often as `plan_mixture(docs, **options)` draws it."""
-    return with_ids(docs, plan_mixture(docs, **options))
+    """Each document, with all its columns, as often as `plan_mixture(docs, **options)` draws it.
+
+    Documents are dealt to the partitions by a hash. Within one, the sources' streams advance at the
+    pace of their weights, so a reader meets the mixture all along, and a repeat in its own epoch.
+    """
+    due = (F.col("token_offset") / F.col("weight")).alias("due")
+    draws = stored(plan_mixture(docs, **options).select("doc_id", due))
+    drawn = named_rows(docs, draws).repartition("doc_id").join(draws, "doc_id")
+    return drawn.sortWithinPartitions("due", "doc_id").select("row.*")

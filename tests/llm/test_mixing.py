@@ -58,6 +58,19 @@ def test_the_mixture_follows_the_seed_and_not_the_partitions(spark):
     assert tuples(plan_mixture(docs, seed=1, **options), "doc_id") != planned
 
 
+def test_each_partition_interleaves_the_sources_in_the_planned_order(spark):
+    docs = frame(spark, ROWS)
+    plan = dicts(plan_mixture(docs, block_tokens=50))
+    plan.sort(key=lambda draw: (draw["token_offset"] / draw["weight"], draw["doc_id"]))
+    mixed = mix_sources(docs, block_tokens=50).selectExpr("spark_partition_id()", "doc_id")
+    partitions = defaultdict(list)
+    for partition, doc_id in mixed.collect():
+        partitions[partition].append(doc_id)
+    for order in partitions.values():
+        assert order == [draw["doc_id"] for draw in plan if draw["doc_id"] in order]
+    assert {draw["source"] for draw in plan[-20:]} == set(SOURCES)
+
+
 def test_rows_without_tokens_or_id_are_not_drawn(spark):
     plan = plan_mixture(frame(spark, odd_rows()))
     assert tuples(plan, "doc_id", "n_tokens", "weight") == [(9004, 60_000, 1.0), (9005, 60, 1.0)]
