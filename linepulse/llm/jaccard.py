@@ -178,8 +178,8 @@ def jaccard_components(
 ) -> DataFrame:
     """The very rows of `jaccard_join`, also for odd input, but without `n_links`.
 
-    Documents that are already connected need not be compared, so a huge group of near copies costs
-    in proportion to its size.
+    Documents that are already connected need not be compared, so a huge group of close copies costs
+    in proportion to its size. Those that share a neighbourhood but no component all still meet.
     """
     search = _Search(docs, width, threshold, shard_documents)
     linked = linkage.connect(search.visits, ["anchor"], search.load, search.compare)
