@@ -8,10 +8,11 @@ of its values are believed to be of one kind, and a value is believed if a trust
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.llm.documents import map_rows, texts
+from linepulse.llm.documents import map_rows, readable, texts
 from linepulse.llm.identifiers import mentions
 from linepulse.llm.tables import stored
 from linepulse.operators.joins import splittable
@@ -118,3 +119,43 @@ def find_personal_data(
     base = F.transform(F.filter("mentions", lambda mention: mention["kind"].isNotNull()), base_span)
     spans = F.sort_array(F.concat(base, F.coalesce("discovered", F.array())))
     return scanned.join(discovered, "row", "left").select("doc_id", spans.alias("spans"))
+
+
+def _masked(text: str, spans: list[dict]) -> str:
+    """The text with `<kind>` for each of the sorted spans. Overlapping ones share the first's."""
+    pieces, position = [], 0
+    for span in spans:
+        if span["start"] >= position:
+            pieces += [text[position : span["start"]], f"<{span['kind']}>"]
+        position = max(position, span["end"])
+    return "".join([*pieces, text[position:]])
+
+
+def mask_personal_data(docs: DataFrame, **options) -> DataFrame:
+    """Every row with all its columns, and `<kind>` in the text for each span that is found.
+
+    `options` are those of `find_personal_data`. Spans that overlap become one mark. Only the text
+    counts, at any length, so repeated rows and rows without an id are masked like any other. A text
+    without spans, null and empty ones too, stays as it is, and no rows give no rows.
+    """
+
+    @F.arrow_udf("string")
+    def mask(batch: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(batch.to_pylist(), spans.to_pylist())
+        return pa.array([found and _masked(text, found) for text, found in pairs], pa.string())
+
+    # Should two texts have the same hash, each gets the spans of both, so that nothing slips by.
+    key, spans, text = F.xxhash64("text"), F.col("spans"), F.col("row.text")
+    marks = (
+        find_personal_data(docs.select(key.alias("doc_id"), "text"), **options)
+        .where(F.size(spans) > 0)
+        .groupBy(F.col("doc_id").alias("key"))
+        .agg(F.sort_array(F.flatten(F.collect_set(spans))).alias("spans"))
+    )
+    masked = F.coalesce(mask(F.when(spans.isNotNull(), readable(text)), spans), text)
+    return (
+        docs.select(key.alias("key"), F.struct("*").alias("row"))
+        .join(splittable(marks), "key", "left")
+        .select(F.col("row").withField("text", masked).alias("row"))
+        .select("row.*")
+    )

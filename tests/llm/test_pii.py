@@ -8,9 +8,9 @@ import pytest
 
 from linepulse.llm import queries
 from linepulse.llm.identifiers import KINDS, base_spans, mentions
-from linepulse.llm.pii import find_personal_data
+from linepulse.llm.pii import find_personal_data, mask_personal_data
 from linepulse.storage.scratch import small_frame
-from tests.compare import dicts, tuples
+from tests.compare import dicts, in_order, tuples
 from tests.llm.corpus import frame, odd_rows
 
 
@@ -90,8 +90,26 @@ def test_contexts_of_seeds_discover_identifiers_step_by_step(spark):
     assert discovered(dicts(find_personal_data(docs, iterations=1))) == near
 
 
-def test_no_rows_give_no_rows(spark):
-    assert tuples(find_personal_data(frame(spark, []))) == []
+def test_masking_replaces_known_and_discovered_identifiers_and_nothing_else(spark):
+    cases = [
+        *((n, text, "Please call me on <phone> today") for n, text in ROWS[:30]),
+        (30, "🙂 Or call me on 202-555-0130.", "🙂 Or call me on <phone>."),
+        (31, "x@192.0.2.1.example.org via 192.0.2.2", "<email> via <ip>"),
+        (31, "Another text under that id", "Another text under that id"),
+        *[(None, "x@example.org", "<email>")] * 2,
+        *((n, text, text) for n, text in odd_rows()),
+    ]
+    docs = frame(spark, [(n, text) for n, text, _ in cases])
+    masked = mask_personal_data(docs, iterations=1)
+    assert masked.columns == docs.columns
+    assert tuples(masked, "doc_id", "text", "spans") == in_order(
+        (n, text, "x") for n, _, text in cases
+    )
+
+
+@pytest.mark.parametrize("operator", [find_personal_data, mask_personal_data])
+def test_no_rows_give_no_rows(spark, operator):
+    assert tuples(operator(frame(spark, []))) == []
 
 
 def test_the_report_lists_and_digests_the_base_spans(spark, data_root):
