@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.geo import METRES_PER_DEGREE, cartesian_m, distance_m, located
 from linepulse.functions.times import bucket_of
-from linepulse.functions.values import once
-from linepulse.operators.joins import measured, splittable
+from linepulse.functions.values import let, once
+from linepulse.operators.joins import measured
 from linepulse.operators.records import first_per_key
 
 POINT = ("latitude", "longitude")
@@ -104,7 +104,7 @@ def nearest_recent(
     keys = ["_span", *_CELL]
     placed = points.where(on_map).withColumns(dict(zip(keys, numbers)))
     places = _places_by_span(readings.where(on_map), reading_time, details, max_age, span)
-    shortlists = _shortlists(placed.select(*keys).distinct(), places)
+    shortlists = _shortlists(placed.select(*keys), places)
 
     def offer(place: Column) -> Column:
         def is_recent(reading: Column) -> Column:
@@ -116,7 +116,7 @@ def nearest_recent(
 
     offers = F.filter(F.transform("_places", offer), lambda item: item["reading"].isNotNull())
     return (
-        placed.join(splittable(shortlists), keys, "left")
+        placed.join(shortlists, keys, "left")
         .withColumn("_best", once(F.array_min(offers)["reading"]))
         .select(*points.columns, *(f"_best.{name}" for name in (reading_time, *details)))
         .unionByName(points.where(~on_map), allowMissingColumns=True)
@@ -126,33 +126,35 @@ def nearest_recent(
 def _shortlists(occupied: DataFrame, places: DataFrame) -> DataFrame:
     """Per occupied span and cell, the `_places` that can be nearest to a point in it.
 
-    The places are narrowed down for a whole region first, so a cell meets only those around it. A
-    region has at most 4096 cells.
+    The places are narrowed down for a whole region first, so a cell meets only those around it.
+    Each cell filters its region's list on the way to the next shuffle, so the pairs of cells and
+    places, which grow with the product of points and readings, are never sorted or held.
     """
-    regions = [
-        F.floor(F.col(cell) * (_CELL_DEGREES / _REGION_DEGREES)).alias(region)
+    keys = ["_span", *_REGION]
+    regions = {
+        region: F.floor(F.col(cell) * (_CELL_DEGREES / _REGION_DEGREES))
         for cell, region in zip(_CELL, _REGION)
-    ]
-    cells = F.collect_list(F.struct(*_CELL)).alias("_cells")
-    by_region = _with_places_around(occupied.groupBy("_span", *regions).agg(cells), places)
-    near_region = _could_be_nearest(by_region, ["_span"], _REGION, _REGION_DEGREES)
-    by_cell = near_region.select("*", F.inline("_cells")).drop("_cells")
-    return (
-        _could_be_nearest(by_cell, ["_span", *_REGION], _CELL, _CELL_DEGREES)
-        .groupBy("_span", *_REGION, *_CELL)
-        .agg(F.collect_list(F.struct(*_PLACE.values(), "_readings")).alias("_places"))
-        .drop(*_REGION)
+    }
+    # With the region among these keys, the shortlists need a shuffle to meet the points, which lets
+    # adaptive execution size that join by the finished lists and split a crowded cell.
+    cells = occupied.withColumns(regions).distinct()
+    by_region = (
+        _near_region(_with_places_around(cells, places))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct(*_PLACE.values(), "_steady", "_readings")).alias("_places"))
     )
+    near_cell = _near_cell(F.col("_places")).alias("_places")
+    return cells.join(by_region, keys).select("_span", *_CELL, near_cell)
 
 
-def _with_places_around(regions: DataFrame, places: DataFrame) -> DataFrame:
-    """Pair each region of a span with the places around it, as far out as it has to look.
+def _with_places_around(cells: DataFrame, places: DataFrame) -> DataFrame:
+    """Pair each region of a span's cells with the places around it, as far out as it has to look.
 
     The smallest cube that a region shares with a steady place bounds how far away the nearest place
     can be. Only a region that shares none looks at the whole earth.
     """
     edge, keys = F.col("_edge"), ["_span", "_edge", "_cube"]
-    centre = [(F.col(number) + 0.5) * _REGION_DEGREES for number in _REGION]
+    centre = _centre(_REGION, _REGION_DEGREES)
 
     def in_cubes(
         rows: DataFrame, point: Sequence, edges: Sequence[int], widen: int = 1
@@ -163,19 +165,20 @@ def _with_places_around(regions: DataFrame, places: DataFrame) -> DataFrame:
     steady = in_cubes(places.where("_steady"), _PLACE.values(), _SEARCH_EDGES_M)
     found = steady.select(*keys, edge.alias("_found")).distinct()
     bounded = (
-        in_cubes(regions, centre, _SEARCH_EDGES_M)
+        in_cubes(cells, centre, _SEARCH_EDGES_M)
         .join(found, keys, "left")
         .groupBy("_span", *_REGION)
-        .agg(
-            F.coalesce(F.min("_found"), F.lit(_WORLD_EDGE_M)).alias("_edge"),
-            F.first("_cells").alias("_cells"),
-        )
+        .agg(F.coalesce(F.min("_found"), F.lit(_WORLD_EDGE_M)).alias("_edge"))
     )
     reach = math.sqrt(3) * edge + _diagonal_m(_REGION_DEGREES)
     listed = in_cubes(places, _PLACE.values(), (*_SEARCH_EDGES_M, _WORLD_EDGE_M), widen=3)
     return _under_cubes(bounded, centre, reach, 3 * edge).join(listed, keys).drop("_edge", "_cube")
 
 
+def _centre(square: Sequence[str], degrees: float) -> list[Column]:
+    return [(F.col(number) + 0.5) * degrees for number in square]
+
+
 def _diagonal_m(degrees: float) -> float:
     return math.sqrt(2) * degrees * METRES_PER_DEGREE + 1
 
@@ -202,16 +205,28 @@ def _places_by_span(
     )
 
 
-def _could_be_nearest(
-    candidates: DataFrame, keys: Sequence[str], square: Sequence[str], degrees: float
-) -> DataFrame:
-    """Drop the places that are farther from every point of a square than some steady place is."""
-    centre = ((F.col(number) + 0.5) * degrees for number in square)
+def _near_region(candidates: DataFrame) -> DataFrame:
+    """Drop the places that are farther from every point of a region than some steady place is."""
+    keys = ["_span", *_REGION]
     steady = F.min(F.when(F.col("_steady"), F.col("_distance")))
+    # Few regions make many candidates, so the tasks that sort these are sized anew.
     return (
-        candidates.withColumn("_distance", distance_m(*centre, *_PLACE.values()))
-        .withColumn(
-            "_bound", steady.over(Window.partitionBy(*keys, *square)) + _diagonal_m(degrees)
-        )
+        candidates.hint("rebalance", *keys)
+        .withColumn("_distance", distance_m(*_centre(_REGION, _REGION_DEGREES), *_PLACE.values()))
+        .withColumn("_bound", steady.over(Window.partitionBy(*keys)) + _diagonal_m(_REGION_DEGREES))
         .where(F.col("_bound").isNull() | (F.col("_distance") <= F.col("_bound")))
     )
+
+
+def _near_cell(places: Column) -> Column:
+    """The list without the places that are farther from all of a cell than some steady place is."""
+
+    def distance(place: Column) -> Column:
+        centre = _centre(_CELL, _CELL_DEGREES)
+        return distance_m(*centre, *(place[name] for name in _PLACE.values()))
+
+    def within(bound: Column) -> Column:
+        return F.filter(places, lambda place: bound.isNull() | (distance(place) <= bound))
+
+    steady = F.transform(places, lambda place: F.when(place["_steady"], distance(place)))
+    return let(F.array_min(steady) + _diagonal_m(_CELL_DEGREES), within)
