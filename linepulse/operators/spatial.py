@@ -172,6 +172,8 @@ def _with_places_around(cells: DataFrame, places: DataFrame) -> DataFrame:
     )
     reach = math.sqrt(3) * edge + _diagonal_m(_REGION_DEGREES)
     listed = in_cubes(places, _PLACE.values(), (*_SEARCH_EDGES_M, _WORLD_EDGE_M), widen=3)
+    # Spark underestimates the places with their readings, and would broadcast them all.
+    listed = listed.hint("merge")
     return _under_cubes(bounded, centre, reach, 3 * edge).join(listed, keys).drop("_edge", "_cube")
 
 
