@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.geo import METRES_PER_DEGREE, cartesian_m, distance_m, located
 from linepulse.functions.times import bucket_of
-from linepulse.functions.values import let, once
-from linepulse.operators.joins import measured
+from linepulse.functions.values import let, list_size, once
+from linepulse.operators.joins import measured, splittable
 from linepulse.operators.records import first_per_key
 
 POINT = ("latitude", "longitude")
@@ -94,33 +94,70 @@ def nearest_recent(
     not located or has no such reading gets nulls.
 
     Points that share a `span` of time and a map cell share a shortlist of the few places that can
-    be nearest to any of them, and each point joins exactly one shortlist.
+    be nearest to any of them. A point picks its place from that list and only then joins the
+    place's reading, so the readings are never copied to the cells.
     """
+    # No reading may both arrive and expire within a span.
+    span = min(span, max_age + 1)
     details = [name for name in readings.columns if name not in (*POINT, reading_time)]
     on_map = located()
-    # A null check on the span would be pushed into one branch, which could then share no shuffle.
-    span_no = F.coalesce(bucket_of(time, span), F.lit(0))
-    numbers = (span_no, *(F.floor(F.col(name) / _CELL_DEGREES) for name in POINT))
+    # An unlocated point has no cell and matches nothing. Its second spreads it over the tasks.
+    span_no = F.when(on_map, bucket_of(time, span)).otherwise(F.col(time))
+    cell = (F.when(on_map, F.floor(F.col(name) / _CELL_DEGREES)) for name in POINT)
     keys = ["_span", *_CELL]
-    placed = points.where(on_map).withColumns(dict(zip(keys, numbers)))
-    places = _places_by_span(readings.where(on_map), reading_time, details, max_age, span)
-    shortlists = _shortlists(placed.select(*keys), places)
+    # A null check on the span would be pushed into one branch, which could then share no shuffle.
+    placed = points.withColumns(dict(zip(keys, (F.coalesce(span_no, F.lit(0)), *cell))))
+    newest = _newest_by_span(readings.where(on_map), reading_time, details, max_age, span)
+    shortlists = _shortlists(placed.where(on_map).select(*keys), _places_by_span(newest, span))
+    chosen = placed.join(shortlists, keys, "left").select(
+        *points.columns, "_span", once(_nearest_places(F.col("_places"), time)).alias("_nearest")
+    )
+    found = (f"_reading.{name}" for name in (reading_time, *details))
+    return _with_best_reading(chosen, time, newest).select(*points.columns, *found)
 
-    def offer(place: Column) -> Column:
-        def is_recent(reading: Column) -> Column:
-            return reading[reading_time].between(F.col(time) - max_age, F.col(time))
 
-        distance = distance_m(*POINT, *(place[name] for name in _PLACE.values()))
-        newest = F.array_min(F.filter(place["_readings"], is_recent))
-        return F.struct(distance.alias("distance"), newest.alias("reading"))
+def _nearest_places(places: Column, time: str) -> Column:
+    """Of the listed places that have a recent reading at a point's time, all the nearest."""
 
-    offers = F.filter(F.transform("_places", offer), lambda item: item["reading"].isNotNull())
-    return (
-        placed.join(shortlists, keys, "left")
-        .withColumn("_best", once(F.array_min(offers)["reading"]))
-        .select(*points.columns, *(f"_best.{name}" for name in (reading_time, *details)))
-        .unionByName(points.where(~on_map), allowMissingColumns=True)
-    )
+    def distance(place: Column) -> Column:
+        is_served = (F.col(time) < place["_gap_start"]) | (F.col(time) >= place["_gap_end"])
+        return F.when(is_served, distance_m(*POINT, *(place[name] for name in _PLACE.values())))
+
+    def nearest(distances: Column) -> Column:
+        def at(least: Column) -> Column:
+            return F.filter(places, lambda _, number: distances[number] == least)
+
+        return let(F.array_min(distances), at)
+
+    return let(F.transform(places, distance), nearest)
+
+
+def _with_best_reading(points: DataFrame, time: str, newest: DataFrame) -> DataFrame:
+    """Replace each point's `_nearest` places by the best `_reading` that they have at its time.
+
+    Only the rare points with several equally near places are copied and brought together again.
+    """
+    keys = {name: f"_reading{name}" for name in ("_span", *_PLACE.values())}
+    # Spark underestimates the readings, and would broadcast them all.
+    listed = splittable(newest).withColumnsRenamed(keys).hint("merge")
+    condition = [
+        *(F.col(name) == F.col(other) for name, other in keys.items()),
+        F.col(time).between(F.col("_since"), F.col("_until")),
+    ]
+
+    def with_reading(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumns({name: F.col("_place")[name] for name in _PLACE.values()})
+            .join(listed, condition, "left")
+            .drop("_nearest", "_place")
+        )
+
+    is_tied = list_size("_nearest") > 1
+    lone = points.where(~is_tied).withColumn("_place", F.get("_nearest", 0))
+    tied = points.where(is_tied).select("*", F.posexplode("_nearest").alias("_copy", "_place"))
+    best = F.min("_reading").over(Window.partitionBy(time, *POINT))
+    untied = with_reading(tied).withColumn("_reading", best).where(F.col("_copy") == 0)
+    return with_reading(lone).unionByName(untied.drop("_copy"))
 
 
 def _shortlists(occupied: DataFrame, places: DataFrame) -> DataFrame:
@@ -138,10 +175,11 @@ def _shortlists(occupied: DataFrame, places: DataFrame) -> DataFrame:
     # With the region among these keys, the shortlists need a shuffle to meet the points, which lets
     # adaptive execution size that join by the finished lists and split a crowded cell.
     cells = occupied.withColumns(regions).distinct()
+    place = F.struct(*_PLACE.values(), "_steady", "_gap_start", "_gap_end")
     by_region = (
         _near_region(_with_places_around(cells, places))
         .groupBy(*keys)
-        .agg(F.collect_list(F.struct(*_PLACE.values(), "_steady", "_readings")).alias("_places"))
+        .agg(F.collect_list(place).alias("_places"))
     )
     near_cell = _near_cell(F.col("_places")).alias("_places")
     return cells.join(by_region, keys).select("_span", *_CELL, near_cell)
@@ -172,7 +210,7 @@ def _with_places_around(cells: DataFrame, places: DataFrame) -> DataFrame:
     )
     reach = math.sqrt(3) * edge + _diagonal_m(_REGION_DEGREES)
     listed = in_cubes(places, _PLACE.values(), (*_SEARCH_EDGES_M, _WORLD_EDGE_M), widen=3)
-    # Spark underestimates the places with their readings, and would broadcast them all.
+    # Spark underestimates the places, and would broadcast them all.
     listed = listed.hint("merge")
     return _under_cubes(bounded, centre, reach, 3 * edge).join(listed, keys).drop("_edge", "_cube")
 
@@ -185,25 +223,42 @@ def _diagonal_m(degrees: float) -> float:
     return math.sqrt(2) * degrees * METRES_PER_DEGREE + 1
 
 
-def _places_by_span(
+def _newest_by_span(
     readings: DataFrame, time: str, details: Sequence[str], max_age: int, span: int
 ) -> DataFrame:
-    """Per span and place, the `_readings` that can be its newest: at most one for each second.
+    """Per span and place, each `_reading` that is its newest recent one from `_since` to `_until`.
 
-    `_steady` says that the place has a recent reading throughout the span.
+    A span has at most one for each second. Of two readings, the lower is the better.
     """
-    at, start = F.col(time), F.col("_span") * span
+    at = F.col(time)
+    keys = ["_span", *_PLACE.values()]
     reached = F.sequence(bucket_of(at, span), bucket_of(at + max_age, span))
+    replaced = F.lead("_since").over(Window.partitionBy(*keys).orderBy("_since"))
     return (
         readings.withColumnsRenamed(_PLACE)
         .withColumn("_span", F.explode(reached))
-        .groupBy("_span", *_PLACE.values(), F.greatest(at, start).alias("_from"))
+        .groupBy(*keys, F.greatest(at, F.col("_span") * span).alias("_since"))
+        .agg(F.min(F.struct((-at).alias("_newest_first"), *details, at)).alias("_reading"))
+        .withColumn("_until", F.least(replaced - 1, F.col("_reading")[time] + max_age))
+    )
+
+
+def _places_by_span(newest: DataFrame, span: int) -> DataFrame:
+    """Per span and place, the time from `_gap_start` up to `_gap_end` without a recent reading.
+
+    There is one gap at most: after the reading that opens the span expires, and before the next.
+    `_steady` says that there is none.
+    """
+    since, start = F.col("_since"), F.col("_span") * span
+    expired = F.max(F.when(since == start, F.col("_until") + 1))
+    resumed = F.min(F.when(since > start, since))
+    return (
+        newest.groupBy("_span", *_PLACE.values())
         .agg(
-            F.min(F.struct((-at).alias("_newest_first"), *details, at)).alias("_reading"),
-            F.bool_or((at <= start) & (at + max_age >= start + span - 1)).alias("_steady"),
+            F.coalesce(expired, start).alias("_gap_start"),
+            F.coalesce(resumed, start + span).alias("_gap_end"),
         )
-        .groupBy("_span", *_PLACE.values())
-        .agg(F.collect_list("_reading").alias("_readings"), F.bool_or("_steady").alias("_steady"))
+        .withColumn("_steady", F.col("_gap_start") >= F.col("_gap_end"))
     )
 
 

@@ -215,3 +215,28 @@ def test_the_nearest_recent_reading_is_found_however_far_away(spark, chance, deg
 
     expected = [(number, best(*point)) for number, *point in points]
     assert tuples(found, "point", "reading") == [*expected, (400, None)]
+
+
+@pytest.mark.parametrize("max_age", [0, 40, 599, 700])
+def test_of_equally_near_places_the_newest_then_lowest_reading_wins(spark, chance, max_age):
+    sites = [(0.0, 10.25), (0.0, 9.75), (0.25, 10.0), (-0.25, 10.0)]
+    times = [start + step for start in (0, 600, 2400, 3000, 4800) for step in (-1, 0, 1, 40, 300)]
+    readings = [(n, chance.choice(times), *chance.choice(sites)) for n in range(40)]
+    edges = [time + step for time in times for step in (-1, 0, max_age, max_age + 1)]
+    # Each point lies amid all four sites and comes twice.
+    points = 2 * [(n, time, 0.0, 10.0) for n, time in enumerate([*edges, None])]
+    located = "latitude double, longitude double"
+    found = spatial.nearest_recent(
+        small_frame(spark, points, f"point int, time long, {located}"),
+        "time",
+        small_frame(spark, readings, f"reading int, read_at long, {located}"),
+        "read_at",
+        max_age,
+    )
+
+    def best(time):
+        recent = (r for r in readings if time is not None and time - max_age <= r[1] <= time)
+        return min(((-r[1], r[0]) for r in recent), default=[None])[-1]
+
+    expected = sorted((number, best(time)) for number, time, *_ in points)
+    assert tuples(found, "point", "reading") == expected

@@ -34,8 +34,7 @@ def grid(side):
     return [(60 + north, 24 + east) for north, east in product(steps, steps)]
 
 
-@pytest.fixture(scope="module")
-def dense_dir(spark, tmp_path_factory):
+def write_dense(folder, first_reading):
     """Made up: 1,600 runs at once among 100 busy weather sites, and one run weeks before them."""
     runs = [(build.NOON, 60.5, 24.5), *((START, *point) for point in grid(40))]
     reports = [
@@ -46,15 +45,26 @@ def dense_dir(spark, tmp_path_factory):
     documents = [
         {"id": site, "dt": time, "coord": {"lat": lat, "lon": lon}, "weather": [{"main": "Rain"}]}
         for site, (lat, lon) in enumerate(grid(10))
-        for time in range(START, START + 540, 6)
+        for time in range(first_reading, first_reading + 540, 6)
     ]
     return build.write_tables(
-        tmp_path_factory.mktemp("dense"),
+        folder,
         vehicle_frames=build.records(reports),
         weather_frames=build.records(documents),
     )
 
 
+@pytest.fixture(scope="module")
+def dense_dir(spark, tmp_path_factory):
+    return write_dense(tmp_path_factory.mktemp("dense"), START)
+
+
+@pytest.fixture(scope="module")
+def outage_dir(spark, tmp_path_factory):
+    """The weather feed resumes just after the runs begin, so no site can be ruled out early."""
+    return write_dense(tmp_path_factory.mktemp("outage"), START + 1)
+
+
 @contextmanager
 def event_log(spark, folder):
     """Have the running session write an event log to the folder for the length of a block."""
@@ -89,6 +99,22 @@ def test_no_task_holds_all_readings_for_every_cell(spark, dense_dir, tmp_path, n
     assert 0 < largest_task_bytes(log) < TASK_BYTES
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "lateness_forecast",
+    ],
+)
+def test_readings_are_not_copied_to_cells_after_an_outage(spark, outage_dir, tmp_path, name):
+    session = spark.newSession()
+    # With one partition, a task's memory shows all that its stage holds.
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    with event_log(spark, tmp_path) as log:
+        rows = QUERIES[name](session, outage_dir).toArrow()
+    assert rows.num_rows == ROWS_RETURNED[name]
+    assert 0 < largest_task_bytes(log) < TASK_BYTES
+
+
 def test_the_points_of_a_crowded_cell_are_split_over_tasks(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
