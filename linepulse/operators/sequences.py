@@ -140,7 +140,11 @@ def stretches(
         start = F.col("first")[point[0]]
         window = Window.partitionBy(*keys, "_slice").orderBy("_start")
         previous = F.lag("last").over(window)
-        joined = F.col("before").isNull() & holds(continues(previous, F.col("first")))
+        can_join = F.col("before").isNull() & previous.isNotNull()
+        joined = can_join & holds(continues(previous, F.col("first")))
+        opens, closes = F.col("_opens") == 1, F.col("_closes") == 1
+        # Grouping sorts the pieces again, so only those at the ends of a stretch keep their points.
+        ends = {"first": opens, "before": opens, "last": closes, "after": closes}
         return (
             pieces.withColumn("_start", start)
             .withColumns(
@@ -150,11 +154,16 @@ def stretches(
                     "after": F.coalesce("after", F.lead("first").over(window)),
                 }
             )
-            .withColumn("_stretch", F.sum("_opens").over(window))
+            .withColumns(
+                {
+                    "_stretch": F.sum("_opens").over(window),
+                    "_closes": F.lead("_opens", default=1).over(window),
+                }
+            )
+            .withColumns({name: F.when(at_end, F.col(name)) for name, at_end in ends.items()})
             .groupBy(*keys, "_slice", "_stretch")
             .agg(
-                *(F.min_by(name, "_start").alias(name) for name in ("first", "before")),
-                *(F.max_by(name, "_start").alias(name) for name in ("last", "after")),
+                *(F.first(name, ignorenulls=True).alias(name) for name in ends),
                 F.sum("size").alias("size"),
                 *(fold(name).alias(name) for name, (fold, _) in folds.items()),
             )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linepulse.catalog import all_queries
 from linepulse.functions.times import DAY
+from linepulse.operators.sequences import stretches
 from linepulse.operators.spatial import nearest_recent
 from tests import build
 
@@ -103,6 +104,7 @@ def test_no_task_holds_all_readings_for_every_cell(spark, dense_dir, tmp_path, n
     "name",
     [
         "lateness_forecast",
+        "lateness_cause_attribution",
     ],
 )
 def test_readings_are_not_copied_to_cells_after_an_outage(spark, outage_dir, tmp_path, name):
@@ -129,3 +131,16 @@ def test_the_points_of_a_crowded_cell_are_split_over_tasks(spark, capsys):
     assert found.toArrow()["read_at"].to_pylist() == [0] * 40_000
     found.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_the_points_inside_a_stretch_are_sorted_only_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    number = F.col("id")
+    text = F.lpad(number.cast("string"), 1000, "0")
+    rows = session.range(100_000).withColumns({"key": number % 2, "text": text})
+    found = stretches(rows, ["key"], ["id", "text"], lambda last, this: last["id"] < this["id"])
+    with event_log(spark, tmp_path) as log:
+        ends = sorted((row.first.id, row.last.id, row.size) for row in found.collect())
+    assert ends == [(0, 99_998, 50_000), (1, 99_999, 50_000)]
+    assert 0 < largest_task_bytes(log) < TASK_BYTES
