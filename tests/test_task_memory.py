@@ -104,6 +104,7 @@ def test_no_task_holds_all_readings_for_every_cell(spark, dense_dir, tmp_path, n
     "name",
     [
         "lateness_forecast",
+        "lateness_forecast_backtest",
         "lateness_cause_attribution",
     ],
 )
