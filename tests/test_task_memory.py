@@ -105,6 +105,7 @@ def test_no_task_holds_all_readings_for_every_cell(spark, dense_dir, tmp_path, n
     [
         "lateness_forecast",
         "lateness_forecast_backtest",
+        "incident_risk",
         "lateness_cause_attribution",
     ],
 )
