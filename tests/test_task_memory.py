@@ -107,6 +107,7 @@ def test_no_task_holds_all_readings_for_every_cell(spark, dense_dir, tmp_path, n
         "lateness_forecast_backtest",
         "incident_risk",
         "lateness_cause_attribution",
+        "lateness_by_weather",
     ],
 )
 def test_readings_are_not_copied_to_cells_after_an_outage(spark, outage_dir, tmp_path, name):
