@@ -142,14 +142,16 @@ def backtest(examples: DataFrame, output: str) -> DataFrame:
     The weekly editions of the model and their forecasts go to `output`.
     """
     week = _week("timestamp_int")
-    examples = _by_time(examples)
+    examples = as_parquet(examples)
     weeks = examples.agg(F.collect_set(week)).first()[0]
     usable_from = _week("target_time") + 1
     model = regression.fit(examples, _inputs(examples), ROUTE_SHRINKAGE, usable_from, sorted(weeks))
     estimated = model.save(f"{output}/model").estimate(examples, week).dropna(subset="examples")
     day = utc_day("timestamp_int").alias("event_day")
-    table = TableFolder(examples.sparkSession, f"{output}/predictions", ["edition"])
-    table.overwrite(_forecasts(estimated, "edition", "examples", day))
+    table = TableFolder(examples.sparkSession, f"{output}/predictions", ["edition"], gather=False)
+    # A writing task sorts all its rows, so they are gathered by day and not by weekly edition.
+    forecasts = _forecasts(estimated, "edition", "examples", day)
+    table.overwrite(forecasts.hint("rebalance", "event_day"))
     return (
         table.read()
         .groupBy("event_day")

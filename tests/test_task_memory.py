@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linepulse.catalog import all_queries
 from linepulse.functions.times import DAY
+from linepulse.models.forecast import backtest
 from linepulse.operators.sequences import stretches
 from linepulse.operators.spatial import nearest_recent
 from tests import build
@@ -147,3 +148,29 @@ def test_the_points_inside_a_stretch_are_sorted_only_once(spark, tmp_path):
         ends = sorted((row.first.id, row.last.id, row.size) for row in found.collect())
     assert ends == [(0, 99_998, 50_000), (1, 99_999, 50_000)]
     assert 0 < largest_task_bytes(log) < TASK_BYTES
+
+
+def test_a_backtest_sorts_neither_all_examples_nor_a_whole_week_in_one_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    number, sunday = F.col("id"), build.NOON - 2 * DAY
+    time = sunday + number % 8 * DAY
+    # Made up: a Sunday and the week after it, with a route name that makes 600 MB of examples.
+    columns = {
+        "operator": F.lit(1),
+        "vehicle_id": number,
+        "timestamp_int": time,
+        "route_id": F.concat(F.lit("0" * 15_000), (number % 2).cast("string")),
+        "lateness": F.lit(10),
+        "actual_lateness": F.lit(30),
+        "target_time": time + 300,
+        "target": F.lit(20.0),
+        "constant": F.lit(1.0),
+    }
+    examples = session.range(40_000, numPartitions=1).withColumns(columns).drop("id")
+    with event_log(spark, tmp_path) as log:
+        days = backtest(examples, str(tmp_path / "output")).collect()
+    assert [day[1:4] for day in days] == [(5000, 5000, 20.0)] * 7
+    assert all(day.model_rmse < 0.01 for day in days)
+    assert 0 < largest_task_bytes(log) < TASK_BYTES
