@@ -16,7 +16,7 @@ from linepulse.models import features
 from linepulse.models.classification import classify_runs
 from linepulse.models.evaluation import DEFAULT_CUT
 from linepulse.operators.joins import splittable
-from linepulse.operators.records import first_per_key, last_per_key
+from linepulse.operators.records import last_per_key
 from linepulse.operators.sequences import depth_changes, with_depth
 from linepulse.operators.spatial import POINT
 from linepulse.plans.tables.clean_positions import stored_positions
@@ -113,13 +113,9 @@ def incident_chances(
     output: str,
 ) -> DataFrame:
     """For each run from the cut on, the risk of an incident as it looked at departure."""
-    departures = first_per_key(
-        vehicles.in_runs(positions).drop("record"),
-        RUN,
-        ["timestamp_int"],
-        first_time=F.min("timestamp_int"),
-        last_time=F.max("timestamp_int"),
-    )
+    # Aggregates of plain numbers hold one entry per run; choosing a whole row sorts all positions.
+    origin = {name: F.min_by(name, "timestamp_int") for name in POINT}
+    departures = vehicles.runs(positions, **origin).withColumn("timestamp_int", F.col("first_time"))
     inputs = {"troubled": features.flag(F.col("recent_incidents") > 0), **_circumstances()}
     described = _described(with_incidents(departures, alert_frames), weather_frames, routes)
     examples = described.withColumns(inputs)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linepulse.catalog import all_queries
 from linepulse.functions.times import DAY
 from linepulse.models.forecast import backtest
+from linepulse.models.run_outlook import incident_chances
 from linepulse.operators.sequences import stretches
 from linepulse.operators.spatial import nearest_recent
 from tests import build
@@ -174,3 +175,27 @@ def test_a_backtest_sorts_neither_all_examples_nor_a_whole_week_in_one_task(spar
     assert [day[1:4] for day in days] == [(5000, 5000, 20.0)] * 7
     assert all(day.model_rmse < 0.01 for day in days)
     assert 0 < largest_task_bytes(log) < TASK_BYTES
+
+
+def test_departures_are_found_without_sorting_the_positions(spark, tmp_path):
+    number = F.col("id")
+    # Made up: two long runs, with a route name that makes 600 MB of positions.
+    columns = {
+        "operator": F.lit(1),
+        "vehicle_id": number % 2,
+        "timestamp_int": START + number,
+        "route_id": F.concat(F.lit("0" * 15_000), (number % 2).cast("string")),
+        "direction": F.lit("1"),
+        "operating_day": F.lit("2024-04-02"),
+        "start_time": F.lit("15:00"),
+        "latitude": 60 + number / 1e6,
+        "longitude": 24 + number / 1e6,
+    }
+    positions = spark.range(40_000, numPartitions=1).withColumns(columns).drop("id")
+    no_frames, routes = build.frames(spark, []), build.table(spark, "transit_routes", [])
+    with event_log(spark, tmp_path) as log:
+        risks = incident_chances(
+            positions, no_frames, no_frames, routes, build.instant(START), str(tmp_path / "output")
+        )
+    assert sorted((run.vehicle_id, run.risk) for run in risks.collect()) == [(0, 0.5), (1, 0.5)]
+    assert 0 < largest_task_bytes(log) < TASK_BYTES
