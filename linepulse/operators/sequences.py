Shuffle small trips only once in prediction_history

Symptom: prediction_history shuffled 256 MB for 8 MB of trip records.
Evidence: Every trip, however small, was cut into slices and linked up again. That took five shuffles of single predictions, versions and their counts, 184 MB in all.
Fix: Only the trips that the sample of slice bounds hits are cut, which catches those that flood the topic. The others are shuffled once by trip, before their lists are expanded, and pass whole through the same operators. So that this task holds no more than before, stretches no longer sorts a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1022 -> 1019 s, shuffle 2.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.42 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 604 -> 134 MB; at 6 GB of input CPU 4306 -> 1575 s, shuffle 18.43 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.51 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1432 -> 745 s, shuffle 2.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.42 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 604 -> 134 MB.

@@ -3,7 +3,7 @@
 A window over a key is as slow as its largest key. These operators cut each key into slices of time
 and run their windows inside the slices. Callers first reduce their rows to one per key, or vehicle,
 and second, so a slice is bounded by its length. Only a row or two per slice cross over to link the
-slices.
+slices. Keys that are known to be small need no such links: with `slicing=None` each stays whole.
 """
 
 from __future__ import annotations
@@ -29,15 +29,23 @@ def clock_slices(time: Column) -> Column:
     return bucket_of(time, SLICE_SECONDS)
 
 
-def even_slices(rows: DataFrame, time: str) -> Slicing:
+def slice_count(rows: DataFrame) -> int:
+    """How many bounds `even_slices` draws: a few for each shuffle partition."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def even_slices(rows: DataFrame, time: str, keys: Sequence[str] = ()) -> Slicing:
     """A slicing for times that are distinct but can lie arbitrarily close, such as record numbers.
 
-    As in range partitioning, the bounds are a sample: a few for each shuffle partition. Every slice
-    then holds about the same share of the rows. The bounds affect no result, only the balance.
+    As in range partitioning, the bounds are a sample. Every slice then holds about the same share
+    of the rows. The bounds affect no result, only the balance.
+
+    Given `keys`, only those that the sample hits are cut. Any other fits between two sampled rows,
+    just as a slice does, and all its rows get the null slice.
     """
-    wanted = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(time).orderBy(F.xxhash64(time), time).limit(wanted)
-    listed = sample.agg(F.to_json(F.collect_list(time))).first()[0]
+    wanted, key = slice_count(rows), F.xxhash64(F.struct(*keys))
+    sample = rows.select(time, *keys).orderBy(F.xxhash64(time), time).limit(wanted)
+    listed, hit = sample.agg(F.to_json(F.collect_list(time)), F.collect_set(key)).first()
     bounds = F.sort_array(F.from_json(F.lit(listed), ArrayType(sample.schema[0].dataType)))
     strides = F.lit([2**power for power in reversed(range(wanted.bit_length()))])
 
@@ -46,7 +54,7 @@ def even_slices(rows: DataFrame, time: str) -> Slicing:
             further = passed + stride
             return F.when(F.get(bounds, further - 1) <= value, further).otherwise(passed)
 
-        return F.aggregate(strides, F.lit(0), advance)
+        return F.when(key.isin(hit), F.aggregate(strides, F.lit(0), advance))
 
     return bounds_passed
 
@@ -79,7 +87,7 @@ def running(
     keys: Sequence[str],
     time: str,
     backwards: bool = False,
-    slicing: Slicing = clock_slices,
+    slicing: Slicing | None = clock_slices,
     **folds: Fold,
 ) -> DataFrame:
     """Add each fold over all the key's earlier rows, or later rows if `backwards`; null over none.
@@ -95,6 +103,9 @@ def running(
         return {name: fold(name).over(before) for name, (fold, _) in folds.items()}
 
     inputs = {name: value for name, (_, value) in folds.items()}
+    has_time = F.col(time).isNotNull()
+    if slicing is None:
+        return rows.withColumns(inputs).withColumns(earlier(keys, time)).where(has_time)
     sliced = rows.withColumns({"_slice": slicing(F.col(time)), **inputs})
     heads = (
         sliced.groupBy(*keys, "_slice")
@@ -104,7 +115,7 @@ def running(
     return (
         sliced.unionByName(heads, allowMissingColumns=True)
         .withColumns(earlier([*keys, "_slice"], time))
-        .where(F.col(time).isNotNull())
+        .where(has_time)
         .drop("_slice")
     )
 
@@ -114,7 +125,7 @@ def stretches(
     keys: Sequence[str],
     point: Sequence[str],
     continues: Callable[[Column, Column], Column],
-    slicing: Slicing = clock_slices,
+    slicing: Slicing | None = clock_slices,
     **folds: Fold,
 ) -> DataFrame:
     """One row per maximal stretch of a key's rows in which each `continues(previous, current)`.
@@ -127,7 +138,7 @@ def stretches(
     unknown = F.when(F.lit(False), here)
     pieces = rows.select(
         *keys,
-        slicing(F.col(point[0])).alias("_slice"),
+        (slicing(F.col(point[0])) if slicing else F.lit(0)).alias("_slice"),
         here.alias("first"),
         here.alias("last"),
         unknown.alias("before"),
@@ -139,40 +150,48 @@ def stretches(
     def join_up(pieces: DataFrame) -> DataFrame:
         start = F.col("first")[point[0]]
         window = Window.partitionBy(*keys, "_slice").orderBy("_start")
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        stretch = Window.partitionBy(*keys, "_slice", "_rows_before")
         previous = F.lag("last").over(window)
         can_join = F.col("before").isNull() & previous.isNotNull()
         joined = can_join & holds(continues(previous, F.col("first")))
-        opens, closes = F.col("_opens") == 1, F.col("_closes") == 1
-        # Grouping sorts the pieces again, so only those at the ends of a stretch keep their points.
-        ends = {"first": opens, "before": opens, "last": closes, "after": closes}
+        ends = ("first", "before", "last", "after")
+
+        def at_opening(value: Column) -> Column:
+            return F.last(F.when(F.col("_opens"), value), ignorenulls=True).over(so_far)
+
+        # The piece that closes a stretch stands for it, so only folds need a second sort.
         return (
             pieces.withColumn("_start", start)
             .withColumns(
                 {
-                    "_opens": (~joined).cast("int"),
+                    "_opens": ~joined,
+                    "_rows": F.sum("size").over(so_far),
                     "before": F.coalesce("before", previous),
                     "after": F.coalesce("after", F.lead("first").over(window)),
                 }
             )
             .withColumns(
                 {
-                    "_stretch": F.sum("_opens").over(window),
-                    "_closes": F.lead("_opens", default=1).over(window),
+                    "_closes": F.lead("_opens", default=True).over(window),
+                    "_rows_before": at_opening(F.col("_rows") - F.col("size")),
+                    "first": at_opening(F.col("first")),
+                    "before": at_opening(F.col("before")),
                 }
             )
-            .withColumns({name: F.when(at_end, F.col(name)) for name, at_end in ends.items()})
-            .groupBy(*keys, "_slice", "_stretch")
-            .agg(
-                *(F.first(name, ignorenulls=True).alias(name) for name in ends),
-                F.sum("size").alias("size"),
-                *(fold(name).alias(name) for name, (fold, _) in folds.items()),
-            )
+            .withColumns({name: F.when(F.col("_closes"), F.col(name)) for name in ends})
+            .withColumns({name: fold(name).over(stretch) for name, (fold, _) in folds.items()})
+            .where("_closes")
+            .withColumn("size", F.col("_rows") - F.col("_rows_before"))
+            .select(*keys, "_slice", *ends, "size", *folds)
         )
 
+    if slicing is None:
+        return join_up(pieces).drop("_slice")
     # Only the first and last piece of a slice can go on in another; they meet in the null slice.
     enclosed = F.col("before").isNotNull() & F.col("after").isNotNull()
     within_slices = join_up(pieces).withColumn("_slice", F.when(enclosed, F.col("_slice")))
-    return join_up(within_slices).drop("_slice", "_stretch")
+    return join_up(within_slices).drop("_slice")
 
 
 def depth_changes(periods: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:

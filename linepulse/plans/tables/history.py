@@ -10,7 +10,7 @@ from linepulse.feeds import trips
 from linepulse.feeds.trips import CALL, TRIP
 from linepulse.functions.times import service_day
 from linepulse.operators.joins import measured
-from linepulse.operators.sequences import even_slices, running, stretches
+from linepulse.operators.sequences import Slicing, even_slices, running, slice_count, stretches
 from linepulse.schemas import TRIP_TOPIC
 from linepulse.sources.tables import read_frames
 from linepulse.storage.folders import Update
@@ -25,16 +25,26 @@ def prediction_versions(snapshots: DataFrame) -> DataFrame:
     """One row per stretch of records that predict the same times for a trip's stop.
 
     No task sees all of a trip that floods the topic. Any number of copies can be published in one
-    instant, so slices go by rank, not by clock. The snapshots are read twice, so store them first.
+    instant, so slices go by rank, not by clock. A trip that is not cut is shuffled only once, while
+    its predictions are still lists. The snapshots are read three times, so store them first.
     """
+    slicing = even_slices(snapshots, "record", TRIP)
+    is_cut = slicing(F.col("record")).isNotNull()
+    whole = _versions(snapshots.where(~is_cut).repartition(slice_count(snapshots), *TRIP))
+    cut = materialize(_versions(snapshots.where(is_cut), slicing))
+    return _numbered(whole).unionByName(_numbered(cut, slicing))
 
+
+def _versions(snapshots: DataFrame, slicing: Slicing | None = None) -> DataFrame:
     def unchanged(last: Column, this: Column) -> Column:
         return F.struct(*(last[t] for t in _TIMES)) == F.struct(*(this[t] for t in _TIMES))
 
-    slicing = even_slices(snapshots, "record")
     versions = stretches(_predictions(snapshots), CALL, ["record", *_TIMES], unchanged, slicing)
-    opened = materialize(versions.withColumn("opening", F.col("first.record")))
-    return running(opened, CALL, "opening", slicing=slicing, earlier=(F.sum, F.lit(1))).select(
+    return versions.withColumn("opening", F.col("first.record"))
+
+
+def _numbered(versions: DataFrame, slicing: Slicing | None = None) -> DataFrame:
+    return running(versions, CALL, "opening", slicing=slicing, earlier=(F.sum, F.lit(1))).select(
         *CALL,
         (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version_no"),
         *(f"first.{name}" for name in _TIMES),
