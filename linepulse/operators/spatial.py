@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.geo import METRES_PER_DEGREE, cartesian_m, distance_m, located
 from linepulse.functions.times import bucket_of
 from linepulse.functions.values import let, list_size, once
-from linepulse.operators.joins import measured, splittable
+from linepulse.operators.joins import BROADCAST_BYTES, bytes_held, measured, splittable
 from linepulse.operators.records import first_per_key
 
 POINT = ("latitude", "longitude")
@@ -41,15 +41,32 @@ def _under_cubes(
     return rows.withColumn("_cube", F.array(*axes)).drop(*axes)
 
 
+def drop_remote(points: DataFrame, places: DataFrame, radius_m: float) -> DataFrame:
+    """Spare a later join the points that have no place in reach.
+
+    If the places are too many to broadcast, that would take a shuffle itself, so all points stay.
+    """
+    sites = places.select(*POINT).distinct().withColumnsRenamed(_PLACE)
+    listed = _under_cubes(sites, _PLACE.values(), radius_m, 2 * radius_m)
+    if listed.agg(bytes_held(listed)).first()[0] > BROADCAST_BYTES:
+        return points
+    same_cube = _cube(POINT, 2 * radius_m) == F.col("_cube")
+    in_reach = distance_m(*POINT, *_PLACE.values()) <= radius_m
+    return points.join(F.broadcast(listed), same_cube & in_reach, "semi")
+
+
 def pairs_within(
     points: DataFrame, places: DataFrame, keys: Sequence[str], radius_m: float
 ) -> DataFrame:
-    """Each point with every place in reach that has the same `keys`, and their `distance_m`."""
-    listed = _under_cubes(
-        places.withColumnsRenamed(_PLACE), _PLACE.values(), radius_m, 2 * radius_m
-    )
+    """Each point with every place in reach that has the same `keys`, and their `distance_m`.
+
+    The keys leave few places to compare a point with. So the cubes are ten times as wide as a
+    place's reach, and a place is shuffled under 1.3 of them on average.
+    """
+    edge_m = 20 * radius_m
+    listed = _under_cubes(places.withColumnsRenamed(_PLACE), _PLACE.values(), radius_m, edge_m)
     return (
-        points.withColumn("_cube", _cube(POINT, 2 * radius_m))
+        points.withColumn("_cube", _cube(POINT, edge_m))
         .join(listed, [*keys, "_cube"])
         .withColumn("distance_m", distance_m(*POINT, *_PLACE.values()))
         .where(F.col("distance_m") <= radius_m)

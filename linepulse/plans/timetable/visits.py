@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from linepulse.catalog import query
 from linepulse.feeds import timetable, vehicles
-from linepulse.feeds.vehicles import POSITION, RUN, SERVICE, VEHICLE
+from linepulse.feeds.vehicles import RUN, SERVICE, VEHICLE
 from linepulse.functions.geo import located
-from linepulse.functions.values import holds
+from linepulse.functions.values import all_present, holds
 from linepulse.operators.joins import broadcast_if_small
 from linepulse.operators.records import first_per_key
-from linepulse.operators.spatial import POINT, pairs_within
+from linepulse.operators.sequences import clock_slices
+from linepulse.operators.spatial import POINT, drop_remote, pairs_within
 from linepulse.plans.tables.clean_positions import stored_positions
 from linepulse.sources.tables import read_table
 
@@ -29,15 +30,20 @@ def stop_visits(
     nearest call in reach; on a loop, for the visit that is due closest to its time.
     """
     followed = first_per_key(timetable.scheduled_trips(trips).dropna(), SERVICE, ["trip_id"])
-    calls = timetable.scheduled_calls(stop_times, followed)
+    # A row without a stop is no call. Dropping it here lets both uses of the calls share a shuffle.
+    calls = timetable.scheduled_calls(stop_times.where(all_present("stop_id")), followed)
     places = stops.select("stop_id", "stop_lat", "stop_lon").toDF("stop_id", *POINT)
     trails, time = vehicles.in_runs(positions), F.col("timestamp_int")
 
     placed = calls.join(broadcast_if_small(places.where(located())), "stop_id")
-    in_reach = pairs_within(trails.where(located()), placed, SERVICE, AT_STOP_M)
+    at_stops = drop_remote(trails.where(located()), places.where(located()), AT_STOP_M)
+    in_reach = pairs_within(at_stops, placed, SERVICE, AT_STOP_M)
     fit = F.struct("distance_m", F.abs(F.col("scheduled_arrival") - time), "stop_sequence")
     choices = in_reach.select(*RUN, time, "drst_status", fit.alias("fit"))
-    visits = first_per_key(choices, POSITION, ["fit"]).groupBy(*RUN, "fit.stop_sequence").agg(
+    # The task that has a slice of a run both chooses its calls and sums up their visits.
+    by_run = choices.withColumn("slice", clock_slices(time)).repartition(*RUN, "slice")
+    chosen = first_per_key(by_run, [*RUN, "slice", "timestamp_int"], ["fit"])
+    visits = chosen.groupBy(*RUN, "fit.stop_sequence").agg(
         F.count("*").alias("positions"),
         F.min(time).alias("reached_at"),
         F.max(time).alias("left_at"),
