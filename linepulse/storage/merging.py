@@ -116,13 +116,21 @@ class FirstRecordLog:
         self.table = table
         self.keys = list(table.sort_by)
 
-    def absorb(self, update: Update, records: DataFrame) -> DataFrame:
-        """Log the records, and return the rows that this adds. Records seen before add none."""
+    def absorb(
+        self,
+        update: Update,
+        records: DataFrame,
+        enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Log the records, and return the rows that this adds. Records seen before add none.
+
+        `enrich` can give those rows further columns before they are written.
+        """
         firsts = first_per_key(records, self.keys).withColumn("withdrawn", F.lit(False))
         if not self.table.exists():
-            return update.append(self.table, firsts)
+            return update.append(self.table, enrich(firsts))
         with cached(firsts):
-            return update.append(self.table, self._news(firsts))
+            return update.append(self.table, enrich(self._news(firsts)))
 
     def settle(self, rows: DataFrame, *parts: str) -> DataFrame:
         """The logged rows that are not withdrawn. `parts` tell apart rows made of one record."""

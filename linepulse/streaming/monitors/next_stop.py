@@ -55,8 +55,11 @@ def with_next_stop(positions: DataFrame, snapshots: DataFrame) -> DataFrame:
     most one however often the trip is republished.
     """
     published_at = F.col("published_at")
+    newest = last_per_key(snapshots, [*JOURNEY, "published_at"]).withColumns(
+        {"arrivals": F.col("predictions.arrival_time"), "stop_ids": F.col("predictions.stop_id")}
+    )
     in_force = nearby(
-        last_per_key(snapshots, [*JOURNEY, "published_at"]),
+        newest,
         JOURNEY,
         "published_at",
         lambda window: {"replaced_at": F.lead(published_at).over(window)},
@@ -64,19 +67,19 @@ def with_next_stop(positions: DataFrame, snapshots: DataFrame) -> DataFrame:
     ).select(
         *JOURNEY,
         "trip_id",
-        "predictions",
+        "arrivals",
+        "stop_ids",
         published_at.alias("since"),
         F.least(F.col("replaced_at") - 1, published_at + SNAPSHOT_LIFETIME).alias("until"),
     )
 
-    def if_ahead(prediction: Column) -> Column:
-        due = prediction["arrival_time"]
-        stop = F.struct(due.alias("next_arrival"), prediction["stop_id"].alias("next_stop_id"))
+    def if_ahead(due: Column, stop_id: Column) -> Column:
+        stop = F.struct(due.alias("next_arrival"), stop_id.alias("next_stop_id"))
         return F.when(due > F.col("timestamp_int"), stop)
 
     return (
         interval_join(positions, in_force, JOURNEY, "timestamp_int", "left")
-        .withColumn("next", F.array_min(F.transform("predictions", if_ahead)))
+        .withColumn("next", F.array_min(F.zip_with("arrivals", "stop_ids", if_ahead)))
         .select(*positions.columns, "trip_id", "next.next_stop_id", "next.next_arrival")
     )
 
@@ -84,8 +87,8 @@ def with_next_stop(positions: DataFrame, snapshots: DataFrame) -> DataFrame:
 class NextStops(LiveTable):
     """The next stop of every position of a run.
 
-    There is a row per position, so answers are appended and never rewritten. A position that a
-    later batch displaces, or reaches with a snapshot, is answered again in the far smaller table of
+    A position is logged together with its first answer, which is never rewritten. One that a later
+    batch displaces, or reaches with a snapshot, is answered again in the far smaller table of
     corrections, where the highest `edition` holds.
     """
 
@@ -95,7 +98,8 @@ class NextStops(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.log = FirstRecordLog(self.table("positions", "event_day", sort_by=POSITION))
+        self.results = self.table("results", "event_day", sort_by=POSITION)
+        self.log = FirstRecordLog(self.results)
         self.snapshots = self.table("snapshots", "event_day", sort_by=(*JOURNEY, "published_at"))
         self.corrections = self.table("corrections", "event_day")
 
@@ -111,43 +115,56 @@ class NextStops(LiveTable):
         snapshots = journey_snapshots(trip_frames).select(F.struct("*").alias("snapshot"))
         return reports.unionByName(snapshots, allowMissingColumns=True)
 
+    def load(self, batch: DataFrame) -> None:
+        self._adopt_separate_log()
+        super().load(batch)
+
     def apply(self, update: Update, batch: DataFrame) -> None:
         reports = batch.where(F.col("report").isNotNull()).select("report.*")
         snapshots = batch.where(F.col("snapshot").isNotNull()).select("snapshot.*")
+        is_first = not self.results.exists()
         with cached(batch):
-            news = self.log.absorb(update, reports)
-            snapshots = update.append(self.snapshots, snapshots)
-        if not self.results.exists():
-            update.append(self.results, self._answers(news, snapshots))
-            return
-        displaced = news.where("withdrawn").select(*POSITION)
-        again = news.join(displaced, list(POSITION), "semi").unionByName(
-            self._reached_by(snapshots)
-        )
-        with cached(self.log.settle(again)) as again:
-            due = Footprint(news.unionByName(again), "timestamp_int", JOURNEY)
-            known = snapshots.unionByName(self._snapshots_for(due))
-            first_time = news.join(displaced, list(POSITION), "anti")
-            update.append(self.results, self._answers(first_time, known))
-            if not again.isEmpty():
-                edition = F.lit(self._last_edition(due) + 1)
-                update.append(
-                    self.corrections, self._answers(again, known).withColumn("edition", edition)
-                )
+            known = snapshots = update.append(self.snapshots, snapshots)
+            if not is_first:
+                due = Footprint(reports, "timestamp_int", JOURNEY)
+                known = snapshots.unionByName(self._snapshots_for(due))
+            logged = ("record", *JOURNEY, "withdrawn")
+            news = self.log.absorb(update, reports, lambda new: self._answers(new, known, *logged))
+        if not is_first:
+            self._correct(update, news, snapshots)
 
     def read(self) -> DataFrame:
         answers = self.results.read()
         if self.corrections.exists():
             corrected = last_per_key(self.corrections.read(), POSITION, ["edition"]).drop("edition")
             standing = answers.join(measured(corrected.select(*POSITION)), list(POSITION), "anti")
-            answers = standing.unionByName(corrected)
+            answers = standing.select(*corrected.columns).unionByName(corrected)
         return answers.where("in_run").select(*POSITION, *self.answer)
 
-    def _answers(self, positions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    def _answers(self, positions: DataFrame, snapshots: DataFrame, *kept: str) -> DataFrame:
         return with_next_stop(positions, snapshots).select(
-            *POSITION, "in_run", *self.answer, "event_day"
+            *POSITION, *kept, "in_run", *self.answer, utc_day("timestamp_int").alias("event_day")
         )
 
+    def _correct(self, update: Update, news: DataFrame, snapshots: DataFrame) -> None:
+        """Answer again the positions of earlier batches that this one displaces or reaches."""
+        displaced = news.where("withdrawn").select(*POSITION)
+        again = news.join(displaced, list(POSITION), "semi").unionByName(
+            self._reached_by(snapshots)
+        )
+        with cached(self.log.settle(again.drop(*self.answer))) as again:
+            if due := Footprint(again, "timestamp_int", JOURNEY):
+                answers = self._answers(again, snapshots.unionByName(self._snapshots_for(due)))
+                edition = F.lit(self._last_edition(due) + 1)
+                update.append(self.corrections, answers.withColumn("edition", edition))
+
+    def _adopt_separate_log(self) -> None:
+        """Let a job resume whose folder still has the positions apart from their answers."""
+        positions = self.table("positions", "event_day")
+        if positions.exists() and "record" not in self.results.read(event_day=()).columns:
+            answers = self.results.read().select(*POSITION, *self.answer)
+            self.results.overwrite(positions.read().join(answers, list(POSITION)))
+
     def _last_edition(self, due: Footprint) -> int:
         if not self.corrections.exists():
             return 0
